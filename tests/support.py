@@ -47,7 +47,9 @@ def write_datasets(folder: Path, **datasets: Iterable[Sequence]) -> str:
         path = folder / f"{name}.parquet"
         if name in datasets or not path.exists():
             path.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(datasets.get(name, []), schema), path / f"{uuid.uuid4().hex}.parquet")
+            # Spark ignores names with a leading dot, so a running stream never sees half a file.
+            pq.write_table(arrow_table(datasets.get(name, []), schema), path / ".landing")
+            (path / ".landing").rename(path / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -46,10 +46,10 @@ SELECT poll_seq, refreshed, refreshed || '.000' AS time_text, {as_time("time_tex
 # comes after a change of the clocks.
 INTRADAY_OHLCV_UTC = f"""WITH {_SENT},
 latest AS (
-    SELECT *, CASE WHEN zone IN (SELECT name FROM pg_timezone_names()) THEN zone END AS known_zone,
-           {utc("timezone(known_zone, time - INTERVAL 1 DAY)")} + INTERVAL 1 DAY AS at_old_offset,
+    SELECT *, {utc("timezone(known_zone, time - INTERVAL 1 DAY)")} + INTERVAL 1 DAY AS at_old_offset,
            {utc("timezone(known_zone, time + INTERVAL 1 DAY)")} - INTERVAL 1 DAY AS at_new_offset
-    FROM sent_bars WHERE time IS NOT NULL
+    FROM sent_bars LEFT JOIN (SELECT name AS known_zone FROM pg_timezone_names()) ON known_zone = zone
+    WHERE time IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY symbol, bar_key ORDER BY poll_seq DESC) = 1)
 SELECT symbol, bar_key AS local_time,
        CASE WHEN timezone(known_zone, timezone('UTC', at_old_offset)) != time
