@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.analytics.series import quote_closes
@@ -107,10 +107,12 @@ def conversion_routes(quotes: DataFrame, origin: str = PRICE_CURRENCY) -> DataFr
 def _next_level(level: DataFrame, size: int, steps: DataFrame, visited: DataFrame) -> DataFrame:
     keys = ["quote_date", "currency"]
     reached = level.selectExpr("quote_date", "currency as via", "hops + 1 as hops", "best_rate as rate_so_far")
-    extended = lookup_join(steps, reached, ["quote_date", "via"], lookup_rows=size)
+    extended = lookup_join(steps, reached, ["quote_date", "via"], lookup_rows=size, fine_keys=True)
     chains = extended.selectExpr(*keys, "hops", "via", "rate_so_far * rate as rate")
-    best = chains.groupBy(*keys).agg(F.max("rate").alias("best_rate")).join(visited, keys, "left_anti")
-    tied = lookup_join(chains, best, keys).where(F.col("rate") >= F.col("best_rate") * (1 - _RATE_TIE))
+    # A window holds one chain per partner of a currency, however often their pairs were quoted.
+    best_rate = F.max("rate").over(Window.partitionBy(*keys))
+    fresh = chains.join(visited, keys, "left_anti").withColumn("best_rate", best_rate)
+    tied = fresh.where(F.col("rate") >= F.col("best_rate") * (1 - _RATE_TIE))
     return tied.groupBy(*keys, "hops", "best_rate").agg(F.min("via").alias("via"))
 
 

@@ -7,7 +7,6 @@ from tickloom.functions.times import HOUR, period_start, shifted
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.messages import ticks
 from tickloom.operators.sequences import runs
-from tickloom.operators.upserts import last_write_wins
 from tickloom.sources.workspace import materialize_counted
 
 
@@ -46,10 +45,10 @@ def prices_as_known(stock_messages: DataFrame) -> DataFrame:
     numbered = F.row_number().over(Window.orderBy("as_of"))
     hours, last_hour = materialize_counted(stock_messages.select(as_of).distinct().withColumn("hour", numbered))
 
-    sent = ticks(stock_messages).select("symbol", "time", "msg_offset", "value", as_of)
-    hourly = last_write_wins(sent, ["symbol", "time", "as_of"], ["msg_offset"])
-    final = hourly.groupBy("symbol", "time").agg(F.max_by("value", "msg_offset").alias("final_value"))
-    newest = hourly.groupBy("symbol", "as_of").agg(F.max(F.struct("time", "msg_offset", "value")).alias("bar"))
+    # Both aggregations fold most rows before their shuffle, which saves more than decoding twice costs.
+    sent = ticks(stock_messages)
+    final = sent.groupBy("symbol", "time").agg(F.max_by("value", "msg_offset").alias("final_value"))
+    newest = sent.groupBy("symbol", as_of).agg(F.max(F.struct("time", "msg_offset", "value")).alias("bar"))
 
     # What is known of a symbol holds until its next hour with a message; only then is it spelled out hour by hour.
     by_hour = Window.partitionBy("symbol").orderBy("hour")

@@ -61,9 +61,9 @@ def index_breadth(bars: DataFrame) -> DataFrame:
 
 def market_beta(bars: DataFrame, min_observations: int = 30) -> DataFrame:
     """The regression of each symbol's returns on the mean return of all other symbols."""
-    returns = bar_returns(bars)
+    returns = materialize(bar_returns(bars))
     totals = returns.groupBy("bar_time").agg(F.sum("log_return").alias("total"), F.count("*").alias("symbols"))
-    paired = lookup_join(returns, totals.where("symbols > 1"), ["bar_time"]).withColumn(
+    paired = lookup_join(returns, totals.where("symbols > 1"), ["bar_time"], fine_keys=True).withColumn(
         "market", F.expr("try_divide(total - log_return, symbols - 1)")
     )
     beta = slope("log_return", "market", _SUBTRACTION_NOISE)

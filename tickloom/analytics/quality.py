@@ -80,9 +80,9 @@ def price_spikes(
 
 def frozen_rates(quotes: DataFrame, min_quotes: int = 5, min_duration: timedelta = QUARTER_HOUR) -> DataFrame:
     """Runs of quotes at exactly the same rate, with the ``next_rate`` that ended them."""
-    stretches = runs(usable_quotes(quotes), PAIR, "quote_time", period_number("quote_time", HOUR), ["exchange_rate"])
-    lasting = micros_between("first.quote_time", "last.quote_time") >= micros(min_duration)
-    return stretches.where((F.col("length") >= min_quotes) & lasting).selectExpr(
+    hour = period_number("quote_time", HOUR)
+    stretches = runs(usable_quotes(quotes), PAIR, "quote_time", hour, ["exchange_rate"], min_quotes)
+    return stretches.where(micros_between("first.quote_time", "last.quote_time") >= micros(min_duration)).selectExpr(
         *PAIR,
         "first.quote_time as first_time",
         "last.quote_time as last_time",

@@ -10,6 +10,7 @@ from tickloom.functions.times import DAY, period_number, utc_date
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.ranks import ranked_near, value_at_rank
 from tickloom.operators.sequences import with_running
+from tickloom.sources.workspace import materialize
 
 TRADING_DAYS_PER_YEAR = 252
 
@@ -52,9 +53,10 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
 def value_at_risk(bars: DataFrame, confidences: Sequence[int] = (95, 99), min_returns: int = 100) -> DataFrame:
     """Historical value at risk and expected shortfall of each symbol's returns, per confidence in percent."""
     tails = [(100 - confidence) / 100 for confidence in confidences]
-    bins = ranked_near(bar_returns(bars), ["symbol"], "log_return", tails).where(F.col("observations") >= min_returns)
     return (
-        bins.withColumn("confidence", F.explode(F.lit(list(confidences))))
+        ranked_near(materialize(bar_returns(bars)), ["symbol"], "log_return", tails)
+        .where(F.col("observations") >= min_returns)
+        .withColumn("confidence", F.explode(F.lit(list(confidences))))
         .withColumn("tail", F.expr("(observations * (100 - confidence) + 99) div 100"))
         .where("tail between first_rank and last_rank")
         .withColumn("cutoff", value_at_rank(F.col("tail")))

@@ -18,9 +18,15 @@ def object_text(raw: Column) -> Column:
     return F.when(F.is_valid_utf8(text) & (text.endswith("}") | text.rlike(r"\}\s*\z")), text)
 
 
+def utc_time(text: Column) -> Column:
+    """Zone-less text cast to a timestamp as UTC. Naming the zone slows the cast, so a UTC session does without."""
+    zoned = F.when(F.expr("current_timezone() in ('UTC', 'Etc/UTC')"), text).otherwise(F.concat(text, F.lit("Z")))
+    return zoned.try_cast("timestamp")
+
+
 def readable_time(text: Column) -> Column:
     """A zone-less ``yyyy-MM-dd HH:mm:ss`` time, read as UTC. A ``T`` and a fraction are allowed."""
-    return F.when(text.rlike(TIME_PATTERN), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    return F.when(text.rlike(TIME_PATTERN), utc_time(text))
 
 
 def zoned_time(text: Column, zone: Column) -> Column:

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickloom.operators.messages import keyed_and_faulty
+from tickloom.operators.messages import keyed_messages, keyless_messages
 from tickloom.operators.upserts import changes, last_write_wins
 from tickloom.operators.window_stats import refreshed_stats
+from tickloom.session import side_by_side
 from tickloom.sources.tables import AppendLog, KeyedTable
 from tickloom.sources.workspace import materialize
 
@@ -19,10 +20,12 @@ def merge_messages(
     Only rows that differ are written, and they become visible all at once. A merge that stops leaves the table as
     it was, and one that is repeated finds nothing to change.
     """
-    with keyed_and_faulty(messages, feed) as (keyed, faulty):
-        quarantine.append_missing(faulty)
-        incoming = last_write_wins(keyed.select(*table.spec.columns, *order), table.spec.keys, order)
-        made = materialize(changes(table.read(), incoming, table.spec.keys))
+    incoming = last_write_wins(keyed_messages(messages, feed).select(*table.spec.columns, *order), table.spec.keys, order)
+    made, _ = side_by_side(
+        table.spark,
+        lambda: materialize(changes(table.read(), incoming, table.spec.keys)),
+        lambda: quarantine.append_missing(keyless_messages(messages, feed)),
+    )
     table.upsert(made)
     return made
 

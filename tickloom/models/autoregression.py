@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.analytics.series import bar_returns, priced_bars
 from tickloom.functions.numbers import varies
-from tickloom.models.holdout import held_out
+from tickloom.models.holdout import training_and_test_returns
 from tickloom.operators.joins import lookup_join
 from tickloom.sources.workspace import materialize_counted
 
@@ -19,9 +18,7 @@ def return_autoregression(bars: DataFrame, min_train_rows: int = 50) -> DataFram
     The normal equations are solved in closed form from aggregated covariances, so no symbol is ever gathered in one
     task. A fit that is not unique has null coefficients.
     """
-    is_test = held_out(priced_bars(bars))
-    examples = bar_returns(bars, lags=2).where("lag_2 is not null")
-    training = bar_returns(bars.where(~is_test), lags=2).where("lag_2 is not null")
+    training, test = (returns.where("lag_2 is not null") for returns in training_and_test_returns(bars, lags=2))
 
     moments = training.groupBy("symbol").agg(
         F.count("*").alias("train_rows"),
@@ -44,7 +41,7 @@ def return_autoregression(bars: DataFrame, min_train_rows: int = 50) -> DataFram
     )
 
     errors = (
-        lookup_join(examples.where(is_test), models, ["symbol"], lookup_rows=symbols)
+        lookup_join(test, models, ["symbol"], lookup_rows=symbols)
         .withColumn("error", F.expr("log_return - (intercept + lag1 * lag_1 + lag2 * lag_2)"))
         .groupBy("symbol")
         .agg(F.count("*").alias("test_rows"), F.expr("sqrt(avg(error * error)) as test_rmse"))

@@ -4,8 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.analytics.series import bar_returns, priced_bars
-from tickloom.models.holdout import held_out
+from tickloom.models.holdout import training_and_test_returns
 
 # Features grow in proportion to returns below this size and with the logarithm above, which tames bad prints.
 TYPICAL_RETURN = 0.001
@@ -23,15 +22,15 @@ def next_bar_direction(bars: DataFrame) -> DataFrame:
     The model is a logistic regression on the two latest returns. Spark counts the examples per cell of a feature
     grid in a single pass, and the fit needs only those counts, so it is the same on every run.
     """
-    is_test = held_out(priced_bars(bars))
+    training, test = map(_examples, training_and_test_returns(bars, lags=2))
     features = [F.asinh(F.coalesce(lag, F.lit(0.0)) / TYPICAL_RETURN) for lag in ("lag_1", "lag_2")]
-    intercept, *weights = _fit(_examples(bars.where(~is_test)), features)
+    intercept, *weights = _fit(training, features)
     score = sum((weight * feature for weight, feature in zip(weights, features)), F.lit(intercept))
-    return _examples(bars).where(is_test).select("symbol", "bar_time", "went_up", (1 / (1 + F.exp(-score))).alias("p_up"))
+    return test.select("symbol", "bar_time", "went_up", (1 / (1 + F.exp(-score))).alias("p_up"))
 
 
-def _examples(bars: DataFrame) -> DataFrame:
-    moved = bar_returns(bars, lags=2).where("log_return != 0 and lag_1 is not null")
+def _examples(returns: DataFrame) -> DataFrame:
+    moved = returns.where("log_return != 0 and lag_1 is not null")
     return moved.withColumn("went_up", F.col("log_return") > 0)
 
 

@@ -18,7 +18,7 @@ def market_factor_loadings(bars: DataFrame, min_returns: int = 100) -> DataFrame
 
     Missing returns count as 0 after standardising. The loadings have unit length and a positive sum.
     """
-    returns = bar_returns(bars)
+    returns = materialize(bar_returns(bars))
     moments = returns.groupBy("symbol").agg(
         F.count("*").alias("size"),
         F.avg("log_return").alias("mean"),
@@ -58,7 +58,7 @@ class _ReturnMatrix:
         """The transposed matrix times the matrix times a ``weight`` per symbol, as an ``image`` per symbol."""
         weighted = lookup_join(self._entries, vector, ["symbol"], lookup_rows=self.symbols)
         factor = weighted.groupBy("bar_time").agg(F.expr("sum(entry * weight) as factor"))
-        exposed = lookup_join(self._entries, factor, ["bar_time"], lookup_rows=self._times)
+        exposed = lookup_join(self._entries, factor, ["bar_time"], lookup_rows=self._times, fine_keys=True)
         return exposed.groupBy("symbol").agg(F.expr("sum(entry * factor) as image"))
 
 

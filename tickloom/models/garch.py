@@ -48,7 +48,7 @@ def volatility_forecast(quotes: DataFrame, min_returns: int = 100, chunk_rows: i
     )
     for candidates in (_wide_grid, *(partial(_narrow_grid, step=step) for step in ZOOM_STEPS)):
         searched = best.select(*PAIR, "observations", "mean_square", "centre")
-        best = _best_candidates(lookup_join(chunks, searched, PAIR, lookup_rows=size, salts=1), candidates)
+        best = _best_candidates(lookup_join(chunks, searched, PAIR, lookup_rows=size, fine_keys=True), candidates)
     return best.selectExpr(
         *PAIR,
         "observations",

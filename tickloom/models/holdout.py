@@ -1,17 +1,31 @@
 """Splitting history into training dates and later, held-out ones."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.analytics.series import BAR_LENGTH, bar_returns, priced_bars
 from tickloom.functions.times import DAY, micros, period_number
 
 HELD_OUT_PERCENT = 20
 
 
-def held_out(bars: DataFrame, percent: int = HELD_OUT_PERCENT) -> Column:
-    """A filter on ``bar_time`` for the last ``percent``, rounded up, of the dates on which ``bars`` has rows."""
-    days = bars.select(period_number("bar_time", DAY).alias("day")).agg(F.expr("sort_array(collect_set(day)) as days"))
-    first_day = days.selectExpr(f"get(days, size(days) - int((size(days) * {percent} + 99) div 100))").first()[0]
-    if first_day is None:
-        return F.lit(False)
-    return F.col("bar_time") >= F.timestamp_micros(F.lit(first_day * micros(DAY)))
+class Holdout:
+    """The last ``percent``, rounded up, of the dates on which ``bars`` has rows."""
+
+    def __init__(self, bars: DataFrame, percent: int = HELD_OUT_PERCENT) -> None:
+        days = bars.agg(F.sort_array(F.collect_set(period_number("bar_time", DAY))).alias("days"))
+        first_day = days.selectExpr(f"get(days, size(days) - int((size(days) * {percent} + 99) div 100))").first()[0]
+        self._start = (first_day or 0) * micros(DAY)
+
+    def covers(self, lead_in: timedelta = timedelta(0)) -> Column:
+        """Whether ``bar_time`` is held out, or comes at most ``lead_in`` before the held-out dates."""
+        return F.col("bar_time") >= F.timestamp_micros(F.lit(self._start - micros(lead_in)))
+
+
+def training_and_test_returns(bars: DataFrame, lags: int) -> tuple[DataFrame, DataFrame]:
+    """Returns with their ``lags``, split at the held-out dates. Each part reads only the bars that it needs."""
+    holdout = Holdout(priced_bars(bars))
+    test = bar_returns(bars.where(holdout.covers((lags + 1) * BAR_LENGTH)), lags).where(holdout.covers())
+    return bar_returns(bars.where(~holdout.covers()), lags), test

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tickloom.analytics.series import bar_chunks, in_chunk, traded_bars
 from tickloom.functions.times import DAY, QUARTER_HOUR, period_number
-from tickloom.models.holdout import held_out
+from tickloom.models.holdout import Holdout
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.sequences import CHUNK_ROWS
 from tickloom.sources.workspace import materialize_counted, materialize_measured
@@ -26,7 +26,7 @@ def volume_forecast(bars: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     one linear regression over all symbols predicts the next from the recent ones.
     """
     traded = traded_bars(bars)
-    is_test = held_out(traded)
+    is_test = Holdout(traded).covers()
     quarter = F.pmod(period_number("bar_time", QUARTER_HOUR), F.lit(DAY // QUARTER_HOUR))
     logged = traded.withColumns({"log_volume": F.log("volume"), "quarter": quarter})
 
@@ -61,7 +61,7 @@ def _with_usual_level(bars: DataFrame, training: DataFrame) -> DataFrame:
         )
     )
     known = lookup_join(bars, levels.select("symbol", "overall").distinct(), ["symbol"], lookup_rows=size)
-    timed = lookup_join(known, levels.drop("overall"), ["symbol", "quarter"], "left", lookup_rows=size, salts=4)
+    timed = lookup_join(known, levels.drop("overall"), ["symbol", "quarter"], "left", lookup_rows=size, fine_keys=True)
     return timed.withColumn("usual", F.coalesce("at_quarter", "overall"))
 
 

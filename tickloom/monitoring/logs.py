@@ -1,11 +1,22 @@
 """What the topic logs hold, lack and repeat."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.decoding import json_members, json_type, object_text
 from tickloom.functions.times import utc_date
-from tickloom.operators.messages import FEED_FIELDS, both_feeds, with_event_time
+from tickloom.operators.messages import (
+    FEED_FIELDS,
+    FX_FIELDS,
+    STOCK_FIELDS,
+    Field,
+    both_feeds,
+    is_plain,
+    with_event_time,
+)
 from tickloom.operators.sequences import with_previous
 from tickloom.operators.topics import is_consumed, subscribed_messages
 
@@ -72,21 +83,11 @@ def start_offset_loss(stock_messages: DataFrame, fx_messages: DataFrame, topics:
     return listed.join(per_topic, ["feed", "topic"], "left").drop("feed").fillna(0)
 
 
-def schema_drift(messages: DataFrame) -> DataFrame:
+def schema_drift(stock_messages: DataFrame, fx_messages: DataFrame) -> DataFrame:
     """The top-level JSON keys and types that each feed's producers send, and whether its format declares the key."""
-    members = F.map_entries(json_members(object_text(F.col("msg_value"))))
-    shape = F.transform(members, lambda m: F.struct(m.key.alias("json_key"), json_type(m.value).alias("json_type")))
-    # Most messages have the same shape, so shapes are counted first and taken apart afterwards.
-    shapes = (
-        messages.select("feed", "topic", "msg_offset", "appended_at", shape.alias("shape"))
-        .distinct()
-        .groupBy("feed", "topic", "shape")
-        .agg(F.count("*").alias("sent"), F.min("appended_at").alias("first"), F.max("appended_at").alias("last"))
-    )
-    declared = [f"{feed}:{field.json_key}" for feed, fields in FEED_FIELDS.items() for field in fields]
     return (
-        shapes.select("*", F.inline(F.array_distinct("shape")))
-        .groupBy("feed", "json_key", "json_type", F.concat_ws(":", "feed", "json_key").isin(declared).alias("declared"))
+        both_feeds(_sent_keys(stock_messages, STOCK_FIELDS), _sent_keys(fx_messages, FX_FIELDS))
+        .groupBy("feed", "json_key", "json_type", "declared")
         .agg(
             F.sum("sent").alias("messages"),
             F.count_distinct("topic").alias("topics"),
@@ -96,6 +97,23 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     )
 
 
+def _sent_keys(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Keys and types per topic and kind of message. All plain messages are of one kind, and need no parsing."""
+    example = json.dumps({field.json_key: "" if field.is_quoted else 0 for field in fields})
+    unusual = F.when(~is_plain(fields), F.coalesce(object_text(F.col("msg_value")), F.lit("")))
+    kinds = (
+        messages.where("msg_value is not null")
+        .select("topic", "msg_offset", "appended_at", unusual.alias("unusual"))
+        .distinct()
+        .groupBy("topic", "unusual")
+        .agg(F.count("*").alias("sent"), F.min("appended_at").alias("first"), F.max("appended_at").alias("last"))
+    )
+    members = F.map_entries(json_members(F.coalesce("unusual", F.lit(example))))
+    typed = F.transform(members, lambda m: F.struct(m.key.alias("json_key"), json_type(m.value).alias("json_type")))
+    keys = kinds.select("topic", "sent", "first", "last", F.inline(F.array_distinct(typed)))
+    return keys.withColumn("declared", F.col("json_key").isin([field.json_key for field in fields]))
+
+
 def distinct_bar_estimates(stock_messages: DataFrame) -> DataFrame:
     """Rows and estimated distinct bars per topic and append date; null stands for all topics or all dates.
 

@@ -47,8 +47,8 @@ def hourly_health(outcomes: DataFrame) -> DataFrame:
 def outages(outcomes: DataFrame, min_failures: int = 2) -> DataFrame:
     """Runs of at least ``min_failures`` invalid polls of one instrument, and when a valid one followed."""
     polls = outcomes.selectExpr("feed", "instrument", "poll_seq", "polled_at", "reason is not null as failed")
-    stretches = runs(polls, ["feed", "instrument"], "poll_seq", poll_block(), ["failed"])
-    return stretches.where(F.col("first.failed") & (F.col("length") >= min_failures)).selectExpr(
+    stretches = runs(polls, ["feed", "instrument"], "poll_seq", poll_block(), ["failed"], min_failures)
+    return stretches.where("first.failed").selectExpr(
         "feed",
         "instrument",
         "first.poll_seq as first_seq",

@@ -32,6 +32,5 @@ def with_rates_in_force(
         quote=(F.max, F.when(~F.col("asked"), F.struct("quote_time", "exchange_rate"))),
     )
     in_force = timeline.where(F.col("asked") & (micros_between("quote.quote_time", time) <= micros(max_age)))
-    return lookup_join(
-        rows.select("*", each_currency), in_force.select(time, "currency", "quote.*"), [time, "currency"], "left"
-    )
+    keys = [time, "currency"]
+    return lookup_join(rows.select("*", each_currency), in_force.select(*keys, "quote.*"), keys, "left", fine_keys=True)

@@ -53,13 +53,14 @@ def _components_in_task(links: pa.Table) -> pa.Table:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each link at the smallest neighbour of its smaller end."""
     onward = links.groupBy(F.col("node").alias("root")).agg(F.min(links["root"]).alias("smallest"))
-    joined = lookup_join(links, onward, ["root"], "left")
+    joined = lookup_join(links, onward, ["root"], "left", fine_keys=True)
     return joined.select("node", F.least("root", "smallest").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node, and all its smaller neighbours, at the smallest of them."""
-    joined = lookup_join(links, links.groupBy("node").agg(F.min("root").alias("smallest")), ["node"])
+    smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
+    joined = lookup_join(links, smallest, ["node"], fine_keys=True)
     return joined.selectExpr("if(root = smallest, node, root) as node", "smallest as root").distinct()
 
 

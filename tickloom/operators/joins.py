@@ -21,11 +21,14 @@ def lookup_join(
     how: str = "inner",
     *,
     lookup_rows: int | None = None,
-    salts: int = SALTS,
+    fine_keys: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a narrow ``lookup``: broadcast if its size allows, otherwise by :func:`salted_join`.
 
-    Pass ``lookup_rows`` if an upper bound on its rows is known; it saves measuring the lookup.
+    Args:
+        lookup_rows: An upper bound on the lookup's rows, if one is known. It saves measuring the lookup.
+        fine_keys: Whether keys are as many as times or polls, rather than instruments. Copying such a lookup for every
+            salt would outweigh ``rows``, so a busy key is then left for adaptive execution to split.
     """
     if lookup_rows is None:
         if _estimated_bytes(lookup) <= BROADCAST_BYTES:
@@ -33,7 +36,7 @@ def lookup_join(
         lookup, lookup_rows = materialize_counted(lookup)
     if lookup_rows <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how, salts)
+    return salted_join(rows, lookup, keys, how, 1 if fine_keys else SALTS)
 
 
 def salted_join(
@@ -41,8 +44,8 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti shuffle join that spreads each key of ``rows`` over ``salts`` tasks.
 
-    The salt is a hash of the row, so a task that is run again deals its rows out in the same way. Both sides are
-    shuffled afresh, which lets adaptive execution split whatever partition is still too large.
+    The salt is a hash of the row, so a task that is run again deals its rows out in the same way. It also makes both
+    sides shuffle for this join alone, which is what lets adaptive execution split a partition that is still too large.
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

@@ -1,15 +1,20 @@
 """Encoding and decoding topic messages. The transformations take batch and streaming DataFrames alike."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.decoding import object_text, readable_integer, readable_number, readable_string, readable_time
+from tickloom.functions.decoding import (
+    object_text,
+    readable_integer,
+    readable_number,
+    readable_string,
+    readable_time,
+    utc_time,
+)
 from tickloom.operators.projections import computed_once
-from tickloom.session import cached
 from tickloom.sources.schemas import ARRIVAL_ORDER, MESSAGE_COLUMNS, PAIR
 
 
@@ -24,6 +29,10 @@ class Field(NamedTuple):
     data_type: str
     in_key: bool = False
 
+    @property
+    def is_quoted(self) -> bool:
+        return _PLAIN_VALUES[self.data_type].startswith('"')
+
 
 # The wire formats of the two feeds.
 STOCK_FIELDS = (
@@ -42,6 +51,18 @@ FEED_FIELDS = {"stock": STOCK_FIELDS, "fx": FX_FIELDS}
 # A currency topic is named by its two codes with this between them.
 PAIR_SEPARATOR = "_and_"
 
+# The types that a field may have, each with the simplest spelling of its values in JSON.
+_WHOLE = r"(?:[1-9]\d*+|0)"
+_PLAIN_VALUES = {
+    "timestamp": r'"\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\.\d++"',
+    "float": rf"{_WHOLE}\.\d++",
+    "double": rf"{_WHOLE}\.\d++",
+    "int": _WHOLE,
+    "bigint": _WHOLE,
+    "string": r'"\w*+"',
+    "raw": r'"[\w :.-]*+"',
+}
+
 
 def pair_topic() -> Column:
     """The topic of the pair in the ``from_currency`` and ``to_currency`` columns."""
@@ -58,16 +79,41 @@ def encode(fields: Sequence[Field], **values: Column) -> Column:
     return F.to_json(F.struct(*(values[field.name].alias(field.json_key) for field in fields)))
 
 
-def expand_fields(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add a typed column per field from one parse of ``msg_value``; null where a field is absent or unreadable."""
-    document = object_text(F.col("msg_value"))
-    raw = [f"_{field.name}_text" for field in fields]
-    extracted = messages.select("*", F.json_tuple(document, *(field.json_key for field in fields)).alias(*raw))
-    typed = {field.name: _typed(field, F.col(text), document) for field, text in zip(fields, raw)}
-    return computed_once(extracted, **typed).drop(*raw)
+def is_plain(fields: Sequence[Field]) -> Column:
+    """Whether ``msg_value`` holds just ``fields``, in order and simply spelled, as nearly every message does."""
+    members = ", ?+".join(rf'"\Q{field.json_key}\E": ?+{_PLAIN_VALUES[field.data_type]}' for field in fields)
+    return F.col("msg_value").cast("string").rlike(rf"\A\{{{members}\}}\z")
+
 
+def expand_fields(messages: DataFrame, fields: Sequence[Field], only: Sequence[str] | None = None) -> DataFrame:
+    """Add a typed column per field of ``msg_value``, or per field named in ``only``; null if absent or unreadable.
 
-def _typed(field: Field, text: Column, document: Column) -> Column:
+    Plain messages are cut apart at their delimiters, which is three times as fast as the JSON parser that reads the
+    others, and gives the same values.
+    """
+    wanted = [field for field in fields if only is None or field.name in only]
+    plain, document = F.col("_plain"), object_text(F.col("msg_value"))
+    texts = [f"_{field.name}_text" for field in wanted]
+    parse = F.json_tuple(F.when(~plain, document), *(field.json_key for field in wanted))
+    parsed = messages.select("*", is_plain(fields).alias("_plain")).select("*", parse.alias(*texts))
+    typed = {
+        field.name: F.when(plain, _cut_out(field, fields)).otherwise(_checked(field, F.col(text), document))
+        for field, text in zip(wanted, texts)
+    }
+    return computed_once(parsed, **typed).drop("_plain", *texts)
+
+
+def _cut_out(field: Field, fields: Sequence[Field]) -> Column:
+    """A field of a plain message, found by counting the quotation marks before it."""
+    marks = sum(4 if passed.is_quoted else 2 for passed in fields[: fields.index(field) + 1])
+    if field.is_quoted:
+        text = F.expr(f"""substring_index(substring_index(string(msg_value), '"', {marks}), '"', -1)""")
+        return utc_time(text) if field.data_type == "timestamp" else text
+    rest = f"""substring_index(substring_index(string(msg_value), '"', {marks + 1}), ':', -1)"""
+    return F.expr(f"substring_index({rest}, '{'}' if field == fields[-1] else ','}', 1)").try_cast(field.data_type)
+
+
+def _checked(field: Field, text: Column, document: Column) -> Column:
     match field.data_type:
         case "timestamp":
             return readable_time(text)
@@ -77,9 +123,7 @@ def _typed(field: Field, text: Column, document: Column) -> Column:
             return readable_integer(text, field.data_type)
         case "string":
             return readable_string(text, document, field.json_key)
-        case "raw":
-            return text
-    raise ValueError(f"Messages cannot carry a field of type {field.data_type}.")
+    return text
 
 
 def has_key(fields: Sequence[Field]) -> Column:
@@ -102,19 +146,22 @@ def as_published(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 def with_event_time(messages: DataFrame, feed: str) -> DataFrame:
     """Add just the ``time`` that a feed's messages carry."""
-    return expand_fields(messages, [field for field in FEED_FIELDS[feed] if field.name == "time"])
+    return expand_fields(messages, FEED_FIELDS[feed], only=["time"])
+
+
+def keyed_messages(messages: DataFrame, feed: str) -> DataFrame:
+    """The decoded messages that have their table's whole key."""
+    return decode(messages, feed).where(has_key(FEED_FIELDS[feed]))
 
 
 def ticks(messages: DataFrame) -> DataFrame:
     """The stock messages that have a time, typed, with their place in the log."""
-    decoded = decode(messages, "stock").where(has_key(STOCK_FIELDS))
-    return decoded.select("symbol", "time", "value", "volume", "msg_offset", "appended_at")
+    return keyed_messages(messages, "stock").select("symbol", "time", "value", "volume", "msg_offset", "appended_at")
 
 
 def quotes(messages: DataFrame) -> DataFrame:
     """The currency messages that have a pair and a time, typed, with their place in the log."""
-    decoded = decode(messages, "fx").where(has_key(FX_FIELDS))
-    return decoded.select(*PAIR, "time", "exchange_rate", *ARRIVAL_ORDER)
+    return keyed_messages(messages, "fx").select(*PAIR, "time", "exchange_rate", *ARRIVAL_ORDER)
 
 
 def faulty_messages(decoded: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -134,10 +181,8 @@ def faulty_messages(decoded: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return faulty.select(*MESSAGE_COLUMNS, reason.alias("reason"), bad_fields.alias("bad_fields"))
 
 
-@contextmanager
-def keyed_and_faulty(messages: DataFrame, feed: str) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Split a batch, from one parse, into the decoded messages that have their whole key and the faulty rest."""
-    keyed = has_key(FEED_FIELDS[feed])
-    # Only faulty messages need their raw bytes, so the cache need not hold those of the others.
-    with cached(decode(messages, feed).withColumn("msg_value", F.when(~keyed, F.col("msg_value")))) as decoded:
-        yield decoded.where(keyed), faulty_messages(decoded.where(~keyed), FEED_FIELDS[feed])
+def keyless_messages(messages: DataFrame, feed: str) -> DataFrame:
+    """Those of the :func:`faulty_messages` that no table can take, because they lack part of its key."""
+    fields = FEED_FIELDS[feed]
+    keyless = expand_fields(messages, fields, [field.name for field in fields if field.in_key]).where(~has_key(fields))
+    return faulty_messages(expand_fields(keyless, fields, [field.name for field in fields if not field.in_key]), fields)

@@ -81,7 +81,7 @@ def _fit_by_joins(edges: DataFrame, origin: str) -> DataFrame:
 def _gradient_step(state: DataFrame, arcs: DataFrame, nodes: int) -> DataFrame:
     """One step for all graphs at once. Expanding the next error lets one aggregation give both step sizes."""
     sent = state.selectExpr("graph", "node as neighbour", "direction")
-    received = lookup_join(arcs, sent, ["graph", "neighbour"], lookup_rows=nodes)
+    received = lookup_join(arcs, sent, ["graph", "neighbour"], lookup_rows=nodes, fine_keys=True)
     pulls = received.groupBy("graph", "node").agg(F.sum("direction").alias("pull"))
     response = F.expr("coalesce(degree * direction - pull, 0)")
     state = materialize(state.join(pulls, ["graph", "node"], "left").withColumn("response", response))
@@ -115,5 +115,5 @@ def _linked_to(edges: DataFrame, origin: str) -> DataFrame:
     )
     named = edges.select("*", source, target)
     roots = connected_components(named.select("source_name", "target_name")).withColumnRenamed("node", "source_name")
-    rooted = lookup_join(named, roots, ["source_name"], "left")
+    rooted = lookup_join(named, roots, ["source_name"], "left", fine_keys=True)
     return rooted.where(F.coalesce("root", "source_name") == prefix).select(*edges.columns)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import period_number, shifted
 from tickloom.operators.joins import lookup_join
+from tickloom.sources.workspace import materialize
 
 CHUNK_ROWS = 50_000
 
@@ -63,53 +64,63 @@ def with_running(
     return running.where("_own").drop("_block", "_own")
 
 
-def runs(rows: DataFrame, keys: Sequence[str], order: str, block: Column, values: Sequence[str]) -> DataFrame:
-    """One row per maximal stretch of a key's rows with equal ``values``; null equals null.
+def runs(
+    rows: DataFrame, keys: Sequence[str], order: str, block: Column, values: Sequence[str], min_length: int = 1
+) -> DataFrame:
+    """One row per maximal stretch of at least ``min_length`` of a key's rows with equal ``values``; null equals null.
 
-    ``run`` numbers a key's stretches from 1 and ``length`` counts their rows. The structs ``first``, ``last`` and
-    ``following`` hold the stretch's first and last row and the row that ended it, if any.
+    ``run`` numbers all of a key's stretches from 1, and ``length`` counts their rows. The structs ``first``, ``last``
+    and ``following`` hold the stretch's first and last row and the row that ended it, if any.
     """
-    row, state = _row_struct(rows, keys, order), F.struct(*values)
-    inside = Window.partitionBy(*keys, "_block").orderBy(order)
-    marked = rows.withColumn("_block", block).withColumns(
-        {"_starts": (~state.eqNullSafe(F.lag(state).over(inside))).cast("int"), "_next": F.lead(row).over(inside)}
+    # Only a block's first and last piece can be part of a longer run, so only those meet in a window over the key.
+    at_edge = F.expr("piece = 1 or following is null")
+    pieces = materialize(_pieces(rows, keys, order, block, values).where(at_edge | (F.col("length") >= min_length)))
+
+    across = Window.partitionBy(*keys).orderBy("_block", "piece")
+    state = F.struct(*(f"first.{name}" for name in values))
+    new_runs = F.when(F.col("piece") > 1, F.col("piece") - 1).when(state.eqNullSafe(F.lag(state).over(across)), 0)
+    edges = pieces.where(at_edge).withColumns(
+        {
+            "run": F.sum(new_runs.otherwise(1)).over(across),
+            "following": F.coalesce("following", F.lead("first").over(across)),
+        }
     )
-    pieces = (
-        marked.withColumn("_piece", F.sum("_starts").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*keys, "_block", "_piece")
-        .agg(
-            F.count("*").alias("length"),
-            F.min(row).alias("first"),
-            F.max(row).alias("last"),
-            F.max_by("_next", order).alias("following"),
-        )
+    joined = edges.groupBy(*keys, "run").agg(
+        F.sum("length").alias("length"),
+        F.min_by("first", "_block").alias("first"),
+        F.max_by("last", "_block").alias("last"),
+        F.max_by("following", "_block").alias("following"),
     )
 
-    across = Window.partitionBy(*keys).orderBy("_block")
-    blocks = marked.groupBy(*keys, "_block").agg(
-        F.sum("_starts").alias("_pieces"),
-        F.min(row).alias("_head"),
-        F.min_by(state, order).alias("_opens_with"),
-        F.max_by(state, order).alias("_closes_with"),
+    offsets = edges.where("piece > 2").selectExpr(*keys, "_block", "run - piece as runs_before")
+    inner = pieces.where(~at_edge).join(offsets, [*keys, "_block"]).withColumn("run", F.expr("runs_before + piece"))
+    return joined.where(F.col("length") >= min_length).union(inner.select(*joined.columns))
+
+
+def _pieces(rows: DataFrame, keys: Sequence[str], order: str, block: Column, values: Sequence[str]) -> DataFrame:
+    """The runs inside each block, numbered from 1 as ``piece``."""
+    row, state = _row_struct(rows, keys, order), F.struct(*values)
+    inside = Window.partitionBy(*keys, "_block").orderBy(order)
+    marked = rows.withColumn("_block", block).withColumns(
+        {
+            "_place": F.row_number().over(inside),
+            "_starts": ~state.eqNullSafe(F.lag(state).over(inside)),
+            "_ends": ~state.eqNullSafe(F.lead(state).over(inside)),
+            "following": F.lead(row).over(inside),
+        }
     )
-    continues = F.col("_opens_with").eqNullSafe(F.lag("_closes_with").over(across)).cast("int")
-    links = blocks.withColumn("_new_runs", F.col("_pieces") - continues).select(
+    starts = F.col("_starts")
+    bounds = marked.where("_starts or _ends").select(
         *keys,
         "_block",
-        (F.sum("_new_runs").over(across) - F.col("_pieces")).alias("_runs_before"),
-        F.lead("_head").over(across).alias("_next_head"),
-    )
-
-    return (
-        pieces.join(links.hint("merge"), [*keys, "_block"])
-        .groupBy(*keys, (F.col("_runs_before") + F.col("_piece")).alias("run"))
-        .agg(
-            F.sum("length").alias("length"),
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.max_by(F.coalesce("following", "_next_head"), "_block").alias("following"),
-        )
+        "_ends",
+        F.count_if(starts).over(inside.rowsBetween(Window.unboundedPreceding, 0)).alias("piece"),
+        F.when(starts, 1).otherwise(F.col("_place") - F.lag("_place").over(inside) + 1).alias("length"),
+        F.when(starts, row).otherwise(F.lag(row).over(inside)).alias("first"),
+        row.alias("last"),
+        "following",
     )
+    return bounds.where("_ends").drop("_ends")
 
 
 def in_periods(rows: DataFrame, time: str, length: timedelta, reach: timedelta) -> DataFrame:
@@ -142,7 +153,7 @@ def in_chunks(
         .withColumn("chunk", F.expr(f"explode(sequence(home, least((end - 1 + {lookback}) div {chunk_rows}, final)))"))
         .selectExpr(*keys, "_block", "chunk", "chunk = home as own", "chunk = final as last_chunk")
     )
-    return lookup_join(blocked, plan, [*keys, "_block"], salts=1).drop("_block")
+    return lookup_join(blocked, plan, [*keys, "_block"], fine_keys=True).drop("_block")
 
 
 def _row_struct(rows: DataFrame, keys: Sequence[str], order: str) -> Column:

@@ -33,7 +33,7 @@ def start_offset_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON keys and types that producers really send, against the declared formats."""
-    return logs.schema_drift(both_feeds(*map(DataFolder(spark, data_dir).read_to_decode, _LOGS)))
+    return logs.schema_drift(*map(DataFolder(spark, data_dir).read_to_decode, _LOGS))
 
 
 def approx_distinct_bars(spark: SparkSession, data_dir: str) -> DataFrame:

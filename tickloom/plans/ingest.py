@@ -81,7 +81,7 @@ def payload_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = N
     job = JobContext(spark, data_dir, work_dir, "payload_rejects")
     outcomes = poll_outcomes(job.data.read_to_decode("intraday_polls"), job.data.read_to_decode("fx_polls"))
     responses = landed_responses(job.data.read("intraday_polls"), job.data.read("fx_polls"))
-    rejects = lookup_join(responses, reject_reasons(materialize(outcomes)), ["feed", "poll_seq"])
+    rejects = lookup_join(responses, reject_reasons(materialize(outcomes)), ["feed", "poll_seq"], fine_keys=True)
     log = job.store.log("rejects/all", f"feed string, {REJECTS}", ("feed", "poll_seq"))
     return log.replace(rejects.dropDuplicates(["feed", "poll_seq"])).drop("payload")
 

@@ -16,7 +16,7 @@ from tickloom.plans.context import JobContext
 from tickloom.sources.datasets import DataFolder
 from tickloom.sources.schemas import ARRIVAL_ORDER
 from tickloom.sources.store import CURRENCIES
-from tickloom.streaming.replay import ArrivalReplay
+from tickloom.streaming.replay import replay_arrivals
 from tickloom.streaming.runner import StreamOptions, wait_for
 from tickloom.streaming.writers import Windowing, start_quarantine_writer, start_stats_writer, start_table_writer
 
@@ -98,7 +98,7 @@ def currencies_stats_late_data(
         everything, "fx", store.currencies(), store.quarantine("fx"), store.progress("currencies"), options
     )
     try:
-        ArrivalReplay(job.data.read("fx_messages"), store.folder("arrivals"), batch_period).feed(consume, options)
+        replay_arrivals(_logged_quotes(spark, data_dir), store.folder("arrivals"), batch_period, consume, options)
     finally:
         wait_for(table_writer)
     return stats.read()
@@ -117,7 +117,7 @@ def _streamed_stats(job: JobContext, windowing: Windowing) -> DataFrame:
     messages, store, options = job.data.stream_to_decode("fx_messages"), job.store, job.options("fx_messages")
     table = store.currencies_stats()
     wait_for(
-        start_stats_writer(messages, table, job.progress, options, windowing),
+        start_stats_writer(quotes(messages), table, job.progress, options, windowing),
         start_quarantine_writer(messages, "fx", store.quarantine("fx"), store.progress("fx_quarantine"), options),
     )
     return table.read()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.session import scoped_settings
 from tickloom.sources.files import Location
-from tickloom.sources.tables import MARK_SUCCESS, PARQUET_SETTINGS
+from tickloom.sources.tables import MARK_SUCCESS, PARQUET_SETTINGS, no_rows
 
 FOLDER_COLUMN = "symbol_folder"
 _GENERATION = "generation-"
@@ -50,9 +50,10 @@ def read_archive(spark: SparkSession, path: str, schema: str, symbol: str | None
 
     folder = _newest_complete(spark, path)
     if symbol is not None:
-        folder += f"/{FOLDER_COLUMN}={spark.sql('select 1').select(symbol_folder(F.lit(symbol))).first()[0]}"
+        name = spark.range(1).select(symbol_folder(F.lit(symbol))).first()[0]
+        folder = f"{folder}/{FOLDER_COLUMN}={name}"
         if not Location(spark, folder).exists():
-            return spark.read.schema(schema).parquet()
+            return no_rows(spark, schema)
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
     with scoped_settings(spark, listing):
         return reader.parquet(folder).drop(FOLDER_COLUMN)

@@ -14,7 +14,7 @@ _JSON_ROW_KEYS = {
 }
 
 # With fewer bytes than this per core, Spark's file splits leave most cores idle.
-_BYTES_PER_BUSY_CORE = 2 << 20
+_BYTES_PER_BUSY_CORE = 1 << 20
 
 
 class DataFolder:

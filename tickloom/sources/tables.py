@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tickloom.operators.upserts import last_write_wins, require_unique_keys
 from tickloom.session import scoped_settings
@@ -26,6 +26,12 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _DELTA, _FULL = "delta", "full"
 _PREFIX = "segment="
 _DIGITS = 10
+_SPEC_FILE = "_table.json"
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so that joins and unions with it vanish."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 class _Segment(NamedTuple):
@@ -81,10 +87,10 @@ class _SegmentFolder:
 
     def _scan(self, segments: list[_Segment]) -> DataFrame:
         """The rows of ``segments``, each with the name of its own in a ``segment`` column."""
-        reader = self.spark.read.schema(StructType([*self.schema]).add("segment", "string"))
+        schema = StructType([*self.schema, StructField("segment", StringType())])
         if not segments:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(*map(self._path_of, segments))
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._path_of, segments))
 
     def _write(self, rows: DataFrame, kind: str, label: str | None, number: int | None = None) -> DataFrame:
         """Write a segment, unless one with this label is complete already, and return its rows."""
@@ -161,10 +167,16 @@ class KeyedTable(_SegmentFolder):
         super().__init__(spark, path, spec.schema)
         self.spec = spec
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """An existing table, with the schema and key recorded in its folder."""
+        recorded = json.loads(Location(spark, f"{path}/{_SPEC_FILE}").read_text())
+        return cls(spark, path, TableSpec(**recorded | {name: tuple(recorded[name]) for name in ("keys", "version")}))
+
     def create(self) -> None:
         """Record the table's schema and key in its folder, or check them against what is recorded there."""
         declared = json.dumps(asdict(self.spec), indent=2)
-        record = Location(self.spark, f"{self.path}/_table.json")
+        record = Location(self.spark, f"{self.path}/{_SPEC_FILE}")
         if not record.exists():
             record.create_text(declared)
         elif record.read_text() != declared:

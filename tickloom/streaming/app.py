@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.operators.messages import quotes
 from tickloom.operators.topics import consumed_messages
 from tickloom.sources.store import Store
 from tickloom.streaming.runner import StreamOptions, wait_for
@@ -48,7 +49,7 @@ class MarketApp:
             currencies = self.sinks.get("currencies") or store.currencies(tuple(self.windowing.order))
             stats = self.sinks.get("currencies_stats") or store.currencies_stats()
             messages, progress = self._subscribe(self.fx_messages), store.progress("currencies_stats")
-            streams.append(start_stats_writer(messages, stats, progress, self.options, self.windowing))
+            streams.append(start_stats_writer(quotes(messages), stats, progress, self.options, self.windowing))
             streams.append(self._start_table(messages, "fx", "currencies", currencies))
         return streams
 

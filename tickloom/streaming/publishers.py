@@ -84,8 +84,8 @@ class IntradayPublisher:
 
         written = self.log.append(self._messages(polls, verdicts.where("reason is null")), label)
         reasons = inspected.select("poll_seq", "reason").union(verdicts.select("poll_seq", "reason"))
-        rejected = lookup_join(polls, reasons.where("reason is not null"), ["poll_seq"]).dropDuplicates(["poll_seq"])
-        self.rejects.append(rejected.withColumnRenamed("symbol", "instrument"), label)
+        rejected = lookup_join(polls, reasons.where("reason is not null"), ["poll_seq"], fine_keys=True)
+        self.rejects.append(rejected.dropDuplicates(["poll_seq"]).withColumnRenamed("symbol", "instrument"), label)
 
         ends = written.groupBy(F.col("topic").alias("symbol")).agg((F.max("msg_offset") + 1).alias("end_offset"))
         self._end_offsets.upsert(ends, label)

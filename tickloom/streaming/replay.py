@@ -1,4 +1,4 @@
-"""Replaying a stored message log as the series of batches in which it would have arrived."""
+"""Replaying stored rows as the series of batches in which they would have arrived."""
 
 from collections.abc import Callable
 from datetime import timedelta
@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import period_number
 from tickloom.sources.files import Location
-from tickloom.sources.schemas import MESSAGES
+from tickloom.sources.tables import MARK_SUCCESS
 from tickloom.streaming.runner import StreamOptions, wait_for
 
 _PREFIX = "period="
@@ -17,23 +17,26 @@ _PREFIX = "period="
 _NO_FLUSH = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
-class ArrivalReplay:
-    """A copy of a log with one folder per epoch-aligned period of ``appended_at``; an existing copy is reused."""
-
-    def __init__(self, messages: DataFrame, path: str, period: timedelta) -> None:
-        self._spark, self._path = messages.sparkSession, path
-        if not Location(self._spark, f"{path}/_SUCCESS").exists():
-            dated = messages.withColumn("period", period_number("appended_at", period))
-            dated.write.mode("append").partitionBy("period").parquet(path)
-
-    def feed(self, consume: Callable[[DataFrame, StreamOptions], StreamingQuery], options: StreamOptions) -> None:
-        """Run the stream that ``consume`` starts with exactly one batch per period, oldest first.
-
-        A period may span any number of files, which a limit on files per batch cannot express. Instead the stream
-        is shown one more period each time that it resumes from its checkpoint.
-        """
-        names = Location(self._spark, self._path).children()
-        periods = sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
-        for period in periods:
-            arrived = self._spark.readStream.schema(MESSAGES).parquet(f"{self._path}/{_PREFIX}{period}/*")
-            wait_for(consume(arrived, options if period == periods[-1] else options.with_settings(_NO_FLUSH)))
+def replay_arrivals(
+    rows: DataFrame,
+    path: str,
+    period: timedelta,
+    consume: Callable[[DataFrame, StreamOptions], StreamingQuery],
+    options: StreamOptions,
+) -> None:
+    """Run the stream that ``consume`` starts with one batch per epoch-aligned ``period`` of ``appended_at``.
+
+    The rows are first laid out at ``path`` with a folder per period, unless an earlier run has done that. A period
+    may span any number of files, which a limit on files per batch cannot express. Instead, the stream is shown the
+    next folder each time that it resumes from its checkpoint.
+    """
+    spark = rows.sparkSession
+    if not Location(spark, f"{path}/_SUCCESS").exists():
+        dated = rows.withColumn("period", period_number("appended_at", period))
+        dated.write.mode("append").options(**MARK_SUCCESS).partitionBy("period").parquet(path)
+
+    names = Location(spark, path).children()
+    numbers = sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+    for number in numbers:
+        arrived = spark.readStream.schema(rows.schema).parquet(f"{path}/{{{_PREFIX}{number}}}")
+        wait_for(consume(arrived, options if number == numbers[-1] else options.with_settings(_NO_FLUSH)))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import interval_text
-from tickloom.operators.messages import FEED_FIELDS, decode, faulty_messages, has_key, keyed_and_faulty, quotes
+from tickloom.operators.messages import decode, keyed_messages, keyless_messages
 from tickloom.operators.topics import as_text
 from tickloom.operators.window_stats import WATERMARK_DELAY, WINDOW_LENGTH, window_stats
+from tickloom.session import side_by_side
 from tickloom.sources.archive import ARCHIVE_SETTINGS, FOLDER_COLUMN, by_symbol
 from tickloom.sources.schemas import ARRIVAL_ORDER
 from tickloom.sources.tables import AppendLog
@@ -47,9 +48,12 @@ def upsert_messages(
     feed: str, table: UpsertSink, quarantine: AppendLog, messages: DataFrame, label: str | None = None
 ) -> None:
     """Upsert a batch of a feed's messages into ``table``; those that lack part of its key go to ``quarantine``."""
-    with keyed_and_faulty(messages, feed) as (keyed, faulty):
-        table.upsert(keyed, label)
-        quarantine.append(faulty, label)
+    # Reading the batch twice costs less than caching it.
+    side_by_side(
+        messages.sparkSession,
+        lambda: table.upsert(keyed_messages(messages, feed), label),
+        lambda: quarantine.append(keyless_messages(messages, feed), label),
+    )
 
 
 def start_table_writer(
@@ -63,16 +67,14 @@ def start_quarantine_writer(
     messages: DataFrame, feed: str, quarantine: AppendLog, progress: str, options: StreamOptions
 ) -> StreamingQuery:
     """Set aside the messages that lack part of their key, for an application that runs no table writer."""
-    fields = FEED_FIELDS[feed]
-    keyless = faulty_messages(decode(messages, feed).where(~has_key(fields)), fields)
-    return start_batches(keyless, quarantine.append, progress, options)
+    return start_batches(keyless_messages(messages, feed), quarantine.append, progress, options)
 
 
 def start_stats_writer(
-    messages: DataFrame, table: UpsertSink, progress: str, options: StreamOptions, windowing: Windowing = Windowing()
+    quotes: DataFrame, table: UpsertSink, progress: str, options: StreamOptions, windowing: Windowing = Windowing()
 ) -> StreamingQuery:
     """Upsert each pair's window statistics once, when the watermark that all pairs share closes the window."""
-    timely = quotes(messages).withWatermark("time", interval_text(windowing.delay))
+    timely = quotes.withWatermark("time", interval_text(windowing.delay))
     closed = window_stats(timely, windowing.order, windowing.length, windowing.slide)
     return start_batches(closed, table.upsert, progress, options.with_settings(_ONE_WATERMARK))
 
