@@ -7,8 +7,9 @@ import pytest
 from tests.support import assert_same_rows, at, rows_of, run_sql, stock_message, write_datasets
 from tickloom.analytics.history import current_bars
 from tickloom.plans import archive, tables, topics, windows, windows_sql
+from tickloom.sources.archive import ARCHIVED_TICKS
 from tickloom.sources.datasets import DataFolder
-from tickloom.sources.schemas import MESSAGES, TICK_ARCHIVE
+from tickloom.sources.schemas import MESSAGES, TO_TABLE_NAMES
 from tickloom.sources.tables import KeyedTable
 
 
@@ -51,8 +52,8 @@ def test_retention_keeps_a_message_that_is_exactly_as_old_as_allowed(spark, stor
 
 def test_compaction_accounts_for_every_row_and_is_stable(spark, store, awkward_dir):
     for _ in range(2):
-        compacted = archive.archive_compaction(spark, awkward_dir, store.path)
+        compacted = archive.archive_compaction(spark, awkward_dir, store.path).withColumnsRenamed(TO_TABLE_NAMES)
     copies = compacted.selectExpr("sum(copies)").first()[0]
-    timeless = store.log("timeless_ticks", TICK_ARCHIVE).read().count()
+    timeless = store.log("timeless_ticks", ARCHIVED_TICKS).read().count()
     assert timeless > 0 and copies + timeless == DataFolder(spark, awkward_dir).read("tick_archive").count()
     assert_same_rows(current_bars(compacted).drop("copies"), compacted.drop("copies"))

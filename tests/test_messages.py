@@ -95,6 +95,7 @@ def test_published_bars(spark, store, data_dir):
     assert publisher.log.read().withColumn("in_order", in_order).where("not in_order or msg_key is not null").isEmpty()
     rejects = run_sql(f"SELECT * EXCLUDE (feed) FROM ({ingest_sql.PAYLOAD_REJECTS}) WHERE feed = 'stock'", data_dir)
     assert_same_rows(publisher.rejects.read().drop("payload"), rejects)
+    assert_matches_sql(publisher.timeless_bars.read().drop("bar"), ingest_sql.TIMELESS_BARS, data_dir)
 
 
 def test_published_quotes(spark, store, data_dir):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_data import SYMBOLS
-from tests.support import assert_same_rows, at, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 from tickloom.plans import tables
 from tickloom.session import scoped_settings
 from tickloom.sources.archive import read_archive, write_archive
@@ -101,11 +101,11 @@ def test_each_symbol_is_read_from_its_own_files_exactly_as_written(spark, tmp_pa
     schema, path = "symbol string, value int", str(tmp_path / "archive")
     ticks = [(symbol, number) for number, symbol in enumerate([*SYMBOLS, "7", "NULL", "..", "X" * 300])]
     write_archive(frame(spark, ticks, schema), path)
-    assert_same_rows(read_archive(spark, path, schema), ticks)
+    assert_same_rows(read_archive(spark, path, schema=schema), ticks)
     for tick in ticks:
-        found = read_archive(spark, path, schema, tick[0])
+        found = read_archive(spark, path, tick[0], schema)
         assert rows_of(found) == [tick] and len(found.inputFiles()) == 1
-    assert rows_of(read_archive(spark, path, schema, "ABSENT")) == []
+    assert rows_of(read_archive(spark, path, "ABSENT", schema)) == []
 
 
 def test_the_old_archive_stays_readable_until_a_new_one_is_complete(spark, tmp_path):
@@ -113,9 +113,9 @@ def test_the_old_archive_stays_readable_until_a_new_one_is_complete(spark, tmp_p
     write_archive(frame(spark, [("A", 1)], schema), path)
     with pytest.raises(Exception, match="planned failure"):
         write_archive(failing_rows(spark).withColumnRenamed("key", "symbol"), path)
-    assert rows_of(read_archive(spark, path, schema)) == [("A", 1)]
-    write_archive(read_archive(spark, path, schema).withColumn("value", F.col("value") + 1), path)
-    assert rows_of(read_archive(spark, path, schema)) == [("A", 2)]
+    assert rows_of(read_archive(spark, path, schema=schema)) == [("A", 1)]
+    write_archive(read_archive(spark, path, schema=schema).withColumn("value", F.col("value") + 1), path)
+    assert rows_of(read_archive(spark, path, schema=schema)) == [("A", 2)]
 
 
 def test_scratch_tables_lie_on_shared_storage_and_end_with_their_scope(spark):

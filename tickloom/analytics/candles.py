@@ -31,7 +31,7 @@ def candle_rollup(bars: DataFrame) -> DataFrame:
 
 def merged_daily_candles(archive: DataFrame, live_ticks: DataFrame) -> DataFrame:
     """Daily candles over archived and live bars together. Where both have a bar, the live one counts."""
-    archived = archive.selectExpr("symbol", "bar_time", "bar_value", "volume", "false", "archive_seq")
+    archived = archive.selectExpr("symbol", "time", "value", "volume", "false", "archive_seq")
     sent = live_ticks.selectExpr("symbol", "time", "value", "volume", "true as live", "msg_offset as place")
     current = last_write_wins(sent.union(archived).where("time is not null"), ["symbol", "time"], ["live", "place"])
     days = current.where(is_finite_positive("value")).groupBy("symbol", utc_date("time").alias("trade_date"))

@@ -13,10 +13,10 @@ from tickloom.sources.workspace import materialize_counted
 def current_bars(archive: DataFrame) -> DataFrame:
     """The last archived row of each bar, with the number of ``copies`` that it stands for."""
     return (
-        archive.where("bar_time is not null")
-        .groupBy("symbol", "bar_time")
+        archive.where("time is not null")
+        .groupBy("symbol", "time")
         .agg(
-            *(F.max_by(name, "archive_seq").alias(name) for name in ("bar_value", "volume", "archive_seq")),
+            *(F.max_by(name, "archive_seq").alias(name) for name in ("value", "volume", "archive_seq")),
             F.count("*").alias("copies"),
         )
     )

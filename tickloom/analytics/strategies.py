@@ -1,5 +1,7 @@
 """Trying trading ideas on history."""
 
+from math import gcd
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +17,14 @@ def crossover_trades(bars: DataFrame, fast: int = 12, slow: int = 48, chunk_rows
 
     A trade is entered and left one bar after the signal changes. One that is still open has null exit columns.
     """
-    ordered = in_chunk()
-    fast_mean, slow_mean = (F.avg("bar_value").over(ordered.rowsBetween(-span, -1)) for span in (fast, slow))
+    # Spark adds a sliding frame up afresh for every row, so both means are pieced together from one short sum.
+    ordered, stride = in_chunk(), gcd(fast, slow)
     chunks = bar_chunks(priced_bars(bars).drop("volume"), slow + 1, chunk_rows)
-    positions = chunks.withColumn("holding", (F.row_number().over(ordered) > slow) & (fast_mean > slow_mean))
+    summed = chunks.withColumn("short_sum", F.sum("bar_value").over(ordered.rowsBetween(-stride, -1)))
+    fast_mean, slow_mean = (
+        sum(F.lag("short_sum", back).over(ordered) for back in range(0, span, stride)) / span for span in (fast, slow)
+    )
+    positions = summed.withColumn("holding", (F.row_number().over(ordered) > slow) & (fast_mean > slow_mean))
     turns = positions.withColumn("held", F.lag("holding", 1, False).over(ordered)).where("own and holding != held")
 
     deals = turns.select("symbol", "bar_time", "bar_value", "holding")

@@ -52,7 +52,8 @@ def readable_string(text: Column, document: Column, key: str) -> Column:
     makes this look at the document again.
     """
     suspect = text.rlike(r"\A(?:[-\d\[{]|true\z|false\z)")
-    return F.when(~suspect | (json_type(F.try_element_at(json_members(document), F.lit(key))) == "string"), text)
+    member = F.try_variant_get(F.try_parse_json(document), f'$["{key}"]', "variant")
+    return F.when(~suspect | (F.schema_of_variant(member) == "STRING"), text)
 
 
 def parse_json(text: Column, schema: str) -> Column:

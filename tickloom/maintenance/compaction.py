@@ -4,21 +4,15 @@ from pyspark.sql import DataFrame
 
 from tickloom.analytics.history import current_bars
 from tickloom.session import side_by_side
-from tickloom.sources.archive import write_archive
-from tickloom.sources.schemas import STORED_STOCKS
+from tickloom.sources.archive import read_archive, write_archive
 from tickloom.sources.tables import AppendLog
 
-COMPACTED_TICKS = f"{STORED_STOCKS}, archive_seq bigint, copies bigint"
 
-
-def compact_archive(archive: DataFrame, path: str, timeless: AppendLog) -> None:
-    """Write one current row per bar as the next generation of the archive at ``path``.
+def compact_archive(ticks: DataFrame, path: str, timeless: AppendLog) -> DataFrame:
+    """Write one current row per bar of ``ticks`` as the next generation of the archive at ``path``, and return it.
 
     Rows without a time belong to no bar, and are set aside in ``timeless``.
     """
-    no_time = archive.where("bar_time is null").select(*timeless.schema.fieldNames())
-    side_by_side(
-        archive.sparkSession,
-        lambda: write_archive(current_bars(archive), path),
-        lambda: timeless.append_missing(no_time),
-    )
+    spark, bars = ticks.sparkSession, current_bars(ticks)
+    side_by_side(spark, lambda: write_archive(bars, path), lambda: timeless.append_missing(ticks.where("time is null")))
+    return read_archive(spark, path, schema=bars.schema.toDDL())

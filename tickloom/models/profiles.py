@@ -17,6 +17,8 @@ _SETTLED = 0.002
 # Profiles whose squared distance is below this are the same.
 _SAME = 1e-24
 
+_SQUARED_DISTANCE = "aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0d, (sum, term) -> sum + term)"
+
 
 def volume_profile_clusters(bars: DataFrame, clusters: int = 4) -> DataFrame:
     """Each symbol's ``cluster`` by k-means on its shares of volume per UTC hour, with its distance from the mean.
@@ -30,15 +32,15 @@ def volume_profile_clusters(bars: DataFrame, clusters: int = 4) -> DataFrame:
 
     centres: list[list[float]] = []
     while symbols:
-        means = _replenished(profiles, means, clusters)
-        better_means, moved = _cluster_means(profiles, _nearest(means).cluster, _nearest(centres).cluster)
-        if len(centres) == len(means) == len(better_means) and moved <= _SETTLED * symbols:
+        next_centres = _replenished(profiles, means, clusters)
+        next_means, moved = _cluster_means(profiles, _nearest(next_centres).cluster, _nearest(centres).cluster)
+        if len(centres) == len(means) == len(next_centres) == len(next_means) and moved <= _SETTLED * symbols:
             break
-        centres, means = means, better_means
+        centres, means = next_centres, next_means
 
     assigned = profiles.withColumn("cluster", _nearest(centres).cluster)
-    distance = F.sqrt(_squared_distance(_literal(means)[F.col("cluster")]))
-    return assigned.select("symbol", "peak_hour", "cluster", distance.alias("distance"))
+    own_mean = assigned.withColumn("centre", F.expr(f"{_literal(means)}[cluster]"))
+    return own_mean.selectExpr("symbol", "peak_hour", "cluster", f"sqrt({_SQUARED_DISTANCE}) as distance")
 
 
 def _profiles(bars: DataFrame) -> DataFrame:
@@ -57,23 +59,14 @@ def _profiles(bars: DataFrame) -> DataFrame:
     )
 
 
-def _literal(centres: list[list[float]]) -> Column:
-    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
-
-
-def _squared_distance(centre: Column) -> Column:
-    squares = F.zip_with("profile", centre, lambda own, other: (own - other) * (own - other))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+def _literal(centres: list[list[float]]) -> str:
+    return f"from_json('{json.dumps(centres)}', 'array<array<double>>')"
 
 
 def _nearest(centres: list[list[float]]) -> Column:
     """The nearest centre, as a struct of the squared ``distance`` and its number ``cluster``."""
-    return F.array_min(
-        F.transform(
-            _literal(centres),
-            lambda centre, number: F.struct(_squared_distance(centre).alias("distance"), number.alias("cluster")),
-        )
-    )
+    measure = f"(centre, cluster) -> struct({_SQUARED_DISTANCE} as distance, cluster)"
+    return F.expr(f"array_min(transform({_literal(centres)}, {measure}))")
 
 
 def _cluster_means(

@@ -45,21 +45,18 @@ def key_ranges(stocks: DataFrame, currencies: DataFrame) -> DataFrame:
     )
 
 
-def archive_disagreements(archived_bars: DataFrame, stored_bars: DataFrame) -> DataFrame:
+def archive_disagreements(archived_bars: DataFrame, stocks: DataFrame) -> DataFrame:
     """The bars that a compacted archive and the stocks table lack or hold differently, within each archived span."""
-    spans = archived_bars.groupBy("symbol").agg(F.min("bar_time").alias("since"), F.max("bar_time").alias("until"))
-    stored = lookup_join(stored_bars, spans, ["symbol"]).where("bar_time between since and until")
-    bar = F.struct("bar_value", "volume")
-    compared = archived_bars.select("symbol", "bar_time", bar.alias("archive")).join(
-        stored.select("symbol", "bar_time", bar.alias("stored")), ["symbol", "bar_time"], "full"
-    )
-    return compared.where("archive is distinct from stored").selectExpr(
-        "symbol",
-        "bar_time",
+    spans = archived_bars.groupBy("symbol").agg(F.min("time").alias("since"), F.max("time").alias("until"))
+    stored = lookup_join(stocks, spans, ["symbol"]).where("time between since and until")
+    keys, bar = ["symbol", "time"], F.struct("value", "volume")
+    both = archived_bars.select(*keys, bar.alias("archive")).join(stored.select(*keys, bar.alias("stored")), keys, "full")
+    return both.where("archive is distinct from stored").selectExpr(
+        *keys,
         """case when stored is null then 'missing_in_store' when archive is null then 'missing_in_archive'
                 else 'different' end as status""",
-        "archive.bar_value as archive_value",
+        "archive.value as archive_value",
         "archive.volume as archive_volume",
-        "stored.bar_value as stored_value",
+        "stored.value as stored_value",
         "stored.volume as stored_volume",
     )

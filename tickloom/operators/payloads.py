@@ -110,9 +110,15 @@ def series(payload: Column) -> Column:
     return parse_json(payload, f"`{SERIES}` map<string, string>")[SERIES]
 
 
-def bar_count(payload: Column) -> Column:
-    """How many of an intraday payload's bars have a readable time."""
-    return F.array_size(F.filter(F.map_keys(series(payload)), lambda key: readable_time(key).isNotNull()))
+def with_bar_census(snapshots: DataFrame) -> DataFrame:
+    """Add ``bar_count``, of a payload's bars with a readable time, and the others' entries as ``timeless_bars``."""
+    timeless = F.filter(F.map_entries("_series"), lambda bar: readable_time(bar.key).isNull())
+    return (
+        snapshots.withColumn("_series", series(F.col("payload")))
+        .withColumn("timeless_bars", timeless)
+        .withColumn("bar_count", F.size("_series") - F.size("timeless_bars"))
+        .drop("_series")
+    )
 
 
 def chronological_bars(payload: Column) -> Column:

@@ -5,19 +5,17 @@ from pyspark.sql import functions as F
 
 from tickloom.analytics import history
 from tickloom.analytics.candles import merged_daily_candles
-from tickloom.maintenance.compaction import COMPACTED_TICKS, compact_archive
+from tickloom.maintenance.compaction import compact_archive
 from tickloom.monitoring.stores import archive_disagreements
 from tickloom.operators.messages import ticks
 from tickloom.plans.context import DEFAULT_SYMBOL, JobContext
-from tickloom.sources.archive import read_archive, write_archive
+from tickloom.sources.archive import ARCHIVED_TICKS, read_archive, write_archive
 from tickloom.sources.datasets import DataFolder
-from tickloom.sources.schemas import TICK_ARCHIVE
-from tickloom.sources.store import STOCKS
+from tickloom.sources.schemas import TO_STORED_NAMES
 from tickloom.sources.tables import TableSpec
 from tickloom.streaming.runner import wait_for
-from tickloom.streaming.writers import ARCHIVED_TICKS, start_archive_writer
+from tickloom.streaming.writers import start_archive_writer
 
-_SEQUENCED_TICKS = f"archive_seq bigint, {STOCKS.schema}"
 _DAILY_CANDLES = TableSpec(
     "symbol string, trade_date date, open_value float, high_value float, low_value float, close_value float, "
     "volume bigint, bars bigint, live_bars bigint",
@@ -27,19 +25,19 @@ _DAILY_CANDLES = TableSpec(
 
 def stock_archive_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream every stock message into an archive with a folder per symbol, and read the archive back."""
-    return read_archive(spark, _streamed_archive(spark, data_dir, work_dir), ARCHIVED_TICKS)
+    return _streamed_ticks(spark, data_dir, work_dir, None)
 
 
 def archive_scan(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, symbol: str = DEFAULT_SYMBOL
 ) -> DataFrame:
     """Bring the streamed archive up to date, then read one symbol from it in batch."""
-    return read_archive(spark, _streamed_archive(spark, data_dir, work_dir), ARCHIVED_TICKS, symbol)
+    return _streamed_ticks(spark, data_dir, work_dir, symbol)
 
 
 def archive_write(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Lay the archived ticks out in a folder per symbol, and report what each folder holds."""
-    archive = read_archive(spark, _laid_out_archive(spark, data_dir, work_dir), _SEQUENCED_TICKS)
+    archive = read_archive(spark, _laid_out_archive(spark, data_dir, work_dir))
     return archive.groupBy("symbol").agg(
         F.count("*").alias("ticks"), F.min("time").alias("first_time"), F.max("time").alias("last_time")
     )
@@ -49,27 +47,27 @@ def archive_symbol_read(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, symbol: str = DEFAULT_SYMBOL
 ) -> DataFrame:
     """Lay the archived ticks out in a folder per symbol, and read one symbol back from its folder alone."""
-    return read_archive(spark, _laid_out_archive(spark, data_dir, work_dir), _SEQUENCED_TICKS, symbol)
+    return read_archive(spark, _laid_out_archive(spark, data_dir, work_dir), symbol)
 
 
 def archive_compaction(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write an archive with one current row per bar, and read it back."""
     job = JobContext(spark, data_dir, work_dir, "archive_compaction")
-    path = job.store.folder("compacted_archive")
-    compact_archive(job.data.read("tick_archive"), path, job.store.log("timeless_ticks", TICK_ARCHIVE))
-    return read_archive(spark, path, COMPACTED_TICKS)
+    path, timeless = job.store.folder("compacted_archive"), job.store.log("timeless_ticks", ARCHIVED_TICKS)
+    return compact_archive(job.data.archived_ticks(), path, timeless).withColumnsRenamed(TO_STORED_NAMES)
 
 
 def archive_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars on which the archive and the stocks table disagree, such as those lost while a writer was down."""
     data = DataFolder(spark, data_dir)
-    return archive_disagreements(history.current_bars(data.read("tick_archive")), data.read("stored_stocks"))
+    disagreements = archive_disagreements(history.current_bars(data.archived_ticks()), data.stocks_table())
+    return disagreements.withColumnsRenamed(TO_STORED_NAMES)
 
 
 def lambda_daily_candles(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write daily candles from the archive and the live log together, and return the table."""
     job = JobContext(spark, data_dir, work_dir, "daily_candles")
-    candles = merged_daily_candles(job.data.read("tick_archive"), ticks(job.data.read_to_decode("stock_messages")))
+    candles = merged_daily_candles(job.data.archived_ticks(), ticks(job.data.read_to_decode("stock_messages")))
     return job.store.table("daily_candles", _DAILY_CANDLES).replace(candles)
 
 
@@ -83,15 +81,16 @@ def market_as_known_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.prices_as_known(DataFolder(spark, data_dir).read_to_decode("stock_messages"))
 
 
-def _streamed_archive(spark: SparkSession, data_dir: str, work_dir: str | None) -> str:
+def _streamed_ticks(spark: SparkSession, data_dir: str, work_dir: str | None, symbol: str | None) -> DataFrame:
     job = JobContext(spark, data_dir, work_dir, "archive")
     path, messages = job.store.folder("archive"), job.data.stream_to_decode("stock_messages")
     wait_for(start_archive_writer(messages, path, job.progress, job.options("stock_messages")))
-    return path
+    archive = read_archive(spark, path, symbol)
+    return archive.selectExpr("symbol", "archive_seq as msg_offset", "time", "value", "volume")
 
 
 def _laid_out_archive(spark: SparkSession, data_dir: str, work_dir: str | None) -> str:
     job = JobContext(spark, data_dir, work_dir, "tick_archive")
     path = job.store.folder("tick_archive")
-    write_archive(job.data.read("tick_archive").withColumnsRenamed({"bar_time": "time", "bar_value": "value"}), path)
+    write_archive(job.data.archived_ticks(), path)
     return path

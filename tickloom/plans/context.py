@@ -15,6 +15,7 @@ class JobContext:
     """A job's input folder and its store."""
 
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None, name: str) -> None:
+        self.name = name
         self.data = DataFolder(spark, data_dir)
         self.store = Store.open(spark, work_dir, name)
         self.progress = self.store.progress(name)

@@ -81,6 +81,10 @@ PUBLISHED_QUOTES = f"""WITH {_SENT}
 SELECT instrument AS topic, poll_seq, from_currency, to_currency, exchange_rate, refreshed || '.000' AS time_text
 FROM sent_quotes JOIN polls USING (poll_seq) WHERE feed = 'fx'"""
 
+TIMELESS_BARS = f"""WITH {_SENT}
+SELECT poll_seq, symbol, bar_key FROM sent_bars JOIN gated USING (poll_seq, symbol)
+WHERE marker != previous_marker AND time IS NULL"""
+
 POLLS_TO_STOCKS = f"""WITH {_SENT}
 SELECT symbol, time, value::FLOAT AS value, try_cast(volume AS INT) AS volume
 FROM snapshot_bars JOIN gated USING (poll_seq, symbol) WHERE marker != previous_marker

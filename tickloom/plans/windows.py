@@ -115,7 +115,7 @@ def _logged_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _streamed_stats(job: JobContext, windowing: Windowing) -> DataFrame:
     messages, store, options = job.data.stream_to_decode("fx_messages"), job.store, job.options("fx_messages")
-    table = store.currencies_stats()
+    table = store.currencies_stats(job.name)
     wait_for(
         start_stats_writer(quotes(messages), table, job.progress, options, windowing),
         start_quarantine_writer(messages, "fx", store.quarantine("fx"), store.progress("fx_quarantine"), options),

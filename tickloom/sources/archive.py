@@ -7,6 +7,9 @@ from tickloom.session import scoped_settings
 from tickloom.sources.files import Location
 from tickloom.sources.tables import MARK_SUCCESS, PARQUET_SETTINGS, no_rows
 
+# Of the rows of one bar, that with the highest archive_seq is current.
+ARCHIVED_TICKS = "archive_seq bigint, symbol string, time timestamp, value float, volume int"
+
 FOLDER_COLUMN = "symbol_folder"
 _GENERATION = "generation-"
 
@@ -36,7 +39,7 @@ def write_archive(ticks: DataFrame, path: str) -> None:
         writer.parquet(f"{path}/{_GENERATION}{generation}")
 
 
-def read_archive(spark: SparkSession, path: str, schema: str, symbol: str | None = None) -> DataFrame:
+def read_archive(spark: SparkSession, path: str, symbol: str | None = None, schema: str = ARCHIVED_TICKS) -> DataFrame:
     """Read an archive that a stream or :func:`write_archive` wrote: all of it, or just the files of ``symbol``.
 
     A symbol that is not archived gives no rows.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources.files import Location
-from tickloom.sources.schemas import DATASETS
+from tickloom.sources.schemas import DATASETS, TO_TABLE_NAMES
 
 # Datasets that hold JSON, with the columns that identify a row.
 _JSON_ROW_KEYS = {
@@ -33,7 +33,11 @@ class DataFolder:
 
     def stocks_table(self) -> DataFrame:
         """``stored_stocks`` under the column names of the keyed table."""
-        return self.read("stored_stocks").withColumnsRenamed({"bar_time": "time", "bar_value": "value"})
+        return self.read("stored_stocks").withColumnsRenamed(TO_TABLE_NAMES)
+
+    def archived_ticks(self) -> DataFrame:
+        """``tick_archive`` under the column names of an archive folder."""
+        return self.read("tick_archive").withColumnsRenamed(TO_TABLE_NAMES)
 
     def currencies_table(self) -> DataFrame:
         """``stored_currencies`` under the column names of the keyed table."""

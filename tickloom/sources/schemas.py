@@ -19,6 +19,10 @@ STORED_STOCKS = "symbol string, bar_time timestamp, bar_value float, volume int"
 STORED_CURRENCIES = "from_currency string, to_currency string, quote_time timestamp, exchange_rate float"
 TICK_ARCHIVE = f"archive_seq bigint, {STORED_STOCKS}"
 
+# Stored datasets name a bar's time and value differently from messages, keyed tables and archive folders.
+TO_TABLE_NAMES = {"bar_time": "time", "bar_value": "value"}
+TO_STORED_NAMES = {"time": "bar_time", "value": "bar_value"}
+
 # The datasets of a data folder, each a Parquet file or folder named "<dataset>.parquet".
 DATASETS = {
     "intraday_polls": INTRADAY_POLLS,

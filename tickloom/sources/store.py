@@ -55,16 +55,17 @@ class Store:
     def log(self, name: str, schema: str, order: tuple[str, ...] = ()) -> AppendLog:
         return AppendLog(self.spark, self.folder(name), schema, order)
 
-    def stocks(self) -> KeyedTable:
+    def stocks(self, name: str = "stocks") -> KeyedTable:
         """The streamed stocks table, in which the highest offset wins."""
-        return self.table("stocks", versioned(STOCKS, ("msg_offset",)))
+        return self.table(name, versioned(STOCKS, ("msg_offset",)))
 
-    def currencies(self, order: tuple[str, ...] = ARRIVAL_ORDER) -> KeyedTable:
+    def currencies(self, name: str = "currencies", order: tuple[str, ...] = ARRIVAL_ORDER) -> KeyedTable:
         """The streamed currencies table, in which the last message by ``order`` wins."""
-        return self.table("currencies", versioned(CURRENCIES, order))
+        return self.table(name, versioned(CURRENCIES, order))
 
-    def currencies_stats(self) -> KeyedTable:
-        return self.table("currencies_stats", CURRENCIES_STATS)
+    def currencies_stats(self, name: str = "currencies_stats") -> KeyedTable:
+        """The table of window statistics, in which the later write wins."""
+        return self.table(name, CURRENCIES_STATS)
 
     def quarantine(self, feed: str) -> AppendLog:
         """Faulty messages of a feed. They keep all their log columns, so any consumer can replay them."""

@@ -1,6 +1,7 @@
 """The streaming application: two subscriptions feed the stocks, currencies and currencies_stats tables."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -41,17 +42,25 @@ class MarketApp:
 
     def start(self) -> list[StreamingQuery]:
         """Create the tables and start their writers. Each has its own progress, so none holds up another."""
-        store, streams = self.store, []
+        with ExitStack() as unless_all_start:
+            streams = []
+            for stream in self._writers():
+                unless_all_start.callback(stream.stop)
+                streams.append(stream)
+            unless_all_start.pop_all()
+        return streams
+
+    def _writers(self) -> Iterator[StreamingQuery]:
+        store = self.store
         if self.stock_messages is not None:
             stocks = self.sinks.get("stocks") or store.stocks()
-            streams.append(self._start_table(self._subscribe(self.stock_messages), "stock", "stocks", stocks))
+            yield self._start_table(self._subscribe(self.stock_messages), "stock", "stocks", stocks)
         if self.fx_messages is not None:
-            currencies = self.sinks.get("currencies") or store.currencies(tuple(self.windowing.order))
+            currencies = self.sinks.get("currencies") or store.currencies(order=self.windowing.order)
             stats = self.sinks.get("currencies_stats") or store.currencies_stats()
             messages, progress = self._subscribe(self.fx_messages), store.progress("currencies_stats")
-            streams.append(start_stats_writer(quotes(messages), stats, progress, self.options, self.windowing))
-            streams.append(self._start_table(messages, "fx", "currencies", currencies))
-        return streams
+            yield start_stats_writer(quotes(messages), stats, progress, self.options, self.windowing)
+            yield self._start_table(messages, "fx", "currencies", currencies)
 
     def _subscribe(self, messages: DataFrame) -> DataFrame:
         return messages if self.topics is None else consumed_messages(messages, self.topics)

@@ -60,7 +60,7 @@ class LiveCandles:
     """
 
     def __init__(self, store: Store, length: timedelta = HOUR) -> None:
-        self._bars = store.stocks()
+        self._bars = store.stocks("candle_bars")
         self._candles = store.table("candles", _CANDLES)
         self._length = length
 

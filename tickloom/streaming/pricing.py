@@ -9,6 +9,7 @@ from tickloom.functions.numbers import is_finite_positive
 from tickloom.operators.as_of import with_rates_in_force
 from tickloom.operators.messages import quotes, ticks
 from tickloom.operators.ranges import time_span
+from tickloom.session import side_by_side
 from tickloom.sources.schemas import PRICE_CURRENCY
 from tickloom.sources.store import STOCKS, Store
 from tickloom.sources.tables import TableSpec
@@ -31,8 +32,8 @@ class PricedBars:
     """
 
     def __init__(self, store: Store, currency: str, max_age: timedelta = MAX_QUOTE_AGE) -> None:
-        self._bars = store.stocks()
-        self._quotes = store.currencies()
+        self._bars = store.stocks("pricing_bars")
+        self._quotes = store.currencies("pricing_quotes")
         self._priced = store.table("priced_bars", _PRICED_BARS)
         self._currency, self._max_age = currency, max_age
 
@@ -40,8 +41,11 @@ class PricedBars:
         """Apply a batch of :func:`~tickloom.operators.messages.both_feeds`."""
         wanted = (F.col("from_currency") == PRICE_CURRENCY) & (F.col("to_currency") == self._currency)
         usable = quotes(messages.where("feed = 'fx'")).where(wanted & is_finite_positive("exchange_rate"))
-        fresh_quotes = self._quotes.upsert(usable, label)
-        fresh_bars = self._bars.upsert(ticks(messages.where("feed = 'stock'")), label)
+        fresh_quotes, fresh_bars = side_by_side(
+            messages.sparkSession,
+            lambda: self._quotes.upsert(usable, label),
+            lambda: self._bars.upsert(ticks(messages.where("feed = 'stock'")), label),
+        )
 
         near_quotes, near_bars = time_span(fresh_quotes, "time", self._max_age), time_span(fresh_bars, "time")
         sent = fresh_bars.select(*STOCKS.keys, F.lit(True).alias("sent"))

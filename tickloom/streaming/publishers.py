@@ -14,7 +14,7 @@ from tickloom.operators.joins import lookup_join
 from tickloom.operators.messages import FX_FIELDS, STOCK_FIELDS, encode, pair_topic
 from tickloom.operators.sequences import with_running
 from tickloom.operators.upserts import last_write_wins
-from tickloom.session import cached
+from tickloom.session import cached, side_by_side
 from tickloom.sources.schemas import MESSAGES
 from tickloom.sources.store import LOG_ORDER, Store
 from tickloom.sources.tables import TableSpec
@@ -65,32 +65,44 @@ class SnapshotGate:
 class IntradayPublisher:
     """Publishes every bar of every changed snapshot to its symbol's topic, and sets other responses aside.
 
-    A topic's offsets count up from 0 without holes: in poll order, and within a poll from the oldest bar on.
+    A topic's offsets count up from 0 without holes: in poll order, and within a poll from the oldest bar on. A bar
+    without a readable time has no place in that order, and goes to :attr:`timeless_bars`.
     """
 
     def __init__(self, store: Store, spell_time: Callable[[Column], Column] = wire_time) -> None:
         self.log = store.log("stock_log", f"{MESSAGES}, poll_seq bigint, position int", LOG_ORDER)
         self.rejects = store.rejects("stock")
+        self.timeless_bars = store.log("quarantine/bars", "poll_seq bigint, symbol string, bar_key string, bar string")
         self._gate = SnapshotGate(store)
         self._end_offsets = store.table("end_offsets", _END_OFFSETS)
         self._spell_time = spell_time
 
     def publish(self, polls: DataFrame, label: str | None = None) -> None:
-        # Ordering is settled on narrow rows; the payloads, a thousand times larger, join in afterwards.
-        bars = F.when(F.isnull("reason"), payloads.bar_count(F.col("payload"))).alias("bar_count")
-        inspected = payloads.inspect_intraday(polls).select("symbol", "poll_seq", "marker", "reason", bars)
-        inspected = materialize(inspected.distinct())
+        # Ordering is settled on narrow rows; the payloads, hundreds of times larger, join in afterwards.
+        census = payloads.with_bar_census(payloads.inspect_intraday(polls))
+        census = census.select("symbol", "poll_seq", "marker", "reason", "bar_count", "timeless_bars")
+        inspected = materialize(census.distinct())
         verdicts = self._gate.judge(inspected.where("reason is null").drop("reason"))
 
-        written = self.log.append(self._messages(polls, verdicts.where("reason is null")), label)
+        passing = verdicts.where("reason is null")
         reasons = inspected.select("poll_seq", "reason").union(verdicts.select("poll_seq", "reason"))
-        rejected = lookup_join(polls, reasons.where("reason is not null"), ["poll_seq"], fine_keys=True)
-        self.rejects.append(rejected.dropDuplicates(["poll_seq"]).withColumnRenamed("symbol", "instrument"), label)
+        timeless = passing.selectExpr("poll_seq", "symbol", "inline(timeless_bars) as (bar_key, bar)")
+        side_by_side(
+            polls.sparkSession,
+            lambda: self._send(self._messages(polls, passing), label),
+            lambda: self._reject(polls, reasons.where("reason is not null"), label),
+            lambda: self.timeless_bars.append(timeless, label),
+        )
+        self._gate.remember(verdicts, label)
 
-        ends = written.groupBy(F.col("topic").alias("symbol")).agg((F.max("msg_offset") + 1).alias("end_offset"))
-        self._end_offsets.upsert(ends, label)
+    def _send(self, messages: DataFrame, label: str | None) -> None:
+        topics = self.log.append(messages, label).groupBy(F.col("topic").alias("symbol"))
+        self._end_offsets.upsert(topics.agg((F.max("msg_offset") + 1).alias("end_offset")), label)
         self._end_offsets.compact(STATE_SEGMENTS)
-        self._gate.remember(verdicts, label)
+
+    def _reject(self, polls: DataFrame, reasons: DataFrame, label: str | None) -> None:
+        rejected = lookup_join(polls, reasons, ["poll_seq"], fine_keys=True).dropDuplicates(["poll_seq"])
+        self.rejects.append(rejected.withColumnRenamed("symbol", "instrument"), label)
 
     def _messages(self, polls: DataFrame, passing: DataFrame) -> DataFrame:
         counted = with_running(

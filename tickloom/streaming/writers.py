@@ -1,6 +1,5 @@
 """The streams that consume a message log: into keyed tables, window statistics, the archive or another topic."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -20,7 +19,6 @@ from tickloom.sources.schemas import ARRIVAL_ORDER
 from tickloom.sources.tables import AppendLog
 from tickloom.streaming.runner import StreamOptions, start, start_batches
 
-ARCHIVED_TICKS = "symbol string, msg_offset bigint, time timestamp, value float, volume int"
 FORWARDED_MESSAGES = "topic string, source_topic string, source_offset bigint, key string, value string"
 
 # To let stateful steps be chained, Spark judges lateness by the watermark of the batch before. With a single such
@@ -41,7 +39,7 @@ class Windowing:
     length: timedelta = WINDOW_LENGTH
     slide: timedelta | None = None
     delay: timedelta = WATERMARK_DELAY
-    order: Sequence[str] = ARRIVAL_ORDER
+    order: tuple[str, ...] = ARRIVAL_ORDER
 
 
 def upsert_messages(
@@ -80,8 +78,8 @@ def start_stats_writer(
 
 
 def start_archive_writer(messages: DataFrame, path: str, progress: str, options: StreamOptions) -> StreamingQuery:
-    """Append every stock message, typed but otherwise as it came, to an archive with a folder per symbol."""
-    ticks = decode(messages, "stock").select("symbol", "msg_offset", "time", "value", "volume")
+    """Append every stock message, readable or not, to an archive. Its offset becomes its ``archive_seq``."""
+    ticks = decode(messages, "stock").selectExpr("msg_offset as archive_seq", "symbol", "time", "value", "volume")
     return start(
         by_symbol(ticks),
         lambda writer: writer.format("parquet").partitionBy(FOLDER_COLUMN).option("path", path),
