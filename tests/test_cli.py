@@ -29,6 +29,13 @@ def test_run_passes_options_on_and_writes_the_result(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(2, "B", None, None, None)]
 
 
+def test_archive_reads_one_symbol_of_a_streamed_archive(spark, store, tmp_path):
+    data_dir = write_datasets(tmp_path, stock_messages=[stock_message(topic, 3, at("10:00"), 1.0) for topic in "Aa"])
+    cli.main(["run", "stock_archive_stream", data_dir, "--work-dir", store.path])
+    cli.main(["archive", store.folder("archive"), "a", "--output", str(tmp_path / "out")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(3, "a", at("10:00"), 1.0, 1)]
+
+
 def test_run_refuses_an_option_that_the_job_lacks(empty_dir):
     with pytest.raises(SystemExit, match="does not take --symbol"):
         cli.main(["run", "daily_returns", empty_dir, "--symbol", "B"])

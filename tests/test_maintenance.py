@@ -26,6 +26,13 @@ def test_merging_the_same_log_again_changes_nothing(spark, store, awkward_dir, m
     assert quarantined and rows_of(quarantine.read()) == quarantined
 
 
+def test_a_repair_leaves_no_archived_bar_missing(spark, store, awkward_dir):
+    restored = tables.archive_repair(spark, awkward_dir, store.path).count()
+    assert restored > 0 and tables.archive_repair(spark, awkward_dir, store.path).isEmpty()
+    stored = DataFolder(spark, awkward_dir).stocks_table().count()
+    assert KeyedTable.open(spark, store.folder("stocks")).read().count() == stored + restored
+
+
 def test_a_refresh_replaces_the_touched_windows_and_keeps_all_others(spark, store, awkward_dir):
     expected = {row[:4]: row for row in rows_of(run_sql(windows_sql.CURRENCIES_STATS_BACKFILL, awkward_dir))}
     expected |= {row[:4]: row[:-1] for row in rows_of(run_sql(windows_sql.CURRENCIES_STATS_REFRESH, awkward_dir))}

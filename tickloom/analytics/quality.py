@@ -5,8 +5,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.analytics.series import BAR_LENGTH, bar_chunks, in_chunk, priced_bars, usable_quotes
-from tickloom.functions.times import HOUR, QUARTER_HOUR, micros, micros_between, period_number, shifted, utc_date
+from tickloom.analytics.series import bar_chunks, in_chunk, priced_bars, usable_quotes
+from tickloom.functions.times import (
+    BAR_LENGTH,
+    HOUR,
+    QUARTER_HOUR,
+    micros,
+    micros_between,
+    period_number,
+    shifted,
+    utc_date,
+)
 from tickloom.operators.projections import computed_once
 from tickloom.operators.sequences import CHUNK_ROWS, runs
 from tickloom.sources.schemas import PAIR

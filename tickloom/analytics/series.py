@@ -10,13 +10,11 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_finite_positive, log_return
-from tickloom.functions.times import DAY, micros_into, period_number, period_start, shifted, utc_date
+from tickloom.functions.times import BAR_LENGTH, DAY, micros_into, period_number, period_start, shifted, utc_date
 from tickloom.operators.candles import candle_measures
 from tickloom.operators.sequences import in_chunks, in_periods
 from tickloom.sources.schemas import PAIR
 
-BAR_LENGTH = timedelta(minutes=5)
-
 
 def priced_bars(bars: DataFrame) -> DataFrame:
     """The bars with a finite positive price."""

@@ -1,4 +1,4 @@
-"""The command line: list and run jobs, run the streaming application, and compact tables."""
+"""The command line: list and run jobs, run the streaming application, read the archive and compact tables."""
 
 import argparse
 import inspect
@@ -6,8 +6,11 @@ import tomllib
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from tickloom.plans import catalog
 from tickloom.session import build_session
+from tickloom.sources.archive import read_archive
 from tickloom.sources.tables import KeyedTable
 from tickloom.streaming.settings import app_from_settings
 
@@ -20,6 +23,7 @@ _JOB_OPTIONS = {
     "currencies": {"help": "the currencies to convert to", "nargs": "+"},
     "threshold": {"help": "the relative move that raises an alert", "type": float},
 }
+_OUTPUT_HELP = "new folder for the result as Parquet; by default, its first rows are shown"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -37,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job over a data folder")
     run.add_argument("job", choices=catalog.JOBS, metavar="JOB")
     run.add_argument("data_dir", metavar="DATA_DIR")
-    run.add_argument("--output", help="new folder for the result as Parquet; by default, its first rows are shown")
+    run.add_argument("--output", help=_OUTPUT_HELP)
     for name, details in _JOB_OPTIONS.items():
         run.add_argument(_flag(name), **details)
     run.set_defaults(command=_run)
@@ -46,6 +50,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("settings", type=Path, metavar="SETTINGS_TOML")
     stream.set_defaults(command=_stream)
 
+    archive = commands.add_parser("archive", help="read one symbol's ticks from an archive")
+    archive.add_argument("archive", metavar="ARCHIVE_DIR")
+    archive.add_argument("symbol", metavar="SYMBOL")
+    archive.add_argument("--output", help=_OUTPUT_HELP)
+    archive.set_defaults(command=_archive)
+
     compact = commands.add_parser("compact", help="compact a keyed table and list the folders that it no longer needs")
     compact.add_argument("table", metavar="TABLE_DIR")
     compact.set_defaults(command=_compact)
@@ -68,9 +78,16 @@ def _run(options: argparse.Namespace) -> None:
     given = {name: value for name, value in vars(options).items() if name in _JOB_OPTIONS and value is not None}
     if unsupported := given.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{options.job} does not take {', '.join(map(_flag, sorted(unsupported)))}.")
-    result = job(build_session(options.master), options.data_dir, **given)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(job(build_session(options.master), options.data_dir, **given), options.output)
+
+
+def _archive(options: argparse.Namespace) -> None:
+    _deliver(read_archive(build_session(options.master), options.archive, options.symbol), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
 

@@ -1,9 +1,10 @@
-"""Applying a message log to tables that already hold data."""
+"""Applying a message log or the archive to tables that already hold data."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tickloom.analytics.history import current_bars
 from tickloom.operators.messages import keyed_messages, keyless_messages
 from tickloom.operators.upserts import changes, last_write_wins
 from tickloom.operators.window_stats import refreshed_stats
@@ -30,6 +31,11 @@ def merge_messages(
     return made
 
 
+def restore_from_archive(stocks: KeyedTable, archived_ticks: DataFrame) -> DataFrame:
+    """Insert the archived bars that the stocks table lacks, and return them. Bars that it holds stay as they are."""
+    return stocks.upsert(current_bars(archived_ticks).join(stocks.read(), list(stocks.spec.keys), "left_anti"))
+
+
 def refresh_stats(stats: KeyedTable, currencies: DataFrame, updates: DataFrame) -> DataFrame:
     """Recompute and upsert the windows of ``stats`` that ``updates`` to the table ``currencies`` touch; return them."""
     refreshed = materialize(refreshed_stats(currencies, materialize(updates)))

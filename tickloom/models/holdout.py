@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.analytics.series import BAR_LENGTH, bar_returns, priced_bars
-from tickloom.functions.times import DAY, micros, period_number
+from tickloom.analytics.series import bar_returns, priced_bars
+from tickloom.functions.times import BAR_LENGTH, DAY, micros, period_number
 
 HELD_OUT_PERCENT = 20
 

@@ -13,9 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.analytics.series import BAR_LENGTH
 from tickloom.functions.numbers import is_finite_positive, log_return
-from tickloom.functions.times import ARROW_TIMESTAMP, DAY, HOUR, micros_into, period_number, shifted
+from tickloom.functions.times import ARROW_TIMESTAMP, BAR_LENGTH, DAY, HOUR, micros_into, period_number, shifted
 from tickloom.operators.joins import lookup_join
 from tickloom.sources.workspace import materialize, materialize_measured
 

@@ -15,10 +15,12 @@ from tickloom.operators.messages import (
     Field,
     both_feeds,
     is_plain,
+    pair_topic,
     with_event_time,
 )
 from tickloom.operators.sequences import with_previous
 from tickloom.operators.topics import is_consumed, subscribed_messages
+from tickloom.sources.schemas import PAIR
 
 # 2^14 registers per sketch give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -114,6 +116,19 @@ def _sent_keys(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return keys.withColumn("declared", F.col("json_key").isin([field.json_key for field in fields]))
 
 
+def misrouted_quotes(quotes: DataFrame) -> DataFrame:
+    """Per topic and pair: the quotes whose own codes name another pair than their topic does.
+
+    ``misspelt`` means that only case or blanks differ. Such quotes silently start a series of their own in the tables.
+    """
+    plain_topic, plain_pair = (F.upper(F.replace(name, F.lit(" "))) for name in (F.col("topic"), pair_topic()))
+    return (
+        quotes.where(F.col("topic") != pair_topic())
+        .groupBy("topic", *PAIR, (plain_topic == plain_pair).alias("misspelt"))
+        .agg(F.count_distinct("msg_offset").alias("messages"), F.max("appended_at").alias("last_seen"))
+    )
+
+
 def distinct_bar_estimates(stock_messages: DataFrame) -> DataFrame:
     """Rows and estimated distinct bars per topic and append date; null stands for all topics or all dates.
 

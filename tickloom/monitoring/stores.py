@@ -2,9 +2,10 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.times import BAR_LENGTH, micros, period_number, utc_date
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.messages import pair_topic
 
@@ -45,6 +46,37 @@ def key_ranges(stocks: DataFrame, currencies: DataFrame) -> DataFrame:
     )
 
 
+def coverage_dips(stocks: DataFrame, min_share: float = 0.75, min_bars: int = 3) -> DataFrame:
+    """Stretches of at least ``min_bars`` bar periods in which many symbols lack bars at once, as when a writer is down.
+
+    A period is thin if it has fewer than ``min_share`` of the symbols of the day's median period. Periods without any
+    bar count too, between a day's first bar and its last.
+    """
+    periods = stocks.groupBy(utc_date("time").alias("date"), period_number("time", BAR_LENGTH).alias("period"))
+    day = Window.partitionBy("date")
+    in_order = day.orderBy("period")
+    covered = periods.agg(F.count_distinct("symbol").alias("symbols")).withColumns(
+        {"usual_symbols": F.median("symbols").over(day), "next_period": F.lead("period").over(in_order)}
+    )
+    thin = (
+        covered.withColumn("slot", F.expr("explode(sequence(period, coalesce(next_period - 1, period)))"))
+        .selectExpr("date", "slot as period", "if(slot = period, symbols, 0) as symbols", "usual_symbols")
+        .where(F.col("symbols") < min_share * F.col("usual_symbols"))
+    )
+    return (
+        thin.withColumn("stretch", F.col("period") - F.row_number().over(in_order))
+        .groupBy("date", "stretch")
+        .agg(
+            F.timestamp_micros(F.min("period") * micros(BAR_LENGTH)).alias("start_time"),
+            F.count("*").alias("periods"),
+            F.min("symbols").alias("fewest_symbols"),
+            F.min("usual_symbols").alias("usual_symbols"),
+        )
+        .where(F.col("periods") >= min_bars)
+        .drop("date", "stretch")
+    )
+
+
 def archive_disagreements(archived_bars: DataFrame, stocks: DataFrame) -> DataFrame:
     """The bars that a compacted archive and the stocks table lack or hold differently, within each archived span."""
     spans = archived_bars.groupBy("symbol").agg(F.min("time").alias("since"), F.max("time").alias("until"))

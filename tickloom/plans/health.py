@@ -1,8 +1,8 @@
-"""Reports on the health of the provider and the topics."""
+"""Reports on the health of the provider, the topics and the stored bars."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.monitoring import lateness, logs, polls
+from tickloom.monitoring import lateness, logs, polls, stores
 from tickloom.operators.messages import both_feeds, quotes
 from tickloom.sources.datasets import DataFolder
 
@@ -36,6 +36,11 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.schema_drift(*map(DataFolder(spark, data_dir).read_to_decode, _LOGS))
 
 
+def fx_misrouted_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes that came in another pair's topic, or whose codes are in the wrong case or padded."""
+    return logs.misrouted_quotes(quotes(DataFolder(spark, data_dir).read_to_decode("fx_messages")))
+
+
 def approx_distinct_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct bars in the stock log per topic and day and in total, to size its resend overhead."""
     return logs.distinct_bar_estimates(DataFolder(spark, data_dir).read_to_decode("stock_messages"))
@@ -51,6 +56,11 @@ def fx_watermark_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.watermark_losses(quotes(DataFolder(spark, data_dir).read_to_decode("fx_messages")))
 
 
+def store_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which the stocks table lacks bars of many symbols at once, unlike a halt in one of them."""
+    return stores.coverage_dips(DataFolder(spark, data_dir).stocks_table())
+
+
 def _poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     return polls.poll_outcomes(data.read_to_decode("intraday_polls"), data.read_to_decode("fx_polls"))

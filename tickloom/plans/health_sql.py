@@ -1,6 +1,6 @@
 """What the jobs in :mod:`tickloom.plans.health` return, in DuckDB's SQL."""
 
-from tickloom.plans.shared_sql import MESSAGES, POLLS, QUOTES, TICKS, bucket
+from tickloom.plans.shared_sql import BARS, MESSAGES, POLLS, QUOTES, TICKS, bucket
 
 POLL_HEALTH_HOURLY = f"""WITH {POLLS},
 noted AS (SELECT *, coalesce(list_contains(json_keys(doc), 'Note'), false) AS has_note FROM polls)
@@ -60,6 +60,23 @@ SELECT from_currency, to_currency, delay_minutes, count(*) AS quotes, count(*) F
        avg(too_late::INT) AS dropped_share
 FROM judged GROUP BY ALL"""
 
+FX_MISROUTED_QUOTES = f"""WITH {MESSAGES}, {QUOTES},
+routed AS (SELECT DISTINCT *, from_currency || '_and_' || to_currency AS own_topic FROM quotes)
+SELECT topic, from_currency, to_currency,
+       upper(replace(topic, ' ', '')) = upper(replace(own_topic, ' ', '')) AS misspelt,
+       count(*) AS messages, max(appended_at) AS last_seen
+FROM routed WHERE topic != own_topic GROUP BY ALL"""
+
+STORE_OUTAGES = f"""WITH {BARS},
+covered AS (SELECT {bucket("5 minutes", "bar_time")} AS mark, count(DISTINCT symbol) AS n FROM stored_bars GROUP BY ALL),
+spans AS (SELECT min(mark) AS opens, max(mark) AS closes, median(n) AS usual FROM covered GROUP BY mark::DATE),
+marks AS (SELECT unnest(generate_series(opens, closes, INTERVAL 5 MINUTE)) AS mark, usual FROM spans),
+judged AS (
+    SELECT mark, usual, coalesce(n, 0) AS symbols, count(*) FILTER (n >= 0.75 * usual) OVER (ORDER BY mark) AS stretch
+    FROM marks LEFT JOIN covered USING (mark))
+SELECT min(mark) AS start_time, count(*) AS periods, min(symbols) AS fewest_symbols, usual AS usual_symbols
+FROM judged WHERE symbols < 0.75 * usual GROUP BY mark::DATE, stretch, usual HAVING periods >= 3"""
+
 # The exact figures that the two sketching jobs estimate.
 EXACT_DISTINCT_BARS = f"""WITH {MESSAGES}, {TICKS}
 SELECT symbol AS topic, appended_at::DATE AS append_date, count(*) AS row_count,

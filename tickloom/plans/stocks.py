@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.analytics import candles, indicators, quality, risk, strategies
+from tickloom.analytics import candles, indicators, quality, risk, splits, strategies
 from tickloom.plans.context import DEFAULT_SYMBOL
 from tickloom.sources.datasets import DataFolder
 
@@ -22,6 +22,16 @@ def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.price_spikes(_bars(spark, data_dir))
 
 
+def stock_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The splits and reverse splits that the stored prices reveal."""
+    return splits.find_splits(_bars(spark, data_dir))
+
+
+def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar's price restated in today's shares, so that returns can be taken across splits."""
+    return splits.adjust_for_splits(_bars(spark, data_dir), stock_splits(spark, data_dir))
+
+
 def stock_candle_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarter-hour, hourly, daily and weekly candles."""
     return candles.candle_rollup(_bars(spark, data_dir))

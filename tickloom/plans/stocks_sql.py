@@ -12,6 +12,18 @@ marks AS (
     SELECT symbol, opens, unnest(generate_series({bucket("5 minutes", "opens")}, closes, INTERVAL 5 MINUTE)) AS grid_time
     FROM spans)"""
 
+_SPLITS = f"""{BARS},
+jumps AS (
+    SELECT *, lag(day_open) OVER ({_DATES}) AS last_open, lag(day_close) OVER ({_DATES}) AS last_close,
+           round(exp(abs(ln(day_open / last_close)))) ** sign(day_open - last_close) AS price_factor
+    FROM days),
+splits AS (
+    SELECT symbol, trade_date, last_close::FLOAT AS previous_close, day_open::FLOAT AS open_value, price_factor
+    FROM jumps
+    WHERE price_factor != 1 AND abs(ln(day_open / last_close / price_factor)) <= 0.05
+      AND abs(ln(day_open / last_open / price_factor)) <= 0.2
+      AND abs(ln(day_close / last_close / price_factor)) <= 0.2)"""
+
 STOCK_BAR_GAPS = f"""WITH {_GRID},
 steps AS (
     SELECT symbol, bar_time AS last_before,
@@ -34,6 +46,13 @@ SELECT symbol, bar_time, bar_value, median_value,
        list_median([abs(other - median_value) FOR other IN around]) AS median_deviation
 FROM centred WHERE abs(price - median_value) > greatest(5 * median_deviation, 0.01 * median_value)"""
 
+STOCK_SPLITS = f"WITH {_SPLITS} SELECT * FROM splits"
+
+SPLIT_ADJUSTED_BARS = f"""WITH {_SPLITS}
+SELECT b.symbol, bar_time, bar_value, bar_value * coalesce(product(price_factor), 1) AS adjusted_value
+FROM bars b LEFT JOIN splits s ON s.symbol = b.symbol AND trade_date > bar_time::DATE
+GROUP BY b.symbol, bar_time, bar_value"""
+
 STOCK_CANDLE_ROLLUP = f"""WITH {BARS},
 placed AS (
     SELECT *, unnest(['15m', '1h', '1d', '1w']) AS resolution,

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.maintenance.merges import merge_messages
+from tickloom.maintenance.merges import merge_messages, restore_from_archive
 from tickloom.monitoring.stores import key_ranges, table_inventory
 from tickloom.plans.context import JobContext
 from tickloom.session import side_by_side
 from tickloom.sources.schemas import ARRIVAL_ORDER
 from tickloom.sources.store import CURRENCIES, STOCKS
-from tickloom.sources.tables import KeyedTable
+from tickloom.sources.tables import KeyedTable, TableSpec
 from tickloom.streaming.app import MarketApp
 from tickloom.streaming.runner import wait_for
 from tickloom.streaming.writers import start_table_writer, upsert_messages
@@ -57,9 +57,7 @@ def currencies_upsert(spark: SparkSession, data_dir: str, work_dir: str | None =
 def stocks_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the stock log into a copy of the stored bars, and return the table with what happened to each row."""
     job = JobContext(spark, data_dir, work_dir, "stocks_merge")
-    table = job.store.table("stocks", STOCKS)
-    if not table.is_written():
-        table.upsert(job.data.stocks_table())
+    table = _working_copy(job, "stocks", STOCKS, job.data.stocks_table())
     messages = job.data.read_to_decode("stock_messages")
     made = merge_messages(table, messages, "stock", ["msg_offset"], job.store.quarantine("stock"))
     merged = table.read().join(made.select(*STOCKS.keys, "action"), list(STOCKS.keys), "left")
@@ -69,13 +67,18 @@ def stocks_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None
 def currencies_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the quote log into a copy of the stored quotes, and return the rows that this inserted or updated."""
     job = JobContext(spark, data_dir, work_dir, "currencies_merge")
-    table = job.store.table("currencies", CURRENCIES)
-    if not table.is_written():
-        table.upsert(job.data.currencies_table())
+    table = _working_copy(job, "currencies", CURRENCIES, job.data.currencies_table())
     made = merge_messages(table, job.data.read_to_decode("fx_messages"), "fx", ARRIVAL_ORDER, job.store.quarantine("fx"))
     return made.selectExpr(*CURRENCIES.keys, "action", "old.exchange_rate as old_rate", "exchange_rate")
 
 
+def archive_repair(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Fill the holes in a copy of the stored bars from the archive, and return the bars restored."""
+    job = JobContext(spark, data_dir, work_dir, "archive_repair")
+    table = _working_copy(job, "stocks", STOCKS, job.data.stocks_table())
+    return restore_from_archive(table, job.data.archived_ticks())
+
+
 def clustered_table_write(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the stored bars and quotes in key order, for fast range reads, and report each group's key range."""
     job = JobContext(spark, data_dir, work_dir, "clustered_tables")
@@ -87,6 +90,14 @@ def clustered_table_write(spark: SparkSession, data_dir: str, work_dir: str | No
     return key_ranges(stocks, currencies)
 
 
+def _working_copy(job: JobContext, name: str, spec: TableSpec, stored: DataFrame) -> KeyedTable:
+    """A table of the job's store, which the first run fills with the ``stored`` rows."""
+    table = job.store.table(name, spec)
+    if not table.is_written():
+        table.upsert(stored)
+    return table
+
+
 def _run_app(job: JobContext, topics: DataFrame | None) -> DataFrame:
     logs, store = ("stock_messages", "fx_messages"), job.store
     MarketApp(store, *map(job.data.stream_to_decode, logs), topics, options=job.options(*logs)).run()

@@ -1,6 +1,6 @@
 """What the jobs in :mod:`tickloom.plans.tables` return, in DuckDB's SQL."""
 
-from tickloom.plans.shared_sql import ARRIVAL, BARS, MESSAGES, QUOTES, RATES, TICKS, closed, window_stats
+from tickloom.plans.shared_sql import ARRIVAL, BARS, MESSAGES, QUOTES, RATES, TICKS, closed, utc, window_stats
 
 _INVENTORY = f"""{TICKS}, {QUOTES},
 entries AS (
@@ -44,6 +44,11 @@ FROM currencies n LEFT JOIN stored_quotes o
      ON n.from_currency = o.from_currency AND n.to_currency = o.to_currency AND n.time = o.quote_time
 WHERE o.quote_time IS NULL OR n.exchange_rate IS DISTINCT FROM o.exchange_rate"""
 
+ARCHIVE_REPAIR = f"""
+SELECT symbol, {utc("bar_time")} AS time, bar_value AS value, volume
+FROM tick_archive ANTI JOIN stored_stocks USING (symbol, bar_time) WHERE bar_time IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY symbol, bar_time ORDER BY archive_seq DESC) = 1"""
+
 CLUSTERED_TABLE_WRITE = f"""WITH {BARS}, {RATES},
 entries AS (
     SELECT 'stocks' AS table_name, symbol AS group_key, NULL AS to_currency, bar_time AS time FROM stored_bars
