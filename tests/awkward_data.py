@@ -18,7 +18,9 @@ ODD_NUMBERS = [None, 0.0, -3.5, math.nan, math.inf, -math.inf]
 ODD_NUMBER_TEXTS = [None, 0, -2.5, "12.5", "1e2", "+7", "n/a", "", "12,5", "12f", "0x10", True, [1], {"Value": 1}]
 ODD_VOLUMES = [None, 0, -4, "12", "12.7", 12.7, 3_000_000_000, 2**31 - 1, 2**70, "many"]
 ODD_TIME_TEXTS = [None, "None", "", "2024-02-30 10:00:00", "2024-01-01 24:00:00", "2024", 1704103200]
-BROKEN_JSON = [None, "", " \n", "{}", "{ }\n", "null", "[1, 2]", '[{"Value": 1}]', "7", "<html>", '{"Value": 1,', '{"a": {}']
+OTHER_ZONES = ["UTC", "Asia/Kolkata", "Exchange/Local", "", None]
+BROKEN_JSON = [None, "", " \n", "{}", "{ }\n", "null", "[1, 2]", '[{"Value": 1}]', "7", "<html>", '{"Value": 1,']
+BROKEN_JSON += ['{"a": {}', '{"Value": 1, "a": {"b": tru}, "Volume": 2}']
 
 _MINUTE = timedelta(minutes=1)
 _PAIRS = [
@@ -60,7 +62,8 @@ def _time_text(random: Random, time: datetime):
 
 def _json_text(random: Random, body: dict) -> str | None:
     body = {key: value for key, value in body.items() if random.random() > 0.02}
-    body |= _sometimes(random, {}, [{"Note": None}, {"Remark": "é"}, {"Remark": 5, "value": [], "a.b": {"Volume": 1}, "": False}])
+    extras = [{"Note": None}, {"Remark": "é"}, {"Remark": 5, "value": [], "a.b": {"Volume": 1}, "": False}]
+    body |= _sometimes(random, {}, extras)
     text = json.dumps(body, indent=_sometimes(random, None, [2]), ensure_ascii=random.random() < 0.5)
     return _sometimes(random, text, [*BROKEN_JSON, text[:-1], text + " trailing", f" {text}\n", json.dumps(text)], 0.08)
 
@@ -74,15 +77,19 @@ def _stored_stocks(random: Random) -> list[tuple]:
         level = math.log(20 + place)
         for time, common in zip(times, market):
             level += common if place < 4 else random.gauss(0, 0.003) - common * (place == 4)
-            price = round(math.exp(level + random.gauss(0, 0.001)) * _sometimes(random, 1, [1.3], 0.002 * (place > 2)), 3)
-            volume = _sometimes(random, random.randint(50, 99) * (1 + place * (time.hour == 11)), [None, 0, -9, 2**31 - 1], 0.04)
+            bad_print = _sometimes(random, 1, [1.3], 0.002 * (place > 2))
+            price = round(math.exp(level + random.gauss(0, 0.001)) * bad_print, 3)
+            volume = random.randint(50, 99) * (1 + place * (time.hour == 11))
+            volume = _sometimes(random, volume, [None, 0, -9, 2**31 - 1], 0.04)
             if random.random() > 0.02 * place:
                 rows.append((symbol, time, _sometimes(random, price, ODD_NUMBERS, 0.02), volume))
             if place in (1, 5) and time.day < 4:
-                rows.append((symbol, time + timedelta(seconds=97, microseconds=3), round(price * random.uniform(1, 1.001), 3), 5))
+                off_grid = time + timedelta(seconds=97, microseconds=3)
+                rows.append((symbol, off_grid, round(price * random.uniform(1, 1.001), 3), 5))
     rows += [("FLAT", time, 10.1, 100) for time in times]
     rows += [("ONE", times[0], 5.0, 1), ("NONE", times[0], None, None)]
-    rows += [("OLD", datetime(1969, 12, 31, 23, 30) + step * 5 * _MINUTE, 1.0 + step % 3, 7) for step in range(30) if step != 4]
+    before_epoch = datetime(1969, 12, 31, 23, 30)
+    rows += [("OLD", before_epoch + step * 5 * _MINUTE, 1.0 + step % 3, 7) for step in range(30) if step != 4]
     return rows
 
 
@@ -118,7 +125,8 @@ def _logged(random: Random, entries: list[tuple[str, datetime, dict]]) -> list[t
     offsets: dict[str, int] = {}
     rows = []
     for topic, appended_at, body in entries:
-        offsets[topic] = offsets.get(topic, random.choice([-70, 0, 2**40])) + _sometimes(random, 1, [2, 5, 64, 2**21, 2**25])
+        step = _sometimes(random, 1, [2, 5, 64, 2**21, 2**25])
+        offsets[topic] = offsets.get(topic, random.choice([-70, 0, 2**40])) + step
         text = _json_text(random, body)
         value = None if text is None else _sometimes(random, text.encode(), [text.encode("latin-1", "replace")], 0.5)
         key = _sometimes(random, None, [b"", b"key", b"\xff"])
@@ -144,11 +152,12 @@ def _fx_messages(random: Random) -> list[tuple]:
     for number in range(1500):
         pair = random.choice(_PAIRS[:1] * 4 + _PAIRS[:9])
         appended_at = at("09:00") + (number * 2 // 3 + random.randint(-2, 2)) * _MINUTE
+        minutes_late = _sometimes(random, 0, [-20, 1, 14, 31, 90, 500], 0.3)
         body = {
             "From Currency Code": _sometimes(random, pair[0], [None, "", "7", 7, "true", True, ["USD"]], 0.03),
             "To Currency Code": pair[1],
             "Exchange Rate": _sometimes(random, round(random.gauss(1, 0.003), 3), ODD_NUMBER_TEXTS),
-            "Last Refreshed": _time_text(random, appended_at - _sometimes(random, 0, [-20, 1, 14, 31, 90, 500], 0.3) * _MINUTE),
+            "Last Refreshed": _time_text(random, appended_at - minutes_late * _MINUTE),
         }
         entries.append((_sometimes(random, "_and_".join(pair), ["USD_and_RUB"], 0.05), appended_at, body))
     return _logged(random, entries)
@@ -181,7 +190,7 @@ def _intraday_polls(random: Random) -> list[tuple]:
             series[str(_time_text(random, time))] = _sometimes(random, bar, [None, {}, "none", []], 0.05)
         meta = {
             "3. Last Refreshed": random.choice(["A", "A", "A", "a", "B", "B", "", None]),
-            "6. Time Zone": _sometimes(random, "America/New_York", ["UTC", "Asia/Kolkata", "Exchange/Local", "", None], 0.4),
+            "6. Time Zone": _sometimes(random, "America/New_York", OTHER_ZONES, 0.4),
         }
         body = {
             "Meta Data": _sometimes(random, meta, [None, "text", [meta], json.dumps(meta)], 0.05),
@@ -206,5 +215,6 @@ def _fx_polls(random: Random) -> list[tuple]:
             "9. Ask Price": f"{random.gauss(1.01, 0.01):.2f}",
         }
         body = {"Realtime Currency Exchange Rate": _sometimes(random, quote, [None, {}, [quote], json.dumps(quote)])}
-        rows.append((number * 997, *pair, polled_at, random.choice([None, 0, 1]), _failures(random, _json_text(random, body))))
+        payload = _failures(random, _json_text(random, body))
+        rows.append((number * 997, *pair, polled_at, random.choice([None, 0, 1]), payload))
     return rows

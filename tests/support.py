@@ -53,7 +53,9 @@ def write_datasets(folder: Path, **datasets: Iterable[Sequence]) -> str:
     return str(folder)
 
 
-def stock_message(topic: str, offset: int, time: datetime, value, volume=1, appended_at: datetime | None = None) -> tuple:
+def stock_message(
+    topic: str, offset: int, time: datetime, value, volume=1, appended_at: datetime | None = None
+) -> tuple:
     body = json.dumps({"Timestamp": str(time), "Value": value, "Volume": volume})
     return topic, 0, offset, appended_at or at("12:00") + timedelta(seconds=offset), None, body.encode()
 

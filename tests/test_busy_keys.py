@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, frame
 from tickloom.analytics import indicators, pairs, quality, strategies
 from tickloom.operators import joins
 from tickloom.operators.graphs import connected_components
@@ -53,7 +53,8 @@ def test_jobs_give_the_same_result_when_no_lookup_may_be_broadcast(spark, awkwar
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, how):
-    rows = frame(spark, [(key, number) for number in range(50) for key in ("hot", "hot", "other", None)], "key string, n int")
+    keys = ("hot", "hot", "other", None)
+    rows = frame(spark, [(key, number) for number in range(50) for key in keys], "key string, number int")
     lookup = frame(spark, [("hot", 1), ("hot", 2), ("unused", 3)], "key string, found int")
     assert_same_rows(joins.salted_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
@@ -84,4 +85,4 @@ def test_components_follow_long_chains_and_hubs(spark, in_task_edges):
     chain, star = names[:60], names[60:]
     edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), (chain[1], chain[0]), ("loop", "loop")]
     found = connected_components(frame(spark, edges, "a string, b string"), in_task_edges)
-    assert rows_of(found) == sorted((name, min(group)) for group in (chain, star) for name in group if name != min(group))
+    assert_same_rows(found, [(name, min(group)) for group in (chain, star) for name in group if name != min(group)])

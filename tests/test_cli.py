@@ -74,7 +74,8 @@ def test_a_misspelt_setting_is_an_error(spark):
 
 
 def test_kafka_records_become_log_messages(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    schema = """key binary, value binary, topic string, partition int, offset bigint,
+                timestamp timestamp, timestampType int"""
     messages = from_kafka(frame(spark, [(None, b"{}", "A", 0, 7, at("10:00"), 0)], schema))
     assert messages.dtypes == frame(spark, [], MESSAGES).dtypes
     assert rows_of(messages) == [("A", 0, 7, at("10:00"), None, b"{}")]

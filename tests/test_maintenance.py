@@ -49,7 +49,7 @@ def test_a_backfill_replaces_all_earlier_windows(spark, store, awkward_dir, empt
 
 def test_retention_keeps_a_message_that_is_exactly_as_old_as_allowed(spark, store, tmp_path):
     clocks = ["09:59:59.999999", "10:00", "11:00"]
-    messages = [stock_message("A", offset, at("09:00"), 1.0, appended_at=at(clock)) for offset, clock in enumerate(clocks)]
+    messages = [stock_message("A", n, at("09:00"), 1.0, appended_at=at(clock)) for n, clock in enumerate(clocks)]
     data_dir = write_datasets(tmp_path, stock_messages=messages * 2)
     for _ in range(2):
         report = topics.log_retention(spark, data_dir, store.path, as_of=at("10:00", 1).replace(tzinfo=UTC))

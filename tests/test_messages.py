@@ -75,9 +75,8 @@ def test_local_times_around_changes_of_the_clocks(spark):
 def test_decoding_undoes_encoding(spark, data_dir):
     decoded = decode(ingest.stock_publish(spark, data_dir).withColumnRenamed("value", "msg_value"), "stock")
     finite = F.expr("if(abs(value) < double('inf'), value, null)")
-    assert_same_rows(
-        decoded.select("symbol", "time", "value", "volume"), DataFolder(spark, data_dir).stocks_table().withColumn("value", finite)
-    )
+    stored = DataFolder(spark, data_dir).stocks_table()
+    assert_same_rows(decoded.select(*stored.columns), stored.withColumn("value", finite))
 
 
 def sent_members(keys, values):

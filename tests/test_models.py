@@ -26,7 +26,8 @@ def bars_of(symbol, prices):
 def test_factor_loadings_equal_the_first_singular_vector(spark, data_dir):
     returns = series("returns", data_dir).pivot(index="bar_time", columns="symbol", values="r")
     returns = returns.loc[:, (returns.count() >= 100) & (returns.max() > returns.min())]
-    _, singular, vectors = np.linalg.svd(((returns - returns.mean()) / returns.std(ddof=0)).fillna(0), full_matrices=False)
+    standardised = (returns - returns.mean()) / returns.std(ddof=0)
+    _, singular, vectors = np.linalg.svd(standardised.fillna(0), full_matrices=False)
     loadings, share = vectors[0] * np.sign(vectors[0].sum()), singular[0] ** 2 / (singular**2).sum()
     expected = [(symbol, loading, share) for symbol, loading in zip(returns.columns, loadings)]
     assert_same_rows(models.market_factor_loadings(spark, data_dir), expected, absolute=1e-6)
@@ -43,7 +44,8 @@ def test_autoregression_equals_least_squares(spark, data_dir):
     cutoff = first_held_out_date(series("bars", data_dir))
     expected = []
     for symbol, examples in returns_with_lags(data_dir).dropna().groupby("symbol"):
-        design, train = examples.assign(one=1.0)[["one", "r1", "r2"]].to_numpy(), (examples.bar_time < cutoff).to_numpy()
+        design = examples.assign(one=1.0)[["one", "r1", "r2"]].to_numpy()
+        train = (examples.bar_time < cutoff).to_numpy()
         if train.sum() >= 50:
             weights, _, rank, _ = np.linalg.lstsq(design[train], examples.r[train])
             errors = (examples.r - design @ weights)[~train]
@@ -88,7 +90,8 @@ def test_volume_forecast_beats_the_mean_at_that_time_of_day(spark, sample_dir):
     bars = series("stored_bars", sample_dir).query("volume > 0")
     bars = bars.assign(level=np.log(bars.volume), clock=bars.bar_time.dt.time)
     known = bars.level.where(bars.bar_time < first_held_out_date(bars))
-    usual = known.groupby([bars.symbol, bars.clock]).transform("mean").fillna(known.groupby(bars.symbol).transform("mean"))
+    overall = known.groupby(bars.symbol).transform("mean")
+    usual = known.groupby([bars.symbol, bars.clock]).transform("mean").fillna(overall)
     scored = as_pandas(models.volume_forecast(spark, sample_dir)).merge(bars.assign(usual=usual))
     model_error, plain_error = np.log(scored.predicted_volume) - scored.level, scored.usual - scored.level
     assert np.linalg.norm(model_error) < 0.85 * np.linalg.norm(plain_error)
@@ -98,7 +101,7 @@ def test_volume_forecast_beats_the_mean_at_that_time_of_day(spark, sample_dir):
 def test_predictions_depend_neither_on_later_bars_nor_on_partitioning(spark, awkward_dir, model):
     bars, moment = DataFolder(spark, awkward_dir).read("stored_stocks"), F.expr("timestamp'2024-01-10 12:00:00Z'")
     scale = F.when(F.col("bar_time") >= moment, 3).otherwise(1)
-    altered = bars.withColumns({"bar_value": F.col("bar_value") * scale, "volume": (F.col("volume") / scale).cast("int")})
+    altered = bars.withColumns({"bar_value": bars.bar_value * scale, "volume": (bars.volume / scale).cast("int")})
 
     def predictions(source):
         return {row[:2]: row[3] for row in rows_of(model(source).where(F.col("bar_time") <= moment))}
@@ -147,7 +150,8 @@ def test_garch_reports_its_true_loss_and_beats_a_plain_grid(spark, data_dir):
             continue
         observations, omega, alpha, beta, loss, volatility = fitted.pop(pair)
         assert observations == len(returns) and omega > 0 and min(alpha, beta) >= 0 and alpha + beta < 1
-        assert (loss, volatility**2) == pytest.approx(garch_loss_and_next_variance(returns, omega, alpha, beta), 1e-9, 0)
+        looped = garch_loss_and_next_variance(returns, omega, alpha, beta)
+        assert (loss, volatility**2) == pytest.approx(looped, rel=1e-9, abs=0)
         for a, b in product((0, 0.05, 0.1), (0, 0.8, 0.88)):
             assert loss <= garch_loss_and_next_variance(returns, np.mean(returns**2) * (1 - a - b), a, b)[0] + 1e-9
     assert not fitted

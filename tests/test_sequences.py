@@ -18,7 +18,9 @@ from tickloom.operators.sequences import in_chunks, in_periods, runs, with_follo
 SCHEMA = "key string, place bigint, value int"
 
 sequences = st.dictionaries(
-    st.tuples(st.sampled_from(["hot", "hot", "cold"]), st.integers(-40, 40)), st.sampled_from([None, 1, 1, 1, 2]), max_size=60
+    keys=st.tuples(st.sampled_from(["hot", "hot", "cold"]), st.integers(-40, 40)),
+    values=st.sampled_from([None, 1, 1, 1, 2]),
+    max_size=60,
 ).map(lambda values: sorted((*key, value) for key, value in values.items()))
 few_examples = settings(max_examples=12, deadline=None, derandomize=True, database=None)
 
@@ -45,10 +47,8 @@ def test_neighbours_are_found_across_blocks(spark, rows):
 @few_examples
 @given(rows=sequences)
 def test_running_totals_carry_over_blocks(spark, rows):
-    value = F.coalesce("value", F.lit(-1))
-    result = with_running(
-        frame(spark, rows, SCHEMA), ["key"], ["place"], F.shiftright("place", 2), total=(F.sum, value), low=(F.min, value)
-    )
+    table, block, value = frame(spark, rows, SCHEMA), F.shiftright("place", 2), F.coalesce("value", F.lit(-1))
+    result = with_running(table, ["key"], ["place"], block, total=(F.sum, value), low=(F.min, value))
     expected = []
     for group in by_key(rows):
         values = [row[2] or -1 for row in group]

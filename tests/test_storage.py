@@ -89,7 +89,8 @@ def test_clustered_tables_hold_the_input_once_in_key_order_however_often_written
         for _ in range(2):
             tables.clustered_table_write(spark, awkward_dir, store.path)
     data = DataFolder(spark, awkward_dir)
-    for name, spec, source in (("stocks", STOCKS, data.stocks_table()), ("currencies", CURRENCIES, data.currencies_table())):
+    inputs = [("stocks", STOCKS, data.stocks_table()), ("currencies", CURRENCIES, data.currencies_table())]
+    for name, spec, source in inputs:
         written = store.table(name, spec).read()
         assert_same_rows(written, source)
         files = [pq.ParquetFile(urlparse(file).path).read(list(spec.keys)).to_pylist() for file in written.inputFiles()]

@@ -10,7 +10,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import awkward_datasets
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, fx_message, rows_of, stock_message, write_datasets
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    fx_message,
+    rows_of,
+    stock_message,
+    write_datasets,
+)
 from tickloom.operators.anchors import anchor_breaks
 from tickloom.plans import archive_sql, catalog, ingest_sql, live, live_sql, tables, tables_sql, topics_sql, windows
 from tickloom.sources.datasets import DataFolder
@@ -65,7 +74,9 @@ def crash_after_write(patch: pytest.MonkeyPatch, fatal: int) -> None:
 @pytest.mark.parametrize("name", STREAMS)
 def test_restarts_and_a_crash_after_every_write_change_nothing(spark, tmp_path, name):
     statement, streamed, order = STREAMS[name]
-    datasets = {key: sorted(rows, key=order) if order else rows for key, rows in awkward_datasets().items() if key in streamed}
+    datasets = {key: rows for key, rows in awkward_datasets().items() if key in streamed}
+    if order:
+        datasets = {key: sorted(rows, key=order) for key, rows in datasets.items()}
     job, work_dir = catalog.JOBS[name], str(tmp_path / "work")
 
     def land(part):
@@ -86,10 +97,17 @@ def test_restarts_and_a_crash_after_every_write_change_nothing(spark, tmp_path,
 
 
 def test_a_late_quote_counts_until_its_window_closes_and_always_reaches_the_table(spark, tmp_path):
-    batches = [[("10:00", 1.0), ("10:10", 1.5), ("10:05", 2.0)], [("10:29", 4.0)], [("10:02", 0.5)], [("10:30", 5.0)], [("10:01", 9.0)]]
+    batches = [
+        [("10:00", 1.0), ("10:10", 1.5), ("10:05", 2.0)],
+        [("10:29", 4.0)],
+        [("10:02", 0.5)],
+        [("10:30", 5.0)],
+        [("10:01", 9.0)],
+    ]
     store, offsets, written = Store(spark, str(tmp_path / "work")), count(), []
     for batch in batches:
-        data_dir = write_datasets(tmp_path, fx_messages=[fx_message(next(offsets), at(clock), rate) for clock, rate in batch])
+        messages = [fx_message(next(offsets), at(clock), rate) for clock, rate in batch]
+        data_dir = write_datasets(tmp_path, fx_messages=messages)
         MarketApp(store, fx_messages=DataFolder(spark, data_dir).stream("fx_messages")).run()
         written.append(rows_of(store.currencies_stats().read()))
 
@@ -100,7 +118,8 @@ def test_a_late_quote_counts_until_its_window_closes_and_always_reaches_the_tabl
 
 def test_sliding_windows_stay_open_across_a_restart(spark, tmp_path):
     work_dir = str(tmp_path / "work")
-    for batch in ([fx_message(0, at("10:10"), 2.0)], [fx_message(1, at("10:05"), 1.0), fx_message(2, at("10:45"), 3.0)]):
+    messages = [fx_message(0, at("10:10"), 2.0), fx_message(1, at("10:05"), 1.0), fx_message(2, at("10:45"), 3.0)]
+    for batch in (messages[:1], messages[1:]):
         written = windows.fx_sliding_stats_stream(spark, write_datasets(tmp_path, fx_messages=batch), work_dir)
     assert rows_of(written) == [
         ("USD", "EUR", at("09:15"), at("10:15"), 1.0, 2.0, 1.0),
@@ -110,7 +129,7 @@ def test_sliding_windows_stay_open_across_a_restart(spark, tmp_path):
 
 def test_the_application_resumes_from_its_progress_not_from_the_newest_offset(spark, tmp_path):
     work_dir = str(tmp_path / "work")
-    messages = [stock_message(topic, offset, at(f"10:0{offset}"), offset) for offset in range(4) for topic in ("A", "B")]
+    messages = [stock_message(topic, offset, at(f"10:0{offset}"), offset) for offset in range(4) for topic in "AB"]
     write_datasets(tmp_path, feed_topics=[("A", "stock", True, 1, None), ("B", "stock", False, None, None)])
     for batch in (messages[:4], messages[4:]):
         inventory = tables.market_stream_app(spark, write_datasets(tmp_path, stock_messages=batch), work_dir)
@@ -150,7 +169,8 @@ def test_a_candle_disappears_when_its_only_price_is_withdrawn(spark, store, tmp_
 
 def test_a_late_message_joins_two_sessions(spark, store, tmp_path):
     first, bridge, last = (fx_message(n, at("09:00"), 1.0, appended_at=at(f"10:{n}0")) for n in range(3))
-    assert live.feed_sessions_stream(spark, write_datasets(tmp_path, fx_messages=[first, last]), store.path).count() == 2
+    apart = live.feed_sessions_stream(spark, write_datasets(tmp_path, fx_messages=[first, last]), store.path)
+    assert apart.count() == 2
     joined = live.feed_sessions_stream(spark, write_datasets(tmp_path, fx_messages=[bridge, last]), store.path)
     assert rows_of(joined) == [("USD_and_EUR", at("10:00"), at("10:20"), 3)]
 

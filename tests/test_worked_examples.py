@@ -1,6 +1,7 @@
 """Small cases worked out by hand, mostly at the edges of each definition."""
 
 from datetime import date, timedelta
+from itertools import product
 
 import pytest
 
@@ -59,18 +60,22 @@ def test_drawdown_takes_the_earliest_of_equal_peaks_and_troughs(spark):
 
 
 def test_exactly_five_times_the_usual_volume_is_unusual(spark):
-    bars = [(name, at("10:00", day), None, volume) for name, last in (("A", 10), ("B", 9)) for day, volume in enumerate([1, 2, 3, last])]
-    assert rows_of(indicators.unusual_volume(frame(spark, bars, STORED_STOCKS))) == [("A", at("10:00", 3), 10, 2.0, 5.0)]
+    volumes = {"A": [1, 2, 3, 10], "B": [1, 2, 3, 9]}
+    rows = [(symbol, at("10:00", day), None, volumes[symbol][day]) for symbol in volumes for day in range(4)]
+    unusual = indicators.unusual_volume(frame(spark, rows, STORED_STOCKS))
+    assert rows_of(unusual) == [("A", at("10:00", 3), 10, 2.0, 5.0)]
 
 
 def test_a_pattern_matches_at_any_level_and_scale_but_never_itself(spark):
-    bars = frame(spark, bars_of("A", [1, 3, 2]) + bars_of("B", [7, 7, 7, 10, 50, 30]) + bars_of("FLAT", [5] * 3), STORED_STOCKS)
+    rows = bars_of("A", [1, 3, 2]) + bars_of("B", [7, 7, 7, 10, 50, 30]) + bars_of("FLAT", [5, 5, 5])
+    bars = frame(spark, rows, STORED_STOCKS)
     assert_same_rows(strategies.pattern_search(bars, "A", length=3), [("B", at("10:15"), at("10:25"), 0.0)])
     assert rows_of(strategies.pattern_search(bars, "FLAT", length=3)) == []
 
 
 def test_routes_prefer_fewer_hops_then_the_better_rate_then_the_first_name(spark):
-    closes = [("USD", "A", 2), ("B", "USD", 0.25), ("A", "B", 9), ("A", "C", 4), ("B", "C", 2), ("D", "C", 2), ("X", "Y", 1)]
+    closes = [("USD", "A", 2), ("B", "USD", 0.25), ("A", "B", 9), ("A", "C", 4), ("B", "C", 2), ("D", "C", 2)]
+    closes += [("ISLAND", "OTHER", 1)]
     quotes = frame(spark, [(source, target, at("10:00"), rate) for source, target, rate in closes], STORED_CURRENCIES)
     assert [row[1:] for row in rows_of(currency_graph.conversion_routes(quotes))] == [
         ("A", 1, 2.0, "USD"),
@@ -81,7 +86,11 @@ def test_routes_prefer_fewer_hops_then_the_better_rate_then_the_first_name(spark
 
 
 def test_splits_compound_and_a_bad_print_at_the_open_is_none(spark):
-    days = {"SPLIT": [(90, 90), (30, 30), (300, 300)], "PRINT": [(90, 90), (9, 90), (90, 90)], "CRASH": [(90, 90), (36, 36)]}
+    days = {
+        "SPLIT": [(90, 90), (30, 30), (300, 300)],
+        "PRINT": [(90, 90), (9, 90), (90, 90)],
+        "CRASH": [(90, 90), (36, 36)],
+    }
     rows = [
         (symbol, at(clock, day), price, 1)
         for symbol in days
@@ -90,12 +99,15 @@ def test_splits_compound_and_a_bad_print_at_the_open_is_none(spark):
     ]
     bars = frame(spark, rows, STORED_STOCKS)
     found = splits.find_splits(bars)
-    assert_same_rows(found, [("SPLIT", date(2024, 1, 2), 90.0, 30.0, 1 / 3), ("SPLIT", date(2024, 1, 3), 30.0, 300.0, 10.0)])
+    expected = [("SPLIT", date(2024, 1, 2), 90.0, 30.0, 1 / 3), ("SPLIT", date(2024, 1, 3), 30.0, 300.0, 10.0)]
+    assert_same_rows(found, expected)
     adjusted = splits.adjust_for_splits(bars, found).drop("bar_value")
-    assert_same_rows(adjusted, [(symbol, time, 300.0 if symbol == "SPLIT" else float(price)) for symbol, time, price, _ in rows])
+    restated = [(symbol, time, 300.0 if symbol == "SPLIT" else float(price)) for symbol, time, price, _ in rows]
+    assert_same_rows(adjusted, restated)
 
 
 def test_an_outage_is_a_dip_across_symbols_not_a_halt_in_one(spark):
-    absent = {(symbol, step) for symbol in "ABCDE" for step in (5, 6)} | {("A", 7), ("B", 7)} | {("E", step) for step in range(12, 18)}
-    rows = [(symbol, at("10:00") + step * BAR_LENGTH, 1.0, 1) for symbol in "ABCDE" for step in range(30) if (symbol, step) not in absent]
+    absent = {*product("ABCDE", [5, 6]), *product("AB", [7]), *product("E", range(12, 18))}
+    present = set(product("ABCDE", range(30))) - absent
+    rows = [(symbol, at("10:00") + step * BAR_LENGTH, 1.0, 1) for symbol, step in present]
     assert rows_of(coverage_dips(frame(spark, rows, STOCKS.schema))) == [(at("10:25"), 3, 0, 5.0)]

@@ -74,7 +74,8 @@ def _triangles(sides: DataFrame) -> DataFrame:
               struct(high as corner, low as tip, down as outward, up as inward)) as arm""",
     ).select("start_time", "arm.*")
 
-    low_arms, high_arms = (arms.toDF("start_time", "corner", end, f"to_{end}", f"from_{end}") for end in ("low", "high"))
+    low_arms = arms.toDF("start_time", "corner", "low", "to_low", "from_low")
+    high_arms = arms.toDF("start_time", "corner", "high", "to_high", "from_high")
     corners = low_arms.join(high_arms, ["start_time", "corner"]).where("low < high")
     return corners.join(sides, ["start_time", "low", "high"])
 
@@ -91,10 +92,11 @@ def conversion_routes(quotes: DataFrame, origin: str = PRICE_CURRENCY) -> DataFr
                         to_currency, from_currency, 1 / close, true) as (via, currency, rate, inverted)"""
         ),
     )
-    steps = materialize(both_ways.groupBy("quote_date", "via", "currency").agg(F.min_by("rate", "inverted").alias("rate")))
+    preferring_direct = F.min_by("rate", "inverted").alias("rate")
+    steps = materialize(both_ways.groupBy("quote_date", "via", "currency").agg(preferring_direct))
 
-    first_hop = steps.where(F.col("via") == origin)
-    level, size = materialize_counted(first_hop.selectExpr("quote_date", "currency", "1 as hops", "rate as best_rate", "via"))
+    first_hops = steps.selectExpr("quote_date", "currency", "1 as hops", "rate as best_rate", "via")
+    level, size = materialize_counted(first_hops.where(F.col("via") == origin))
     levels, onward = [level], steps.where((F.col("via") != origin) & (F.col("currency") != origin))
     while size:
         # Every conversion can be undone, so a step cannot lead back further than the level before this one.

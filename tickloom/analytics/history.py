@@ -25,7 +25,8 @@ def current_bars(archive: DataFrame) -> DataFrame:
 def revision_history(stock_messages: DataFrame) -> DataFrame:
     """Every version of every bar, with the period in which it was current and the number of its ``sends``."""
     offset_range = F.shiftright("msg_offset", 20)
-    versions = runs(ticks(stock_messages).distinct(), ["symbol", "time"], "msg_offset", offset_range, ["value", "volume"])
+    sends = ticks(stock_messages).distinct()
+    versions = runs(sends, ["symbol", "time"], "msg_offset", offset_range, ["value", "volume"])
     return versions.selectExpr(
         "symbol",
         "time",
@@ -57,6 +58,7 @@ def prices_as_known(stock_messages: DataFrame) -> DataFrame:
         F.max("bar").over(by_hour).alias("bar"),
         F.sequence("hour", F.lead("hour", 1, last_hour + 1).over(by_hour) - 1).alias("hours"),
     )
-    compared = known.selectExpr("symbol", "bar.time", "bar.value as known_value", "hours").join(final, ["symbol", "time"])
+    known = known.selectExpr("symbol", "bar.time", "bar.value as known_value", "hours")
+    compared = known.join(final, ["symbol", "time"])
     each_hour = lookup_join(compared.withColumn("hour", F.explode("hours")), hours, ["hour"], lookup_rows=last_hour)
     return each_hour.select("as_of", "symbol", "time", "known_value", "final_value")

@@ -47,7 +47,7 @@ def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, chunk
 
 
 def relative_strength(bars: DataFrame, span: int = 14, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Wilder's relative strength index, from the first bar with ``span`` moves behind it; 50 while nothing has moved."""
+    """Wilder's relative strength index, from the first bar with ``span`` moves behind it; 50 if nothing has moved."""
 
     def compute(prices: np.ndarray) -> dict[str, np.ndarray]:
         moves = np.diff(prices)

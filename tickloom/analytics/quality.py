@@ -79,9 +79,10 @@ def price_spikes(
     )
     median = F.col("median_value")
     distance = F.abs(F.col("bar_value") - median)
+    all_distances = F.transform("around", lambda value: F.abs(value - median))
     return (
         centred.where(distance > min_move * median)
-        .withColumn("median_deviation", F.sort_array(F.transform("around", lambda value: F.abs(value - median)))[radius])
+        .withColumn("median_deviation", F.sort_array(all_distances)[radius])
         .where(distance > deviations * F.col("median_deviation"))
         .drop("own", "around")
     )

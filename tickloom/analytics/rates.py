@@ -103,8 +103,8 @@ def _whole_hours(current: DataFrame, hours: int) -> DataFrame:
 def bid_ask_spreads(fx_polls: DataFrame) -> DataFrame:
     """Per requested pair and clock hour: quotes, crossed quotes, and the others' median and widest spread in bps."""
     keys = [*PAIR, "hour_start"]
-    answered = inspect_fx(fx_polls).where("reason is null")
-    prices = answered.select("poll_seq", *PAIR, period_start("polled_at", HOUR).alias("hour_start"), "quote.bid", "quote.ask")
+    answered = inspect_fx(fx_polls).where("reason is null").withColumn("hour_start", period_start("polled_at", HOUR))
+    prices = answered.select("poll_seq", *keys, "quote.bid", "quote.ask")
     spread = F.expr("if(bid <= ask, 10000 * (ask - bid) / ((bid + ask) / 2), null)")
     usable = prices.where(is_finite_positive("bid") & is_finite_positive("ask")).distinct()
     spreads = materialize(usable.select("poll_seq", *keys, spread.alias("spread")))

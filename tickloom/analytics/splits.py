@@ -29,7 +29,7 @@ def find_splits(bars: DataFrame, overnight_tolerance: float = 0.05, daily_tolera
 
 
 def adjust_for_splits(bars: DataFrame, splits: DataFrame) -> DataFrame:
-    """Every priced bar with its ``adjusted_value``, in terms of today's shares: times the factors of all later splits."""
+    """Every priced bar with its ``adjusted_value`` in today's shares: times the factors of all later splits."""
     from_here = by_date().rowsBetween(0, Window.unboundedFollowing)
     compounded = splits.withColumn("factor", F.product("price_factor").over(from_here))
     per_symbol = compounded.groupBy("symbol").agg(F.collect_list(F.struct("trade_date", "factor")).alias("splits"))

@@ -11,6 +11,9 @@ from tickloom.functions.numbers import relative_change
 from tickloom.functions.times import WEEK, period_number
 from tickloom.operators.sequences import CHUNK_ROWS, with_following
 
+# Distances are compared in steps of this size, so that equal shapes tie despite the noise of floating point.
+_DISTANCE_TIE = 1e-10
+
 
 def crossover_trades(bars: DataFrame, fast: int = 12, slow: int = 48, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """The trades of holding a symbol while its ``fast`` moving average is above its ``slow`` one.
@@ -43,7 +46,7 @@ def pattern_search(bars: DataFrame, symbol: str, length: int = 24, chunk_rows: i
     """Each symbol's stretch of ``length`` bars whose shape is nearest to that of the newest stretch of ``symbol``.
 
     A shape is a stretch's prices in standard deviations from their mean, so level and scale don't matter. Stretches
-    that overlap the pattern are not considered, and a pattern that is too short or flat gives no rows.
+    that overlap the pattern are not considered, ties go to the earliest, and a short or flat pattern gives no rows.
     """
     prices = priced_bars(bars).drop("volume")
     is_own = F.col("symbol") == symbol
@@ -72,8 +75,9 @@ def pattern_search(bars: DataFrame, symbol: str, length: int = 24, chunk_rows: i
         .withColumn("mean", F.expr(f"({' + '.join(values)}) / {length}"))
         .withColumn("scale", F.expr(f"sqrt(try_divide({length}, {squares}))"))
         .withColumn("distance", F.expr(f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"))
+        .withColumn("match", F.expr(f"struct(rint(distance / {_DISTANCE_TIE}), first_time, last_time, distance)"))
         .groupBy("symbol")
-        .agg(F.expr("min(struct(distance, first_time, last_time)) filter (where distance is not null) as best"))
+        .agg(F.expr("min(match) filter (where distance is not null) as best"))
         .where("best is not null")
         .select("symbol", "best.first_time", "best.last_time", "best.distance")
     )

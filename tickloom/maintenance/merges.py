@@ -21,7 +21,8 @@ def merge_messages(
     Only rows that differ are written, and they become visible all at once. A merge that stops leaves the table as
     it was, and one that is repeated finds nothing to change.
     """
-    incoming = last_write_wins(keyed_messages(messages, feed).select(*table.spec.columns, *order), table.spec.keys, order)
+    decoded = keyed_messages(messages, feed).select(*table.spec.columns, *order)
+    incoming = last_write_wins(decoded, table.spec.keys, order)
     made, _ = side_by_side(
         table.spark,
         lambda: materialize(changes(table.read(), incoming, table.spec.keys)),

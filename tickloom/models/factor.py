@@ -1,5 +1,7 @@
 """The dominant common factor of all symbols' returns."""
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,14 +38,15 @@ def market_factor_loadings(bars: DataFrame, min_returns: int = 100) -> DataFrame
         return symbols.selectExpr("symbol", "guess as loading", "guess as explained_share")
 
     standardised = lookup_join(returns, symbols, ["symbol"], lookup_rows=totals["symbols"])
-    matrix = _ReturnMatrix(standardised.selectExpr("symbol", "bar_time", "(log_return - mean) / deviation as entry"), totals["symbols"])
+    entries = standardised.selectExpr("symbol", "bar_time", "(log_return - mean) / deviation as entry")
+    matrix = _ReturnMatrix(entries, totals["symbols"])
     start = symbols.select("symbol", F.array(F.col("guess") / totals["length"]).alias("basis"))
     vector, eigenvalue = _lanczos(matrix, start)
 
     total, length = vector.selectExpr("sum(loading)", "sqrt(sum(loading * loading))").first()
     # A standardised column's squares sum to its number of entries.
     share = F.lit(eigenvalue / totals["entries"])
-    return vector.withColumns({"loading": F.col("loading") / (length if total >= 0 else -length), "explained_share": share})
+    return vector.withColumns({"loading": F.col("loading") / math.copysign(length, total), "explained_share": share})
 
 
 class _ReturnMatrix:
@@ -73,7 +76,8 @@ def _lanczos(matrix: _ReturnMatrix, vectors: DataFrame) -> tuple[DataFrame, floa
         steps = len(projected) + 1
         images = matrix.gram_product(vectors.selectExpr("symbol", "element_at(basis, -1) as weight"))
         overlaps = {f"overlap_{step}": F.expr(f"sum(basis[{step}] * image)") for step in range(steps)}
-        vectors, sums = materialize_measured(vectors.join(images, "symbol"), squares=F.expr("sum(image * image)"), **overlaps)
+        squares = F.expr("sum(image * image)")
+        vectors, sums = materialize_measured(vectors.join(images, "symbol"), squares=squares, **overlaps)
         column = np.array([sums[name] for name in overlaps])
         remainder = float(np.sqrt(max(sums["squares"] - column @ column, 0)))
 

@@ -31,7 +31,7 @@ _STATES = (0, 1)
 
 
 def market_regimes(bars: DataFrame, passes: int = 6) -> DataFrame:
-    """Every bar's ``regime``, its probability ``p_turbulent``, and the regime's typical return as ``regime_volatility``.
+    """Every bar's ``regime``, the chance ``p_turbulent``, and the regime's typical return, ``regime_volatility``.
 
     The labels are made with hindsight. A bar without a return or a volume takes its regime from those around it, and
     a symbol whose price never moves is calm throughout.

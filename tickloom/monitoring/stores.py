@@ -82,7 +82,8 @@ def archive_disagreements(archived_bars: DataFrame, stocks: DataFrame) -> DataFr
     spans = archived_bars.groupBy("symbol").agg(F.min("time").alias("since"), F.max("time").alias("until"))
     stored = lookup_join(stocks, spans, ["symbol"]).where("time between since and until")
     keys, bar = ["symbol", "time"], F.struct("value", "volume")
-    both = archived_bars.select(*keys, bar.alias("archive")).join(stored.select(*keys, bar.alias("stored")), keys, "full")
+    archived = archived_bars.select(*keys, bar.alias("archive"))
+    both = archived.join(stored.select(*keys, bar.alias("stored")), keys, "full")
     return both.where("archive is distinct from stored").selectExpr(
         *keys,
         """case when stored is null then 'missing_in_store' when archive is null then 'missing_in_archive'

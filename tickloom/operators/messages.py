@@ -138,7 +138,7 @@ def decode(messages: DataFrame, feed: str) -> DataFrame:
 
 
 def as_published(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add the text ``message`` and its fields as the publisher had them: the time as ``time_text``, numbers unnarrowed."""
+    """Add the text ``message`` and its fields as the publisher had them: ``time_text``, and numbers in 64 bits."""
     wide = {"float": "double", "int": "bigint"}
     expanded = expand_fields(messages, [field._replace(data_type=wide.get(field.data_type, "raw")) for field in fields])
     return expanded.withColumnRenamed("time", "time_text").withColumn("message", F.col("msg_value").cast("string"))

@@ -34,7 +34,8 @@ def ranked_near(
     """
     margin = 3 / accuracy
     edges = [min(max(quantile + side, 0.0), 1.0) for quantile in quantiles for side in (-margin, margin)]
-    sketched = rows.groupBy(*keys).agg(F.count("*").alias("n"), F.percentile_approx(value, edges, accuracy).alias("edges"))
+    sketch = F.percentile_approx(value, edges, accuracy)
+    sketched = rows.groupBy(*keys).agg(F.count("*").alias("n"), sketch.alias("edges"))
     bracketed = lookup_join(rows, sketched.where(F.col("n") > accuracy).drop("n"), keys, "left")
 
     lows = range(0, len(edges), 2)

@@ -150,10 +150,13 @@ def in_chunks(
         sizes.withColumn("end", F.sum("size").over(across))
         .withColumn("home", F.expr(f"(end - size) div {chunk_rows}"))
         .withColumn("final", F.max("home").over(Window.partitionBy(*keys)))
+        .where("final > 0")
         .withColumn("chunk", F.expr(f"explode(sequence(home, least((end - 1 + {lookback}) div {chunk_rows}, final)))"))
         .selectExpr(*keys, "_block", "chunk", "chunk = home as own", "chunk = final as last_chunk")
     )
-    return lookup_join(blocked, plan, [*keys, "_block"], fine_keys=True).drop("_block")
+    # The plan lists only the busy keys, so it is usually small enough to spare the rows a shuffle.
+    planned = lookup_join(blocked, plan, [*keys, "_block"], "left", fine_keys=True)
+    return planned.fillna({"chunk": 0, "own": True, "last_chunk": True}).drop("_block")
 
 
 def _row_struct(rows: DataFrame, keys: Sequence[str], order: str) -> Column:

@@ -51,7 +51,8 @@ marked AS (
     SELECT *, row_number() OVER bar = 1 OR value IS DISTINCT FROM lag(value) OVER bar
               OR volume IS DISTINCT FROM lag(volume) OVER bar AS starts
     FROM (SELECT DISTINCT * FROM ticks) WINDOW bar AS (PARTITION BY symbol, time ORDER BY msg_offset)),
-numbered AS (SELECT *, (sum(starts::INT) OVER (PARTITION BY symbol, time ORDER BY msg_offset))::INT AS version FROM marked),
+numbered AS (
+    SELECT *, (sum(starts::INT) OVER (PARTITION BY symbol, time ORDER BY msg_offset))::INT AS version FROM marked),
 versions AS (
     SELECT symbol, time, version, value, volume, min(msg_offset) AS first_offset,
            arg_min(appended_at, msg_offset) AS valid_from, count(*) AS sends

@@ -23,7 +23,8 @@ conversions AS MATERIALIZED (
 
 FX_FROZEN_RATES = f"""WITH {RATES},
 marked AS (
-    SELECT *, rate != lag(rate) OVER ({_SERIES}) AS moved, lead(exchange_rate) OVER ({_SERIES}) AS next_rate FROM rates),
+    SELECT *, rate != lag(rate) OVER ({_SERIES}) AS moved, lead(exchange_rate) OVER ({_SERIES}) AS next_rate
+    FROM rates),
 numbered AS (SELECT *, count(*) FILTER (moved) OVER ({_SERIES}) AS number FROM marked)
 SELECT from_currency, to_currency, min(quote_time) AS first_time, max(quote_time) AS last_time, exchange_rate,
        count(*) AS quotes, last(next_rate ORDER BY quote_time) AS next_rate
@@ -36,7 +37,8 @@ held AS (
                              quote_time::DATE + INTERVAL 1 DAY)) - epoch_us(quote_time) AS weight
     FROM rates)
 SELECT from_currency, to_currency, quote_time::DATE AS quote_date, arg_min(exchange_rate, quote_time) AS open_rate,
-       max(exchange_rate) AS high_rate, min(exchange_rate) AS low_rate, arg_max(exchange_rate, quote_time) AS close_rate,
+       max(exchange_rate) AS high_rate, min(exchange_rate) AS low_rate,
+       arg_max(exchange_rate, quote_time) AS close_rate,
        sum(weight) / 1e6 AS covered_seconds, sum(rate * weight) / sum(weight) AS average_rate
 FROM held GROUP BY ALL"""
 
@@ -56,7 +58,8 @@ SELECT from_currency, to_currency, date_trunc('hour', polled_at) AS hour_start,
 FROM priced WHERE isfinite(bid) AND isfinite(ask) AND bid > 0 AND ask > 0 GROUP BY ALL"""
 
 FX_CROSS_RATES = f"""WITH {_conversions("15 minutes")}
-SELECT a.start_time, a.y AS from_currency, b.y AS to_currency, b.rate / a.rate AS cross_rate, d.rate::FLOAT AS direct_rate
+SELECT a.start_time, a.y AS from_currency, b.y AS to_currency, b.rate / a.rate AS cross_rate,
+       d.rate::FLOAT AS direct_rate
 FROM closes a JOIN closes b ON b.start_time = a.start_time AND b.y != a.y
 LEFT JOIN closes d ON d.start_time = a.start_time AND d.x = a.y AND d.y = b.y
 WHERE a.x = 'USD' AND b.x = 'USD' AND b.y != 'USD' AND a.y IN {_CURRENCIES}"""
@@ -85,7 +88,8 @@ STOCK_PRICES_IN_CURRENCIES = f"""WITH {BARS}, {RATES},
 wanted AS (SELECT *, unnest({_CURRENCIES}) AS currency FROM bars),
 joined AS (
     SELECT *, quote_time >= bar_time - INTERVAL 24 HOUR AS in_force
-    FROM wanted ASOF LEFT JOIN (FROM rates WHERE from_currency = 'USD') ON currency = to_currency AND bar_time >= quote_time)
+    FROM wanted ASOF LEFT JOIN (FROM rates WHERE from_currency = 'USD')
+         ON currency = to_currency AND bar_time >= quote_time)
 SELECT symbol, bar_time, currency, if(in_force, quote_time, NULL) AS quote_time,
        if(in_force, exchange_rate, NULL) AS exchange_rate, if(in_force, price * rate, NULL) AS converted_value
 FROM joined"""

@@ -22,14 +22,16 @@ offsets AS (
     SELECT feed, topic, msg_offset, count(*) AS deliveries,
            coalesce(msg_offset - lag(msg_offset) OVER (PARTITION BY feed, topic ORDER BY msg_offset) - 1, 0) AS hole
     FROM messages GROUP BY feed, topic, msg_offset)
-SELECT o.feed, topic, CASE subscribed WHEN true THEN 'subscribed' WHEN false THEN 'ignored' ELSE 'unlisted' END AS status,
+SELECT o.feed, topic,
+       CASE subscribed WHEN true THEN 'subscribed' WHEN false THEN 'ignored' ELSE 'unlisted' END AS status,
        count(*) AS messages, sum(deliveries - 1)::BIGINT AS repeats, min(msg_offset) AS first_offset,
        max(msg_offset) AS last_offset, sum(hole)::BIGINT AS missing_offsets, count(*) FILTER (hole > 0) AS holes,
        max(hole) AS longest_hole
 FROM offsets o LEFT JOIN feed_topics USING (topic) GROUP BY ALL"""
 
 START_OFFSET_LOSS = f"""WITH {MESSAGES}, {TICKS}, {QUOTES},
-timed AS (SELECT feed, topic, msg_offset, time FROM all_ticks UNION SELECT feed, topic, msg_offset, time FROM all_quotes),
+timed AS (
+    SELECT feed, topic, msg_offset, time FROM all_ticks UNION SELECT feed, topic, msg_offset, time FROM all_quotes),
 placed AS (
     SELECT topic, msg_offset, time, coalesce(msg_offset < start_offset, false) AS is_skipped,
            bool_and(coalesce(msg_offset < start_offset, false)) OVER (PARTITION BY topic, time) AS is_lost
@@ -46,7 +48,8 @@ SELECT feed, entry.key AS json_key,
             ELSE 'number' END AS json_type,
        if(feed = 'stock', entry.key IN ('Timestamp', 'Value', 'Volume'),
           entry.key IN ('From Currency Code', 'To Currency Code', 'Exchange Rate', 'Last Refreshed')) AS declared,
-       count(*) AS messages, count(DISTINCT topic) AS topics, min(appended_at) AS first_seen, max(appended_at) AS last_seen
+       count(*) AS messages, count(DISTINCT topic) AS topics,
+       min(appended_at) AS first_seen, max(appended_at) AS last_seen
 FROM (SELECT DISTINCT * FROM messages WHERE doc IS NOT NULL), json_each(doc) AS entry GROUP BY ALL"""
 
 FX_WATERMARK_TUNING = f"""WITH {MESSAGES}, {QUOTES},
@@ -68,7 +71,8 @@ SELECT topic, from_currency, to_currency,
 FROM routed WHERE topic != own_topic GROUP BY ALL"""
 
 STORE_OUTAGES = f"""WITH {BARS},
-covered AS (SELECT {bucket("5 minutes", "bar_time")} AS mark, count(DISTINCT symbol) AS n FROM stored_bars GROUP BY ALL),
+covered AS (
+    SELECT {bucket("5 minutes", "bar_time")} AS mark, count(DISTINCT symbol) AS n FROM stored_bars GROUP BY ALL),
 spans AS (SELECT min(mark) AS opens, max(mark) AS closes, median(n) AS usual FROM covered GROUP BY mark::DATE),
 marks AS (SELECT unnest(generate_series(opens, closes, INTERVAL 5 MINUTE)) AS mark, usual FROM spans),
 judged AS (

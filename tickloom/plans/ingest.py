@@ -55,7 +55,8 @@ def bars_chronological(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_coerce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar's close and volume as sent and as read, to show which texts are lost as unreadable."""
-    return _snapshot_bars(spark, data_dir).select("poll_seq", "position", "value_text", "value", "volume_text", "volume")
+    bars = _snapshot_bars(spark, data_dir)
+    return bars.select("poll_seq", "position", "value_text", "value", "volume_text", "volume")
 
 
 def fx_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ SELECT DISTINCT from_currency, to_currency, time, exchange_rate FROM quotes"""
 
 FEED_SESSIONS_STREAM = f"""WITH {MESSAGES},
 marked AS (
-    SELECT *, appended_at > lag(appended_at) OVER (PARTITION BY topic ORDER BY appended_at) + INTERVAL 10 MINUTE AS opens
+    SELECT *, lag(appended_at) OVER (PARTITION BY topic ORDER BY appended_at) AS before,
+           appended_at > before + INTERVAL 10 MINUTE AS opens
     FROM (SELECT DISTINCT {ARRIVAL} FROM messages WHERE feed = 'fx')),
 numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY topic ORDER BY appended_at) AS number FROM marked)
 SELECT topic, min(appended_at) AS first_at, max(appended_at) AS last_at, count(*) AS messages

@@ -66,7 +66,8 @@ SELECT symbol, min(reached) AS cluster, count(*) AS cluster_size,
 FROM reach GROUP BY symbol"""
 
 COINTEGRATED_PAIRS = f"""WITH {BARS},
-hourly AS (SELECT symbol, date_trunc('hour', bar_time) AS hour, ln(arg_max(price, bar_time)) AS p FROM bars GROUP BY ALL),
+hourly AS (
+    SELECT symbol, date_trunc('hour', bar_time) AS hour, ln(arg_max(price, bar_time)) AS p FROM bars GROUP BY ALL),
 paired AS (
     SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, a.hour, a.p AS y, b.p AS x
     FROM hourly a JOIN hourly b ON a.hour = b.hour AND a.symbol < b.symbol),

@@ -140,4 +140,5 @@ days AS (
 RATES = f"""
 stored_quotes AS (
     SELECT from_currency, to_currency, {utc("quote_time")} AS quote_time, exchange_rate FROM stored_currencies),
-rates AS (SELECT *, exchange_rate::DOUBLE AS rate FROM stored_quotes WHERE isfinite(exchange_rate) AND exchange_rate > 0)"""
+rates AS (
+    SELECT *, exchange_rate::DOUBLE AS rate FROM stored_quotes WHERE isfinite(exchange_rate) AND exchange_rate > 0)"""

@@ -9,7 +9,8 @@ _DATES = "PARTITION BY symbol ORDER BY trade_date"
 _GRID = f"""{BARS},
 spans AS (SELECT symbol, min(bar_time) AS opens, max(bar_time) AS closes FROM bars GROUP BY symbol, bar_time::DATE),
 marks AS (
-    SELECT symbol, opens, unnest(generate_series({bucket("5 minutes", "opens")}, closes, INTERVAL 5 MINUTE)) AS grid_time
+    SELECT symbol, opens,
+           unnest(generate_series({bucket("5 minutes", "opens")}, closes, INTERVAL 5 MINUTE)) AS grid_time
     FROM spans)"""
 
 _SPLITS = f"""{BARS},
@@ -137,4 +138,4 @@ candidates AS (
            sqrt(list_sum([(s.shape[i] - p.shape[i]) ** 2 FOR i IN range(1, 25)])) AS distance
     FROM shapes s JOIN pattern p ON s.symbol != p.symbol OR s.last_time < p.first_time)
 SELECT * FROM candidates WHERE distance IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY distance, first_time) = 1"""
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY round(distance, 10), first_time) = 1"""

@@ -26,7 +26,11 @@ def stream_fanout(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return (
         _run_app(JobContext(spark, data_dir, work_dir, "market_app"), None)
         .groupBy("table_name")
-        .agg(F.count("*").alias("instruments"), F.sum("row_count").alias("row_count"), F.max("last_time").alias("last_time"))
+        .agg(
+            F.count("*").alias("instruments"),
+            F.sum("row_count").alias("row_count"),
+            F.max("last_time").alias("last_time"),
+        )
     )
 
 
@@ -68,7 +72,8 @@ def currencies_merge(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Merge the quote log into a copy of the stored quotes, and return the rows that this inserted or updated."""
     job = JobContext(spark, data_dir, work_dir, "currencies_merge")
     table = _working_copy(job, "currencies", CURRENCIES, job.data.currencies_table())
-    made = merge_messages(table, job.data.read_to_decode("fx_messages"), "fx", ARRIVAL_ORDER, job.store.quarantine("fx"))
+    messages = job.data.read_to_decode("fx_messages")
+    made = merge_messages(table, messages, "fx", ARRIVAL_ORDER, job.store.quarantine("fx"))
     return made.selectExpr(*CURRENCIES.keys, "action", "old.exchange_rate as old_rate", "exchange_rate")
 
 
@@ -106,7 +111,8 @@ def _run_app(job: JobContext, topics: DataFrame | None) -> DataFrame:
 
 def _stream_into(job: JobContext, feed: str, table: KeyedTable) -> DataFrame:
     log, quarantine = f"{feed}_messages", job.store.quarantine(feed)
-    wait_for(start_table_writer(job.data.stream_to_decode(log), feed, table, quarantine, job.progress, job.options(log)))
+    messages = job.data.stream_to_decode(log)
+    wait_for(start_table_writer(messages, feed, table, quarantine, job.progress, job.options(log)))
     return table.read()
 
 

@@ -42,7 +42,9 @@ def fx_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.quotes(DataFolder(spark, data_dir).read_to_decode("fx_messages"))
 
 
-def json_schema_expand(spark: SparkSession, data_dir: str, fields: Sequence[Field] = REMARKED_STOCK_FIELDS) -> DataFrame:
+def json_schema_expand(
+    spark: SparkSession, data_dir: str, fields: Sequence[Field] = REMARKED_STOCK_FIELDS
+) -> DataFrame:
     """Every stock message under a schema of the caller's choice; by default, the usual fields and any remark."""
     expanded = messages.expand_fields(DataFolder(spark, data_dir).read_to_decode("stock_messages"), fields)
     return expanded.select(*LOG_ORDER, *(field.name for field in fields))
@@ -73,7 +75,8 @@ def log_retention(
         moment = F.lit(as_of)
 
     def expire(name: str) -> DataFrame:
-        return apply_retention(logs[name], job.data.read("feed_topics"), moment, job.store.log(name, MESSAGES, LOG_ORDER))
+        kept = job.store.log(name, MESSAGES, LOG_ORDER)
+        return apply_retention(logs[name], job.data.read("feed_topics"), moment, kept)
 
     reports = both_feeds(*side_by_side(spark, *(partial(expire, name) for name in logs)))
     return reports.select("feed", "topic", "kept", "expired", "first_kept_offset")
@@ -89,7 +92,11 @@ def stream_start_offsets(spark: SparkSession, data_dir: str, work_dir: str | Non
     return (
         receipts.read()
         .groupBy("feed", "topic")
-        .agg(F.count("*").alias("deliveries"), F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset"))
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+        )
     )
 
 

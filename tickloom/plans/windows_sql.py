@@ -25,7 +25,8 @@ SELECT * EXCLUDE (min_exchange_rate, max_exchange_rate) FROM ({window_stats("quo
 FX_WINDOW_FIRST_LAST = f"""WITH {_QUOTES}
 SELECT from_currency, to_currency, {bucket("15 minutes", "time")} AS start_time, count(*) AS quotes,
        first(exchange_rate ORDER BY {ARRIVAL}) AS first_arrived, last(exchange_rate ORDER BY {ARRIVAL}) AS last_arrived,
-       first(exchange_rate ORDER BY {_BY_EVENT}) AS first_quoted, last(exchange_rate ORDER BY {_BY_EVENT}) AS last_quoted,
+       first(exchange_rate ORDER BY {_BY_EVENT}) AS first_quoted,
+       last(exchange_rate ORDER BY {_BY_EVENT}) AS last_quoted,
        {change(ARRIVAL)} AS arrival_change, {change(_BY_EVENT)} AS event_change
 FROM (SELECT DISTINCT * FROM quotes) GROUP BY ALL"""
 

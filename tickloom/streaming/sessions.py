@@ -36,7 +36,9 @@ class FeedSessions:
         fresh = append_unseen(self._seen, messages, "appended_at", label)
         # Messages in the same gap-long period always share a session, so a busy topic shrinks to a row per period.
         bursts = fresh.groupBy("topic", period_number("appended_at", self._gap).alias("period")).agg(
-            F.min("appended_at").alias("first_at"), F.max("appended_at").alias("last_at"), F.count("*").alias("messages")
+            F.min("appended_at").alias("first_at"),
+            F.max("appended_at").alias("last_at"),
+            F.count("*").alias("messages"),
         )
         stored = self._sessions.read().withColumn("stored", F.lit(True))
         spans = bursts.drop("period").withColumn("stored", F.lit(False)).unionByName(stored)

@@ -32,7 +32,7 @@ def app_from_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Marke
         stock_messages=_source(spark, sources["stock"]) if "stock" in sources else None,
         fx_messages=_source(spark, sources["fx"]) if "fx" in sources else None,
         topics=spark.read.schema(FEED_TOPICS).parquet(settings["topics"]) if "topics" in settings else None,
-        sinks={name: ConnectorTable(sink["format"], sink["options"], _SINK_SPECS[name]) for name, sink in sinks.items()},
+        sinks={name: ConnectorTable(to["format"], to["options"], _SINK_SPECS[name]) for name, to in sinks.items()},
         windowing=Windowing(**{name: timedelta(minutes=value) for name, value in minutes.items()}),
         options=StreamOptions(interval),
     )
