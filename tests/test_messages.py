@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows_of, run_sql, write_datasets
 from tickloom.functions.decoding import zoned_time
-from tickloom.operators.messages import FEED_FIELDS, decode, is_plain
+from tickloom.operators.json_fields import is_plain
+from tickloom.operators.messages import FEED_FIELDS, decode
 from tickloom.plans import ingest, ingest_sql
 from tickloom.session import scoped_settings
 from tickloom.sources.datasets import DataFolder

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.analytics.history import current_bars
 from tickloom.operators.messages import keyed_messages, keyless_messages
+from tickloom.operators.ranges import time_span
 from tickloom.operators.upserts import changes, last_write_wins
 from tickloom.operators.window_stats import refreshed_stats
 from tickloom.session import side_by_side
@@ -18,16 +19,16 @@ def merge_messages(
 ) -> DataFrame:
     """Apply each key's last message by ``order`` to ``table``; return the changes with ``action`` and ``old`` values.
 
-    Only rows that differ are written, and they become visible all at once. A merge that stops leaves the table as
-    it was, and one that is repeated finds nothing to change.
+    Only the log's span of time is read, and only rows that differ are written. They become visible all at once, so a
+    merge that stops leaves the table as it was, and one that is repeated finds nothing to change.
     """
     decoded = keyed_messages(messages, feed).select(*table.spec.columns, *order)
-    incoming = last_write_wins(decoded, table.spec.keys, order)
-    made, _ = side_by_side(
+    incoming, _ = side_by_side(
         table.spark,
-        lambda: materialize(changes(table.read(), incoming, table.spec.keys)),
+        lambda: materialize(last_write_wins(decoded, table.spec.keys, order).drop(*order)),
         lambda: quarantine.append_missing(keyless_messages(messages, feed)),
     )
+    made = materialize(changes(table.read().where(time_span(incoming, "time")), incoming, table.spec.keys))
     table.upsert(made)
     return made
 

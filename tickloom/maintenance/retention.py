@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.topics import with_expiry
+from tickloom.operators.topics import offset_masks, with_expiry
 from tickloom.sources.tables import AppendLog
 
 
@@ -14,13 +14,14 @@ def apply_retention(messages: DataFrame, topics: DataFrame, as_of: Column, targe
     """
     judged = with_expiry(messages, topics, as_of)
     kept = target.replace(judged.where("not expired").dropDuplicates(["topic", "msg_offset"]))
-    expired = judged.where("expired").select("topic", "msg_offset", "expired").distinct()
+    expired = judged.where("expired").select("topic", "msg_offset", "expired")
+    both = expired.union(kept.select("topic", "msg_offset", F.lit(False)))
     return (
-        expired.union(kept.select("topic", "msg_offset", F.lit(False)))
+        offset_masks(both, ["topic", "expired"], F.min("msg_offset").alias("first_offset"))
         .groupBy("topic")
         .agg(
-            F.expr("count_if(not expired) as kept"),
-            F.expr("count_if(expired) as expired"),
-            F.expr("min(msg_offset) filter (where not expired) as first_kept_offset"),
+            F.expr("sum(if(expired, 0, messages)) as kept"),
+            F.expr("sum(if(expired, messages, 0)) as expired"),
+            F.expr("min(first_offset) filter (where not expired) as first_kept_offset"),
         )
     )

@@ -1,7 +1,7 @@
 """A forecast of each bar's volume."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.analytics.series import bar_chunks, in_chunk, traded_bars
@@ -9,7 +9,7 @@ from tickloom.functions.times import DAY, QUARTER_HOUR, period_number
 from tickloom.models.holdout import Holdout
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.sequences import CHUNK_ROWS
-from tickloom.sources.workspace import materialize_counted, materialize_measured
+from tickloom.sources.workspace import materialize_measured
 
 # The forecast weighs the mean surprise of the latest so many bars.
 HORIZONS = (1, 6, 24)
@@ -53,15 +53,18 @@ def _with_usual_level(bars: DataFrame, training: DataFrame) -> DataFrame:
     quarters = training.groupBy("symbol", "quarter").agg(
         F.count("*").alias("bars"), F.sum(F.col("log_volume").cast("decimal(8, 6)")).alias("total")
     )
-    levels, size = materialize_counted(
-        quarters.withColumn(
-            "overall", F.expr("double(sum(total) over (partition by symbol)) / sum(bars) over (partition by symbol)")
-        ).selectExpr(
-            "symbol", "quarter", "overall", f"(total + {_PRIOR_BARS} * overall) / (bars + {_PRIOR_BARS}) as at_quarter"
-        )
+    symbol = Window.partitionBy("symbol")
+    levels, sizes = materialize_measured(
+        quarters.withColumn("overall", F.sum("total").over(symbol).cast("double") / F.sum("bars").over(symbol))
+        .withColumn("at_quarter", F.expr(f"(total + {_PRIOR_BARS} * overall) / (bars + {_PRIOR_BARS})"))
+        .withColumn("is_first", F.col("quarter") == F.min("quarter").over(symbol)),
+        symbols=F.count_if("is_first"),
+        quarters=F.count("*"),
     )
-    known = lookup_join(bars, levels.select("symbol", "overall").distinct(), ["symbol"], lookup_rows=size)
-    timed = lookup_join(known, levels.drop("overall"), ["symbol", "quarter"], "left", lookup_rows=size, fine_keys=True)
+    overall = levels.where("is_first").select("symbol", "overall")
+    by_quarter = levels.select("symbol", "quarter", "at_quarter")
+    known = lookup_join(bars, overall, ["symbol"], lookup_rows=sizes["symbols"])
+    timed = lookup_join(known, by_quarter, ["symbol", "quarter"], "left", lookup_rows=sizes["quarters"], fine_keys=True)
     return timed.withColumn("usual", F.coalesce("at_quarter", "overall"))
 
 

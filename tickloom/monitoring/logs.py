@@ -8,18 +8,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.decoding import json_members, json_type, object_text
 from tickloom.functions.times import utc_date
-from tickloom.operators.messages import (
-    FEED_FIELDS,
-    FX_FIELDS,
-    STOCK_FIELDS,
-    Field,
-    both_feeds,
-    is_plain,
-    pair_topic,
-    with_event_time,
-)
+from tickloom.operators.json_fields import Field, is_plain
+from tickloom.operators.messages import FEED_FIELDS, FX_FIELDS, STOCK_FIELDS, both_feeds, pair_topic, with_event_time
 from tickloom.operators.sequences import with_previous
-from tickloom.operators.topics import is_consumed, subscribed_messages
+from tickloom.operators.topics import is_consumed, offset_masks, subscribed_messages
 from tickloom.sources.schemas import PAIR
 
 # 2^14 registers per sketch give a standard error of 0.8%.
@@ -29,16 +21,14 @@ SKETCH_BITS = 14
 def topic_audit(messages: DataFrame, topics: DataFrame) -> DataFrame:
     """Per feed and topic: repeated deliveries, holes in the offsets, and whether anybody subscribes.
 
-    Offsets are folded into 64-bit masks before the shuffle, which removes the repeats and shrinks it 64-fold.
+    A hole is either a run of zeros between the ones of an offset mask, or lies between two masks.
     """
-    masks = messages.groupBy("feed", "topic", F.shiftright("msg_offset", 6).alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, int(msg_offset & 63))) as mask"), F.count("*").alias("deliveries")
-    )
+    masks = offset_masks(messages, ["feed", "topic"], F.count("*").alias("deliveries"))
     words = masks.selectExpr("*", "regexp_extract_all(bin(mask), '(0+)1') as gaps").selectExpr(
         "feed",
         "topic",
         "deliveries",
-        "bit_count(mask) as messages",
+        "messages",
         "word * 64 + length(regexp_extract(bin(mask), '1(0*)$')) as first_offset",
         "word * 64 + (length(bin(mask)) - 1) as last_offset",
         "size(gaps) as holes",
@@ -65,24 +55,28 @@ def topic_audit(messages: DataFrame, topics: DataFrame) -> DataFrame:
 
 def start_offset_loss(stock_messages: DataFrame, fx_messages: DataFrame, topics: DataFrame) -> DataFrame:
     """Per subscribed topic: the messages that its start offset skips, and the event times never sent again."""
-    timed = both_feeds(with_event_time(stock_messages, "stock"), with_event_time(fx_messages, "fx"))
-    placed = subscribed_messages(timed.select("feed", "topic", "msg_offset", "time"), topics)
-    per_time = (
-        placed.select("feed", "topic", "time", "msg_offset", is_consumed().alias("is_consumed"))
-        .distinct()
-        .groupBy("feed", "topic", "time")
-        .agg(F.expr("count_if(not is_consumed) as skipped"), F.expr("count_if(is_consumed) as consumed"))
+    keys = ["feed", "topic"]
+    placed = subscribed_messages(both_feeds(stock_messages, fx_messages).select(*keys, "msg_offset"), topics)
+    counts = (
+        offset_masks(placed, [*keys, is_consumed().alias("is_consumed")])
+        .groupBy(*keys)
+        .agg(
+            F.expr("sum(messages) filter (where not is_consumed) as skipped"),
+            F.expr("sum(messages) filter (where is_consumed) as consumed"),
+        )
     )
-    lost = F.when(F.col("consumed") == 0, F.col("time"))
-    per_topic = per_time.groupBy("feed", "topic").agg(
-        F.sum("skipped").alias("skipped"),
-        F.sum("consumed").alias("consumed"),
-        F.count(lost).alias("lost_times"),
-        F.min(lost).alias("first_lost"),
-        F.max(lost).alias("last_lost"),
+
+    # A time is lost if even its last message was skipped.
+    timed = both_feeds(with_event_time(stock_messages, "stock"), with_event_time(fx_messages, "fx"))
+    last_sent = timed.groupBy(*keys, "time").agg(F.max("msg_offset").alias("msg_offset"))
+    losses = (
+        subscribed_messages(last_sent, topics)
+        .where(~is_consumed())
+        .groupBy(*keys)
+        .agg(F.count("time").alias("lost_times"), F.min("time").alias("first_lost"), F.max("time").alias("last_lost"))
     )
-    listed = topics.where(F.col("subscribed") & F.col("feed").isin(*FEED_FIELDS)).select("feed", "topic")
-    return listed.join(per_topic, ["feed", "topic"], "left").drop("feed").fillna(0)
+    listed = topics.where(F.col("subscribed") & F.col("feed").isin(*FEED_FIELDS)).select(*keys)
+    return listed.join(counts, keys, "left").join(losses, keys, "left").drop("feed").fillna(0)
 
 
 def schema_drift(stock_messages: DataFrame, fx_messages: DataFrame) -> DataFrame:
@@ -104,11 +98,14 @@ def _sent_keys(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     example = json.dumps({field.json_key: "" if field.is_quoted else 0 for field in fields})
     unusual = F.when(~is_plain(fields), F.coalesce(object_text(F.col("msg_value")), F.lit("")))
     kinds = (
-        messages.where("msg_value is not null")
-        .select("topic", "msg_offset", "appended_at", unusual.alias("unusual"))
-        .distinct()
+        offset_masks(
+            messages.where("msg_value is not null"),
+            ["topic", unusual.alias("unusual")],
+            F.min("appended_at").alias("first"),
+            F.max("appended_at").alias("last"),
+        )
         .groupBy("topic", "unusual")
-        .agg(F.count("*").alias("sent"), F.min("appended_at").alias("first"), F.max("appended_at").alias("last"))
+        .agg(F.sum("messages").alias("sent"), F.min("first").alias("first"), F.max("last").alias("last"))
     )
     members = F.map_entries(json_members(F.coalesce("unusual", F.lit(example))))
     typed = F.transform(members, lambda m: F.struct(m.key.alias("json_key"), json_type(m.value).alias("json_type")))

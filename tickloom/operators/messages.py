@@ -1,39 +1,14 @@
 """Encoding and decoding topic messages. The transformations take batch and streaming DataFrames alike."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.decoding import (
-    object_text,
-    readable_integer,
-    readable_number,
-    readable_string,
-    readable_time,
-    utc_time,
-)
-from tickloom.operators.projections import computed_once
+from tickloom.functions.decoding import object_text
+from tickloom.operators.json_fields import Field, expand_fields
 from tickloom.sources.schemas import ARRIVAL_ORDER, MESSAGE_COLUMNS, PAIR
 
-
-class Field(NamedTuple):
-    """A JSON key of a message, the column it becomes, and whether it is part of the table's key.
-
-    ``data_type`` is a Spark type name, or ``raw`` for the text of any JSON value.
-    """
-
-    json_key: str
-    name: str
-    data_type: str
-    in_key: bool = False
-
-    @property
-    def is_quoted(self) -> bool:
-        return _PLAIN_VALUES[self.data_type].startswith('"')
-
-
 # The wire formats of the two feeds.
 STOCK_FIELDS = (
     Field("Timestamp", "time", "timestamp", in_key=True),
@@ -51,27 +26,15 @@ FEED_FIELDS = {"stock": STOCK_FIELDS, "fx": FX_FIELDS}
 # A currency topic is named by its two codes with this between them.
 PAIR_SEPARATOR = "_and_"
 
-# The types that a field may have, each with the simplest spelling of its values in JSON.
-_WHOLE = r"(?:[1-9]\d*+|0)"
-_PLAIN_VALUES = {
-    "timestamp": r'"\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\.\d++"',
-    "float": rf"{_WHOLE}\.\d++",
-    "double": rf"{_WHOLE}\.\d++",
-    "int": _WHOLE,
-    "bigint": _WHOLE,
-    "string": r'"\w*+"',
-    "raw": r'"[\w :.-]*+"',
-}
-
 
 def pair_topic() -> Column:
     """The topic of the pair in the ``from_currency`` and ``to_currency`` columns."""
     return F.concat_ws(PAIR_SEPARATOR, *PAIR)
 
 
-def both_feeds(stock_messages: DataFrame, fx_messages: DataFrame) -> DataFrame:
-    """The two logs as one, told apart by ``feed``. As a stream, one checkpoint then covers both."""
-    return stock_messages.withColumn("feed", F.lit("stock")).unionByName(fx_messages.withColumn("feed", F.lit("fx")))
+def both_feeds(stock_rows: DataFrame, fx_rows: DataFrame) -> DataFrame:
+    """Like rows of the two feeds together, told apart by ``feed``."""
+    return stock_rows.withColumn("feed", F.lit("stock")).unionByName(fx_rows.withColumn("feed", F.lit("fx")))
 
 
 def encode(fields: Sequence[Field], **values: Column) -> Column:
@@ -79,53 +42,6 @@ def encode(fields: Sequence[Field], **values: Column) -> Column:
     return F.to_json(F.struct(*(values[field.name].alias(field.json_key) for field in fields)))
 
 
-def is_plain(fields: Sequence[Field]) -> Column:
-    """Whether ``msg_value`` holds just ``fields``, in order and simply spelled, as nearly every message does."""
-    members = ", ?+".join(rf'"\Q{field.json_key}\E": ?+{_PLAIN_VALUES[field.data_type]}' for field in fields)
-    return F.col("msg_value").cast("string").rlike(rf"\A\{{{members}\}}\z")
-
-
-def expand_fields(messages: DataFrame, fields: Sequence[Field], only: Sequence[str] | None = None) -> DataFrame:
-    """Add a typed column per field of ``msg_value``, or per field named in ``only``; null if absent or unreadable.
-
-    Plain messages are cut apart at their delimiters, which is three times as fast as the JSON parser that reads the
-    others, and gives the same values.
-    """
-    wanted = [field for field in fields if only is None or field.name in only]
-    plain, document = F.col("_plain"), object_text(F.col("msg_value"))
-    texts = [f"_{field.name}_text" for field in wanted]
-    parse = F.json_tuple(F.when(~plain, document), *(field.json_key for field in wanted))
-    parsed = messages.select("*", is_plain(fields).alias("_plain")).select("*", parse.alias(*texts))
-    typed = {
-        field.name: F.when(plain, _cut_out(field, fields)).otherwise(_checked(field, F.col(text), document))
-        for field, text in zip(wanted, texts)
-    }
-    return computed_once(parsed, **typed).drop("_plain", *texts)
-
-
-def _cut_out(field: Field, fields: Sequence[Field]) -> Column:
-    """A field of a plain message, found by counting the quotation marks before it."""
-    marks = sum(4 if passed.is_quoted else 2 for passed in fields[: fields.index(field) + 1])
-    if field.is_quoted:
-        text = F.expr(f"""substring_index(substring_index(string(msg_value), '"', {marks}), '"', -1)""")
-        return utc_time(text) if field.data_type == "timestamp" else text
-    rest = f"""substring_index(substring_index(string(msg_value), '"', {marks + 1}), ':', -1)"""
-    return F.expr(f"substring_index({rest}, '{'}' if field == fields[-1] else ','}', 1)").try_cast(field.data_type)
-
-
-def _checked(field: Field, text: Column, document: Column) -> Column:
-    match field.data_type:
-        case "timestamp":
-            return readable_time(text)
-        case "float" | "double":
-            return readable_number(text, field.data_type)
-        case "int" | "bigint":
-            return readable_integer(text, field.data_type)
-        case "string":
-            return readable_string(text, document, field.json_key)
-    return text
-
-
 def has_key(fields: Sequence[Field]) -> Column:
     """Whether a decoded message has everything that its table's key needs."""
     return F.expr(" and ".join(f"{field.name} is not null" for field in fields if field.in_key))

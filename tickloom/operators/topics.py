@@ -1,5 +1,6 @@
-"""Applying per-topic settings to a message log: subscriptions, start offsets and retention."""
+"""Message logs by topic: subscriptions, offsets and retention."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,17 @@ def consumed_messages(messages: DataFrame, topics: DataFrame) -> DataFrame:
     return subscribed_messages(messages, topics).where(is_consumed()).drop("start_offset")
 
 
+def offset_masks(messages: DataFrame, keys: Sequence[Column | str], *measures: Column) -> DataFrame:
+    """Fold each group's offsets into a 64-bit ``mask`` per ``word``, with the number of its distinct ``messages``.
+
+    A topic's offsets lie close together, so this removes repeats with a shuffle up to 64 times smaller than that of
+    ``distinct``. ``keys`` must include the topic. Further aggregates can be taken along as ``measures``.
+    """
+    mask = F.expr("bit_or(shiftleft(1L, int(msg_offset & 63)))")
+    words = messages.groupBy(*keys, F.shiftright("msg_offset", 6).alias("word"))
+    return words.agg(mask.alias("mask"), F.bit_count(mask).alias("messages"), *measures)
+
+
 def as_text(name: str) -> Column:
     """A binary column as text, null if it is not valid UTF-8."""
     return F.try_validate_utf8(F.col(name).cast("string"))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tickloom.maintenance.retention import apply_retention
 from tickloom.operators import messages
-from tickloom.operators.messages import FEED_FIELDS, STOCK_FIELDS, Field, both_feeds
+from tickloom.operators.json_fields import Field, expand_fields
+from tickloom.operators.messages import FEED_FIELDS, STOCK_FIELDS, both_feeds
 from tickloom.operators.topics import as_text, consumed_messages, subscribed_messages
 from tickloom.plans.context import JobContext
 from tickloom.session import side_by_side
@@ -46,7 +47,7 @@ def json_schema_expand(
     spark: SparkSession, data_dir: str, fields: Sequence[Field] = REMARKED_STOCK_FIELDS
 ) -> DataFrame:
     """Every stock message under a schema of the caller's choice; by default, the usual fields and any remark."""
-    expanded = messages.expand_fields(DataFolder(spark, data_dir).read_to_decode("stock_messages"), fields)
+    expanded = expand_fields(DataFolder(spark, data_dir).read_to_decode("stock_messages"), fields)
     return expanded.select(*LOG_ORDER, *(field.name for field in fields))
 
 

@@ -65,8 +65,9 @@ class LiveCandles:
         self._length = length
 
     def update(self, messages: DataFrame, label: str | None = None) -> None:
+        has_history = self._bars.is_written()
         fresh = self._bars.upsert(ticks(messages), label)
-        touched = in_periods_of(self._bars.read(), fresh, ["symbol"], "time", self._length)
+        touched = in_periods_of(self._bars.read(), fresh, ["symbol"], "time", self._length) if has_history else fresh
         # Unpriced bars stay as blank rows: a period left with nothing else gets 0 bars, which deletes its candle.
         priced = is_finite_positive("value")
         counted = touched.select(

@@ -41,21 +41,25 @@ class PricedBars:
         """Apply a batch of :func:`~tickloom.operators.messages.both_feeds`."""
         wanted = (F.col("from_currency") == PRICE_CURRENCY) & (F.col("to_currency") == self._currency)
         usable = quotes(messages.where("feed = 'fx'")).where(wanted & is_finite_positive("exchange_rate"))
+        has_history = self._bars.is_written()
         fresh_quotes, fresh_bars = side_by_side(
             messages.sparkSession,
             lambda: self._quotes.upsert(usable, label),
             lambda: self._bars.upsert(ticks(messages.where("feed = 'stock'")), label),
         )
-
-        near_quotes, near_bars = time_span(fresh_quotes, "time", self._max_age), time_span(fresh_bars, "time")
-        sent = fresh_bars.select(*STOCKS.keys, F.lit(True).alias("sent"))
-        nearby = self._bars.read().where(near_quotes | near_bars).join(sent, list(STOCKS.keys), "left")
-        bars = materialize(nearby.where(near_quotes | F.col("sent")).select(*STOCKS.keys, "value"))
+        bars = self._affected_bars(fresh_bars, fresh_quotes) if has_history else fresh_bars
 
         rates = self._quotes.read().where(time_span(bars, "time", self._max_age))
         rates = rates.selectExpr("to_currency as currency", "time as quote_time", "exchange_rate")
-        priced = with_rates_in_force(bars, "time", rates, [self._currency], self._max_age)
+        priced = with_rates_in_force(bars.select(*STOCKS.keys, "value"), "time", rates, [self._currency], self._max_age)
         self._priced.upsert(priced.withColumn("converted_value", F.expr("double(value) * exchange_rate")), label)
 
+    def _affected_bars(self, fresh_bars: DataFrame, fresh_quotes: DataFrame) -> DataFrame:
+        """The current state of the bars that a batch sent, and of those in the span of its quotes."""
+        near_quotes, near_bars = time_span(fresh_quotes, "time", self._max_age), time_span(fresh_bars, "time")
+        sent = fresh_bars.select(*STOCKS.keys, F.lit(True).alias("sent"))
+        nearby = self._bars.read().where(near_quotes | near_bars).join(sent, list(STOCKS.keys), "left")
+        return materialize(nearby.where(near_quotes | F.col("sent")))
+
     def read(self) -> DataFrame:
         return self._priced.read()

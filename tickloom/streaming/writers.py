@@ -96,14 +96,14 @@ def start_forwarder(
     checked = messages.withColumn("bad_fields", F.concat_ws(",", *not_text))
 
     def write(batch: DataFrame, label: str) -> None:
-        forwarded = batch.where("bad_fields = ''").select(
+        text = batch.where("bad_fields = ''").select(
             F.lit(topic).alias("topic"),
             F.col("topic").alias("source_topic"),
             F.col("msg_offset").alias("source_offset"),
             F.col("msg_key").cast("string").alias("key"),
             F.col("msg_value").cast("string").alias("value"),
         )
-        target.append(forwarded, label)
-        quarantine.append(batch.where("bad_fields != ''").withColumn("reason", F.lit("not_utf8")), label)
+        faulty = batch.where("bad_fields != ''").withColumn("reason", F.lit("not_utf8"))
+        side_by_side(batch.sparkSession, lambda: target.append(text, label), lambda: quarantine.append(faulty, label))
 
     return start_batches(checked, write, progress, options)
