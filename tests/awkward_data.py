@@ -15,7 +15,8 @@ from tests.support import at
 
 SYMBOLS = ["ZORVAK", "zorvak", "ZORVAK ", "", "007", "a/b=c%41", "Ünï€", "𝔸", "ｚ"]
 ODD_NUMBERS = [None, 0.0, -3.5, math.nan, math.inf, -math.inf]
-ODD_NUMBER_TEXTS = [None, 0, -2.5, "12.5", "1e2", "+7", "n/a", "", "12,5", "12f", "0x10", True, [1], {"Value": 1}]
+ODD_NUMBER_TEXTS = [None, 0, -2.5, "12.5", "1e2", 1e39, 1e-40, "+7"]
+ODD_NUMBER_TEXTS += ["n/a", "", "12,5", "12f", "0x10", True, [1], {"Value": 1}]
 ODD_VOLUMES = [None, 0, -4, "12", "12.7", 12.7, 3_000_000_000, 2**31 - 1, 2**70, "many"]
 ODD_TIME_TEXTS = [None, "None", "", "2024-02-30 10:00:00", "2024-01-01 24:00:00", "2024", 1704103200]
 OTHER_ZONES = ["UTC", "Asia/Kolkata", "Exchange/Local", "", None]

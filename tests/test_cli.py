@@ -8,9 +8,12 @@ import pytest
 from tests.support import at, frame, fx_message, rows_of, stock_message, write_datasets
 from tickloom import cli
 from tickloom.plans import catalog
-from tickloom.sources.connectors import from_kafka
+from tickloom.sources.connectors import ConnectorLog, from_kafka
+from tickloom.sources.datasets import DataFolder
 from tickloom.sources.schemas import MESSAGES
 from tickloom.streaming import settings
+from tickloom.streaming.runner import StreamOptions, wait_for
+from tickloom.streaming.writers import start_forwarder
 
 
 @pytest.fixture(autouse=True)
@@ -73,6 +76,16 @@ def test_a_misspelt_setting_is_an_error(spark):
         settings.app_from_settings(spark, {"store": "unused", "sources": {"stocks": {}}})
 
 
+def test_messages_can_be_forwarded_through_a_connector(spark, store, tmp_path):
+    # The key that is not UTF-8 is made up for this test.
+    messages = [("A", 0, 1, at("12:00"), b"key", b"{"), ("A", 0, 2, at("12:00"), b"\xff", b"{}")]
+    source = DataFolder(spark, write_datasets(tmp_path, stock_messages=messages)).stream("stock_messages")
+    target, quarantine = ConnectorLog("parquet", {"path": str(tmp_path / "outside")}), store.quarantine("stock")
+    wait_for(start_forwarder(source, "copy", target, quarantine, store.progress("forwarder"), StreamOptions()))
+    assert rows_of(spark.read.parquet(str(tmp_path / "outside"))) == [("copy", "A", 1, "key", "{")]
+    assert rows_of(quarantine.read()) == [(*messages[1], "not_utf8", "msg_key")]
+
+
 def test_kafka_records_become_log_messages(spark):
     schema = """key binary, value binary, topic string, partition int, offset bigint,
                 timestamp timestamp, timestampType int"""

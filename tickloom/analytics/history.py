@@ -24,7 +24,7 @@ def current_bars(archive: DataFrame) -> DataFrame:
 
 def revision_history(stock_messages: DataFrame) -> DataFrame:
     """Every version of every bar, with the period in which it was current and the number of its ``sends``."""
-    offset_range = F.shiftright("msg_offset", 20)
+    offset_range = F.shiftright("msg_offset", 16)
     sends = ticks(stock_messages).distinct()
     versions = runs(sends, ["symbol", "time"], "msg_offset", offset_range, ["value", "volume"])
     return versions.selectExpr(

@@ -1,6 +1,17 @@
 """What the jobs in :mod:`tickloom.plans.ingest` return, in DuckDB's SQL."""
 
-from tickloom.plans.shared_sql import POLLS, QUOTE, as_integer, as_number, as_time, closed, member, utc, window_stats
+from tickloom.plans.shared_sql import (
+    POLLS,
+    QUOTE,
+    as_integer,
+    as_number,
+    as_time,
+    closed,
+    member,
+    narrowed,
+    utc,
+    window_stats,
+)
 
 _SENT = f"""{POLLS},
 sent_bars AS (
@@ -86,12 +97,13 @@ SELECT poll_seq, symbol, bar_key FROM sent_bars JOIN gated USING (poll_seq, symb
 WHERE marker != previous_marker AND time IS NULL"""
 
 POLLS_TO_STOCKS = f"""WITH {_SENT}
-SELECT symbol, time, value::FLOAT AS value, try_cast(volume AS INT) AS volume
+SELECT symbol, time, {narrowed("value")} AS value, try_cast(volume AS INT) AS volume
 FROM snapshot_bars JOIN gated USING (poll_seq, symbol) WHERE marker != previous_marker
 QUALIFY row_number() OVER (PARTITION BY symbol, time ORDER BY poll_seq DESC, position DESC) = 1"""
 
 POLLS_TO_CURRENCY_TABLES = f"""WITH {_SENT},
 quotes AS (
-    SELECT poll_seq, from_currency, to_currency, exchange_rate::FLOAT AS exchange_rate, {as_time("refreshed")} AS time
+    SELECT poll_seq, from_currency, to_currency, {narrowed("exchange_rate")} AS exchange_rate,
+           {as_time("refreshed")} AS time
     FROM sent_quotes WHERE from_currency IS NOT NULL AND to_currency IS NOT NULL AND time IS NOT NULL)
 {closed(window_stats("quotes", "poll_seq"), "quotes")}"""

@@ -47,6 +47,11 @@ def as_string(key: str) -> str:
     return f"CASE WHEN {member_type(key)} = 'VARCHAR' THEN {member(key)} END"
 
 
+def narrowed(number: str) -> str:
+    """A double as a 32-bit float. One that is too large becomes infinite, where DuckDB's own cast would fail."""
+    return f"coalesce(try_cast({number} AS FLOAT), sign({number}) * 'inf'::FLOAT)"
+
+
 def change(order: str) -> str:
     """Aggregate: last rate / first rate - 1 by ``order``."""
     return f"last(exchange_rate ORDER BY {order})::DOUBLE / nullif(first(exchange_rate ORDER BY {order}), 0) - 1"
@@ -58,7 +63,7 @@ def window_stats(source: str, order: str) -> str:
     SELECT from_currency, to_currency, {bucket("15 minutes", "time")} AS start_time,
            {bucket("15 minutes", "time")} + INTERVAL 15 MINUTE AS end_time,
            min(exchange_rate) AS min_exchange_rate, max(exchange_rate) AS max_exchange_rate,
-           ({change(order)})::FLOAT AS change
+           {narrowed(change(order))} AS change
     FROM {source} GROUP BY ALL"""
 
 

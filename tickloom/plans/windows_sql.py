@@ -1,6 +1,6 @@
 """What the jobs in :mod:`tickloom.plans.windows` return, in DuckDB's SQL."""
 
-from tickloom.plans.shared_sql import ARRIVAL, MESSAGES, QUOTES, RATES, bucket, change, closed, window_stats
+from tickloom.plans.shared_sql import ARRIVAL, MESSAGES, QUOTES, RATES, bucket, change, closed, narrowed, window_stats
 
 _BY_EVENT = f"time, {ARRIVAL}"
 _QUOTES = f"{MESSAGES}, {QUOTES}"
@@ -53,7 +53,7 @@ placed AS (SELECT *, {bucket("15 minutes", "time")} - to_minutes(unnest([0, 15,
 windows AS (
     SELECT from_currency, to_currency, start_time, start_time + INTERVAL 1 HOUR AS end_time,
            min(exchange_rate) AS min_exchange_rate, max(exchange_rate) AS max_exchange_rate,
-           ({change(_BY_EVENT)})::FLOAT AS change
+           {narrowed(change(_BY_EVENT))} AS change
     FROM placed GROUP BY ALL)
 {closed("FROM windows", "quotes")}"""
 

@@ -34,6 +34,19 @@ def kafka_messages(spark: SparkSession, options: Mapping[str, str]) -> DataFrame
     return from_kafka(spark.readStream.format("kafka").options(**{**defaults, **options}).load())
 
 
+@dataclass(frozen=True)
+class ConnectorLog:
+    """A log behind a Spark connector. With ``kafka``, it takes rows of ``topic``, ``key`` and ``value``."""
+
+    data_source: str
+    options: Mapping[str, str]
+
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Send ``rows``. Delivery is at least once, as the far side knows nothing of ``label``."""
+        rows.write.format(self.data_source).options(**self.options).mode("append").save()
+        return rows
+
+
 @dataclass(frozen=True)
 class ConnectorTable:
     """A table in a database that overwrites rows by primary key, such as Cassandra, written a batch at a time."""
@@ -47,5 +60,4 @@ class ConnectorTable:
         rows = rows.select(*self.spec.columns)
         if self.spec.version:
             rows = last_write_wins(rows, self.spec.keys, self.spec.version).drop(*self.spec.version)
-        rows.write.format(self.data_source).options(**self.options).mode("append").save()
-        return rows
+        return ConnectorLog(self.data_source, self.options).append(rows)

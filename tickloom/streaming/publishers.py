@@ -115,7 +115,7 @@ class IntradayPublisher:
         time = self._spell_time(F.col("bar_key"))
         text = encode(STOCK_FIELDS, time=time, value=F.col("value"), volume=F.col("volume"))
         offset = F.expr("first_offset + position - 1")
-        return bars.select(*_log_columns(F.col("symbol"), offset, text), "poll_seq", "position")
+        return _by_topic(bars, F.col("symbol"), offset, text, "poll_seq", "position")
 
 
 class FxPublisher:
@@ -140,17 +140,22 @@ class FxPublisher:
         )
         with cached(payloads.inspect_fx(polls.dropDuplicates(["poll_seq"]))) as inspected:
             valid = inspected.where("reason is null")
-            self.log.append(valid.select(*_log_columns(pair_topic(), F.col("poll_seq"), text)), label)
+            self.log.append(_by_topic(valid, pair_topic(), F.col("poll_seq"), text), label)
             self.rejects.append(inspected.where("reason is not null").withColumn("instrument", pair_topic()), label)
 
 
-def _log_columns(topic: Column, offset: Column, text: Column) -> list[Column]:
-    """An unkeyed UTF-8 message. It is stamped with the time of its poll, so publishing again gives the same log."""
-    return [
+def _by_topic(rows: DataFrame, topic: Column, offset: Column, text: Column, *more: str) -> DataFrame:
+    """Unkeyed UTF-8 messages, with each topic's gathered in as few files as its size allows.
+
+    A message is stamped with the time of its poll, so publishing the same polls again gives the same log.
+    """
+    messages = rows.select(
         topic.alias("topic"),
         F.lit(0).alias("msg_partition"),
         offset.alias("msg_offset"),
         F.col("polled_at").alias("appended_at"),
         F.lit(None).cast("binary").alias("msg_key"),
         text.cast("binary").alias("msg_value"),
-    ]
+        *more,
+    )
+    return messages.hint("rebalance", "topic")

@@ -32,6 +32,12 @@ class UpsertSink(Protocol):
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame: ...
 
 
+class AppendSink(Protocol):
+    """Where messages go: an :class:`~tickloom.sources.tables.AppendLog` or a broker."""
+
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
 class Windowing:
     """The windows of a statistics stream, how long they wait for late quotes, and which quote counts as first."""
@@ -71,7 +77,10 @@ def start_quarantine_writer(
 def start_stats_writer(
     quotes: DataFrame, table: UpsertSink, progress: str, options: StreamOptions, windowing: Windowing = Windowing()
 ) -> StreamingQuery:
-    """Upsert each pair's window statistics once, when the watermark that all pairs share closes the window."""
+    """Upsert each pair's window statistics once, when the watermark that all pairs share closes the window.
+
+    Quotes for a closed window are left out. Spark's first watermark is the epoch, so any from before 1970 always are.
+    """
     timely = quotes.withWatermark("time", interval_text(windowing.delay))
     closed = window_stats(timely, windowing.order, windowing.length, windowing.slide)
     return start_batches(closed, table.upsert, progress, options.with_settings(_ONE_WATERMARK))
@@ -89,7 +98,7 @@ def start_archive_writer(messages: DataFrame, path: str, progress: str, options:
 
 
 def start_forwarder(
-    messages: DataFrame, topic: str, target: AppendLog, quarantine: AppendLog, progress: str, options: StreamOptions
+    messages: DataFrame, topic: str, target: AppendSink, quarantine: AppendLog, progress: str, options: StreamOptions
 ) -> StreamingQuery:
     """Forward keys and values, as unparsed text, to ``topic``. Messages that are not UTF-8 go to ``quarantine``."""
     not_text = [F.when(F.isnotnull(name) & as_text(name).isNull(), name) for name in ("msg_key", "msg_value")]
