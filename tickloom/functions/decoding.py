@@ -11,6 +11,9 @@ ZONE_PATTERN = r"\A[A-Za-z][\w/+-]*\z"
 # Publishers add this fraction to the provider's times, which are whole seconds.
 WIRE_FRACTION = ".000"
 
+# If the schema given to parse_json has a string field of this name, it is filled whenever parsing met any error.
+TROUBLE = "_trouble"
+
 
 def object_text(raw: Column) -> Column:
     """Bytes or text fit for the JSON functions, which would overlook bad UTF-8 and text after the last brace."""
@@ -58,7 +61,8 @@ def readable_string(text: Column, document: Column, key: str) -> Column:
 
 def parse_json(text: Column, schema: str) -> Column:
     """``from_json``, set to accept just what ``json_tuple`` and ``json_object_keys`` accept."""
-    return F.from_json(text, schema, {"allowUnquotedControlChars": "true", "allowNonNumericNumbers": "false"})
+    leniency = {"allowUnquotedControlChars": "true", "allowNonNumericNumbers": "false"}
+    return F.from_json(text, schema, {**leniency, "columnNameOfCorruptRecord": TROUBLE})
 
 
 def json_members(text: Column) -> Column:

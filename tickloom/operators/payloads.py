@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.decoding import (
+    TROUBLE,
     object_text,
     parse_json,
     readable_integer,
@@ -44,8 +45,7 @@ def inspect_intraday(polls: DataFrame) -> DataFrame:
     """Add the refresh ``marker``, the bars' ``zone``, ``has_series`` and a ``reason``, null for a valid response."""
     # The empty struct tells whether the series is an object, and lets the parser skip over its bars.
     parsed = _parse(polls, f"`{META}` struct<`{MARKER}`: string, `{ZONE}`: string>, `{SERIES}` struct<>")
-    meta = F.col("_body")[META]
-    has_series = F.col("top_keys").isNotNull() & F.col("_body")[SERIES].isNotNull()
+    meta, has_series = F.col("_body")[META], F.col("_body")[SERIES].isNotNull()
     reason = _reject_reason(has_series & meta[MARKER].isNotNull())
     found = {"marker": meta[MARKER], "zone": meta[ZONE], "has_series": has_series, "reason": reason}
     return parsed.withColumns(found).drop("_body")
@@ -71,18 +71,26 @@ def inspect_fx(polls: DataFrame) -> DataFrame:
     return parsed.withColumns({"quote": quote, "reason": _reject_reason(sent.isNotNull())}).drop("_body")
 
 
+def top_level_keys(payload: Column) -> Column:
+    """The keys of a payload, null unless it is a complete JSON object."""
+    return F.json_object_keys(object_text(payload))
+
+
 def _parse(polls: DataFrame, schema: str) -> DataFrame:
-    """Add the parsed ``_body`` and ``top_keys``, which is null unless the payload is a complete JSON object."""
-    document = object_text(F.col("payload"))
-    return computed_once(polls, top_keys=F.json_object_keys(document), _body=parse_json(document, schema))
+    """Add the payload as the struct ``_body``, which is null unless it is a complete JSON object."""
+    parsed = computed_once(polls, _body=parse_json(object_text(F.col("payload")), f"{schema}, {TROUBLE} string"))
+    # Trouble may be a member of the wrong type, which leaves the others readable, or broken JSON, which does not.
+    complete = F.col("_body")[TROUBLE].isNull() | top_level_keys(F.col("payload")).isNotNull()
+    return parsed.withColumn("_body", F.when(complete, F.col("_body")))
 
 
 def _reject_reason(has_data: Column) -> Column:
-    payload, keys = F.col("payload"), F.col("top_keys")
-    blank = payload.isNull() | ~payload.rlike(r"\S")
+    payload = F.col("payload")
+    keys = top_level_keys(payload)
     return (
-        F.when(keys.isNull(), F.when(blank, "empty").otherwise("malformed"))
-        .when(has_data, None)
+        F.when(has_data, None)
+        .when(payload.isNull() | ~payload.rlike(r"\S"), "empty")
+        .when(keys.isNull(), "malformed")
         .when(F.size(keys) == 0, "empty")
         .when(F.array_contains(keys, THROTTLE_NOTE), "throttled")
         .otherwise("no_data")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.decoding import instant_text, lossless_wire_time, object_text, readable_time, wire_time
+from tickloom.functions.decoding import instant_text, lossless_wire_time, readable_time, wire_time
 from tickloom.monitoring.polls import landed_responses, poll_outcomes, reject_reasons
 from tickloom.operators import payloads
 from tickloom.operators.joins import lookup_join
@@ -21,7 +21,7 @@ from tickloom.streaming.writers import Windowing
 def payload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed response of both feeds, with its size and its top-level JSON keys."""
     data = DataFolder(spark, data_dir)
-    keys = F.array_join(F.sort_array(F.json_object_keys(object_text(F.col("payload")))), ",")
+    keys = F.array_join(F.sort_array(payloads.top_level_keys(F.col("payload"))), ",")
     responses = landed_responses(data.read_to_decode("intraday_polls"), data.read_to_decode("fx_polls"))
     size = F.octet_length("payload").alias("payload_bytes")
     return responses.select("feed", "poll_seq", "instrument", "polled_at", size, keys.alias("json_keys")).distinct()

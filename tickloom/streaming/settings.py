@@ -39,9 +39,9 @@ def app_from_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Marke
 
 
 def _source(spark: SparkSession, source: Mapping[str, Any]) -> DataFrame:
-    if "kafka" in _require_known(source, "folder", "kafka"):
+    if "kafka" in _require_known(source, "folder", "options", "kafka"):
         return kafka_messages(spark, source["kafka"])
-    return spark.readStream.schema(MESSAGES).parquet(source["folder"])
+    return spark.readStream.schema(MESSAGES).options(**source.get("options", {})).parquet(source["folder"])
 
 
 def _require_known(section: Mapping[str, Any], *known: str) -> Mapping[str, Any]:
