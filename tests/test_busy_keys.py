@@ -1,12 +1,13 @@
 """The paths that only very busy keys or very large tables take, forced here by tiny size limits."""
 
+from datetime import timedelta
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, frame
+from tests.support import assert_matches_sql, assert_same_rows, at, frame, write_datasets
 from tickloom.analytics import indicators, pairs, quality, strategies
 from tickloom.operators import joins
 from tickloom.operators.graphs import connected_components
@@ -14,6 +15,7 @@ from tickloom.operators.ranks import ranked_near, value_at_rank, with_rank
 from tickloom.plans import catalog, currencies_sql, health_sql, market_sql, stocks_sql, tables_sql, topics_sql
 from tickloom.plans.context import DEFAULT_SYMBOL
 from tickloom.sources.datasets import DataFolder
+from tickloom.sources.schemas import STORED_STOCKS
 
 
 @pytest.mark.parametrize(
@@ -51,6 +53,19 @@ def test_jobs_give_the_same_result_when_no_lookup_may_be_broadcast(spark, awkwar
     assert_matches_sql(catalog.JOBS[name](spark, awkward_dir), statement, awkward_dir)
 
 
+def test_two_busy_symbols_with_more_common_times_than_one_matrix_holds(spark, tmp_path):
+    prices = 100 + np.random.default_rng(9).normal(size=(3_000, 2))
+    times = [at("10:00") + timedelta(seconds=step) for step in range(len(prices))]
+    bars = [(symbol, time, price, 1) for time, row in zip(times, prices) for symbol, price in zip("AB", row)]
+    data_dir = write_datasets(tmp_path, stored_stocks=bars)
+    assert_matches_sql(catalog.JOBS["correlated_peers"](spark, data_dir), market_sql.CORRELATED_PEERS, data_dir)
+
+
+def test_symbols_that_never_trade_at_the_same_time_form_no_pair(spark):
+    bars = frame(spark, [("A", at("10:00"), 1.0, 1), ("B", at("12:00"), 1.0, 1)], STORED_STOCKS)
+    assert pairs.cointegrated_pairs(bars).collect() == []
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, how):
     keys = ("hot", "hot", "other", None)

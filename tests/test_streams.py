@@ -21,7 +21,18 @@ from tests.support import (
     write_datasets,
 )
 from tickloom.operators.anchors import anchor_breaks
-from tickloom.plans import archive_sql, catalog, ingest_sql, live, live_sql, tables, tables_sql, topics_sql, windows
+from tickloom.plans import (
+    archive_sql,
+    catalog,
+    ingest_sql,
+    live,
+    live_sql,
+    tables,
+    tables_sql,
+    topics_sql,
+    windows,
+    windows_sql,
+)
 from tickloom.sources.datasets import DataFolder
 from tickloom.sources.store import CURRENCIES, Store
 from tickloom.sources.tables import AppendLog, KeyedTable
@@ -54,14 +65,14 @@ STREAMS = {
 }
 
 
-def crash_after_write(patch: pytest.MonkeyPatch, fatal: int) -> None:
-    """Let the ``fatal``-th write to any log or table complete, and then fail as if the application had died."""
+def crash_after_write(patch: pytest.MonkeyPatch, fatal: int, name: str = "") -> None:
+    """Let the ``fatal``-th write to the named log or table, or to any, complete, and then fail as if the job died."""
     writes = count(1)
 
     def dying(write):
-        def patched(*arguments):
-            written = write(*arguments)
-            if next(writes) == fatal:
+        def patched(target, *arguments):
+            written = write(target, *arguments)
+            if target.path.endswith(name) and next(writes) == fatal:
                 raise RuntimeError("planned crash")
             return written
 
@@ -96,6 +107,24 @@ def test_restarts_and_a_crash_after_every_write_change_nothing(spark, tmp_path,
     assert_matches_sql(job(spark, land(2), work_dir), statement, data_dir)
 
 
+@pytest.mark.parametrize(
+    ("job", "statement", "fatal"),
+    [
+        (windows.currencies_stats_stream, windows_sql.CURRENCIES_STATS_STREAM, 1),
+        (windows.currencies_stats_stream, windows_sql.CURRENCIES_STATS_STREAM, 2),
+        (windows.currencies_stats_late_data, windows_sql.CURRENCIES_STATS_LATE_DATA, 2),
+    ],
+    ids=["before windows close", "as windows close", "half-way through a replay"],
+)
+def test_open_windows_and_the_watermark_survive_a_crash(spark, store, awkward_dir, job, statement, fatal):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="planned crash"):
+        crash_after_write(patch, fatal, "currencies_stats")
+        job(spark, awkward_dir, store.path)
+    result = job(spark, awkward_dir, store.path)
+    assert_matches_sql(result, statement, awkward_dir)
+    assert spark.read.parquet(store.folder("currencies_stats")).count() == result.count()
+
+
 def test_a_late_quote_counts_until_its_window_closes_and_always_reaches_the_table(spark, tmp_path):
     batches = [
         [("10:00", 1.0), ("10:10", 1.5), ("10:05", 2.0)],

@@ -64,7 +64,7 @@ def price_spikes(
     A bar is flagged if it is further from their median than both ``deviations`` median absolute deviations and the
     fraction ``min_move`` of the median.
     """
-    # A neighbourhood is judged at its last bar, so that chunks only ever have to look back.
+    # A neighbourhood is assessed at its last bar, so that chunks only ever have to look back.
     chunks = bar_chunks(priced_bars(bars).drop("volume"), 2 * radius, chunk_rows)
     ordered = in_chunk()
     neighbourhoods = chunks.select(

@@ -12,9 +12,9 @@ def apply_retention(messages: DataFrame, topics: DataFrame, as_of: Column, targe
 
     ``messages`` may be the contents of ``target`` itself.
     """
-    judged = with_expiry(messages, topics, as_of)
-    kept = target.replace(judged.where("not expired").dropDuplicates(["topic", "msg_offset"]))
-    expired = judged.where("expired").select("topic", "msg_offset", "expired")
+    assessed = with_expiry(messages, topics, as_of)
+    kept = target.replace(assessed.where("not expired").dropDuplicates(["topic", "msg_offset"]))
+    expired = assessed.where("expired").select("topic", "msg_offset", "expired")
     both = expired.union(kept.select("topic", "msg_offset", F.lit(False)))
     return (
         offset_masks(both, ["topic", "expired"], F.min("msg_offset").alias("first_offset"))

@@ -21,7 +21,7 @@ from tickloom.sources.workspace import materialize, materialize_measured
 # Successive volumes are far from independent. At full weight they, and not the size of moves, would decide the regime.
 VOLUME_WEIGHT = 0.25
 
-# Every estimate counts this many made-up bars that show the starting guess, which steadies symbols with few bars.
+# Every estimate counts this many notional bars that show the starting guess, which steadies symbols with few bars.
 _PRIOR_BARS = 5
 _STARTING_SCALES = (0.6, 1.6)
 _STARTING_STAY = 0.95

@@ -36,9 +36,9 @@ def delay_quantiles(fx_messages: DataFrame) -> DataFrame:
 def watermark_losses(quotes: DataFrame, delays: Sequence[timedelta] = CANDIDATE_DELAYS) -> DataFrame:
     """Per pair and candidate delay: the quotes dropped at worst, when the watermark advances after every message."""
     arrivals = materialize(quotes.drop("exchange_rate").distinct().select(*PAIR, "time", "appended_at"))
-    judged = _with_lateness(arrivals, F.col("appended_at"), delays)
+    assessed = _with_lateness(arrivals, F.col("appended_at"), delays)
     return (
-        judged.groupBy(*PAIR, (F.col("delay") / micros(MINUTE)).cast("int").alias("delay_minutes"))
+        assessed.groupBy(*PAIR, (F.col("delay") / micros(MINUTE)).cast("int").alias("delay_minutes"))
         .agg(F.count("*").alias("quotes"), F.count_if("too_late").alias("dropped"))
         .withColumn("dropped_share", F.expr("dropped / quotes"))
     )
@@ -46,8 +46,8 @@ def watermark_losses(quotes: DataFrame, delays: Sequence[timedelta] = CANDIDATE_
 
 def dropped_quotes(quotes: DataFrame, batch_period: timedelta, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
     """The quotes that a statistics stream turns away if it runs one batch per ``batch_period`` of arrivals."""
-    judged = _with_lateness(materialize(quotes.distinct()), period_start("appended_at", batch_period), [delay])
-    return judged.where("too_late").select(*quotes.columns)
+    assessed = _with_lateness(materialize(quotes.distinct()), period_start("appended_at", batch_period), [delay])
+    return assessed.where("too_late").select(*quotes.columns)
 
 
 def _with_lateness(quotes: DataFrame, arrival: Column, delays: Sequence[timedelta]) -> DataFrame:

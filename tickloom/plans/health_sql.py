@@ -56,12 +56,12 @@ FX_WATERMARK_TUNING = f"""WITH {MESSAGES}, {QUOTES},
 fronted AS (
     SELECT *, max(time) OVER (ORDER BY appended_at RANGE UNBOUNDED PRECEDING EXCLUDE GROUP) AS front
     FROM (SELECT DISTINCT * FROM quotes)),
-judged AS (
+assessed AS (
     SELECT *, coalesce({bucket("15 minutes", "time")} + to_minutes(15 + delay_minutes) <= front, false) AS too_late
     FROM fronted, (VALUES (0), (5), (15), (30), (60), (240)) AS delays(delay_minutes))
 SELECT from_currency, to_currency, delay_minutes, count(*) AS quotes, count(*) FILTER (too_late) AS dropped,
        avg(too_late::INT) AS dropped_share
-FROM judged GROUP BY ALL"""
+FROM assessed GROUP BY ALL"""
 
 FX_MISROUTED_QUOTES = f"""WITH {MESSAGES}, {QUOTES},
 routed AS (SELECT DISTINCT *, from_currency || '_and_' || to_currency AS own_topic FROM quotes)
@@ -75,11 +75,11 @@ covered AS (
     SELECT {bucket("5 minutes", "bar_time")} AS mark, count(DISTINCT symbol) AS n FROM stored_bars GROUP BY ALL),
 spans AS (SELECT min(mark) AS opens, max(mark) AS closes, median(n) AS usual FROM covered GROUP BY mark::DATE),
 marks AS (SELECT unnest(generate_series(opens, closes, INTERVAL 5 MINUTE)) AS mark, usual FROM spans),
-judged AS (
+assessed AS (
     SELECT mark, usual, coalesce(n, 0) AS symbols, count(*) FILTER (n >= 0.75 * usual) OVER (ORDER BY mark) AS stretch
     FROM marks LEFT JOIN covered USING (mark))
 SELECT min(mark) AS start_time, count(*) AS periods, min(symbols) AS fewest_symbols, usual AS usual_symbols
-FROM judged WHERE symbols < 0.75 * usual GROUP BY mark::DATE, stretch, usual HAVING periods >= 3"""
+FROM assessed WHERE symbols < 0.75 * usual GROUP BY mark::DATE, stretch, usual HAVING periods >= 3"""
 
 # The exact figures that the two sketching jobs estimate.
 EXACT_DISTINCT_BARS = f"""WITH {MESSAGES}, {TICKS}

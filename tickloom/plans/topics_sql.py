@@ -36,14 +36,14 @@ SELECT feed, topic, msg_offset,
 FROM checked WHERE bad_fields != ''"""
 
 LOG_RETENTION = f"""WITH {MESSAGES},
-judged AS (
+assessed AS (
     SELECT DISTINCT m.feed, topic, msg_offset, coalesce(retention_ms, 86400000)::HUGEINT * 1000 AS retention,
            retention < 0
            OR (SELECT epoch_us(max(appended_at)) FROM messages) - epoch_us(appended_at) <= retention AS stays
     FROM messages m LEFT JOIN feed_topics USING (topic))
 SELECT feed, topic, count(*) FILTER (stays) AS kept, count(*) FILTER (NOT stays) AS expired,
        min(msg_offset) FILTER (stays) AS first_kept_offset
-FROM judged GROUP BY ALL"""
+FROM assessed GROUP BY ALL"""
 
 STREAM_START_OFFSETS = f"""WITH {MESSAGES}
 SELECT m.feed, topic, count(*) AS deliveries, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset

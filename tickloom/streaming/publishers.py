@@ -38,11 +38,11 @@ class SnapshotGate:
     def write_passing(self, polls: DataFrame, label: str | None = None) -> None:
         """Append the polls that pass to :attr:`passed`."""
         valid = payloads.inspect_intraday(polls).where("reason is null")
-        verdicts = self.judge(valid.select("symbol", "poll_seq", "marker").distinct())
-        self.passed.append(verdicts.where("reason is null"), label)
-        self.remember(verdicts, label)
+        decisions = self.assess(valid.select("symbol", "poll_seq", "marker").distinct())
+        self.passed.append(decisions.where("reason is null"), label)
+        self.remember(decisions, label)
 
-    def judge(self, snapshots: DataFrame) -> DataFrame:
+    def assess(self, snapshots: DataFrame) -> DataFrame:
         """Add ``previous_marker`` and ``reason``, which is null for a snapshot that passes.
 
         A snapshot is ``unchanged``, or ``superseded`` if an earlier batch held it or a later poll of its symbol.
@@ -54,9 +54,9 @@ class SnapshotGate:
         reason = F.when(superseded, "superseded").when(~F.col("changed"), "unchanged")
         return materialize(payloads.change_gate(aligned, F.col("last_marker")).withColumn("reason", reason))
 
-    def remember(self, verdicts: DataFrame, label: str | None) -> None:
+    def remember(self, decisions: DataFrame, label: str | None) -> None:
         """Store each symbol's newest marker. Call this after all other writes of the batch."""
-        current = verdicts.where("reason is distinct from 'superseded'")
+        current = decisions.where("reason is distinct from 'superseded'")
         markers = current.selectExpr("symbol", "poll_seq as last_seq", "marker as last_marker")
         self._markers.upsert(last_write_wins(markers, ["symbol"], ["last_seq"]), label)
         self._markers.compact(STATE_SEGMENTS)
@@ -82,10 +82,10 @@ class IntradayPublisher:
         census = payloads.with_bar_census(payloads.inspect_intraday(polls))
         census = census.select("symbol", "poll_seq", "marker", "reason", "bar_count", "timeless_bars")
         inspected = materialize(census.distinct())
-        verdicts = self._gate.judge(inspected.where("reason is null").drop("reason"))
+        decisions = self._gate.assess(inspected.where("reason is null").drop("reason"))
 
-        passing = verdicts.where("reason is null")
-        reasons = inspected.select("poll_seq", "reason").union(verdicts.select("poll_seq", "reason"))
+        passing = decisions.where("reason is null")
+        reasons = inspected.select("poll_seq", "reason").union(decisions.select("poll_seq", "reason"))
         timeless = passing.selectExpr("poll_seq", "symbol", "inline(timeless_bars) as (bar_key, bar)")
         side_by_side(
             polls.sparkSession,
@@ -93,7 +93,7 @@ class IntradayPublisher:
             lambda: self._reject(polls, reasons.where("reason is not null"), label),
             lambda: self.timeless_bars.append(timeless, label),
         )
-        self._gate.remember(verdicts, label)
+        self._gate.remember(decisions, label)
 
     def _send(self, messages: DataFrame, label: str | None) -> None:
         topics = self.log.append(messages, label).groupBy(F.col("topic").alias("symbol"))

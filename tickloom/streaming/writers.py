@@ -21,7 +21,7 @@ from tickloom.streaming.runner import StreamOptions, start, start_batches
 
 FORWARDED_MESSAGES = "topic string, source_topic string, source_offset bigint, key string, value string"
 
-# To let stateful steps be chained, Spark judges lateness by the watermark of the batch before. With a single such
+# To let stateful steps be chained, Spark assesses lateness by the watermark of the batch before. With a single such
 # step, one watermark can both close windows and turn their late quotes away, however batches follow each other.
 _ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
