@@ -1,12 +1,17 @@
-"""The command line, the settings file and the connector adapters."""
+"""Running the library from outside: the command line, the settings file, connectors and shipping code."""
 
+import re
+import subprocess
+import sys
 import tomllib
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 
 from tests.support import at, frame, fx_message, rows_of, stock_message, write_datasets
 from tickloom import cli
+from tickloom.functions.recurrences import decayed_sums
 from tickloom.plans import catalog
 from tickloom.sources.connectors import ConnectorLog, from_kafka
 from tickloom.sources.datasets import DataFolder
@@ -15,6 +20,8 @@ from tickloom.streaming import settings
 from tickloom.streaming.runner import StreamOptions, wait_for
 from tickloom.streaming.writers import start_forwarder
 
+ROOT = Path(__file__).parents[1]
+
 
 @pytest.fixture(autouse=True)
 def use_the_test_session(spark, monkeypatch):
@@ -26,6 +33,17 @@ def test_list_names_every_job(capsys):
     assert set(catalog.JOBS) <= set(capsys.readouterr().out.split())
 
 
+def test_the_documentation_lists_every_job():
+    listed = re.findall(r"^\| `(\w+)` ", (ROOT / "docs" / "jobs.md").read_text(), re.MULTILINE)
+    assert listed == list(catalog.JOBS)
+
+
+def test_task_functions_run_where_the_package_is_not_installed(tmp_path):
+    shipped = cloudpickle.dumps(lambda: decayed_sums([1, 1], 0.5).tolist())
+    script = "import pickle, sys; sys.modules['tickloom'] = None; print(pickle.load(sys.stdin.buffer)())"
+    assert subprocess.check_output([sys.executable, "-c", script], input=shipped, cwd=tmp_path) == b"[1.0, 1.5]\n"
+
+
 def test_run_passes_options_on_and_writes_the_result(spark, tmp_path):
     data_dir = write_datasets(tmp_path, tick_archive=[(1, "A", at("10:00"), 1.0, 1), (2, "B", None, None, None)])
     cli.main(["run", "archive_symbol_read", data_dir, "--symbol", "B", "--output", str(tmp_path / "out")])
@@ -66,7 +84,7 @@ def test_stream_follows_its_settings_and_compact_lists_what_it_replaced(spark, s
 
 def test_the_example_settings_are_valid(spark, empty_dir, monkeypatch):
     monkeypatch.setattr(settings, "kafka_messages", lambda spark, options: options)
-    example = (Path(__file__).parents[1] / "examples" / "market_app.toml").read_text()
+    example = (ROOT / "examples" / "market_app.toml").read_text()
     app = settings.app_from_settings(spark, tomllib.loads(example.replace("hdfs:///market/data", empty_dir)))
     assert app.stock_messages.isStreaming and "kafka.bootstrap.servers" in app.fx_messages
 

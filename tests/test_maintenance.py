@@ -26,6 +26,18 @@ def test_merging_the_same_log_again_changes_nothing(spark, store, awkward_dir, m
     assert quarantined and rows_of(quarantine.read()) == quarantined
 
 
+def test_replayed_messages_take_the_place_that_they_had_in_the_log(spark, store, tmp_path):
+    def shouted(message):
+        return *message[:-1], message[-1].upper()
+
+    first, second = (stock_message("A", offset, at("10:00"), offset) for offset in (1, 2))
+    third, fourth = (stock_message("A", offset, at("10:05"), offset) for offset in (3, 4))
+    data_dir = write_datasets(tmp_path, stock_messages=[shouted(first), second, third, shouted(fourth)])
+    for _ in range(2):
+        assert tables.quarantine_replay(spark, data_dir, store.path).count() == 2
+        assert rows_of(store.stocks().read()) == [("A", at("10:00"), 2.0, 1), ("A", at("10:05"), 4.0, 1)]
+
+
 def test_a_repair_leaves_no_archived_bar_missing(spark, store, awkward_dir):
     restored = tables.archive_repair(spark, awkward_dir, store.path).count()
     assert restored > 0 and tables.archive_repair(spark, awkward_dir, store.path).isEmpty()

@@ -1,11 +1,11 @@
-"""Applying a message log or the archive to tables that already hold data."""
+"""Applying a message log, a quarantine or the archive to tables that already hold data."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from tickloom.analytics.history import current_bars
-from tickloom.operators.messages import keyed_messages, keyless_messages
+from tickloom.operators.messages import keyed_messages, keyless_messages, with_declared_case
 from tickloom.operators.ranges import time_span
 from tickloom.operators.upserts import changes, last_write_wins
 from tickloom.operators.window_stats import refreshed_stats
@@ -33,6 +33,14 @@ def merge_messages(
     return made
 
 
+def replay_quarantine(table: KeyedTable, quarantine: AppendLog, feed: str) -> DataFrame:
+    """Upsert the quarantined messages whose only fault is the case of their keys, and return them as written.
+
+    They keep their place in the log, so in a streamed table they displace no later write.
+    """
+    return table.upsert(keyed_messages(with_declared_case(quarantine.read(), feed), feed))
+
+
 def restore_from_archive(stocks: KeyedTable, archived_ticks: DataFrame) -> DataFrame:
     """Insert the archived bars that the stocks table lacks, and return them. Bars that it holds stay as they are."""
     return stocks.upsert(current_bars(archived_ticks).join(stocks.read(), list(stocks.spec.keys), "left_anti"))

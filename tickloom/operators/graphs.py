@@ -1,7 +1,6 @@
 """Connected components."""
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +39,7 @@ def smallest_linked(nodes: int, sources: np.ndarray, targets: np.ndarray) -> np.
 
 def numbered_edges(sources: pa.ChunkedArray, targets: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted names of the nodes, and both ends of each edge as positions among them."""
-    numbers, names = pd.factorize(np.concatenate([sources.to_numpy(), targets.to_numpy()]), sort=True)
+    names, numbers = np.unique(np.concatenate([sources.to_numpy(), targets.to_numpy()]), return_inverse=True)
     return names, numbers[: len(sources)], numbers[len(sources) :]
 
 

@@ -102,3 +102,11 @@ def keyless_messages(messages: DataFrame, feed: str) -> DataFrame:
     fields = FEED_FIELDS[feed]
     keyless = expand_fields(messages, fields, [field.name for field in fields if field.in_key]).where(~has_key(fields))
     return faulty_messages(expand_fields(keyless, fields, [field.name for field in fields if not field.in_key]), fields)
+
+
+def with_declared_case(messages: DataFrame, feed: str) -> DataFrame:
+    """The messages that are JSON text, with a feed's keys respelled as declared wherever only their case differs."""
+    text = object_text(F.col("msg_value"))
+    for field in FEED_FIELDS[feed]:
+        text = F.regexp_replace(text, rf'(?i)"{field.json_key}"(?=\s*:)', f'"{field.json_key}"')
+    return messages.withColumn("msg_value", text.cast("binary")).where("msg_value is not null")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.maintenance.merges import merge_messages, restore_from_archive
+from tickloom.maintenance.merges import merge_messages, replay_quarantine, restore_from_archive
 from tickloom.monitoring.stores import key_ranges, table_inventory
 from tickloom.plans.context import JobContext
 from tickloom.session import side_by_side
@@ -58,6 +58,14 @@ def currencies_upsert(spark: SparkSession, data_dir: str, work_dir: str | None =
     return _backfill(job, "fx", job.store.currencies())
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Bring the streamed stocks table up to date, replay what can be mended in its quarantine, and return that."""
+    job = JobContext(spark, data_dir, work_dir, "stocks")
+    table = job.store.stocks()
+    _stream_into(job, "stock", table)
+    return replay_quarantine(table, job.store.quarantine("stock"), "stock")
+
+
 def stocks_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the stock log into a copy of the stored bars, and return the table with what happened to each row."""
     job = JobContext(spark, data_dir, work_dir, "stocks_merge")

@@ -29,6 +29,15 @@ STOCKS_TABLE = f"WITH {MESSAGES}, {TICKS} SELECT * FROM stocks"
 
 CURRENCIES_TABLE = f"WITH {MESSAGES}, {QUOTES} SELECT * FROM currencies"
 
+QUARANTINE_REPLAY = f"""WITH
+messages AS (
+    WITH {MESSAGES}, {TICKS}
+    SELECT feed, {ARRIVAL}, json_group_object(upper(entry.key[1]) || lower(entry.key[2:]), entry.value) AS doc
+    FROM (SELECT DISTINCT * FROM all_ticks WHERE time IS NULL), json_each(doc) AS entry GROUP BY feed, {ARRIVAL}),
+{TICKS}
+SELECT * EXCLUDE (appended_at) FROM ticks
+QUALIFY row_number() OVER (PARTITION BY symbol, time ORDER BY msg_offset DESC) = 1"""
+
 STOCKS_MERGE = f"""WITH {MESSAGES}, {TICKS}, {BARS}
 SELECT coalesce(n.symbol, o.symbol) AS symbol, coalesce(n.time, o.bar_time) AS time,
        if(n.symbol IS NULL, o.bar_value, n.value) AS value, if(n.symbol IS NULL, o.volume, n.volume) AS volume,
