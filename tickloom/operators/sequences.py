@@ -140,8 +140,12 @@ def in_chunks(
     """Pack each key's blocks into chunks of about ``chunk_rows`` that also see the ``lookback`` rows before them.
 
     Adds ``chunk``; ``own``, which is false on the borrowed copies; and ``last_chunk``, which is true in a key's final
-    chunk. A quiet key is a single chunk without copies, and a busy one is as many as it needs. ``rows`` is read twice.
+    chunk. A quiet key is a single chunk without copies, and a busy one is as many as it needs.
     """
+    single_chunk = {"chunk": F.lit(0).cast("bigint"), "own": F.lit(True), "last_chunk": F.lit(True)}
+    if rows.groupBy(*keys).count().where(F.col("count") > chunk_rows).isEmpty():
+        return rows.withColumns(single_chunk)
+
     blocked = rows.withColumn("_block", block)
     across = Window.partitionBy(*keys).orderBy("_block")
     # An oversized block counts as one chunk's worth, so that it is lent to the next chunk and not to many.
@@ -156,7 +160,7 @@ def in_chunks(
     )
     # The plan lists only the busy keys, so it is usually small enough to spare the rows a shuffle.
     planned = lookup_join(blocked, plan, [*keys, "_block"], "left", fine_keys=True)
-    return planned.fillna({"chunk": 0, "own": True, "last_chunk": True}).drop("_block")
+    return planned.withColumns({name: F.coalesce(name, value) for name, value in single_chunk.items()}).drop("_block")
 
 
 def _row_struct(rows: DataFrame, keys: Sequence[str], order: str) -> Column:
