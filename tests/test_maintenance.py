@@ -26,6 +26,13 @@ def test_merging_the_same_log_again_changes_nothing(spark, store, awkward_dir, m
     assert quarantined and rows_of(quarantine.read()) == quarantined
 
 
+def test_a_backfill_of_what_was_streamed_changes_neither_table_nor_quarantine(spark, store, awkward_dir):
+    streamed = rows_of(tables.stocks_stream_upsert(spark, awkward_dir, store.path))
+    quarantined = rows_of(store.quarantine("stock").read())
+    assert rows_of(tables.stocks_upsert(spark, awkward_dir, store.path)) == streamed
+    assert rows_of(store.quarantine("stock").read()) == quarantined
+
+
 def test_replayed_messages_take_the_place_that_they_had_in_the_log(spark, store, tmp_path):
     def shouted(message):
         return *message[:-1], message[-1].upper()

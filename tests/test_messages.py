@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows_of, run_sql, write_datasets
-from tickloom.functions.decoding import zoned_time
+from tickloom.functions.decoding import json_members, json_type, zoned_time
 from tickloom.operators.json_fields import is_plain
 from tickloom.operators.messages import FEED_FIELDS, decode
 from tickloom.plans import ingest, ingest_sql
@@ -60,6 +60,13 @@ def test_plain_messages_are_read_just_as_the_json_parser_reads_them(spark, sampl
     assert rows_of(decode(messages, feed).drop("msg_value")) == rows_of(decode(padded, feed).drop("msg_value"))
 
 
+def test_json_types_follow_the_spelling_not_the_content(spark):
+    text = '{"a": "1", "b": 1e999, "c": -0.5, "d": null, "e": [], "f": {"g": 1}, "h": false, "i": ""}'
+    members = spark.range(1).select(F.explode(json_members(F.lit(text))))
+    found = [kind for _, kind in rows_of(members.select("key", json_type(members.value)))]
+    assert found == ["string", "number", "number", "null", "array", "object", "boolean", "string"]
+
+
 def test_local_times_around_changes_of_the_clocks(spark):
     cases = [
         ("2024-03-10 02:30:00", "America/New_York", datetime(2024, 3, 10, 7, 30)),

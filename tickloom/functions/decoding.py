@@ -72,13 +72,10 @@ def json_members(text: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, object or array."""
-    first = F.substring(F.to_json(value), 1, 1)
+    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
     return (
         F.when(value.isNull() | F.is_variant_null(value), "null")
-        .when(first == '"', "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
+        .when(kind.isin("string", "boolean", "object", "array"), kind)
         .otherwise("number")
     )
 

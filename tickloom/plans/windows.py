@@ -86,7 +86,7 @@ def currencies_stats_late_data(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, batch_period: timedelta = BATCH_PERIOD
 ) -> DataFrame:
     """Replay the quote log a period at a time, so that late quotes reach the currencies table but no statistics."""
-    job = JobContext(spark, data_dir, work_dir, "currencies_stats")
+    job = JobContext(spark, data_dir, work_dir, "replayed_stats")
     store, options = job.store, job.options("fx_messages")
     stats = store.currencies_stats()
 

@@ -21,7 +21,7 @@ from tickloom.streaming.runner import StreamOptions, start, start_batches
 
 FORWARDED_MESSAGES = "topic string, source_topic string, source_offset bigint, key string, value string"
 
-# To let stateful steps be chained, Spark assesses lateness by the watermark of the batch before. With a single such
+# To let stateful steps be chained, Spark decides lateness by the watermark of the batch before. With a single such
 # step, one watermark can both close windows and turn their late quotes away, however batches follow each other.
 _ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
@@ -53,10 +53,11 @@ def upsert_messages(
 ) -> None:
     """Upsert a batch of a feed's messages into ``table``; those that lack part of its key go to ``quarantine``."""
     # Reading the batch twice costs less than caching it.
+    keyed, keyless = keyed_messages(messages, feed), keyless_messages(messages, feed)
     side_by_side(
         messages.sparkSession,
-        lambda: table.upsert(keyed_messages(messages, feed), label),
-        lambda: quarantine.append(keyless_messages(messages, feed), label),
+        lambda: table.upsert(keyed, label),
+        lambda: quarantine.append(keyless, label) if label else quarantine.append_missing(keyless),
     )
 
 
