@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_same_rows, at, frame, write_datasets
 from tickloom.analytics import indicators, pairs, quality, strategies
 from tickloom.operators import joins
-from tickloom.operators.graphs import connected_components
+from tickloom.operators.graphs import connected_components, smallest_linked
 from tickloom.operators.ranks import ranked_near, value_at_rank, with_rank
 from tickloom.plans import catalog, currencies_sql, health_sql, market_sql, stocks_sql, tables_sql, topics_sql
 from tickloom.plans.context import DEFAULT_SYMBOL
@@ -94,10 +94,16 @@ def test_order_statistics_are_exact_though_most_values_are_folded(spark, quantil
     assert bins.count() < 200
 
 
-@pytest.mark.parametrize("in_task_edges", [0, 1000])
-def test_components_follow_long_chains_and_hubs(spark, in_task_edges):
+def test_components_follow_long_chains_and_hubs(spark):
     names = [f"n{number:03d}" for number in np.random.default_rng(5).permutation(90)]
     chain, star = names[:60], names[60:]
     edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), (chain[1], chain[0]), ("loop", "loop")]
-    found = connected_components(frame(spark, edges, "a string, b string"), in_task_edges)
+    found = connected_components(frame(spark, edges, "a string, b string"))
     assert_same_rows(found, [(name, min(group)) for group in (chain, star) for name in group if name != min(group)])
+
+
+def test_components_of_a_random_graph_equal_those_found_in_memory(spark):
+    sources, targets = np.random.default_rng(8).integers(0, 3000, (2, 2000))
+    found = connected_components(frame(spark, zip(sources.tolist(), targets.tolist()), "a bigint, b bigint"))
+    roots = smallest_linked(3000, sources, targets).tolist()
+    assert_same_rows(found, [(node, root) for node, root in enumerate(roots) if node != root])

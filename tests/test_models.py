@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import as_pandas, first_held_out_date, returns_with_lags, series
 from tests.support import assert_same_rows, at, frame, rows_of
-from tickloom.analytics.currency_graph import consistent_values
 from tickloom.models import autoregression, direction, factor, garch, profiles, regimes, volume
 from tickloom.plans import currencies, models
 from tickloom.sources.datasets import DataFolder
@@ -206,8 +205,3 @@ def least_squares_values(data_dir):
 
 def test_consistent_values_equal_least_squares(spark, data_dir):
     assert_same_rows(currencies.fx_consistent_values(spark, data_dir), least_squares_values(data_dir))
-
-
-def test_days_too_large_for_one_task_get_the_same_consistent_values(spark, awkward_dir):
-    quotes = DataFolder(spark, awkward_dir).read("stored_currencies")
-    assert_same_rows(consistent_values(quotes, in_task_edges=11), least_squares_values(awkward_dir))

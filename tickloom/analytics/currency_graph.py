@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tickloom.analytics.series import quote_closes
 from tickloom.functions.times import DAY, QUARTER_HOUR, period_number, utc_date
-from tickloom.operators.graphs import IN_TASK_EDGES
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.potentials import fit_potentials
 from tickloom.sources.schemas import PAIR, PRICE_CURRENCY
@@ -118,7 +117,7 @@ def _next_level(level: DataFrame, size: int, steps: DataFrame, visited: DataFram
     return tied.groupBy(*keys, "hops", "best_rate").agg(F.min("via").alias("via"))
 
 
-def consistent_values(quotes: DataFrame, in_task_edges: int = IN_TASK_EDGES) -> DataFrame:
+def consistent_values(quotes: DataFrame) -> DataFrame:
     """One rate per day and currency against the dollar, fitted to all of the day's closes by least squares on logs."""
     edges = quote_closes(_between_two_currencies(quotes), DAY).select(
         period_number("start_time", DAY).alias("graph"),
@@ -126,7 +125,7 @@ def consistent_values(quotes: DataFrame, in_task_edges: int = IN_TASK_EDGES) ->
         F.col("to_currency").alias("target"),
         F.log("close").alias("difference"),
     )
-    return fit_potentials(edges, PRICE_CURRENCY, in_task_edges).selectExpr(
+    return fit_potentials(edges, PRICE_CURRENCY).selectExpr(
         "date_from_unix_date(int(graph)) as quote_date",
         "node as currency",
         "exp(potential) as units_per_usd",

@@ -1,29 +1,26 @@
 """Connected components."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import lookup_join
-from tickloom.sources.workspace import materialize, materialize_counted
+from tickloom.sources.workspace import materialize_counted, materialize_measured
 
-# A graph counted below this many edges is solved inside one task; a larger one by repeated joins.
-IN_TASK_EDGES = 500_000
 
-
-def connected_components(edges: DataFrame, in_task_edges: int = IN_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for the nodes that are not roots themselves.
 
-    ``edges`` has two text columns. A large graph takes the large-star and small-star steps of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (2014), whose number grows with the logarithm of a chain's length.
+    ``edges`` has two columns of one ordered type. Each step hangs every node under its smallest neighbour, halves the
+    paths so formed and moves the other links up them, after Liu and Tarjan, "Simple Concurrent Labeling Algorithms
+    for Connected Components" (2019). No step gathers a node's neighbours, so hubs of any size are safe.
     """
     ordered = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
     links, size = materialize_counted(ordered.where("node != root"))
-    if size <= in_task_edges:
-        return links.groupBy(F.lit(0).alias("graph")).applyInArrow(_components_in_task, "node string, root string")
-    while not _is_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+    moved = size
+    while moved:
+        links, measured = materialize_measured(_shortcut(links, size), size=F.count("*"), moved=F.count_if("moved"))
+        links, size, moved = links.drop("moved"), measured["size"], measured["moved"]
     return links
 
 
@@ -37,33 +34,14 @@ def smallest_linked(nodes: int, sources: np.ndarray, targets: np.ndarray) -> np.
     return roots
 
 
-def numbered_edges(sources: pa.ChunkedArray, targets: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted names of the nodes, and both ends of each edge as positions among them."""
-    names, numbers = np.unique(np.concatenate([sources.to_numpy(), targets.to_numpy()]), return_inverse=True)
-    return names, numbers[: len(sources)], numbers[len(sources) :]
-
-
-def _components_in_task(links: pa.Table) -> pa.Table:
-    names, sources, targets = numbered_edges(links["node"], links["root"])
-    roots = names[smallest_linked(len(names), sources, targets)]
-    return pa.table({"node": names[names != roots], "root": roots[names != roots]})
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Point each link at the smallest neighbour of its smaller end."""
-    onward = links.groupBy(F.col("node").alias("root")).agg(F.min(links["root"]).alias("smallest"))
-    joined = lookup_join(links, onward, ["root"], "left", fine_keys=True)
-    return joined.select("node", F.least("root", "smallest").alias("root")).distinct()
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Point each node, and all its smaller neighbours, at the smallest of them."""
-    smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
-    joined = lookup_join(links, smallest, ["node"], fine_keys=True)
-    return joined.selectExpr("if(root = smallest, node, root) as node", "smallest as root").distinct()
-
-
-def _is_stars(links: DataFrame) -> bool:
-    """Whether every node that has a root has no other link."""
-    ends = links.selectExpr("stack(2, node, true, root, false) as (name, has_root)")
-    return ends.groupBy("name").agg(F.expr("bool_or(has_root) and count(*) > 1 as open")).where("open").isEmpty()
+def _shortcut(links: DataFrame, size: int) -> DataFrame:
+    parents = links.groupBy("node").agg(F.min("root").alias("parent"))
+    links = lookup_join(links, parents, ["node"], lookup_rows=size, fine_keys=True)
+    links = lookup_join(links, parents.toDF("root", "above"), ["root"], "left", lookup_rows=size, fine_keys=True)
+    ends = F.expr("if(root = parent, node, parent)"), F.coalesce("above", "root")
+    lifted = links.select(
+        F.greatest(*ends).alias("node"),
+        F.least(*ends).alias("root"),
+        F.expr("root != parent or above is not null as moved"),
+    )
+    return lifted.where("node != root").groupBy("node", "root").agg(F.max("moved").alias("moved"))

@@ -22,6 +22,7 @@ def lookup_join(
     *,
     lookup_rows: int | None = None,
     fine_keys: bool = False,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to a narrow ``lookup``: broadcast if its size allows, otherwise by :func:`salted_join`.
 
@@ -29,6 +30,7 @@ def lookup_join(
         lookup_rows: An upper bound on the lookup's rows, if one is known. It saves measuring the lookup.
         fine_keys: Whether keys are as many as times or polls, rather than instruments. Copying such a lookup for every
             salt would outweigh ``rows``, so a busy key is then left for adaptive execution to split.
+        salt_by: See :func:`salted_join`.
     """
     if lookup_rows is None:
         if _estimated_bytes(lookup) <= BROADCAST_BYTES:
@@ -36,18 +38,24 @@ def lookup_join(
         lookup, lookup_rows = materialize_counted(lookup)
     if lookup_rows <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how, 1 if fine_keys else SALTS)
+    return salted_join(rows, lookup, keys, how, 1 if fine_keys else SALTS, keys if fine_keys else salt_by)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", salts: int = SALTS
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    salts: int = SALTS,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner, left, semi or anti shuffle join that spreads each key of ``rows`` over ``salts`` tasks.
 
-    The salt is a hash of the row, so a task that is run again deals its rows out in the same way. It also makes both
-    sides shuffle for this join alone, which is what lets adaptive execution split a partition that is still too large.
+    The salt is a hash of the columns ``salt_by``, or else of the row, so a task that is run again deals its rows out in
+    the same way. It also makes both sides shuffle for this join alone, which is what lets adaptive execution split a
+    partition that is still too large.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*(salt_by or rows.columns)), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

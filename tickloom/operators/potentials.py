@@ -6,40 +6,27 @@ The normal equations form a graph Laplacian, which is solved by conjugate gradie
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickloom.operators.graphs import IN_TASK_EDGES, connected_components, numbered_edges, smallest_linked
-from tickloom.operators.joins import lookup_join
-from tickloom.sources.workspace import materialize, materialize_counted, materialize_measured
+from tickloom.operators.graphs import smallest_linked
 
 # Solving ends when the squared residuals, each divided by its node's degree, sum to less than this.
 _CONVERGED = 1e-26
 
 
-def fit_potentials(edges: DataFrame, origin: str, in_task_edges: int = IN_TASK_EDGES) -> DataFrame:
+def fit_potentials(edges: DataFrame, origin: str) -> DataFrame:
     """The ``potential`` and ``degree`` of each ``node`` that is linked to ``origin``, whose potential is 0.
 
     ``edges`` has a ``source``, a ``target`` and their observed ``difference``, target minus source, in any number
-    of separate graphs told apart by the integer ``graph``. Graphs counted below ``in_task_edges`` are solved in a
-    task each, and the others together by repeated joins.
+    of separate graphs told apart by the integer ``graph``. Spark spreads the graphs over its tasks, so this suits many
+    graphs of limited size, such as one per day with an edge per listed pair however often that is quoted.
     """
-    edges, size = materialize_counted(edges)
     schema = "graph bigint, node string, potential double, degree bigint"
+    return edges.groupBy("graph").applyInArrow(lambda graph: _fit_graph(graph, origin), schema)
 
-    def solve(small: DataFrame) -> DataFrame:
-        return small.groupBy("graph").applyInArrow(lambda graph: _fit_in_task(graph, origin), schema)
 
-    if size <= in_task_edges:
-        return solve(edges)
-    large, count = materialize_counted(edges.groupBy("graph").count().where(F.col("count") > in_task_edges))
-    if not count:
-        return solve(edges)
-    small_edges, large_edges = (lookup_join(edges, large, ["graph"], how) for how in ("left_anti", "left_semi"))
-    return solve(small_edges).unionByName(_fit_by_joins(large_edges, origin))
-
-
-def _fit_in_task(edges: pa.Table, origin: str) -> pa.Table:
-    names, sources, targets = numbered_edges(edges["source"], edges["target"])
+def _fit_graph(edges: pa.Table, origin: str) -> pa.Table:
+    names, ends = np.unique(np.r_[edges["source"].to_numpy(), edges["target"].to_numpy()], return_inverse=True)
+    sources, targets = np.split(ends, 2)
     roots = smallest_linked(len(names), sources, targets)
     linked = np.isin(roots, roots[names == origin])
     free = linked & (names != origin)
@@ -58,62 +45,3 @@ def _fit_in_task(edges: pa.Table, origin: str) -> pa.Table:
 
     graph = np.full(len(names), edges["graph"][0].as_py())
     return pa.table({"graph": graph, "node": names, "potential": potential, "degree": degree}).filter(linked)
-
-
-def _fit_by_joins(edges: DataFrame, origin: str) -> DataFrame:
-    both_ways = "stack(2, source, target, -difference, target, source, difference) as (node, neighbour, inflow)"
-    arcs = materialize(_linked_to(edges, origin).selectExpr("graph", both_ways))
-    free = F.col("node") != origin
-    state = (
-        arcs.groupBy("graph", "node")
-        .agg(F.count("*").alias("degree"), F.when(free, F.sum("inflow")).otherwise(0.0).alias("residual"))
-        .selectExpr("*", "0d as potential", "residual / degree as direction")
-    )
-    while True:
-        state, measured = materialize_measured(
-            state, nodes=F.count("*"), error=F.expr("coalesce(sum(residual * residual / degree), 0)")
-        )
-        if measured["error"] <= _CONVERGED:
-            return state.select("graph", "node", "potential", "degree")
-        state = _gradient_step(state, arcs.where(free), measured["nodes"])
-
-
-def _gradient_step(state: DataFrame, arcs: DataFrame, nodes: int) -> DataFrame:
-    """One step for all graphs at once. Expanding the next error lets one aggregation give both step sizes."""
-    sent = state.selectExpr("graph", "node as neighbour", "direction")
-    received = lookup_join(arcs, sent, ["graph", "neighbour"], lookup_rows=nodes, fine_keys=True)
-    pulls = received.groupBy("graph", "node").agg(F.sum("direction").alias("pull"))
-    response = F.expr("coalesce(degree * direction - pull, 0)")
-    state = materialize(state.join(pulls, ["graph", "node"], "left").withColumn("response", response))
-
-    sums = state.groupBy("graph").agg(
-        F.expr("sum(residual * residual / degree) as error"),
-        F.expr("sum(direction * response) as curvature"),
-        F.expr("sum(residual * response / degree) as overlap"),
-        F.expr("sum(response * response / degree) as strength"),
-    )
-    steps = sums.withColumn("step", F.expr("coalesce(try_divide(error, curvature), 0)")).selectExpr(
-        "graph", "step", "greatest(try_divide(error - 2 * step * overlap + step * step * strength, error), 0) as keep"
-    )
-    return lookup_join(state, steps, ["graph"], lookup_rows=nodes).selectExpr(
-        "graph",
-        "node",
-        "degree",
-        "residual - step * response as residual",
-        "potential + step * direction as potential",
-        "(residual - step * response) / degree + keep * direction as direction",
-    )
-
-
-def _linked_to(edges: DataFrame, origin: str) -> DataFrame:
-    """The edges in their graph's component of ``origin``."""
-    # Names are prefixed with their graph, and the origin's is that prefix alone, which makes it its component's root.
-    prefix = F.concat(F.col("graph").cast("string"), F.lit(":"))
-    source, target = (
-        F.when(F.col(end) == origin, prefix).otherwise(F.concat(prefix, F.lit(" "), end)).alias(f"{end}_name")
-        for end in ("source", "target")
-    )
-    named = edges.select("*", source, target)
-    roots = connected_components(named.select("source_name", "target_name")).withColumnRenamed("node", "source_name")
-    rooted = lookup_join(named, roots, ["source_name"], "left", fine_keys=True)
-    return rooted.where(F.coalesce("root", "source_name") == prefix).select(*edges.columns)
