@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.bpe import encode_documents
 from tickloom.llm.language_id import fit_language_model, identify_language
+from tickloom.llm.license_templates import BASE_TEMPLATES
+from tickloom.llm.licenses import scan_licenses
 from tickloom.llm.main_text import extract_main_text
+from tickloom.llm.mixing import mix_sources
+from tickloom.llm.near_duplicates import find_near_duplicates
 from tickloom.llm.repetition import apply_quality_rules
 from tickloom.llm.secret_scan import KNOWN_KINDS, scan_secrets
 from tickloom.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -70,6 +74,27 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A training mix as large as the corpus with its sources evened out: one row for each use of a document."""
+    mixed = mix_sources(read_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "source", "n_tokens", "source_weight", "epoch", "position")
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names, and where it has the bare phrases of the base templates."""
+    base = F.filter("license_matches", lambda match: match["template"] < len(BASE_TEMPLATES))
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["word"]).alias("first_word"),
+        F.array_max(base["word"]).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base["label"])), ",").alias("base_labels"),
+        F.array_join("licenses", ",").alias("labels"),
+        "score",
+    )
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of their ids and of the text that they decode to."""
     docs = read_table(spark, data_dir, "documents")
@@ -81,6 +106,11 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, and whether it is the one that the group keeps."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether a document falls in one of several folds by its id. One without an id falls in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
