@@ -64,10 +64,11 @@ def main_text(page: str, window: int = 3, surge_chars: int = 80) -> str:
 
 
 def _boxes(elements: list[Element]) -> dict[Element, Element]:
-    """The layout box around each element. An article is one box, and a table cell is one only if it has many lines."""
+    """The layout box around each element. An article is one box. A table lays out the page if a cell has many lines."""
+    layout_tables = {cell.parent.parent for cell in elements if cell.tag == "td" and cell.lines > 1}
     boxes = {elements[0]: elements[0]}
     for element in elements[1:]:
-        is_box = element.tag in _BOX_TAGS or (element.tag == "td" and element.lines > 1)
+        is_box = element.tag in _BOX_TAGS or (element.tag == "td" and element.parent.parent in layout_tables)
         boxes[element] = element.article or (element if is_box else boxes[element.parent])
     return boxes
 

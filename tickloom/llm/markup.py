@@ -121,7 +121,8 @@ class _Builder:
             return
         if tag in _BLOCK_TAGS and self.current.block.tag == "p":
             self.close("p")
-        if tag in _SELF_ENDING_TAGS and tag in (self.current.tag, self.current.block.tag):
+        ends_row = tag == "tr" and self.current.block.tag in ("td", "th")
+        if ends_row or (tag in _SELF_ENDING_TAGS and tag in (self.current.tag, self.current.block.tag)):
             self.close(tag)
         self.current = _new_element(tag, attributes, self.current)
         self.elements.append(self.current)
