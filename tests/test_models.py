@@ -169,6 +169,22 @@ def test_garch_recovers_known_parameters_whether_or_not_a_pair_is_split(spark):
     assert_same_rows(garch.volatility_forecast(quotes, chunk_rows=3_000), whole)
 
 
+def test_no_nearby_parameters_beat_the_garch_fit(spark, sample_dir):
+    rates, random = series("rates", sample_dir).groupby(list(PAIR)), np.random.default_rng(2)
+    for *pair, _, omega, alpha, beta, loss, _ in rows_of(models.fx_volatility_forecast(spark, sample_dir)):
+        quotes = rates.get_group(tuple(pair))
+        returns = np.log(quotes.rate / quotes.rate.shift())[quotes.quote_time.diff() <= 3 * BAR].to_numpy()
+        for factor, a, b in [1, alpha, beta] + random.normal(0, 0.003, (25, 3)):
+            if min(a, b) >= 0 and a + b < 1:
+                assert loss <= garch_loss_and_next_variance(returns, omega * factor, a, b)[0] + 1e-8
+
+
+def test_further_passes_do_not_change_the_regimes(spark, sample_dir):
+    bars = DataFolder(spark, sample_dir).read("stored_stocks")
+    settled = regimes.market_regimes(bars).drop("regime_volatility")
+    assert_same_rows(settled, regimes.market_regimes(bars, 1e-10).drop("regime_volatility"), absolute=1e-3)
+
+
 def test_regimes_label_every_bar(spark, data_dir):
     labelled, bars = as_pandas(models.market_regimes(spark, data_dir)), series("stored_bars", data_dir)
     assert_same_rows(zip(labelled.symbol, labelled.bar_time), zip(bars.symbol, bars.bar_time))
@@ -188,6 +204,8 @@ def test_regimes_recover_planted_turbulence(spark):
     labelled = as_pandas(regimes.market_regimes(frame(spark, rows, STORED_STOCKS))).sort_values("bar_time")
     assert np.mean((labelled.query("symbol == 'A'").regime == "turbulent") == turbulent) > 0.95
     assert set(labelled.query("symbol == 'FLAT'").regime) == {"calm"}
+    from_spans = regimes.market_regimes(frame(spark, rows, STORED_STOCKS), span_days=4)
+    assert_same_rows(from_spans, labelled.itertuples(index=False), absolute=1e-4)
 
 
 def least_squares_values(data_dir):

@@ -1,16 +1,18 @@
 """A GARCH(1,1) model of each currency pair's volatility.
 
-A pair's loss is a sum over its returns, so chunks of its history score the same candidate parameters side by side
-and Spark adds them up. The search starts on a wide grid and then narrows around each pair's best candidate.
+A pair's loss is a sum over its returns, so chunks of its history score the same candidate parameters side by side,
+each handing its variance on to the next, and Spark adds them up. The first candidates are a wide grid and what the
+pair's opening returns settle on by themselves. Fisher scoring then improves on the best of them until nothing is gained.
+
+Variances and ``omega`` are in units of the pair's mean squared return until the end.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
-from itertools import product
+from collections.abc import Callable
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.analytics.series import usable_quotes
@@ -20,117 +22,170 @@ from tickloom.functions.times import HOUR, QUARTER_HOUR, micros, micros_between
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.sequences import CHUNK_ROWS, in_chunks, in_periods
 from tickloom.sources.schemas import PAIR
-from tickloom.sources.workspace import materialize, materialize_counted
+from tickloom.sources.workspace import materialize, materialize_counted, materialize_measured
 
 # The first grid, tried with the long-run variance at the pair's mean squared return.
-ALPHAS = (0.0, 0.01, 0.025, 0.05, 0.1, 0.17, 0.3)
-BETAS = (0.0, 0.4, 0.65, 0.8, 0.88, 0.93, 0.96, 0.98)
+ALPHAS = (0.0, 0.02, 0.05, 0.1, 0.25)
+BETAS = (0.0, 0.5, 0.8, 0.88, 0.96)
+_GRID = np.array([(1 - alpha - beta, alpha, beta) for alpha, beta in product(ALPHAS, BETAS) if alpha + beta < 1])
+
+# The returns that suggest where to start. Candidates are scored on the whole history all the same.
+_OPENING_RETURNS = 3000
 
-# Each later pass scales the best parameters so far by e to the power of up to twice its step, either way.
-ZOOM_STEPS = (0.25, 0.07)
+# The parameters (omega, alpha, beta) must keep ``_LIMITS @ parameters >= _FLOORS``.
+_MARGIN = 1e-8
+_LIMITS = np.array([[1, 0, 0], [0, 1, 0], [0, 0, 1], [0, -1, -1]])
+_FLOORS = np.array([_MARGIN, 0, 0, _MARGIN - 1])
+_BINDING_SETS = [list(binding) for size in range(4) for binding in combinations(range(4), size) if binding != (1, 2, 3)]
+_STEP_SIZES = np.array([[0], [1], [3], [0.4], [0.1], [0.02], [0.002]])
 
-MAX_BETA = 0.99
-# At the largest beta, a return this far back has a weight of 1e-22, so chunks agree with one pass over everything.
-_MEMORY = 5_000
+# A candidate's score: its loss, the loss's gradient and expected curvature, and the variance after the last return.
+_LOSS, _GRADIENT, _CURVATURE, _SCORE_SIZE = 0, slice(1, 4), slice(4, 13), 14
 
-# Rows of alpha, beta, and the long-run variance as a multiple of the mean squared return.
-Candidates = np.ndarray
 
+def volatility_forecast(
+    quotes: DataFrame, min_returns: int = 100, chunk_rows: int = CHUNK_ROWS, tolerance: float = 1e-10
+) -> DataFrame:
+    """Per pair: ``omega``, ``alpha`` and ``beta`` by Gaussian likelihood, their ``loss``, and the next volatility.
 
-def volatility_forecast(quotes: DataFrame, min_returns: int = 100, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Per pair: ``omega``, ``alpha`` and ``beta`` by Gaussian likelihood, their ``loss``, and the next volatility."""
+    A pair's search ends when a step lowers its mean loss by no more than ``tolerance``.
+    """
     chunks, size = materialize_counted(_packed_chunks(quotes, chunk_rows))
-    best = (
+    scaled = F.expr("transform(squares, square -> square / mean_square)")
+
+    def with_chunks(pairs: DataFrame) -> DataFrame:
+        return lookup_join(chunks, pairs, PAIR, lookup_rows=size, fine_keys=True)
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        handover = F.struct("chunk", _per_row(_handovers, scaled, "candidates").alias("state"))
+        handed = with_chunks(pairs).where("not last_chunk").select(*PAIR, handover.alias("handover"))
+        chains = handed.groupBy(*PAIR).agg(F.sort_array(F.collect_list("handover")).alias("chain"))
+        earlier = F.expr("coalesce(flatten(filter(chain, link -> link.chunk < chunk).state), array())")
+        scores = _per_row(_scores, scaled, "candidates", earlier, "last_chunk").alias("scores")
+        parts = with_chunks(pairs.join(chains, list(PAIR), "left")).select(*pairs.columns, scores)
+        return parts.groupBy(*pairs.columns).agg(F.flatten(F.collect_list("scores")).alias("scores"))
+
+    pairs = (
         chunks.groupBy(*PAIR)
         .agg(F.sum("returns").alias("observations"), F.expr("sum(total) / sum(returns) as mean_square"))
         .where(f"observations >= {min_returns} and mean_square > 0")
-        .withColumn("centre", F.lit([0.0, 0.0, 1.0]))
     )
-    for candidates in (_wide_grid, *(partial(_narrow_grid, step=step) for step in ZOOM_STEPS)):
-        searched = best.select(*PAIR, "observations", "mean_square", "centre")
-        best = _best_candidates(lookup_join(chunks, searched, PAIR, lookup_rows=size, fine_keys=True), candidates)
-    return best.selectExpr(
+    opening = F.slice(scaled, 1, _OPENING_RETURNS)
+    opening = _per_row(lambda squares: np.vstack([_settled_alone(squares, tolerance / 2), _GRID]), opening)
+    searching = materialize(with_chunks(pairs).where("chunk = 0").select(*pairs.columns, opening.alias("candidates")))
+    settled, moving = None, True
+    while moving:
+        outcome = _per_row(_outcome, "candidates", "scores").alias("outcome")
+        fits = scored(searching).select(*pairs.columns, outcome)
+        fits = fits.withColumn("moving", (F.col("outcome")[0] > tolerance * F.col("observations")) | (settled is None))
+        fits, measured = materialize_measured(fits.union(settled or fits.limit(0)), moving=F.count_if("moving"))
+        searching = fits.where("moving").selectExpr(*pairs.columns, "slice(outcome, 4, size(outcome)) as candidates")
+        settled, moving = fits.where("not moving"), measured["moving"]
+    return settled.selectExpr(
         *PAIR,
         "observations",
-        "mean_square * centre[2] * (1 - centre[0] - centre[1]) as omega",
-        "centre[0] as alpha",
-        "centre[1] as beta",
-        "loss / observations as loss",
-        "sqrt(next_variance) as next_volatility",
+        "mean_square * outcome[3] as omega",
+        "outcome[4] as alpha",
+        "outcome[5] as beta",
+        "ln(mean_square) + outcome[1] / observations as loss",
+        "sqrt(mean_square * outcome[2]) as next_volatility",
     )
 
 
 def _packed_chunks(quotes: DataFrame, chunk_rows: int) -> DataFrame:
-    """A row per chunk: its ``squares`` of returns in order, of which the last ``returns`` are its own."""
+    """A row per chunk: its ``squares`` of returns in order, their number and their ``total``."""
     in_order = Window.partitionBy(*PAIR, "period").orderBy("quote_time")
     soon_after = micros_between(F.lag("quote_time").over(in_order), "quote_time") <= micros(QUARTER_HOUR)
     square = F.when(soon_after, log_return(F.lag("exchange_rate").over(in_order), "exchange_rate") ** 2)
     periods = in_periods(usable_quotes(quotes), "quote_time", 4 * HOUR, QUARTER_HOUR).withColumn("square", square)
     squares = materialize(periods.where("own and square is not null").select(*PAIR, "period", "quote_time", "square"))
     return (
-        in_chunks(squares, PAIR, F.col("period"), _MEMORY, chunk_rows)
-        .groupBy(*PAIR, "chunk")
+        in_chunks(squares, PAIR, F.col("period"), 0, chunk_rows)
+        .where("own")
+        .groupBy(*PAIR, "chunk", "last_chunk")
         .agg(
             F.expr("sort_array(collect_list(struct(quote_time, square))).square as squares"),
-            F.count_if("own").alias("returns"),
-            F.expr("sum(if(own, square, 0)) as total"),
+            F.count("*").alias("returns"),
+            F.sum("square").alias("total"),
         )
     )
 
 
-def _wide_grid(centre: np.ndarray) -> Candidates:
-    return _stationary(np.array(list(product(ALPHAS, BETAS, [centre[2]]))))
+def _per_row(compute: Callable[..., np.ndarray], *columns: Column | str) -> Column:
+    """The flattened result of ``compute`` on each row's values, lists among them as arrays."""
 
+    @F.arrow_udf("array<double>")
+    def apply(*batches: pa.Array) -> pa.Array:
+        rows = zip(*(batch.to_numpy(zero_copy_only=False) for batch in batches))
+        return pa.array([compute(*row).ravel() for row in rows], pa.list_(pa.float64()))
 
-def _narrow_grid(centre: np.ndarray, step: float) -> Candidates:
-    alpha, beta, level = centre
-    factors = np.exp(step * np.arange(-2, 3))
-    betas = np.clip(beta + (1 - beta) * (1 - factors), 0, MAX_BETA)
-    return _stationary(np.stack(np.meshgrid(alpha * factors, betas, level * factors), axis=-1).reshape(-1, 3))
+    return apply(*columns)
 
 
-def _stationary(candidates: Candidates) -> Candidates:
-    return candidates[candidates[:, 0] + candidates[:, 1] < 0.9999]
+def _variances(squares: np.ndarray, parameters: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Before each return and after the last: the variance and its derivatives by the parameters, from ``first`` on."""
+    omega, alpha, beta = parameters
+    variances = decayed_sums(np.append(first[0], omega + alpha * squares), beta)
+    pushes = np.column_stack([first[1:], [np.ones(len(squares)), squares, variances[:-1]]])
+    return np.vstack([variances, decayed_sums(pushes, beta)])
 
 
-def _best_candidates(chunks: DataFrame, candidates: Callable[[np.ndarray], Candidates]) -> DataFrame:
-    """Score each pair's candidates on all its chunks, and return the best as its new ``centre``."""
-    carried = [*PAIR, "observations", "mean_square"]
+def _handovers(squares: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """Per candidate, a chunk's length and what it alone contributes to the :func:`_variances` after it."""
+    ends = (_variances(squares, parameters, np.zeros(4))[:, -1] for parameters in candidates.reshape(-1, 3))
+    return np.array([[len(squares), *end] for end in ends])
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            inputs = (batch[name].to_numpy(False) for name in ("squares", "returns", "mean_square", "centre"))
-            scores = [_score(squares, own, mean, candidates(centre)) for squares, own, mean, centre in zip(*inputs)]
-            scored = batch.select([*carried, "chunk"]).take(np.repeat(np.arange(len(scores)), list(map(len, scores))))
-            for name, values in zip(("alpha", "beta", "level", "loss", "next_variance"), np.vstack(scores).T):
-                scored = scored.append_column(name, pa.array(values))
-            yield scored
 
-    measures = "alpha double, beta double, level double, loss double, next_variance double"
-    return (
-        chunks.mapInArrow(score, f"{chunks.select(*carried, 'chunk').schema.toDDL()}, {measures}")
-        .groupBy(*carried, "alpha", "beta", "level")
-        .agg(F.sum("loss").alias("loss"), F.max_by("next_variance", "chunk").alias("next_variance"))
-        .groupBy(*carried)
-        .agg(F.expr("min(struct(loss, array(alpha, beta, level) as centre, next_variance)) as best"))
-        .select(*carried, "best.*")
-    )
+def _scores(squares: np.ndarray, candidates: np.ndarray, handovers: np.ndarray, is_last: bool) -> np.ndarray:
+    """A chunk's part of each candidate's score, given the :func:`_handovers` of the chunks before it."""
+    candidates, scores = candidates.reshape(-1, 3), []
+    for parameters, earlier in zip(candidates, handovers.reshape(-1, len(candidates), 5).swapaxes(0, 1)):
+        state, beta = np.array([1.0, 0, 0, 0]), parameters[2]
+        for length, *end in earlier:
+            state = end + beta**length * state + [0, 0, 0, length * beta ** (length - 1) * state[0]]
+        path = _variances(squares, parameters, state)
+        variances = path[0, :-1]
+        slopes, surprise = path[1:, :-1] / variances, squares / variances
+        loss, gradient = np.log(variances).sum() + surprise.sum(), slopes @ (1 - surprise)
+        scores.append([loss, *gradient, *(slopes @ slopes.T).ravel(), is_last * path[0, -1]])
+    return np.array(scores)
+
+
+def _outcome(candidates: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The best candidate's gain over the first, its loss and next variance, then it and the candidates to follow it."""
+    candidates = candidates.reshape(-1, 3)
+    totals = scores.reshape(-1, len(candidates), _SCORE_SIZE).sum(axis=0)
+    place = totals[:, _LOSS].argmin()
+    best, score = candidates[place], totals[place]
+    following = best + _STEP_SIZES * _scoring_step(best, score[_GRADIENT], score[_CURVATURE].reshape(3, 3))
+    following = np.maximum(following[_is_allowed(following)], 0)
+    return np.r_[totals[0, _LOSS] - score[_LOSS], score[_LOSS], score[-1], following.ravel()]
+
+
+def _scoring_step(parameters: np.ndarray, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """The allowed step that minimises the loss's quadratic model, found by trying every set of binding limits."""
+    curvature = curvature + np.diag(1e-9 * curvature.diagonal() + 1e-12)
+    steps = [np.zeros(3)]
+    for binding in _BINDING_SETS:
+        limits, system = _LIMITS[binding], np.zeros((3 + len(binding),) * 2)
+        system[:3, :3], system[3:, :3], system[:3, 3:] = curvature, limits, limits.T
+        step = np.linalg.solve(system, np.append(-gradient, _FLOORS[binding] - limits @ parameters))[:3]
+        if _is_allowed(parameters + step):
+            steps.append(step)
+    return min(steps, key=lambda step: step @ (gradient + curvature @ step / 2))
+
+
+def _is_allowed(parameters: np.ndarray) -> np.ndarray:
+    return (parameters @ _LIMITS.T >= _FLOORS - _MARGIN / 10).all(axis=-1)
+
+
+def _settled_alone(squares: np.ndarray, tolerance: float) -> np.ndarray:
+    """The parameters at which the search would end if a pair had no returns but these."""
 
+    def advance(candidates: np.ndarray) -> np.ndarray:
+        return _outcome(candidates, _scores(squares, candidates, np.empty(0), True))
 
-def _score(squares: np.ndarray, own: int, mean_square: float, candidates: Candidates) -> np.ndarray:
-    """Each distinct candidate, with its loss on the last ``own`` squares and the variance that follows them."""
-    candidates = np.unique(candidates, axis=0)
-    betas, beta_rows = np.unique(candidates[:, 1], return_inverse=True)
-    first = len(squares) - own
-    # The variance is linear in omega and alpha, so the recurrence runs only once per beta.
-    shocks = decayed_sums(np.append(0, squares), betas)[:, first:]
-    fading = betas[:, np.newaxis] ** np.arange(first, len(squares) + 1)
-
-    scores = np.empty((len(candidates), 2))
-    for row, beta in enumerate(betas):
-        alpha, _, level = candidates[beta_rows == row].T[:, :, np.newaxis]
-        resting = mean_square * level * (1 - alpha - beta) / (1 - beta)
-        variances = resting + (mean_square - resting) * fading[row] + alpha * shocks[row]
-        losses = np.log(variances[:, :-1]) + squares[first:] / variances[:, :-1]
-        scores[beta_rows == row] = np.column_stack([losses.sum(axis=1), variances[:, -1]])
-    return np.hstack([candidates, scores])
+    outcome = advance(_GRID)
+    while (outcome := advance(outcome[3:]))[0] > tolerance * len(squares):
+        pass
+    return outcome[3:6]

@@ -2,7 +2,8 @@
 
 In each state a bar's return has a Laplace distribution of its own scale, and its log volume, less what is usual at
 that hour, a normal distribution of its own mean. Each trading day is a sequence of its own, so tasks weigh the days
-in parallel, and Spark adds up what they learn per symbol.
+in parallel, and Spark adds up what they learn per symbol, pass after pass until its model has settled. To keep the
+passes few, they start from what each span of a symbol's days settles on by itself.
 """
 
 from collections.abc import Iterator
@@ -21,32 +22,51 @@ from tickloom.sources.workspace import materialize, materialize_measured
 # Successive volumes are far from independent. At full weight they, and not the size of moves, would decide the regime.
 VOLUME_WEIGHT = 0.25
 
+# A state is turbulent only if its moves are this many times the symbol's mean move.
+MIN_TURBULENCE = 1.1
+
 # Every estimate counts this many notional bars that show the starting guess, which steadies symbols with few bars.
 _PRIOR_BARS = 5
 _STARTING_SCALES = (0.6, 1.6)
 _STARTING_STAY = 0.95
 
+_SPAN_DAYS = 128
+_SEQUENCES_PER_TASK = 1000
+
+# What a symbol's model is estimated from, for each of the two states.
 _SUMS = ("moves", "move_total", "volumes", "volume_total", "stays", "steps")
-_STATES = (0, 1)
+_SUM_COLUMNS = [f"{name}_{state}" for name in _SUMS for state in (0, 1)]
+_FACTS = ["symbol", "mean_move", "surprise_variance"]
+_LEARNED = "symbol string, " + ", ".join(f"{name} double" for name in (*_FACTS[1:], *_SUM_COLUMNS))
 
 
-def market_regimes(bars: DataFrame, passes: int = 6) -> DataFrame:
+def market_regimes(bars: DataFrame, tolerance: float = 1e-7, span_days: int = _SPAN_DAYS) -> DataFrame:
     """Every bar's ``regime``, the chance ``p_turbulent``, and the regime's typical return, ``regime_volatility``.
 
-    The labels are made with hindsight. A bar without a return or a volume takes its regime from those around it, and
-    a symbol whose price never moves is calm throughout.
+    A model has settled when a pass moves none of its expected sums by more than ``tolerance`` for each bar. The labels
+    are made with hindsight. A bar without a return or a volume takes its regime from those around it, and a symbol
+    whose moves are all of a size is calm throughout.
     """
-    days = materialize(_packed_days(bars))
-    spreads, measured = materialize_measured(_spreads(days), symbols=F.count("*"))
+    days, measured = materialize_measured(_packed_days(bars), sequences=F.count("*"), first=F.min("day"))
 
     def with_models(sums: DataFrame) -> DataFrame:
-        return lookup_join(days, _models(sums), ["symbol"], lookup_rows=measured["symbols"])
-
-    names = [f"{name}_{state}" for name in _SUMS for state in _STATES]
-    sums = spreads.selectExpr("*", *(f"0d as {name}" for name in names))
-    for _ in range(passes):
-        learned = with_models(sums).drop("times").mapInArrow(_expected_sums, sums.schema.toNullable())
-        sums = materialize(learned.groupBy(*spreads.columns).agg(*(F.expr(f"sum({name}) as {name}") for name in names)))
+        return lookup_join(days, sums, ["symbol"])
+
+    span = F.floor((F.col("day") - (measured["first"] or 0)) / span_days)
+    tasks = measured["sequences"] // _SEQUENCES_PER_TASK + 1
+    placed = {"span": span, "share": F.pmod(F.hash("symbol", span), F.lit(tasks))}
+    spans = with_models(_spreads(days)).drop("times").withColumns(placed).repartition(tasks, "share")
+    alone = spans.groupBy("share").applyInArrow(lambda table: _settled_alone(table, tolerance / 2), _LEARNED)
+    sums, moving = materialize(_totals(alone).withColumn("moving", F.lit(True))), True
+
+    shift = F.greatest(*(F.abs(F.col(name) - F.col("before")[name]) for name in _SUM_COLUMNS))
+    while moving:
+        before = sums.where("moving")
+        after = _totals(with_models(before).drop("times").mapInArrow(_expected_sums, _LEARNED))
+        after = after.join(before.select("symbol", F.struct(*_SUM_COLUMNS).alias("before")), "symbol")
+        after = after.withColumn("moving", shift > tolerance * F.expr("1 + steps_0 + steps_1")).drop("before")
+        sums, measured = materialize_measured(after.union(sums.where("not moving")), moving=F.count_if("moving"))
+        moving = measured["moving"]
 
     schema = "symbol string, bar_time timestamp, regime string, p_turbulent double, regime_volatility double"
     return with_models(sums).mapInArrow(_labels, schema)
@@ -72,7 +92,7 @@ def _packed_days(bars: DataFrame) -> DataFrame:
         .withColumns({"move": move, "surprise": F.expr("log_volume - usual")})
         .groupBy("symbol", "day", "phase")
         .agg(F.expr("sort_array(collect_list(struct(bar_time, move, surprise))) as bars"))
-        .selectExpr("symbol", "bars.bar_time as times", "bars.move as moves", "bars.surprise as surprises")
+        .selectExpr("symbol", "day", "bars.bar_time as times", "bars.move as moves", "bars.surprise as surprises")
     )
 
 
@@ -84,19 +104,8 @@ def _spreads(days: DataFrame) -> DataFrame:
     )
 
 
-def _models(sums: DataFrame) -> DataFrame:
-    """The maximisation step: each state's ``scale`` of moves, ``level`` of volume and chance to ``stay``."""
-    prior = _PRIOR_BARS
-    estimates = (
-        estimate
-        for k in _STATES
-        for estimate in (
-            f"(move_total_{k} + {prior * _STARTING_SCALES[k]} * mean_move) / (moves_{k} + {prior}) as scale_{k}",
-            f"volume_total_{k} / (volumes_{k} + {prior}) as level_{k}",
-            f"(stays_{k} + {prior * _STARTING_STAY}) / (steps_{k} + {prior}) as stay_{k}",
-        )
-    )
-    return sums.selectExpr("symbol", "mean_move", "surprise_variance", *estimates)
+def _totals(learned: DataFrame) -> DataFrame:
+    return learned.groupBy(*_FACTS).agg(*(F.sum(name).alias(name) for name in _SUM_COLUMNS))
 
 
 class _Days:
@@ -105,23 +114,36 @@ class _Days:
     def __init__(self, batch: pa.RecordBatch) -> None:
         lengths = pc.list_value_length(batch["moves"]).to_numpy()
         self.present = np.arange(lengths.max())[:, np.newaxis, np.newaxis] < lengths
-        self.moves, self.surprises = (self._padded(batch[name]) for name in ("moves", "surprises"))
-        self.scale, self.level, self.stay = (
-            np.stack([batch[f"{name}_{state}"].to_numpy() for state in _STATES]) for name in ("scale", "level", "stay")
-        )
-        self.surprise_variance = batch["surprise_variance"].to_numpy()
+        self.has_move, self.moves = self._padded(batch["moves"])
+        self.has_volume, self.surprises = self._padded(batch["surprises"])
+        self.mean_move, self.surprise_variance = (batch[name].to_numpy() for name in _FACTS[1:])
 
-    def _padded(self, lists: pa.ListArray) -> np.ndarray:
+    def _padded(self, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         padded = np.full(self.present.shape, np.nan)
         padded.T[self.present.T] = lists.flatten().to_numpy(zero_copy_only=False)
-        return padded
+        return 1.0 - np.isnan(padded), np.nan_to_num(padded)
+
+    def adopt(self, sums: np.ndarray) -> "_Days":
+        """The maximisation step: each state's ``scale`` of moves, ``level`` of volume and chance to ``stay``."""
+        moves, move_total, volumes, volume_total, stays, steps = sums.reshape(len(_SUMS), 2, -1)
+        self.scale = (move_total + _PRIOR_BARS * np.outer(_STARTING_SCALES, self.mean_move)) / (moves + _PRIOR_BARS)
+        self.level = volume_total / (volumes + _PRIOR_BARS)
+        self.stay = (stays + _PRIOR_BARS * _STARTING_STAY) / (steps + _PRIOR_BARS)
+        return self
+
+    def expected_sums(self) -> np.ndarray:
+        """The expectation step: per sequence, the ``_SUM_COLUMNS`` with each bar weighted by its chance."""
+        chance, staying = self.posteriors()
+        terms = [(chance, seen) for seen in (self.has_move, self.moves, self.has_volume, self.surprises)]
+        terms += [(staying, self.present[1:]), (chance[:-1], self.present[1:])]
+        return np.concatenate([(weight * value).sum(axis=0) for weight, value in terms])
 
     def posteriors(self) -> tuple[np.ndarray, np.ndarray]:
         """By the forward-backward algorithm: the chance of each state at each bar, and of being in it and staying."""
         scale = np.maximum(self.scale, 1e-300)
         of_moves = -np.log(scale) - self.moves / scale
         of_volumes = -VOLUME_WEIGHT * (self.surprises - self.level) ** 2 / (2 * self.surprise_variance)
-        evidence = np.nan_to_num(of_moves) + np.nan_to_num(of_volumes)
+        evidence = self.has_move * of_moves + self.has_volume * of_volumes
         likelihood = np.exp(evidence - evidence.max(axis=1, keepdims=True))
 
         forward, backward = np.empty_like(likelihood), np.ones_like(likelihood)
@@ -137,34 +159,44 @@ class _Days:
         return forward * backward, forward[:-1] * self.stay * likelihood[1:] * backward[1:]
 
 
+def _modelled(batch: pa.RecordBatch) -> _Days:
+    return _Days(batch).adopt(np.stack([batch[name].to_numpy() for name in _SUM_COLUMNS]))
+
+
+def _learned(batch: pa.RecordBatch, sums: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([*batch.select(_FACTS).columns, *sums], [*_FACTS, *_SUM_COLUMNS])
+
+
 def _expected_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The expectation step: per sequence and state, the sums in ``_SUMS`` with each bar weighted by its chance."""
     for batch in batches:
-        days = _Days(batch)
-        chance, staying = days.posteriors()
-        terms = {
-            "moves": chance * ~np.isnan(days.moves),
-            "move_total": chance * np.nan_to_num(days.moves),
-            "volumes": chance * ~np.isnan(days.surprises),
-            "volume_total": chance * np.nan_to_num(days.surprises),
-            "stays": staying * days.present[1:],
-            "steps": chance[:-1] * days.present[1:],
-        }
-        sums = batch.select(["symbol", "mean_move", "surprise_variance"])
-        for name in _SUMS:
-            for state, total in enumerate(terms[name].sum(axis=0)):
-                sums = sums.append_column(f"{name}_{state}", pa.array(total))
-        yield sums
+        yield _learned(batch, _modelled(batch).expected_sums())
+
+
+def _settled_alone(table: pa.Table, tolerance: float) -> pa.Table:
+    """The sums at which each span of a symbol settles if it is fitted on its own."""
+    (batch,) = table.sort_by([("symbol", "ascending"), ("day", "ascending")]).combine_chunks().to_batches()
+    spans = np.column_stack([batch["symbol"].dictionary_encode().indices, batch["span"]])
+    _, firsts, owner = np.unique(spans, axis=0, return_index=True, return_inverse=True)
+    sums, moving = np.zeros((len(_SUM_COLUMNS), len(firsts))), np.ones(len(firsts), bool)
+    while moving.any():
+        active, owners = np.flatnonzero(moving), owner[moving[owner]]
+        days, starts = _Days(batch.filter(moving[owner])), np.searchsorted(owners, active)
+        while moving[active].all():
+            after = np.add.reduceat(days.adopt(sums[:, owners]).expected_sums(), starts, axis=1)
+            moving[active] = np.abs(after - sums[:, active]).max(axis=0) > tolerance * (1 + after[-2:].sum(axis=0))
+            sums[:, active] = after
+    return pa.table(_learned(batch.take(firsts), sums))
 
 
 def _labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        days = _Days(batch)
-        is_turbulent = days.scale > days.scale[::-1]
-        chance = (days.posteriors()[0] * is_turbulent).sum(axis=1, keepdims=True).T[days.present.T].clip(0, 1)
+        days = _modelled(batch)
+        is_turbulent = days.scale > np.maximum(days.scale[::-1], MIN_TURBULENCE * days.mean_move)
+        states, _ = days.posteriors()
+        chance = (states * is_turbulent).sum(axis=1, keepdims=True).T[days.present.T].clip(0, 1)
         sequences = pc.list_parent_indices(batch["times"]).to_numpy()
         turbulent = chance > 0.5
-        scale = np.where(turbulent, days.scale.max(axis=0)[sequences], days.scale.min(axis=0)[sequences])
+        scale = days.scale[states.argmax(axis=1, keepdims=True).T[days.present.T], sequences]
         yield pa.record_batch(
             {
                 "symbol": batch["symbol"].take(sequences),
