@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources.schemas import DATASETS
+from tickloom.streaming.runner import start_batches, wait_for
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -67,12 +68,24 @@ def fx_message(offset: int, time: datetime, rate, pair=("USD", "EUR"), appended_
     return "_and_".join(pair), 0, offset, appended_at or at("12:00") + timedelta(seconds=offset), None, body.encode()
 
 
+def intraday_poll(number: int, marker: str, closes: dict[str, object], polled_at: datetime | None = None) -> tuple:
+    """A response for the symbol A, with a close for each time of day."""
+    series = {str(at(clock)): {"4. close": str(close)} for clock, close in closes.items()}
+    body = {"Meta Data": {"3. Last Refreshed": marker}, "Time Series (5min)": series}
+    return number, "A", polled_at or at("12:00"), 0, json.dumps(body)
+
+
+def fx_poll(number: int, time: datetime, rate, codes=("USD", "EUR"), polled_at: datetime | None = None) -> tuple:
+    keys = "1. From_Currency Code", "3. To_Currency Code", "5. Exchange Rate", "6. Last Refreshed"
+    body = {"Realtime Currency Exchange Rate": dict(zip(keys, (*codes, str(rate), str(time))))}
+    return number, "USD", "EUR", polled_at or at("12:00"), 0, json.dumps(body)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the datasets of a data folder."""
     with duckdb.connect() as connection:
-        for name in DATASETS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -90,6 +103,13 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, result), key=_sort_key)
 
 
+def streamed_rows(stream: DataFrame, progress: str) -> list[tuple]:
+    """What a stream delivers from its checkpoint on."""
+    rows = []
+    wait_for(start_batches(stream, lambda batch, label: rows.extend(rows_of(batch)), progress))
+    return rows_of(rows)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is not None, value) if not isinstance(value, float) else (True, 0) for value in row]
     return exact, [f"{value:.5e}" for value in row if isinstance(value, float)]

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark import cloudpickle
 
-from tests.support import at, frame, fx_message, rows_of, stock_message, write_datasets
+from tests.support import at, frame, fx_message, fx_poll, intraday_poll, rows_of, stock_message, write_datasets
 from tickloom import cli
 from tickloom.functions.recurrences import decayed_sums
 from tickloom.plans import catalog
@@ -82,16 +82,60 @@ def test_stream_follows_its_settings_and_compact_lists_what_it_replaced(spark, s
     assert store.currencies().read().count() == 2
 
 
-def test_the_example_settings_are_valid(spark, empty_dir, monkeypatch):
-    monkeypatch.setattr(settings, "kafka_messages", lambda spark, options: options)
-    example = (ROOT / "examples" / "market_app.toml").read_text()
-    app = settings.app_from_settings(spark, tomllib.loads(example.replace("hdfs:///market/data", empty_dir)))
-    assert app.stock_messages.isStreaming and "kafka.bootstrap.servers" in app.fx_messages
+def test_the_example_settings_are_valid_and_subscribe_at_the_broker(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(settings, "connector_messages", lambda spark, data_source, options: options)
+    listed = [("X", "fx", True, 7, None), ("Y", "fx", True, None, None), ("Z", "fx", False, 1, None)]
+    data_dir = write_datasets(tmp_path, feed_topics=[*listed, ("A", "stock", True, 1, None)])
+    example = (ROOT / "examples" / "market_app.toml").read_text().replace("hdfs:///market/store", store.path)
+    service = settings.service_from_settings(spark, tomllib.loads(example.replace("hdfs:///market/data", data_dir)))
+    assert service.polls["fx"].isStreaming and service.sources["stock"]("tables").isStreaming
+    assert service.sources["fx"]("tables") == {
+        "kafka.bootstrap.servers": "broker.example.com:9092",
+        "subscribe": "X,Y",
+        "startingOffsets": '{"X": {"0": 7}, "Y": {"0": -2}}',
+    }
+
+
+def test_one_settings_file_carries_polls_through_a_connector_to_every_sink(spark, store, tmp_path):
+    topics = f'{{ format = "parquet", options = {{ path = "{tmp_path}/topics" }} }}'
+    (tmp_path / "app.toml").write_text(f"""
+        store = "{store.path}"
+        archive = true
+        polls.stock.folder = "{tmp_path}/intraday_polls.parquet"
+        publish.stock = {topics}
+        sources.stock = {topics}
+        forward = {{ topic = "copy", format = "parquet", options = {{ path = "{tmp_path}/copy" }} }}
+    """)
+    for poll in (intraday_poll(20, "B", {"10:00": 2}), intraday_poll(10, "A", {"10:00": 1})):
+        write_datasets(tmp_path, intraday_polls=[poll])
+        cli.main(["stream", str(tmp_path / "app.toml")])
+    written = DataFolder(spark, store.path)
+    assert rows_of(written.read("stored_stocks")) == [("A", at("10:00"), 2.0, None)]
+    assert rows_of(written.read("tick_archive").select("archive_seq", "bar_value")) == [(0, 2.0), (1, 1.0)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/copy").select("topic", "source_offset")) == [("copy", 0), ("copy", 1)]
+
+
+def test_a_running_service_goes_on_publishing_and_consuming_after_expiry(spark, store, tmp_path):
+    polls = {"fx": {"folder": f"{write_datasets(tmp_path)}/fx_polls.parquet"}}
+    chosen = {"polls": polls, "sources": {"fx": {"published": True}}, "interval_seconds": 0.2, "expire_minutes": 60}
+    service = settings.service_from_settings(spark, {"store": store.path, **chosen})
+    streams = service.start()
+    try:
+        for number, polled_at in enumerate([at("09:00"), at("11:00"), at("10:00", 1)]):
+            write_datasets(tmp_path, fx_polls=[fx_poll(number, polled_at, 1.5, polled_at=polled_at)])
+            for stream in streams:
+                stream.processAllAvailable()
+            service.expire()
+    finally:
+        for stream in streams:
+            stream.stop()
+    assert rows_of(store.published("fx").read().select("poll_seq", "msg_offset")) == [(1, 1), (2, 2)]
+    assert store.currencies().read().count() == 3
 
 
 def test_a_misspelt_setting_is_an_error(spark):
     with pytest.raises(ValueError, match="stocks"):
-        settings.app_from_settings(spark, {"store": "unused", "sources": {"stocks": {}}})
+        settings.service_from_settings(spark, {"store": "unused", "sources": {"stocks": {}}})
 
 
 def test_messages_can_be_forwarded_through_a_connector(spark, store, tmp_path):

@@ -4,12 +4,22 @@ from datetime import UTC
 
 import pytest
 
-from tests.support import assert_same_rows, at, rows_of, run_sql, stock_message, write_datasets
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    rows_of,
+    run_sql,
+    stock_message,
+    streamed_rows,
+    write_datasets,
+)
 from tickloom.analytics.history import current_bars
-from tickloom.plans import archive, tables, topics, windows, windows_sql
+from tickloom.analytics.indicators import bollinger_bands
+from tickloom.plans import archive, stocks, tables, tables_sql, topics, topics_sql, windows, windows_sql
 from tickloom.sources.archive import ARCHIVED_TICKS
 from tickloom.sources.datasets import DataFolder
-from tickloom.sources.schemas import MESSAGES, TO_TABLE_NAMES
+from tickloom.sources.schemas import MESSAGES, TO_STORED_NAMES, TO_TABLE_NAMES
 from tickloom.sources.tables import KeyedTable
 
 
@@ -76,6 +86,34 @@ def test_retention_keeps_a_message_that_is_exactly_as_old_as_allowed(spark, stor
         assert rows_of(store.log("stock_messages", MESSAGES).read()) == messages[1:]
 
 
+def test_later_retention_rewrites_only_the_days_that_it_expires_from(spark, store, tmp_path):
+    times = [at("09:00"), at("11:00"), at("08:00", 1)]
+    messages = [stock_message("A", n, at("09:00"), 1.0, appended_at=time) for n, time in enumerate(times)]
+    data_dir, log, files = write_datasets(tmp_path, stock_messages=messages), store.log("stock_messages", MESSAGES), []
+    for clock in ("08:00", "10:00"):
+        topics.log_retention(spark, data_dir, store.path, as_of=at(clock, 1).replace(tzinfo=UTC))
+        files.append(set(log.read().inputFiles()))
+    assert streamed_rows(log.stream(), store.progress("reader")) == rows_of(log.read()) == messages[1:]
+    assert len(files[0] & files[1]) == 1 and len(log.obsolete_folders()) == 1
+
+
+def test_streams_merges_repairs_and_analyses_share_one_store(spark, store, awkward_dir):
+    for job in (
+        tables.stocks_stream_upsert,
+        tables.currencies_stream_upsert,
+        windows.currencies_stats_stream,
+        tables.currencies_merge,
+        tables.clustered_table_write,
+    ):
+        job(spark, awkward_dir, store.path)
+    merged = tables.stocks_merge(spark, awkward_dir, store.path).drop("action")
+    assert_same_rows(merged, run_sql(tables_sql.STOCKS_MERGE, awkward_dir).drop(["action"]))
+    bars = merged.union(tables.archive_repair(spark, awkward_dir, store.path)).withColumnsRenamed(TO_STORED_NAMES)
+    assert_same_rows(stocks.bollinger_bands(spark, store.path), bollinger_bands(bars))
+    quarantined = topics.message_quarantine(spark, awkward_dir, store.path)
+    assert_matches_sql(quarantined, topics_sql.MESSAGE_QUARANTINE, awkward_dir)
+
+
 def test_compaction_accounts_for_every_row_and_is_stable(spark, store, awkward_dir):
     for _ in range(2):
         compacted = archive.archive_compaction(spark, awkward_dir, store.path).withColumnsRenamed(TO_TABLE_NAMES)

@@ -6,13 +6,23 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows_of, run_sql, write_datasets
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    fx_poll,
+    intraday_poll,
+    rows_of,
+    run_sql,
+    write_datasets,
+)
 from tickloom.functions.decoding import json_members, json_type, zoned_time
-from tickloom.operators.json_fields import is_plain
-from tickloom.operators.messages import FEED_FIELDS, decode
+from tickloom.operators.messages import decode
 from tickloom.plans import ingest, ingest_sql
 from tickloom.session import scoped_settings
 from tickloom.sources.datasets import DataFolder
+from tickloom.sources.store import REJECTS
 from tickloom.streaming.publishers import FxPublisher, IntradayPublisher
 
 TIME = '"Timestamp": "2024-01-01 10:00:00.000"'
@@ -30,6 +40,10 @@ STOCK_CASES = [
     (f'{{{TIME}, "Value": 01.5, "Volume": 12}}', NOTHING),
     (f'{{{TIME}, "Value": 1.5, "Volume": 12', NOTHING),
     (f'{{{TIME}, "Value": 1.5, "Volume": 12}} and more', NOTHING),
+    (f"{{{TIME}}} and more }}", NOTHING),
+    (f"{{{TIME}}}{{{TIME}}}", NOTHING),
+    (f"{{{TIME}}}] {{}}", NOTHING),
+    (f'{{{TIME}, "Remark": "}}]", "More": [{{}}]}}', (at("10:00"), None, None)),
     (f"[{{{TIME}}}]", NOTHING),
     (f'{{{TIME}, "Remark": "not UTF-8: \xe9"}}', NOTHING),
     ("", NOTHING),
@@ -52,12 +66,25 @@ def test_a_code_is_any_json_string_and_nothing_else(spark):
     assert rows_of(decoded.select("number", "from_currency")) == list(enumerate(codes[:5] + [None] * 5))
 
 
-@pytest.mark.parametrize("feed", FEED_FIELDS)
-def test_plain_messages_are_read_just_as_the_json_parser_reads_them(spark, sample_dir, feed):
-    messages, plain = DataFolder(spark, sample_dir).read(f"{feed}_messages"), is_plain(FEED_FIELDS[feed])
-    padded = messages.withColumn("msg_value", F.concat(F.lit(b" "), "msg_value"))
-    assert messages.where(plain).count() > 0.9 * messages.count() and padded.where(plain).isEmpty()
-    assert rows_of(decode(messages, feed).drop("msg_value")) == rows_of(decode(padded, feed).drop("msg_value"))
+def test_text_after_a_payload_makes_it_malformed(spark, store, tmp_path):
+    *poll, payload = fx_poll(0, at("10:00"), 1.5)
+    endings = [" \n", " junk }", payload, f",{payload}", "] junk }", "}"]
+    data_dir = write_datasets(tmp_path, fx_polls=[(n, *poll[1:], payload + end) for n, end in enumerate(endings)])
+    ingest.payload_rejects(spark, data_dir, store.path)
+    written = store.log("rejects/all", f"feed string, {REJECTS}").read().select("poll_seq", "reason", "payload")
+    assert rows_of(written) == [(n, "malformed", payload + end) for n, end in enumerate(endings) if n]
+
+
+def test_codes_that_are_not_strings_and_rates_that_overflow_are_not_published(spark, tmp_path):
+    cases = [((840, "7"), 1.5), (({"a": 1}, True), 1.5), (("USD", "EUR"), "1e999")]
+    polls = [fx_poll(number, at("10:00"), rate, codes) for number, (codes, rate) in enumerate(cases)]
+    published = ingest.fx_publish(spark, write_datasets(tmp_path, fx_polls=polls)).select("poll_seq", "message")
+    time = {"Last Refreshed": "2024-01-01 10:00:00.000"}
+    assert [json.loads(message) for _, message in rows_of(published)] == [
+        {"To Currency Code": "7", "Exchange Rate": 1.5, **time},
+        {"Exchange Rate": 1.5, **time},
+        {"From Currency Code": "USD", "To Currency Code": "EUR", **time},
+    ]
 
 
 def test_json_types_follow_the_spelling_not_the_content(spark):
@@ -116,13 +143,17 @@ def test_published_quotes(spark, store, data_dir):
     assert_same_rows(FxPublisher(store).rejects.read().drop("payload"), rejects)
 
 
-def test_the_gate_passes_any_change_and_sets_aside_polls_that_land_too_late(spark, store, tmp_path):
-    def poll(number, marker):
-        body = {"Meta Data": {"3. Last Refreshed": marker}, "Time Series (5min)": {"2024-01-01 10:00:00": {}}}
-        return number, "A", at("12:00"), 0, json.dumps(body)
+@pytest.mark.parametrize("markers", ["ABC", "ABA", "AAB"])
+def test_a_poll_that_lands_late_gives_the_table_and_rejects_of_a_fresh_run(spark, store, tmp_path, markers):
+    first, late, last = (
+        intraday_poll(10 * n, marker, {"10:00": n, f"11:0{n}": n}) for n, marker in enumerate(markers, start=1)
+    )
+    for batch in ([first, last], [late, last]):
+        data_dir = write_datasets(tmp_path, intraday_polls=batch)
+        resumed = ingest.polls_to_stocks(spark, data_dir, store.path)
+    assert_matches_sql(resumed, ingest_sql.POLLS_TO_STOCKS, data_dir)
 
-    for batch in ([poll(10, "A")], [poll(20, "A"), poll(30, "B")], [poll(25, "A"), poll(40, "A")]):
-        ingest.intraday_publish(spark, write_datasets(tmp_path, intraday_polls=batch), store.path)
     publisher = IntradayPublisher(store)
-    assert rows_of(publisher.log.read().select("poll_seq", "msg_offset")) == [(10, 0), (30, 1), (40, 2)]
-    assert rows_of(publisher.rejects.read().select("poll_seq", "reason")) == [(20, "unchanged"), (25, "superseded")]
+    rejects = run_sql(f"SELECT * EXCLUDE (feed) FROM ({ingest_sql.PAYLOAD_REJECTS})", data_dir)
+    assert_same_rows(publisher.rejects.read().drop("payload"), rejects)
+    assert rows_of(publisher.log.read().select("msg_offset")) == [(n,) for n in range(2 * (3 - len(rejects)))]

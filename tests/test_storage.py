@@ -1,5 +1,6 @@
 """Logs, keyed tables, the archive and scratch space."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_data import SYMBOLS
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, at, frame, rows_of, streamed_rows
 from tickloom.plans import tables
 from tickloom.session import scoped_settings
+from tickloom.sources import tables as storage
 from tickloom.sources.archive import read_archive, write_archive
 from tickloom.sources.datasets import DataFolder
 from tickloom.sources.store import CURRENCIES, STOCKS
@@ -70,6 +72,43 @@ def test_a_label_counts_only_once_its_write_is_complete(spark, store):
     assert [value for _, value in rows_of(log.read())] == [0, 2, 3, 4]
 
 
+def test_a_long_run_of_batches_keeps_few_parts_and_leaves_other_days_alone(spark, store, monkeypatch):
+    monkeypatch.setattr(storage, "FOLD_PARTS", 3)
+    table, expected = store.table("t", replace(STOCKS, present_if="volume > 0")), {}
+    table.upsert(frame(spark, [("old", at("10:00", -1), 0.0, 1)], STOCKS.schema))
+    (untouched,) = table.read().inputFiles()
+    for batch in range(29):
+        expected[batch % 7] = row = (f"S{batch % 7}", at("10:00"), float(batch), batch % 4)
+        table.upsert(frame(spark, [row], STOCKS.schema))
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 1 + 2 * 3
+
+    assert_same_rows(table.read(table.days()[1:]), [row for row in expected.values() if row[3]])
+    assert table.read(table.days()[:1]).inputFiles() == [untouched]
+    assert not any(folder in file for folder in table.obsolete_folders() for file in table.read().inputFiles())
+
+
+def test_an_empty_batch_leaves_nothing_behind(spark, store):
+    table = store.table("t", STOCKS)
+    assert table.upsert(frame(spark, [], STOCKS.schema), "batch-1").isEmpty()
+    assert not list(Path(table.path).glob("segment*"))
+
+
+def test_readers_get_each_kept_row_once_however_the_log_is_rewritten(spark, store, monkeypatch):
+    monkeypatch.setattr(storage, "FOLD_PARTS", 2)
+    schema = "time timestamp, value int"
+    log, rows = store.log("log", schema, time="time"), [(at("10:00", value // 3), value) for value in range(5)]
+    log.append(frame(spark, rows[:2], schema))
+    assert streamed_rows(log.stream("early"), store.progress("early")) == rows[:2]
+
+    log.append(frame(spark, rows[2:4], schema))
+    log.remove(lambda held: held.withColumn("old", F.col("value") < 1), "old")
+    assert streamed_rows(log.stream("late"), store.progress("late")) == rows_of(log.read()) == rows[1:4]
+
+    log.append(frame(spark, rows[4:], schema))
+    assert streamed_rows(log.stream("early"), store.progress("early")) == rows[2:]
+    assert streamed_rows(log.stream("late"), store.progress("late")) == rows[4:]
+
+
 def test_a_folder_cannot_be_reopened_with_another_schema(store):
     store.table("t", PLAIN)
     with pytest.raises(ValueError, match="another schema"):
@@ -91,7 +130,7 @@ def test_clustered_tables_hold_the_input_once_in_key_order_however_often_written
     data = DataFolder(spark, awkward_dir)
     inputs = [("stocks", STOCKS, data.stocks_table()), ("currencies", CURRENCIES, data.currencies_table())]
     for name, spec, source in inputs:
-        written = store.table(name, spec).read()
+        written = store.table(f"clustered/{name}", spec).read()
         assert_same_rows(written, source)
         files = [pq.ParquetFile(urlparse(file).path).read(list(spec.keys)).to_pylist() for file in written.inputFiles()]
         keys = [key for file in sorted([tuple(row.values()) for row in file] for file in files) for key in file]

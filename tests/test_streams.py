@@ -1,8 +1,10 @@
 """Streams over several batches: restarts, crashes half-way through a batch, and late data."""
 
+import os
 import time
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import count
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -24,9 +26,11 @@ from tickloom.operators.anchors import anchor_breaks
 from tickloom.plans import (
     archive_sql,
     catalog,
+    ingest,
     ingest_sql,
     live,
     live_sql,
+    service_sql,
     tables,
     tables_sql,
     topics_sql,
@@ -62,6 +66,7 @@ STREAMS = {
     "fx_move_alerts_stream": (live_sql.FX_MOVE_ALERTS_STREAM, ["fx_messages"], by_arrival),
     "snapshot_change_gate_stream": (ingest_sql.SNAPSHOT_CHANGE_GATE_STREAM, ["intraday_polls"], by_poll),
     "polls_to_stocks": (ingest_sql.POLLS_TO_STOCKS, ["intraday_polls"], by_poll),
+    "published_topics_stream": (service_sql.PUBLISHED_TOPICS_STREAM, ["fx_polls"], by_poll),
 }
 
 
@@ -125,6 +130,68 @@ def test_open_windows_and_the_watermark_survive_a_crash(spark, store, awkward_di
     assert spark.read.parquet(store.folder("currencies_stats")).count() == result.count()
 
 
+def test_every_table_of_the_currency_chain_survives_crashes_and_repeated_polls(spark, store, tmp_path):
+    polls = awkward_datasets()["fx_polls"]
+    data_dir = write_datasets(tmp_path, fx_polls=polls)
+    for name in ("fx_log", "currencies"):
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="planned crash"):
+            crash_after_write(patch, 1, name)
+            ingest.polls_to_currency_tables(spark, data_dir, store.path)
+    stats = ingest.polls_to_currency_tables(spark, write_datasets(tmp_path, fx_polls=polls[::3]), store.path)
+
+    assert_matches_sql(stats, ingest_sql.POLLS_TO_CURRENCY_TABLES, data_dir)
+    assert_matches_sql(store.currencies().read(), ingest_sql.POLLED_CURRENCIES, data_dir)
+    quarantined = store.quarantine("fx").read().join(store.published("fx").read(), ["topic", "msg_offset"])
+    assert_matches_sql(quarantined.select("poll_seq"), ingest_sql.KEYLESS_QUOTE_POLLS, data_dir)
+    assert store.published("fx").read().count() + store.rejects("fx").read().count() == len(set(polls))
+
+
+def test_the_application_survives_a_crash_of_one_writer(spark, store, awkward_dir):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="planned crash"):
+        crash_after_write(patch, 1, "stocks")
+        tables.market_stream_app(spark, awkward_dir, store.path)
+    inventory = tables.market_stream_app(spark, awkward_dir, store.path)
+    assert_matches_sql(inventory, tables_sql.MARKET_STREAM_APP, awkward_dir)
+
+
+def test_a_resumed_replay_takes_in_what_has_landed_since(spark, store, tmp_path):
+    clocks = ["10:00", "11:00", "12:00", "10:01", "13:00"]
+    messages = [fx_message(n, at(clock), 1.0 + n, appended_at=at("12:00", n)) for n, clock in enumerate(clocks)]
+    for batch in (messages[:2], messages[2:], []):
+        written = windows.currencies_stats_late_data(spark, write_datasets(tmp_path, fx_messages=batch), store.path)
+    assert rows_of(written.select("start_time", "max_exchange_rate")) == [(at(f"1{n}:00"), 1.0 + n) for n in range(3)]
+
+
+def test_quotes_before_1970_count_and_even_a_tiny_stream_keeps_its_state_on_disk(spark, store, tmp_path):
+    times = [datetime(1600, 1, 1, 0, 20), datetime(1969, 12, 31, 23, 59), at("10:00")]
+    data_dir = write_datasets(tmp_path, fx_messages=[fx_message(n, time, 2.0) for n, time in enumerate(times)])
+    assert rows_of(windows.currencies_stats_stream(spark, data_dir, store.path)) == [
+        ("USD", "EUR", datetime(1600, 1, 1, 0, 15), datetime(1600, 1, 1, 0, 30), 2.0, 2.0, 0.0),
+        ("USD", "EUR", datetime(1969, 12, 31, 23, 45), datetime(1970, 1, 1), 2.0, 2.0, 0.0),
+    ]
+    assert "RocksDBStateStoreProvider" in Path(store.progress("currencies_stats"), "offsets", "0").read_text()
+
+
+def test_a_file_that_lands_with_an_old_modification_time_is_read(spark, store, tmp_path):
+    data_dir = write_datasets(tmp_path, stock_messages=[stock_message("A", 0, at("10:00"), 1.0)])
+    tables.stocks_stream_upsert(spark, data_dir, store.path)
+    folder = tmp_path / "stock_messages.parquet"
+    earlier = set(folder.iterdir())
+    write_datasets(tmp_path, stock_messages=[stock_message("A", 1, at("10:05"), 2.0)])
+    (backfill,) = set(folder.iterdir()) - earlier
+    os.utime(backfill, (1, 1))
+    assert tables.stocks_stream_upsert(spark, data_dir, store.path).count() == 2
+
+
+def test_two_quotes_far_apart_rewrite_only_the_bars_that_they_price(spark, store, tmp_path):
+    bars = [stock_message("A", n, at("00:00") + timedelta(minutes=5 * n), 1.0) for n in range(500)]
+    live.stock_fx_join_stream(spark, write_datasets(tmp_path, stock_messages=bars), store.path)
+    quotes = [fx_message(0, at("01:00"), 2.0), fx_message(1, at("07:00", 1), 3.0)]
+    priced = live.stock_fx_join_stream(spark, write_datasets(tmp_path, fx_messages=quotes), store.path)
+    assert priced.where("value_eur is not null").count() == 8
+    assert spark.read.parquet(store.folder("priced_bars")).count() == 500 + 8
+
+
 def test_a_late_quote_counts_until_its_window_closes_and_always_reaches_the_table(spark, tmp_path):
     batches = [
         [("10:00", 1.0), ("10:10", 1.5), ("10:05", 2.0)],

@@ -18,8 +18,7 @@ def prices_in_currencies(
     bars: DataFrame, quotes: DataFrame, currencies: Sequence[str], max_age: timedelta = DAY
 ) -> DataFrame:
     """Every priced bar in each of ``currencies``, at the latest quote at most ``max_age`` older; null without one."""
-    rates = usable_quotes(_dollar_quotes(quotes, currencies))
-    rates = rates.selectExpr("to_currency as currency", "quote_time", "exchange_rate")
+    rates = dollar_rates(quotes, currencies)
     priced = with_rates_in_force(priced_bars(bars).drop("volume"), "bar_time", rates, currencies, max_age)
     converted = "double(bar_value) * exchange_rate as converted_value"
     return priced.selectExpr("symbol", "bar_time", "currency", "quote_time", "exchange_rate", converted)
@@ -39,6 +38,12 @@ def fx_sensitivity(bars: DataFrame, quotes: DataFrame, currencies: Sequence[str]
     return fitted.where(F.col("observations") >= min_hours)
 
 
+def dollar_rates(quotes: DataFrame, currencies: Sequence[str]) -> DataFrame:
+    """The usable quotes of the dollar against ``currencies``, as ``currency``, ``quote_time`` and ``exchange_rate``."""
+    rates = usable_quotes(_dollar_quotes(quotes, currencies))
+    return rates.selectExpr("to_currency as currency", "quote_time", "exchange_rate")
+
+
 def _dollar_quotes(quotes: DataFrame, currencies: Sequence[str]) -> DataFrame:
     return quotes.where((F.col("from_currency") == PRICE_CURRENCY) & F.col("to_currency").isin(*currencies))
 

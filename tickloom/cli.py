@@ -1,4 +1,4 @@
-"""The command line: list and run jobs, run the streaming application, read the archive and compact tables."""
+"""The command line: list and run jobs, run the streaming service, read the archive and compact tables."""
 
 import argparse
 import inspect
@@ -12,7 +12,7 @@ from tickloom.plans import catalog
 from tickloom.session import build_session
 from tickloom.sources.archive import read_archive
 from tickloom.sources.tables import KeyedTable
-from tickloom.streaming.settings import app_from_settings
+from tickloom.streaming.settings import service_from_settings
 
 # The job parameters that can be given as options of "run".
 _JOB_OPTIONS = {
@@ -46,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
         run.add_argument(_flag(name), **details)
     run.set_defaults(command=_run)
 
-    stream = commands.add_parser("stream", help="run the streaming application")
+    stream = commands.add_parser("stream", help="run the publishers and consumers that a settings file names")
     stream.add_argument("settings", type=Path, metavar="SETTINGS_TOML")
     stream.set_defaults(command=_stream)
 
@@ -94,7 +94,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     settings = tomllib.loads(options.settings.read_text())
-    app_from_settings(build_session(options.master), settings).run()
+    service_from_settings(build_session(options.master), settings).run()
 
 
 def _compact(options: argparse.Namespace) -> None:

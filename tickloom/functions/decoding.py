@@ -16,9 +16,17 @@ TROUBLE = "_trouble"
 
 
 def object_text(raw: Column) -> Column:
-    """Bytes or text fit for the JSON functions, which would overlook bad UTF-8 and text after the last brace."""
+    """Bytes or text fit for the JSON functions, which would overlook bad UTF-8 and whatever follows the object."""
     text = raw.cast("string")
-    return F.when(F.is_valid_utf8(text) & (text.endswith("}") | text.rlike(r"\}\s*\z")), text)
+
+    def length_as_array(ending: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
+
+    # Nothing can follow an object whose only closing brace is the last character. Any other must be the one element of
+    # an array put around it, and must not close that array itself.
+    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    stands_alone = (length_as_array("]") == 1) & (~text.contains("]") | (length_as_array(",0]") == 2))
+    return F.when(F.is_valid_utf8(text) & (ends_at_first_brace | stands_alone), text)
 
 
 def utc_time(text: Column) -> Column:
@@ -48,14 +56,14 @@ def readable_integer(text: Column, data_type: str = "bigint") -> Column:
     return text.try_cast(data_type)
 
 
-def readable_string(text: Column, document: Column, key: str) -> Column:
-    """``text``, extracted from ``document`` under ``key``, provided that it was a JSON string there.
+def readable_string(text: Column, document: Column, *keys: str) -> Column:
+    """``text``, extracted from ``document`` under the nested ``keys``, provided that it was a JSON string there.
 
     Extraction turns numbers, booleans and containers into text as well. Only text that could be one of those
     makes this look at the document again.
     """
     suspect = text.rlike(r"\A(?:[-\d\[{]|true\z|false\z)")
-    member = F.try_variant_get(F.try_parse_json(document), f'$["{key}"]', "variant")
+    member = F.try_variant_get(F.try_parse_json(document), "$" + "".join(f'["{key}"]' for key in keys), "variant")
     return F.when(~suspect | (F.schema_of_variant(member) == "STRING"), text)
 
 

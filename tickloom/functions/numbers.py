@@ -12,9 +12,9 @@ def is_finite_positive(name: str) -> Column:
     return (number > 0) & (number < _INFINITY)
 
 
-def finite_or_null(name: str) -> Column:
+def finite_or_null(number: Column | str) -> Column:
     """A column with NaN and the infinities replaced by null."""
-    return F.when(F.abs(name) < _INFINITY, F.col(name))
+    return F.when(F.abs(number) < _INFINITY, F.col(number) if isinstance(number, str) else number)
 
 
 def relative_change(old: Column | str, new: Column | str) -> Column:

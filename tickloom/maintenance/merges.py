@@ -1,36 +1,52 @@
 """Applying a message log, a quarantine or the archive to tables that already hold data."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.analytics.history import current_bars
-from tickloom.operators.messages import keyed_messages, keyless_messages, with_declared_case
-from tickloom.operators.ranges import time_span
-from tickloom.operators.upserts import changes, last_write_wins
+from tickloom.operators.messages import keyed_and_keyless, keyed_messages, with_declared_case
+from tickloom.operators.ranges import days_of
 from tickloom.operators.window_stats import refreshed_stats
 from tickloom.session import side_by_side
 from tickloom.sources.tables import AppendLog, KeyedTable
 from tickloom.sources.workspace import materialize
 
+_STORED_LABEL = "stored"
+
+
+def load_once(table: KeyedTable, stored: DataFrame) -> KeyedTable:
+    """Lay ``stored`` rows beneath whatever messages write to ``table``, before or after, unless that was done already."""
+    if not table.is_written(_STORED_LABEL):
+        table.upsert(stored, _STORED_LABEL)
+    return table
+
 
 def merge_messages(
-    table: KeyedTable, messages: DataFrame, feed: str, order: Sequence[str], quarantine: AppendLog
+    table: KeyedTable, messages: DataFrame, feed: str, quarantine: AppendLog, *, whole_table: bool = False
 ) -> DataFrame:
-    """Apply each key's last message by ``order`` to ``table``; return the changes with ``action`` and ``old`` values.
+    """Apply each key's last message to ``table``; return the keys' rows with their ``action`` and ``old`` values.
 
-    Only the log's span of time is read, and only rows that differ are written. They become visible all at once, so a
-    merge that stops leaves the table as it was, and one that is repeated finds nothing to change.
+    Only the log's days are read, unless the rows of the ``whole_table`` are asked for, and only messages that are newer
+    than the table's are written. They become visible all at once, so a merge that stops leaves the table as it was,
+    and one that is repeated finds nothing to change.
     """
-    decoded = keyed_messages(messages, feed).select(*table.spec.columns, *order)
-    incoming, _ = side_by_side(
-        table.spark,
-        lambda: materialize(last_write_wins(decoded, table.spec.keys, order).drop(*order)),
-        lambda: quarantine.append_missing(keyless_messages(messages, feed)),
-    )
-    made = materialize(changes(table.read().where(time_span(incoming, "time")), incoming, table.spec.keys))
-    table.upsert(made)
-    return made
+    keys, version = list(table.spec.keys), table.spec.version
+    values = [name for name in table.spec.columns if name not in (*keys, *version)]
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*keys, F.struct(*values).alias(name), F.struct(*version).alias(f"{name}_version"))
+
+    def compare(keyed: DataFrame) -> DataFrame:
+        current = table.read(None if whole_table else days_of(keyed, "time"), with_version=True)
+        both = side(table.latest(keyed), "new").join(side(current, "old"), keys, "full" if whole_table else "left")
+        return materialize(both.withColumn("applies", F.expr("old is null or new_version > old_version")))
+
+    with keyed_and_keyless(messages, feed) as (keyed, keyless):
+        compared, _ = side_by_side(table.spark, lambda: compare(keyed), lambda: quarantine.append_missing(keyless))
+    table.upsert(compared.where("applies").select(*keys, "new.*", "new_version.*"))
+    action = "case when old is null then 'inserted' when applies and not new <=> old then 'updated' else 'unchanged' end"
+    merged = (f"if(applies, new.{name}, old.{name}) as {name}" for name in values)
+    return compared.selectExpr(*keys, *merged, f"{action} as action", "old")
 
 
 def replay_quarantine(table: KeyedTable, quarantine: AppendLog, feed: str) -> DataFrame:
@@ -38,12 +54,13 @@ def replay_quarantine(table: KeyedTable, quarantine: AppendLog, feed: str) -> Da
 
     They keep their place in the log, so in a streamed table they displace no later write.
     """
-    return table.upsert(keyed_messages(with_declared_case(quarantine.read(), feed), feed))
+    return table.upsert(keyed_messages(with_declared_case(quarantine.read(), feed), feed)).drop("poll_seq")
 
 
 def restore_from_archive(stocks: KeyedTable, archived_ticks: DataFrame) -> DataFrame:
     """Insert the archived bars that the stocks table lacks, and return them. Bars that it holds stay as they are."""
-    return stocks.upsert(current_bars(archived_ticks).join(stocks.read(), list(stocks.spec.keys), "left_anti"))
+    missing = current_bars(archived_ticks).join(stocks.read(), list(stocks.spec.keys), "left_anti")
+    return stocks.upsert(missing).drop(*stocks.spec.version)
 
 
 def refresh_stats(stats: KeyedTable, currencies: DataFrame, updates: DataFrame) -> DataFrame:

@@ -3,19 +3,29 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.joins import lookup_join
 from tickloom.operators.topics import offset_masks, with_expiry
 from tickloom.sources.tables import AppendLog
+from tickloom.sources.workspace import materialize_counted
 
 
-def apply_retention(messages: DataFrame, topics: DataFrame, as_of: Column, target: AppendLog) -> DataFrame:
-    """Leave exactly the unexpired messages in ``target``, each once, and report per topic what was kept and expired.
+def newest_time(rows: DataFrame, time: str) -> Column:
+    """The greatest ``time`` of ``rows`` as a literal; null without rows, at which nothing has expired."""
+    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(F.max(time))).first()[0]).cast("bigint"))
+
+
+def expire(log: AppendLog, topics: DataFrame, as_of: Column) -> None:
+    """Drop a log's messages that have outlived their topic's retention. Days without any are not rewritten."""
+    log.remove(lambda messages: with_expiry(messages, topics, as_of), "expired")
+
 
-    ``messages`` may be the contents of ``target`` itself.
-    """
+def apply_retention(messages: DataFrame, topics: DataFrame, as_of: Column, target: AppendLog) -> DataFrame:
+    """Expire ``target``, add the unexpired ``messages`` that it lacks, and report what was kept and expired by topic."""
+    expire(target, topics, as_of)
     assessed = with_expiry(messages, topics, as_of)
-    kept = target.replace(assessed.where("not expired").dropDuplicates(["topic", "msg_offset"]))
+    target.append(_unheld(assessed.where("not expired"), target.read()))
     expired = assessed.where("expired").select("topic", "msg_offset", "expired")
-    both = expired.union(kept.select("topic", "msg_offset", F.lit(False)))
+    both = expired.union(target.read().select("topic", "msg_offset", F.lit(False)))
     return (
         offset_masks(both, ["topic", "expired"], F.min("msg_offset").alias("first_offset"))
         .groupBy("topic")
@@ -25,3 +35,15 @@ def apply_retention(messages: DataFrame, topics: DataFrame, as_of: Column, targe
             F.expr("min(first_offset) filter (where not expired) as first_kept_offset"),
         )
     )
+
+
+def _unheld(messages: DataFrame, held: DataFrame) -> DataFrame:
+    """The ``messages`` that are not ``held``, each once. Only those in a range of offsets with repeats are shuffled."""
+    keys = ["topic", "word"]
+    offered = offset_masks(messages, ["topic"], F.count("*").alias("copies")).where("copies > messages")
+    known = offset_masks(held, ["topic"]).select(*keys, "mask").join(offered.select(*keys, "copies"), keys, "full")
+    known, size = materialize_counted(known)
+    ranged = messages.withColumn("word", F.shiftright("msg_offset", 6))
+    marked = lookup_join(ranged, known, keys, "left", lookup_rows=size, fine_keys=True)
+    new = marked.where("mask is null or getbit(mask, int(msg_offset & 63)) = 0")
+    return new.where("copies is null").union(new.where("copies is not null").dropDuplicates(["topic", "msg_offset"]))

@@ -1,6 +1,5 @@
 """What the topic logs hold, lack and repeat."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.decoding import json_members, json_type, object_text
 from tickloom.functions.times import utc_date
-from tickloom.operators.json_fields import Field, is_plain
+from tickloom.operators.json_fields import Field
 from tickloom.operators.messages import FEED_FIELDS, FX_FIELDS, STOCK_FIELDS, both_feeds, pair_topic, with_event_time
 from tickloom.operators.sequences import with_previous
 from tickloom.operators.topics import is_consumed, offset_masks, subscribed_messages
@@ -94,22 +93,16 @@ def schema_drift(stock_messages: DataFrame, fx_messages: DataFrame) -> DataFrame
 
 
 def _sent_keys(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Keys and types per topic and kind of message. All plain messages are of one kind, and need no parsing."""
-    example = json.dumps({field.json_key: "" if field.is_quoted else 0 for field in fields})
-    unusual = F.when(~is_plain(fields), F.coalesce(object_text(F.col("msg_value")), F.lit("")))
-    kinds = (
-        offset_masks(
-            messages.where("msg_value is not null"),
-            ["topic", unusual.alias("unusual")],
-            F.min("appended_at").alias("first"),
-            F.max("appended_at").alias("last"),
-        )
-        .groupBy("topic", "unusual")
+    """Keys and types per topic and shape of message. Messages are folded by shape before their keys become rows."""
+    members = F.map_entries(json_members(object_text(F.col("msg_value"))))
+    typed = F.transform(members, lambda m: F.struct(m.key.alias("json_key"), json_type(m.value).alias("json_type")))
+    shaped = messages.where("msg_value is not null").withColumn("shape", F.array_distinct(typed))
+    shapes = (
+        offset_masks(shaped, ["topic", "shape"], F.min("appended_at").alias("first"), F.max("appended_at").alias("last"))
+        .groupBy("topic", "shape")
         .agg(F.sum("messages").alias("sent"), F.min("first").alias("first"), F.max("last").alias("last"))
     )
-    members = F.map_entries(json_members(F.coalesce("unusual", F.lit(example))))
-    typed = F.transform(members, lambda m: F.struct(m.key.alias("json_key"), json_type(m.value).alias("json_type")))
-    keys = kinds.select("topic", "sent", "first", "last", F.inline(F.array_distinct(typed)))
+    keys = shapes.select("topic", "sent", "first", "last", F.inline("shape"))
     return keys.withColumn("declared", F.col("json_key").isin([field.json_key for field in fields]))
 
 

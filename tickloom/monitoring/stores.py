@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.numbers import finite_or_null
 from tickloom.functions.times import BAR_LENGTH, micros, period_number, utc_date
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.messages import pair_topic
@@ -27,6 +28,17 @@ def table_inventory(stocks: DataFrame, currencies: DataFrame, currencies_stats:
     )
 
 
+def sink_totals(**sinks: DataFrame) -> DataFrame:
+    """Per sink and instrument: its rows, their last time and the sum of their finite numbers.
+
+    Each sink is given as three columns: the instrument, the time and the number.
+    """
+    entries = (rows.toDF("instrument", "time", "number").withColumn("sink", F.lit(name)) for name, rows in sinks.items())
+    groups = reduce(DataFrame.union, entries).groupBy("sink", "instrument")
+    total = F.sum(finite_or_null("number"))
+    return groups.agg(F.count("*").alias("row_count"), F.max("time").alias("last_time"), total.alias("total"))
+
+
 def key_ranges(stocks: DataFrame, currencies: DataFrame) -> DataFrame:
     """Per table and value of its first key column: the number of rows and the rest of the first and last key."""
     stock_keys = stocks.select(F.lit("stocks"), "symbol", F.lit(None).cast("string"), "time")

@@ -6,29 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.decoding import (
-    object_text,
-    readable_integer,
-    readable_number,
-    readable_string,
-    readable_time,
-    utc_time,
-)
+from tickloom.functions.decoding import object_text, readable_integer, readable_number, readable_string, readable_time
 from tickloom.operators.projections import computed_once
 
-_WHOLE_NUMBER = r"(?:[1-9]\d*+|0)"
-
-# The types that a field may have, each with the simplest spelling of its values in JSON.
-_PLAIN_VALUES = {
-    "timestamp": r'"\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\.\d++"',
-    "float": rf"{_WHOLE_NUMBER}\.\d++",
-    "double": rf"{_WHOLE_NUMBER}\.\d++",
-    "int": _WHOLE_NUMBER,
-    "bigint": _WHOLE_NUMBER,
-    "string": r'"\w*+"',
-    "raw": r'"[\w :.-]*+"',
-}
-
 
 class Field(NamedTuple):
     """A JSON key of a message, the column it becomes, and whether it is part of the table's key.
@@ -41,48 +21,15 @@ class Field(NamedTuple):
     data_type: str
     in_key: bool = False
 
-    @property
-    def is_quoted(self) -> bool:
-        return _PLAIN_VALUES[self.data_type].startswith('"')
-
-
-def is_plain(fields: Sequence[Field]) -> Column:
-    """Whether ``msg_value`` holds just ``fields``, in order and simply spelled, as nearly every message does."""
-    members = ", ?+".join(rf'"\Q{field.json_key}\E": ?+{_PLAIN_VALUES[field.data_type]}' for field in fields)
-    return F.col("msg_value").cast("string").rlike(r"\A\{" + members + r"\}\z")
-
 
 def expand_fields(messages: DataFrame, fields: Sequence[Field], only: Sequence[str] | None = None) -> DataFrame:
-    """Add a typed column per field of ``msg_value``, or per field named in ``only``; null if absent or unreadable.
-
-    Plain messages are cut apart at their delimiters, which gives the same values as the JSON parser that reads the
-    others, in half the time.
-    """
+    """Add a typed column per field of ``msg_value``, or per field named in ``only``; null if absent or unreadable."""
     wanted = [field for field in fields if only is None or field.name in only]
-    plain, document = F.col("_plain"), object_text(F.col("msg_value"))
-    texts = [f"_{field.name}_text" for field in wanted]
-    parse = F.json_tuple(F.when(~plain, document), *(field.json_key for field in wanted))
-    parsed = messages.select("*", is_plain(fields).alias("_plain")).select("*", parse.alias(*texts))
-    typed = {
-        field.name: F.when(plain, _cut_out(field, fields)).otherwise(_checked(field, F.col(text), document))
-        for field, text in zip(wanted, texts)
-    }
-    return computed_once(parsed, **typed).drop("_plain", *texts)
-
-
-def _cut_out(field: Field, fields: Sequence[Field]) -> Column:
-    """A field of a plain message, found by counting quotation marks: two per key and two per quoted value."""
-    marks = sum(4 if passed.is_quoted else 2 for passed in fields[: fields.index(field) + 1])
-    if field.is_quoted:
-        text = _text_before_mark(marks)
-        return utc_time(text) if field.data_type == "timestamp" else text
-    after_colon = F.substring_index(_text_before_mark(marks + 1), ":", -1)
-    return F.substring_index(after_colon, "}" if field == fields[-1] else ",", 1).try_cast(field.data_type)
-
-
-def _text_before_mark(number: int) -> Column:
-    """What stands between a message's quotation mark ``number``, or else its end, and the mark before that."""
-    return F.expr(f"""substring_index(substring_index(string(msg_value), '"', {number}), '"', -1)""")
+    document, texts = F.col("msg_value").cast("string"), [f"_{field.name}_text" for field in wanted]
+    members = F.json_tuple(object_text(document), *(field.json_key for field in wanted))
+    parsed = messages.select("*", members.alias(*texts))
+    typed = {field.name: _checked(field, F.col(text), document) for field, text in zip(wanted, texts)}
+    return computed_once(parsed, **typed).drop(*texts)
 
 
 def _checked(field: Field, text: Column, document: Column) -> Column:

@@ -1,12 +1,15 @@
 """Encoding and decoding topic messages. The transformations take batch and streaming DataFrames alike."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.decoding import object_text
+from tickloom.functions.numbers import finite_or_null
 from tickloom.operators.json_fields import Field, expand_fields
+from tickloom.session import cached
 from tickloom.sources.schemas import ARRIVAL_ORDER, MESSAGE_COLUMNS, PAIR
 
 # The wire formats of the two feeds.
@@ -38,7 +41,8 @@ def both_feeds(stock_rows: DataFrame, fx_rows: DataFrame) -> DataFrame:
 
 
 def encode(fields: Sequence[Field], **values: Column) -> Column:
-    """A message's JSON text, from one value per field name. Null values are left out."""
+    """A message's JSON text, from one value per field name. Nulls, and numbers that JSON lacks, are left out."""
+    values |= {field.name: finite_or_null(values[field.name]) for field in fields if field.data_type == "float"}
     return F.to_json(F.struct(*(values[field.name].alias(field.json_key) for field in fields)))
 
 
@@ -104,6 +108,16 @@ def keyless_messages(messages: DataFrame, feed: str) -> DataFrame:
     return faulty_messages(expand_fields(keyless, fields, [field.name for field in fields if not field.in_key]), fields)
 
 
+@contextmanager
+def keyed_and_keyless(messages: DataFrame, feed: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """:func:`keyed_messages`, without their raw bytes, and :func:`keyless_messages`, from decoding each message once."""
+    fields = FEED_FIELDS[feed]
+    is_keyless = ~has_key(fields)
+    raw = {name: F.when(is_keyless, F.col(name)) for name in ("msg_key", "msg_value")}
+    with cached(decode(messages, feed).withColumns(raw)) as decoded:
+        yield decoded.where(~is_keyless), faulty_messages(decoded.where(is_keyless), fields)
+
+
 def with_declared_case(messages: DataFrame, feed: str) -> DataFrame:
     """The messages that are JSON text, with a feed's keys respelled as declared wherever only their case differs."""
     text = object_text(F.col("msg_value"))

@@ -9,6 +9,7 @@ from tickloom.functions.decoding import (
     parse_json,
     readable_integer,
     readable_number,
+    readable_string,
     readable_time,
     zoned_time,
 )
@@ -60,8 +61,8 @@ def inspect_fx(polls: DataFrame) -> DataFrame:
     members = ", ".join(f"`{key}`: string" for key in (FROM_CODE, TO_CODE, RATE, REFRESHED, BID, ASK))
     sent = F.col("_body")[QUOTE]
     quote = F.struct(
-        sent[FROM_CODE].alias("from_currency"),
-        sent[TO_CODE].alias("to_currency"),
+        readable_string(sent[FROM_CODE], F.col("payload"), QUOTE, FROM_CODE).alias("from_currency"),
+        readable_string(sent[TO_CODE], F.col("payload"), QUOTE, TO_CODE).alias("to_currency"),
         readable_number(sent[RATE]).alias("exchange_rate"),
         readable_number(sent[BID]).alias("bid"),
         readable_number(sent[ASK]).alias("ask"),
@@ -118,34 +119,35 @@ def series(payload: Column) -> Column:
     return parse_json(payload, f"`{SERIES}` map<string, string>")[SERIES]
 
 
-def with_bar_census(snapshots: DataFrame) -> DataFrame:
-    """Add ``bar_count``, of a payload's bars with a readable time, and the others' entries as ``timeless_bars``."""
-    timeless = F.filter(F.map_entries("_series"), lambda bar: readable_time(bar.key).isNull())
-    return (
-        snapshots.withColumn("_series", series(F.col("payload")))
-        .withColumn("timeless_bars", timeless)
-        .withColumn("bar_count", F.size("_series") - F.size("timeless_bars"))
-        .drop("_series")
-    )
+def read_snapshots(polls: DataFrame) -> DataFrame:
+    """Replace each intraday ``payload`` by all that one pass over it finds.
 
-
-def chronological_bars(payload: Column) -> Column:
-    """An intraday payload's bars that have a readable time, oldest first, as structs ``(time, bar_key, bar)``."""
+    That is its ``marker``, a ``reason`` that is null if it is valid, its ``bars`` with a readable time, oldest first,
+    and its ``timeless_bars``. Both hold structs ``(time, bar_key, bar)``.
+    """
+    parsed = _parse(polls, f"`{META}` struct<`{MARKER}`: string>, `{SERIES}` map<string, string>")
+    marker, sent = F.col("_body")[META][MARKER], F.col("_body")[SERIES]
     timed = F.transform(
-        F.map_entries(series(payload)),
+        F.map_entries(sent),
         lambda bar: F.struct(readable_time(bar.key).alias("time"), bar.key.alias("bar_key"), bar.value.alias("bar")),
     )
-    return F.sort_array(F.filter(timed, lambda bar: bar.time.isNotNull()))
+    found = {
+        "marker": marker,
+        "reason": _reject_reason(sent.isNotNull() & marker.isNotNull()),
+        "bars": F.sort_array(F.filter("_timed", lambda bar: bar.time.isNotNull())),
+        "timeless_bars": F.filter("_timed", lambda bar: bar.time.isNull()),
+    }
+    return parsed.withColumn("_timed", timed).withColumns(found).drop("payload", "_body", "_timed")
 
 
 def explode_bars(snapshots: DataFrame) -> DataFrame:
-    """Turn each intraday ``payload`` into one row per bar with a readable time.
+    """Turn the ``bars`` of :func:`read_snapshots` into a row each.
 
     The rows get ``position``, counted from 1, and the bar's ``time``, close ``value`` and ``volume``, along with the
     texts that these were read from: ``bar_key``, ``value_text`` and ``volume_text``.
     """
-    others = [name for name in snapshots.columns if name != "payload"]
-    listed = snapshots.select(*others, F.posexplode(chronological_bars(F.col("payload"))).alias("index", "entry"))
+    others = [name for name in snapshots.columns if name not in ("bars", "timeless_bars")]
+    listed = snapshots.select(*others, F.posexplode("bars").alias("index", "entry"))
     return listed.select("*", F.json_tuple("entry.bar", CLOSE, VOLUME).alias("value_text", "volume_text")).select(
         *others,
         (F.col("index") + 1).alias("position"),

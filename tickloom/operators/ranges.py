@@ -6,7 +6,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import micros, period_number
+from tickloom.functions.times import DAY, micros, period_number, shifted
+
+
+def days_of(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> set[int]:
+    """The UTC days, counted from the epoch, within ``margin`` of a row. The calendar bounds how many are collected."""
+    days = F.sequence(period_number(shifted(time, -margin), DAY), period_number(shifted(time, margin), DAY))
+    return {day for (day,) in rows.select(F.explode(days)).distinct().collect()}
 
 
 def time_span(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> Column:

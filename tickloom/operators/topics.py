@@ -1,6 +1,6 @@
 """Message logs by topic: subscriptions, offsets and retention."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,8 @@ from tickloom.operators.joins import lookup_join
 
 DEFAULT_RETENTION = timedelta(hours=24)
 
+MAX_SUBSCRIBED_TOPICS = 500_000
+
 
 def subscribed_messages(messages: DataFrame, topics: DataFrame) -> DataFrame:
     """The messages of subscribed topics, each with its topic's ``start_offset``. ``messages`` may be a stream."""
@@ -27,6 +29,22 @@ def consumed_messages(messages: DataFrame, topics: DataFrame) -> DataFrame:
     return subscribed_messages(messages, topics).where(is_consumed()).drop("start_offset")
 
 
+def start_offsets(topics: DataFrame) -> dict[str, int | None]:
+    """The subscribed topics with their start offsets, for handing to a source."""
+    listed = topics.where("subscribed").select("topic", "start_offset").limit(MAX_SUBSCRIBED_TOPICS + 1).collect()
+    if len(listed) > MAX_SUBSCRIBED_TOPICS:
+        raise ValueError(f"One subscription can name {MAX_SUBSCRIBED_TOPICS} topics at most.")
+    return dict(sorted(listed))
+
+
+def within_subscription(starts: Mapping[str, int | None]) -> Column:
+    """A filter by which a scan can skip other topics, and offsets below all of the ``starts``."""
+    # As one SQL text, thousands of names reach the JVM in a single call; as bytes, they need no escaping.
+    names = ", ".join(f"string(x'{topic.encode().hex()}')" for topic in starts) or "null"
+    wanted = F.expr(f"topic in ({names})")
+    return wanted if None in starts.values() else wanted & (F.col("msg_offset") >= min(starts.values(), default=0))
+
+
 def offset_masks(messages: DataFrame, keys: Sequence[Column | str], *measures: Column) -> DataFrame:
     """Fold each group's offsets into a 64-bit ``mask`` per ``word``, with the number of its distinct ``messages``.
 

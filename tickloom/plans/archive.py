@@ -13,7 +13,7 @@ from tickloom.sources.archive import ARCHIVED_TICKS, read_archive, write_archive
 from tickloom.sources.datasets import DataFolder
 from tickloom.sources.schemas import TO_STORED_NAMES
 from tickloom.sources.tables import TableSpec
-from tickloom.streaming.runner import wait_for
+from tickloom.streaming.runner import StreamOptions, wait_for
 from tickloom.streaming.writers import start_archive_writer
 
 _DAILY_CANDLES = TableSpec(
@@ -67,24 +67,24 @@ def archive_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def lambda_daily_candles(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write daily candles from the archive and the live log together, and return the table."""
     job = JobContext(spark, data_dir, work_dir, "daily_candles")
-    candles = merged_daily_candles(job.data.archived_ticks(), ticks(job.data.read_to_decode("stock_messages")))
+    candles = merged_daily_candles(job.data.archived_ticks(), ticks(job.data.read("stock_messages")))
     return job.store.table("daily_candles", _DAILY_CANDLES).replace(candles)
 
 
 def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every bar in the stock log, with the period in which it was current."""
-    return history.revision_history(DataFolder(spark, data_dir).read_to_decode("stock_messages"))
+    return history.revision_history(DataFolder(spark, data_dir).read("stock_messages"))
 
 
 def market_as_known_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest price as it was known at each hour, for backtests that must not see later revisions."""
-    return history.prices_as_known(DataFolder(spark, data_dir).read_to_decode("stock_messages"))
+    return history.prices_as_known(DataFolder(spark, data_dir).read("stock_messages"))
 
 
 def _streamed_ticks(spark: SparkSession, data_dir: str, work_dir: str | None, symbol: str | None) -> DataFrame:
     job = JobContext(spark, data_dir, work_dir, "archive")
-    path, messages = job.store.folder("archive"), job.data.stream_to_decode("stock_messages")
-    wait_for(start_archive_writer(messages, path, job.progress, job.options("stock_messages")))
+    path, messages = job.store.folder("archive"), job.data.stream("stock_messages")
+    wait_for(start_archive_writer(messages, path, job.progress, StreamOptions()))
     archive = read_archive(spark, path, symbol)
     return archive.selectExpr("symbol", "archive_seq as msg_offset", "time", "value", "volume")
 

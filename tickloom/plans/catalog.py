@@ -6,9 +6,22 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from tickloom.plans import archive, currencies, health, ingest, live, market, models, stocks, tables, topics, windows
-
-MODULES = (ingest, topics, tables, windows, live, archive, health, stocks, market, currencies, models)
+from tickloom.plans import (
+    archive,
+    currencies,
+    health,
+    ingest,
+    live,
+    market,
+    models,
+    service,
+    stocks,
+    tables,
+    topics,
+    windows,
+)
+
+MODULES = (ingest, topics, tables, windows, live, service, archive, health, stocks, market, currencies, models)
 
 
 def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from tickloom.sources.datasets import DataFolder
 from tickloom.sources.store import Store
-from tickloom.streaming.runner import BatchWriter, StreamOptions, start_batches, wait_for
+from tickloom.streaming.runner import BatchWriter, start_batches, wait_for
 
 # What jobs look at unless the caller names something else.
 DEFAULT_SYMBOL = "ZORVAK"
@@ -20,10 +20,6 @@ class JobContext:
         self.store = Store.open(spark, work_dir, name)
         self.progress = self.store.progress(name)
 
-    def options(self, *datasets: str) -> StreamOptions:
-        """Options to stream through what ``datasets`` hold now."""
-        return StreamOptions.for_backlog(self.data.spark, self.data.size(*datasets))
-
     def drain(self, dataset: str, write: BatchWriter) -> None:
-        """Stream a dataset of JSON through ``write``, from where this job last stopped to its present end."""
-        wait_for(start_batches(self.data.stream_to_decode(dataset), write, self.progress, self.options(dataset)))
+        """Stream a dataset through ``write``, from where this job last stopped to its present end."""
+        wait_for(start_batches(self.data.stream(dataset), write, self.progress))

@@ -26,7 +26,7 @@ def fx_trailing_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fx_bid_ask_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly bid-ask spreads per pair, from response fields that the messages leave out."""
-    return rates.bid_ask_spreads(DataFolder(spark, data_dir).read_to_decode("fx_polls"))
+    return rates.bid_ask_spreads(DataFolder(spark, data_dir).read("fx_polls"))
 
 
 def fx_cross_rates(spark: SparkSession, data_dir: str, currencies: Sequence[str] = DEFAULT_CURRENCIES) -> DataFrame:

@@ -28,32 +28,32 @@ def topic_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_offset_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """What starting at the newest offsets skips, and which event times are never sent again."""
     data = DataFolder(spark, data_dir)
-    return logs.start_offset_loss(*map(data.read_to_decode, _LOGS), data.read("feed_topics"))
+    return logs.start_offset_loss(*map(data.read, _LOGS), data.read("feed_topics"))
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON keys and types that producers really send, against the declared formats."""
-    return logs.schema_drift(*map(DataFolder(spark, data_dir).read_to_decode, _LOGS))
+    return logs.schema_drift(*map(DataFolder(spark, data_dir).read, _LOGS))
 
 
 def fx_misrouted_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes that came in another pair's topic, or whose codes are in the wrong case or padded."""
-    return logs.misrouted_quotes(quotes(DataFolder(spark, data_dir).read_to_decode("fx_messages")))
+    return logs.misrouted_quotes(quotes(DataFolder(spark, data_dir).read("fx_messages")))
 
 
 def approx_distinct_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct bars in the stock log per topic and day and in total, to size its resend overhead."""
-    return logs.distinct_bar_estimates(DataFolder(spark, data_dir).read_to_decode("stock_messages"))
+    return logs.distinct_bar_estimates(DataFolder(spark, data_dir).read("stock_messages"))
 
 
 def ingest_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail delay between a quote's time and its arrival, per topic and overall."""
-    return lateness.delay_quantiles(DataFolder(spark, data_dir).read_to_decode("fx_messages"))
+    return lateness.delay_quantiles(DataFolder(spark, data_dir).read("fx_messages"))
 
 
 def fx_watermark_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each pair's quotes each candidate watermark delay would drop at worst."""
-    return lateness.watermark_losses(quotes(DataFolder(spark, data_dir).read_to_decode("fx_messages")))
+    return lateness.watermark_losses(quotes(DataFolder(spark, data_dir).read("fx_messages")))
 
 
 def store_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,4 +63,4 @@ def store_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
-    return polls.poll_outcomes(data.read_to_decode("intraday_polls"), data.read_to_decode("fx_polls"))
+    return polls.poll_outcomes(data.read("intraday_polls"), data.read("fx_polls"))

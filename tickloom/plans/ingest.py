@@ -15,14 +15,13 @@ from tickloom.sources.store import REJECTS
 from tickloom.sources.workspace import materialize
 from tickloom.streaming.app import MarketApp
 from tickloom.streaming.publishers import FxPublisher, IntradayPublisher, SnapshotGate
-from tickloom.streaming.writers import Windowing
 
 
 def payload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed response of both feeds, with its size and its top-level JSON keys."""
     data = DataFolder(spark, data_dir)
     keys = F.array_join(F.sort_array(payloads.top_level_keys(F.col("payload"))), ",")
-    responses = landed_responses(data.read_to_decode("intraday_polls"), data.read_to_decode("fx_polls"))
+    responses = landed_responses(data.read("intraday_polls"), data.read("fx_polls"))
     size = F.octet_length("payload").alias("payload_bytes")
     return responses.select("feed", "poll_seq", "instrument", "polled_at", size, keys.alias("json_keys")).distinct()
 
@@ -74,13 +73,13 @@ def timestamp_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intraday_ohlcv_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full bars as last polled, with the open, high and low that messages drop, in UTC and checked for sense."""
-    return payloads.full_bars(DataFolder(spark, data_dir).read_to_decode("intraday_polls"))
+    return payloads.full_bars(DataFolder(spark, data_dir).read("intraday_polls"))
 
 
 def payload_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write out every response that yields no message, with its payload, and report why."""
     job = JobContext(spark, data_dir, work_dir, "payload_rejects")
-    outcomes = poll_outcomes(job.data.read_to_decode("intraday_polls"), job.data.read_to_decode("fx_polls"))
+    outcomes = poll_outcomes(job.data.read("intraday_polls"), job.data.read("fx_polls"))
     responses = landed_responses(job.data.read("intraday_polls"), job.data.read("fx_polls"))
     rejects = lookup_join(responses, reject_reasons(materialize(outcomes)), ["feed", "poll_seq"], fine_keys=True)
     log = job.store.log("rejects/all", f"feed string, {REJECTS}", ("feed", "poll_seq"))
@@ -109,7 +108,7 @@ def fx_publish(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     job = JobContext(spark, data_dir, work_dir, "fx_publisher")
     publisher = FxPublisher(job.store)
     job.drain("fx_polls", publisher.publish)
-    published = as_published(publisher.log.read(), FX_FIELDS).withColumnRenamed("msg_offset", "poll_seq")
+    published = as_published(publisher.log.read(), FX_FIELDS)
     return published.select("topic", "poll_seq", *PAIR, "exchange_rate", "time_text", "message")
 
 
@@ -124,7 +123,7 @@ def polls_to_stocks(spark: SparkSession, data_dir: str, work_dir: str | None = N
     job = JobContext(spark, data_dir, work_dir, "intraday_publisher")
     publisher = IntradayPublisher(job.store, lossless_wire_time)
     job.drain("intraday_polls", publisher.publish)
-    MarketApp(job.store, stock_messages=publisher.log.stream(), options=job.options("intraday_polls")).run()
+    MarketApp(job.store, stock_messages=publisher.log.stream("tables")).run()
     return job.store.stocks().read()
 
 
@@ -133,19 +132,19 @@ def polls_to_currency_tables(spark: SparkSession, data_dir: str, work_dir: str |
     job = JobContext(spark, data_dir, work_dir, "fx_publisher")
     publisher = FxPublisher(job.store, lossless_wire_time)
     job.drain("fx_polls", publisher.publish)
-    by_poll = Windowing(order=("msg_offset",))
-    MarketApp(job.store, fx_messages=publisher.log.stream(), windowing=by_poll, options=job.options("fx_polls")).run()
+    MarketApp(job.store, fx_messages=publisher.log.stream("tables")).run()
     return job.store.currencies_stats().read()
 
 
 def _valid_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    polls = DataFolder(spark, data_dir).read_to_decode("intraday_polls")
+    polls = DataFolder(spark, data_dir).read("intraday_polls")
     return payloads.inspect_intraday(polls).where("reason is null")
 
 
 def _valid_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payloads.inspect_fx(DataFolder(spark, data_dir).read_to_decode("fx_polls")).where("reason is null")
+    return payloads.inspect_fx(DataFolder(spark, data_dir).read("fx_polls")).where("reason is null")
 
 
 def _snapshot_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payloads.explode_bars(_valid_snapshots(spark, data_dir).select("poll_seq", "symbol", "payload").distinct())
+    polls = DataFolder(spark, data_dir).read("intraday_polls").select("poll_seq", "symbol", "payload").distinct()
+    return payloads.explode_bars(payloads.read_snapshots(polls).where("reason is null"))

@@ -5,15 +5,17 @@ from tickloom.plans.shared_sql import (
     QUOTE,
     as_integer,
     as_number,
+    as_string,
     as_time,
     closed,
+    finite,
     member,
     narrowed,
     utc,
     window_stats,
 )
 
-_SENT = f"""{POLLS},
+SENT = f"""{POLLS},
 sent_bars AS (
     SELECT poll_seq, symbol, zone, is_valid, entry.key AS bar_key, entry.value AS bar, {as_time("entry.key")} AS time,
            {member("4. close", of="entry.value")} AS value_text, {member("5. volume", of="entry.value")} AS volume_text
@@ -23,8 +25,8 @@ snapshot_bars AS (
            {as_number("value_text")} AS value, {as_integer("volume_text")} AS volume
     FROM sent_bars WHERE is_valid AND time IS NOT NULL),
 sent_quotes AS (
-    SELECT poll_seq, {member(QUOTE, "1. From_Currency Code")} AS from_currency,
-           {member(QUOTE, "3. To_Currency Code")} AS to_currency,
+    SELECT poll_seq, {as_string(QUOTE, "1. From_Currency Code")} AS from_currency,
+           {as_string(QUOTE, "3. To_Currency Code")} AS to_currency,
            {as_number(member(QUOTE, "5. Exchange Rate"))} AS exchange_rate,
            {member(QUOTE, "6. Last Refreshed")} AS refreshed
     FROM quote_polls WHERE is_valid)"""
@@ -42,20 +44,20 @@ SNAPSHOT_CHANGE_GATE = f"WITH {POLLS} SELECT *, marker != previous_marker AS cha
 
 SNAPSHOT_CHANGE_GATE_STREAM = f"WITH {POLLS} SELECT * FROM gated WHERE marker != previous_marker"
 
-INTRADAY_EXPLODE = f"WITH {_SENT} SELECT poll_seq, symbol, time, value, volume FROM snapshot_bars"
+INTRADAY_EXPLODE = f"WITH {SENT} SELECT poll_seq, symbol, time, value, volume FROM snapshot_bars"
 
-BARS_CHRONOLOGICAL = f"WITH {_SENT} SELECT poll_seq, symbol, position, bar_key FROM snapshot_bars"
+BARS_CHRONOLOGICAL = f"WITH {SENT} SELECT poll_seq, symbol, position, bar_key FROM snapshot_bars"
 
-NUMERIC_COERCE = f"WITH {_SENT} SELECT poll_seq, position, value_text, value, volume_text, volume FROM snapshot_bars"
+NUMERIC_COERCE = f"WITH {SENT} SELECT poll_seq, position, value_text, value, volume_text, volume FROM snapshot_bars"
 
-FX_EXTRACT = f"WITH {_SENT} SELECT * FROM sent_quotes"
+FX_EXTRACT = f"WITH {SENT} SELECT * FROM sent_quotes"
 
-TIMESTAMP_NORMALIZE = f"""WITH {_SENT}
+TIMESTAMP_NORMALIZE = f"""WITH {SENT}
 SELECT poll_seq, refreshed, refreshed || '.000' AS time_text, {as_time("time_text")} AS time FROM sent_quotes"""
 
 # A local time is tried at the zone's offsets of the day before and the day after; the first fits unless the time
 # comes after a change of the clocks.
-INTRADAY_OHLCV_UTC = f"""WITH {_SENT},
+INTRADAY_OHLCV_UTC = f"""WITH {SENT},
 latest AS (
     SELECT *, {utc("timezone(known_zone, time - INTERVAL 1 DAY)")} + INTERVAL 1 DAY AS at_old_offset,
            {utc("timezone(known_zone, time + INTERVAL 1 DAY)")} - INTERVAL 1 DAY AS at_new_offset
@@ -84,26 +86,34 @@ FROM polls
 WHERE NOT is_valid OR (feed = 'stock' AND poll_seq IN (SELECT poll_seq FROM gated WHERE marker = previous_marker))"""
 
 # The next two leave out the column "message", whose spacing and spelling of numbers are not fixed.
-PUBLISHED_BARS = f"""WITH {_SENT}
-SELECT symbol AS topic, poll_seq, position, bar_key || '.000' AS time_text, value, volume
+PUBLISHED_BARS = f"""WITH {SENT}
+SELECT symbol AS topic, poll_seq, position, bar_key || '.000' AS time_text, {finite("value")} AS value, volume
 FROM snapshot_bars JOIN gated USING (poll_seq, symbol) WHERE marker != previous_marker"""
 
-PUBLISHED_QUOTES = f"""WITH {_SENT}
-SELECT instrument AS topic, poll_seq, from_currency, to_currency, exchange_rate, refreshed || '.000' AS time_text
+PUBLISHED_QUOTES = f"""WITH {SENT}
+SELECT instrument AS topic, poll_seq, from_currency, to_currency, {finite("exchange_rate")} AS exchange_rate,
+       refreshed || '.000' AS time_text
 FROM sent_quotes JOIN polls USING (poll_seq) WHERE feed = 'fx'"""
 
-TIMELESS_BARS = f"""WITH {_SENT}
+TIMELESS_BARS = f"""WITH {SENT}
 SELECT poll_seq, symbol, bar_key FROM sent_bars JOIN gated USING (poll_seq, symbol)
 WHERE marker != previous_marker AND time IS NULL"""
 
-POLLS_TO_STOCKS = f"""WITH {_SENT}
-SELECT symbol, time, {narrowed("value")} AS value, try_cast(volume AS INT) AS volume
+POLLS_TO_STOCKS = f"""WITH {SENT}
+SELECT symbol, time, {narrowed(finite("value"))} AS value, try_cast(volume AS INT) AS volume
 FROM snapshot_bars JOIN gated USING (poll_seq, symbol) WHERE marker != previous_marker
 QUALIFY row_number() OVER (PARTITION BY symbol, time ORDER BY poll_seq DESC, position DESC) = 1"""
 
-POLLS_TO_CURRENCY_TABLES = f"""WITH {_SENT},
+_POLLED_QUOTES = f"""{SENT},
 quotes AS (
-    SELECT poll_seq, from_currency, to_currency, {narrowed("exchange_rate")} AS exchange_rate,
+    SELECT poll_seq, from_currency, to_currency, {narrowed(finite("exchange_rate"))} AS exchange_rate,
            {as_time("refreshed")} AS time
-    FROM sent_quotes WHERE from_currency IS NOT NULL AND to_currency IS NOT NULL AND time IS NOT NULL)
-{closed(window_stats("quotes", "poll_seq"), "quotes")}"""
+    FROM sent_quotes WHERE from_currency IS NOT NULL AND to_currency IS NOT NULL AND time IS NOT NULL)"""
+
+POLLS_TO_CURRENCY_TABLES = f"""WITH {_POLLED_QUOTES} {closed(window_stats("quotes", "poll_seq"), "quotes")}"""
+
+POLLED_CURRENCIES = f"""WITH {_POLLED_QUOTES}
+SELECT from_currency, to_currency, time, last(exchange_rate ORDER BY poll_seq) AS exchange_rate
+FROM quotes GROUP BY ALL"""
+
+KEYLESS_QUOTE_POLLS = f"WITH {_POLLED_QUOTES} SELECT poll_seq FROM sent_quotes ANTI JOIN quotes USING (poll_seq)"

@@ -43,8 +43,12 @@ def as_integer(text: str, data_type: str = "BIGINT") -> str:
     return rf"CASE WHEN regexp_full_match({text}, '[+-]?\d+') THEN try_cast({text} AS {data_type}) END"
 
 
-def as_string(key: str) -> str:
-    return f"CASE WHEN {member_type(key)} = 'VARCHAR' THEN {member(key)} END"
+def as_string(*keys: str) -> str:
+    return f"CASE WHEN {member_type(*keys)} = 'VARCHAR' THEN {member(*keys)} END"
+
+
+def finite(number: str) -> str:
+    return f"CASE WHEN isfinite({number}) THEN {number} END"
 
 
 def narrowed(number: str) -> str:

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.maintenance.merges import merge_messages, replay_quarantine, restore_from_archive
+from tickloom.maintenance.merges import load_once, merge_messages, replay_quarantine, restore_from_archive
 from tickloom.monitoring.stores import key_ranges, table_inventory
 from tickloom.plans.context import JobContext
 from tickloom.session import side_by_side
-from tickloom.sources.schemas import ARRIVAL_ORDER
 from tickloom.sources.store import CURRENCIES, STOCKS
-from tickloom.sources.tables import KeyedTable, TableSpec
+from tickloom.sources.tables import KeyedTable
 from tickloom.streaming.app import MarketApp
-from tickloom.streaming.runner import wait_for
+from tickloom.streaming.runner import StreamOptions, wait_for
 from tickloom.streaming.writers import start_table_writer, upsert_messages
 
 
@@ -69,61 +68,51 @@ def quarantine_replay(spark: SparkSession, data_dir: str, work_dir: str | None =
 def stocks_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the stock log into a copy of the stored bars, and return the table with what happened to each row."""
     job = JobContext(spark, data_dir, work_dir, "stocks_merge")
-    table = _working_copy(job, "stocks", STOCKS, job.data.stocks_table())
-    messages = job.data.read_to_decode("stock_messages")
-    made = merge_messages(table, messages, "stock", ["msg_offset"], job.store.quarantine("stock"))
-    merged = table.read().join(made.select(*STOCKS.keys, "action"), list(STOCKS.keys), "left")
-    return merged.fillna("unchanged", ["action"])
+    table, messages = load_once(job.store.stocks(), job.data.stocks_table()), job.data.read("stock_messages")
+    return merge_messages(table, messages, "stock", job.store.quarantine("stock"), whole_table=True).drop("old")
 
 
 def currencies_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the quote log into a copy of the stored quotes, and return the rows that this inserted or updated."""
     job = JobContext(spark, data_dir, work_dir, "currencies_merge")
-    table = _working_copy(job, "currencies", CURRENCIES, job.data.currencies_table())
-    messages = job.data.read_to_decode("fx_messages")
-    made = merge_messages(table, messages, "fx", ARRIVAL_ORDER, job.store.quarantine("fx"))
+    table, messages = load_once(job.store.currencies(), job.data.currencies_table()), job.data.read("fx_messages")
+    made = merge_messages(table, messages, "fx", job.store.quarantine("fx")).where("action != 'unchanged'")
     return made.selectExpr(*CURRENCIES.keys, "action", "old.exchange_rate as old_rate", "exchange_rate")
 
 
 def archive_repair(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fill the holes in a copy of the stored bars from the archive, and return the bars restored."""
     job = JobContext(spark, data_dir, work_dir, "archive_repair")
-    table = _working_copy(job, "stocks", STOCKS, job.data.stocks_table())
-    return restore_from_archive(table, job.data.archived_ticks())
+    return restore_from_archive(load_once(job.store.stocks(), job.data.stocks_table()), job.data.archived_ticks())
 
 
 def clustered_table_write(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write the stored bars and quotes in key order, for fast range reads, and report each group's key range."""
+    """Write the stored bars and quotes in key order, for fast range reads, and report each group's key range.
+
+    The copies go to the store's folder ``clustered``, so that replacing them never undoes what a stream has written.
+    """
     job = JobContext(spark, data_dir, work_dir, "clustered_tables")
     stocks, currencies = side_by_side(
         spark,
-        lambda: job.store.table("stocks", STOCKS).load(job.data.stocks_table()),
-        lambda: job.store.table("currencies", CURRENCIES).load(job.data.currencies_table()),
+        lambda: job.store.table("clustered/stocks", STOCKS).load(job.data.stocks_table()),
+        lambda: job.store.table("clustered/currencies", CURRENCIES).load(job.data.currencies_table()),
     )
     return key_ranges(stocks, currencies)
 
 
-def _working_copy(job: JobContext, name: str, spec: TableSpec, stored: DataFrame) -> KeyedTable:
-    """A table of the job's store, which the first run fills with the ``stored`` rows."""
-    table = job.store.table(name, spec)
-    if not table.is_written():
-        table.upsert(stored)
-    return table
-
-
 def _run_app(job: JobContext, topics: DataFrame | None) -> DataFrame:
     logs, store = ("stock_messages", "fx_messages"), job.store
-    MarketApp(store, *map(job.data.stream_to_decode, logs), topics, options=job.options(*logs)).run()
+    MarketApp(store, *map(job.data.stream, logs), topics).run()
     return table_inventory(store.stocks().read(), store.currencies().read(), store.currencies_stats().read())
 
 
 def _stream_into(job: JobContext, feed: str, table: KeyedTable) -> DataFrame:
     log, quarantine = f"{feed}_messages", job.store.quarantine(feed)
-    messages = job.data.stream_to_decode(log)
-    wait_for(start_table_writer(messages, feed, table, quarantine, job.progress, job.options(log)))
+    messages = job.data.stream(log)
+    wait_for(start_table_writer(messages, feed, table, quarantine, job.progress, StreamOptions()))
     return table.read()
 
 
 def _backfill(job: JobContext, feed: str, table: KeyedTable) -> DataFrame:
-    upsert_messages(feed, table, job.store.quarantine(feed), job.data.read_to_decode(f"{feed}_messages"))
+    upsert_messages(feed, table, job.store.quarantine(feed), job.data.read(f"{feed}_messages"))
     return table.read()

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.maintenance.retention import apply_retention
+from tickloom.maintenance.retention import apply_retention, newest_time
 from tickloom.operators import messages
 from tickloom.operators.json_fields import Field, expand_fields
 from tickloom.operators.messages import FEED_FIELDS, STOCK_FIELDS, both_feeds
@@ -17,7 +17,7 @@ from tickloom.session import side_by_side
 from tickloom.sources.datasets import DataFolder
 from tickloom.sources.schemas import MESSAGES
 from tickloom.sources.store import LOG_ORDER
-from tickloom.streaming.runner import start_batches, wait_for
+from tickloom.streaming.runner import StreamOptions, start_batches, wait_for
 from tickloom.streaming.writers import FORWARDED_MESSAGES, start_forwarder
 
 REMARKED_STOCK_FIELDS = (*STOCK_FIELDS, Field("Remark", "remark", "string"))
@@ -35,19 +35,19 @@ def fx_topic_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock message with a time, as a typed tick."""
-    return messages.ticks(DataFolder(spark, data_dir).read_to_decode("stock_messages"))
+    return messages.ticks(DataFolder(spark, data_dir).read("stock_messages"))
 
 
 def fx_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every currency message with a pair and a time, as a typed quote."""
-    return messages.quotes(DataFolder(spark, data_dir).read_to_decode("fx_messages"))
+    return messages.quotes(DataFolder(spark, data_dir).read("fx_messages"))
 
 
 def json_schema_expand(
     spark: SparkSession, data_dir: str, fields: Sequence[Field] = REMARKED_STOCK_FIELDS
 ) -> DataFrame:
     """Every stock message under a schema of the caller's choice; by default, the usual fields and any remark."""
-    expanded = expand_fields(DataFolder(spark, data_dir).read_to_decode("stock_messages"), fields)
+    expanded = expand_fields(DataFolder(spark, data_dir).read("stock_messages"), fields)
     return expanded.select(*LOG_ORDER, *(field.name for field in fields))
 
 
@@ -56,8 +56,9 @@ def message_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None
     job = JobContext(spark, data_dir, work_dir, "message_quarantine")
 
     def quarantine(feed: str) -> DataFrame:
-        decoded = messages.decode(job.data.read_to_decode(f"{feed}_messages"), feed)
-        return job.store.quarantine(feed).replace(messages.faulty_messages(decoded, FEED_FIELDS[feed]).distinct())
+        decoded, log = messages.decode(job.data.read(f"{feed}_messages"), feed), job.store.quarantine(feed)
+        log.append_missing(messages.faulty_messages(decoded, FEED_FIELDS[feed]))
+        return log.read()
 
     written = both_feeds(*side_by_side(spark, partial(quarantine, "stock"), partial(quarantine, "fx")))
     return written.select("feed", *LOG_ORDER, "reason", "bad_fields", "msg_value")
@@ -69,14 +70,10 @@ def log_retention(
     """Write both logs without their expired messages, as of the newest message unless told otherwise, and report."""
     job = JobContext(spark, data_dir, work_dir, "log_retention")
     logs = {name: job.data.read(name) for name in ("stock_messages", "fx_messages")}
-    if as_of is None:
-        newest = both_feeds(*logs.values()).agg(F.unix_micros(F.max("appended_at"))).first()[0]
-        moment = F.timestamp_micros(F.lit(newest or 0))
-    else:
-        moment = F.lit(as_of)
+    moment = newest_time(both_feeds(*logs.values()), "appended_at") if as_of is None else F.lit(as_of)
 
     def expire(name: str) -> DataFrame:
-        kept = job.store.log(name, MESSAGES, LOG_ORDER)
+        kept = job.store.log(name, MESSAGES, LOG_ORDER, "appended_at")
         return apply_retention(logs[name], job.data.read("feed_topics"), moment, kept)
 
     reports = both_feeds(*side_by_side(spark, *(partial(expire, name) for name in logs)))
@@ -89,7 +86,7 @@ def stream_start_offsets(spark: SparkSession, data_dir: str, work_dir: str | Non
     feeds = both_feeds(job.data.stream("stock_messages"), job.data.stream("fx_messages"))
     delivered = consumed_messages(feeds.select("feed", *LOG_ORDER), job.data.read("feed_topics"))
     receipts = job.store.log("receipts", "feed string, topic string, msg_offset bigint")
-    wait_for(start_batches(delivered, receipts.append, job.progress, job.options("stock_messages", "fx_messages")))
+    wait_for(start_batches(delivered, receipts.append, job.progress))
     return (
         receipts.read()
         .groupBy("feed", "topic")
@@ -107,8 +104,8 @@ def stream_republish(
     """Forward the stock stream's keys and values, as text, to ``topic``, and return that topic's log."""
     job = JobContext(spark, data_dir, work_dir, "forwarder")
     target, quarantine = job.store.log("forwarded", FORWARDED_MESSAGES), job.store.quarantine("forwarder")
-    source, options = job.data.stream("stock_messages"), job.options("stock_messages")
-    wait_for(start_forwarder(source, topic, target, quarantine, job.progress, options))
+    source = job.data.stream("stock_messages")
+    wait_for(start_forwarder(source, topic, target, quarantine, job.progress, StreamOptions()))
     return target.read()
 
 

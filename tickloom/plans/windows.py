@@ -87,18 +87,18 @@ def currencies_stats_late_data(
 ) -> DataFrame:
     """Replay the quote log a period at a time, so that late quotes reach the currencies table but no statistics."""
     job = JobContext(spark, data_dir, work_dir, "replayed_stats")
-    store, options = job.store, job.options("fx_messages")
+    store, options = job.store, StreamOptions()
     stats = store.currencies_stats()
 
     def consume(arrived: DataFrame, period_options: StreamOptions) -> StreamingQuery:
         return start_stats_writer(arrived, stats, job.progress, period_options)
 
-    everything = job.data.stream_to_decode("fx_messages")
+    everything = job.data.stream("fx_messages")
     table_writer = start_table_writer(
         everything, "fx", store.currencies(), store.quarantine("fx"), store.progress("currencies"), options
     )
     try:
-        replay_arrivals(_logged_quotes(spark, data_dir), store.folder("arrivals"), batch_period, consume, options)
+        replay_arrivals(quotes(everything), store.folder("arrivals"), batch_period, consume)
     finally:
         wait_for(table_writer)
     return stats.read()
@@ -110,11 +110,11 @@ def stream_late_data(spark: SparkSession, data_dir: str, batch_period: timedelta
 
 
 def _logged_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quotes(DataFolder(spark, data_dir).read_to_decode("fx_messages"))
+    return quotes(DataFolder(spark, data_dir).read("fx_messages"))
 
 
 def _streamed_stats(job: JobContext, windowing: Windowing) -> DataFrame:
-    messages, store, options = job.data.stream_to_decode("fx_messages"), job.store, job.options("fx_messages")
+    messages, store, options = job.data.stream("fx_messages"), job.store, StreamOptions()
     table = store.currencies_stats(job.name)
     wait_for(
         start_stats_writer(quotes(messages), table, job.progress, options, windowing),

@@ -1,5 +1,6 @@
 """Adapters for a message broker and an outside database. Their Spark connectors must be on the class path."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -7,9 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.upserts import last_write_wins
+from tickloom.sources.files import file_stream
 from tickloom.sources.tables import TableSpec
 
-# The Kafka source's column for each column of a message log.
+# The records of Spark's Kafka source, and its column for each column of a message log.
+_KAFKA_RECORDS = (
+    "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary, "
+    "headers array<struct<key: string, value: binary>>"
+)
 _KAFKA_COLUMNS = {
     "topic": "topic",
     "msg_partition": "partition",
@@ -18,19 +24,40 @@ _KAFKA_COLUMNS = {
     "msg_key": "key",
     "msg_value": "value",
 }
+_KAFKA_EARLIEST = -2
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Records of Spark's Kafka source as a message log."""
-    return records.select(*(F.col(theirs).alias(ours) for ours, theirs in _KAFKA_COLUMNS.items()))
+    """Records of Spark's Kafka source as a message log, with the ``poll_seq`` of their headers if they have those."""
+    columns = [F.col(theirs).alias(ours) for ours, theirs in _KAFKA_COLUMNS.items()]
+    if "headers" in records.columns:
+        header = F.get(F.filter("headers", lambda header: header["key"] == "poll_seq"), 0)
+        columns.append(header["value"].cast("string").try_cast("bigint").alias("poll_seq"))
+    return records.select(*columns)
 
 
-def kafka_messages(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
-    """Stream broker topics as a message log. ``options`` are those of Spark's Kafka source.
+def to_kafka(messages: DataFrame) -> DataFrame:
+    """Published messages as Kafka records. A broker ignores their offsets and times, and gives its own."""
+    header = F.struct(F.lit("poll_seq").alias("key"), F.col("poll_seq").cast("string").cast("binary").alias("value"))
+    renamed = (F.col(ours).alias(theirs) for ours, theirs in _KAFKA_COLUMNS.items())
+    return messages.select(*renamed, F.array(header).alias("headers"))
+
+
+def kafka_subscription(start_offsets: Mapping[str, int | None]) -> dict[str, str]:
+    """The options that make the Kafka source read just these topics from these offsets; null means all offsets."""
+    starts = {topic: {"0": _KAFKA_EARLIEST if start is None else start} for topic, start in start_offsets.items()}
+    return {"subscribe": ",".join(start_offsets), "startingOffsets": json.dumps(starts)}
+
+
+def connector_messages(spark: SparkSession, data_source: str, options: Mapping[str, str]) -> DataFrame:
+    """Stream topics as a message log: from ``kafka``, or from files of its records at the option ``path``.
 
     A topic has a single partition, so ``minPartitions`` is set to split a busy topic's offsets over many tasks.
     """
-    defaults = {"minPartitions": str(spark.sparkContext.defaultParallelism)}
+    if data_source != "kafka":
+        others = {name: value for name, value in options.items() if name != "path"}
+        return from_kafka(file_stream(spark, options["path"], _KAFKA_RECORDS, others, data_source))
+    defaults = {"minPartitions": str(spark.sparkContext.defaultParallelism), "includeHeaders": "true"}
     return from_kafka(spark.readStream.format("kafka").options(**{**defaults, **options}).load())
 
 
@@ -47,6 +74,13 @@ class ConnectorLog:
         return rows
 
 
+class ConnectorTopics(ConnectorLog):
+    """Topics behind a Spark connector, to which a publisher sends its messages as Kafka records."""
+
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        return super().append(to_kafka(rows.sortWithinPartitions("topic", "msg_offset")))
+
+
 @dataclass(frozen=True)
 class ConnectorTable:
     """A table in a database that overwrites rows by primary key, such as Cassandra, written a batch at a time."""
@@ -57,7 +91,7 @@ class ConnectorTable:
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Send each key's last row. The database absorbs a replayed batch, so ``label`` is not needed."""
-        rows = rows.select(*self.spec.columns)
-        if self.spec.version:
-            rows = last_write_wins(rows, self.spec.keys, self.spec.version).drop(*self.spec.version)
+        rows = rows.select(*(name for name in self.spec.columns if name in rows.columns))
+        if version := [name for name in self.spec.version if name in rows.columns]:
+            rows = last_write_wins(rows, self.spec.keys, version).drop(*version)
         return ConnectorLog(self.data_source, self.options).append(rows)

@@ -2,33 +2,39 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.sources.files import Location
-from tickloom.sources.schemas import DATASETS, TO_TABLE_NAMES
-
-# Datasets that hold JSON, with the columns that identify a row.
-_JSON_ROW_KEYS = {
-    "intraday_polls": ("poll_seq",),
-    "fx_polls": ("poll_seq",),
-    "stock_messages": ("topic", "msg_offset"),
-    "fx_messages": ("topic", "msg_offset"),
+from tickloom.sources.archive import read_archive
+from tickloom.sources.files import Location, file_stream
+from tickloom.sources.schemas import DATASETS, MESSAGE_COLUMNS, TO_STORED_NAMES, TO_TABLE_NAMES
+from tickloom.sources.store import Store
+
+# The datasets that a store holds in a form of its own: the subfolder, and how to read it as the dataset.
+_IN_STORE = {
+    "stored_stocks": ("stocks", lambda store: store.stocks().read().withColumnsRenamed(TO_STORED_NAMES)),
+    "stored_currencies": ("currencies", lambda store: store.currencies().read().withColumnRenamed("time", "quote_time")),
+    "stock_messages": ("stock_log", lambda store: store.published("stock").read().select(*MESSAGE_COLUMNS)),
+    "fx_messages": ("fx_log", lambda store: store.published("fx").read().select(*MESSAGE_COLUMNS)),
+    "tick_archive": (
+        "archive",
+        lambda store: read_archive(store.spark, store.folder("archive")).withColumnsRenamed(TO_STORED_NAMES),
+    ),
 }
 
-# With fewer bytes than this per core, Spark's file splits leave most cores idle.
-_BYTES_PER_BUSY_CORE = 1 << 20
-
 
 class DataFolder:
-    """A folder that holds the datasets named in :data:`tickloom.sources.schemas.DATASETS`."""
+    """A folder that holds the datasets named in :data:`tickloom.sources.schemas.DATASETS`, or a store.
+
+    Batch jobs that are given a store read the tables, topics and archive that its streams wrote.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
-    def size(self, *names: str) -> int:
-        """Stored bytes of the named datasets."""
-        return sum(Location(self.spark, f"{self.path}/{name}.parquet").size() for name in names)
-
     def read(self, name: str) -> DataFrame:
+        if name in _IN_STORE and not self._holds(f"{name}.parquet"):
+            folder, read = _IN_STORE[name]
+            if self._holds(folder):
+                return read(Store(self.spark, self.path))
         return self.spark.read.schema(DATASETS[name]).parquet(f"{self.path}/{name}.parquet")
 
     def stocks_table(self) -> DataFrame:
@@ -43,22 +49,13 @@ class DataFolder:
         """``stored_currencies`` under the column names of the keyed table."""
         return self.read("stored_currencies").withColumnRenamed("quote_time", "time")
 
+    def pattern(self, name: str) -> str:
+        """A dataset's path as a pattern, which a file stream takes whether it names a folder or a single file."""
+        return f"{self.path}/{{{name}.parquet}}"
+
     def stream(self, name: str) -> DataFrame:
         """A dataset as a stream whose first batch holds everything that is present."""
-        # The file source takes a folder or a pattern. As a pattern, the name may be a single file too.
-        return self.spark.readStream.schema(DATASETS[name]).parquet(f"{self.path}/{{{name}.parquet}}")
-
-    def read_to_decode(self, name: str) -> DataFrame:
-        """Like :meth:`read`, for a job that parses the dataset's JSON."""
-        return self._on_all_cores(self.read(name), name)
-
-    def stream_to_decode(self, name: str) -> DataFrame:
-        """Like :meth:`stream`, for a job that parses the dataset's JSON."""
-        return self._on_all_cores(self.stream(name), name)
+        return file_stream(self.spark, self.pattern(name), DATASETS[name])
 
-    def _on_all_cores(self, rows: DataFrame, name: str) -> DataFrame:
-        """Deal out a small dataset, whose JSON takes far longer to parse than its compressed size suggests."""
-        cores = self.spark.sparkContext.defaultParallelism
-        if self.size(name) >= cores * _BYTES_PER_BUSY_CORE:
-            return rows
-        return rows.repartition(cores, *_JSON_ROW_KEYS[name])
+    def _holds(self, name: str) -> bool:
+        return Location(self.spark, f"{self.path}/{name}").exists()

@@ -1,6 +1,24 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop can reach."""
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# By default, a file stream skips files over a week older than the newest, such as a backfill copied with its times.
+_ANY_AGE = {"maxFileAge": "1000000d"}
+
+
+def file_stream(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    options: Mapping[str, str] | None = None,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Stream every file that lands in a folder or matches a pattern, however old it says it is."""
+    return spark.readStream.schema(schema).options(**{**_ANY_AGE, **(options or {})}).load(path, file_format)
 
 
 class Location:
@@ -17,10 +35,6 @@ class Location:
     def is_local(self) -> bool:
         return self._system.getUri().getScheme() == "file"
 
-    def size(self) -> int:
-        """Bytes in the file, or in all files below the folder."""
-        return self._system.getContentSummary(self._path).getLength()
-
     def children(self) -> list[str]:
         """Names in the folder, none if it does not exist."""
         if not self.exists():
@@ -38,12 +52,25 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Write a new file; an existing one is an error."""
-        stream = self._system.create(self._path, False)
+        """Write a new file, which appears with all its text at once."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}")
+        stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self._take_from(draft)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename the file or folder. The target's parent must exist."""
+        target._take_from(self._path)
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def _take_from(self, path: object) -> None:
+        if self.exists() or not self._system.rename(path, self._path):
+            raise FileExistsError(self._path.toString())
 
 
 class OwnFolder(Location):
@@ -53,7 +80,7 @@ class OwnFolder(Location):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(path)
-        self._system.mkdirs(self._path)
+        self.make_folder()
         self.path = path
 
     def remove(self) -> None:

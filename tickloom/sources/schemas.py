@@ -7,6 +7,8 @@ PRICE_CURRENCY = "USD"
 
 # The order in which messages of several topics reached the log.
 ARRIVAL_ORDER = ("appended_at", "topic", "msg_offset")
+# Messages of this library's publishers also name their poll, which counts first, as a poll may land late.
+PUBLISHED_ORDER = ("poll_seq", *ARRIVAL_ORDER)
 
 INTRADAY_POLLS = "poll_seq bigint, symbol string, polled_at timestamp, key_slot int, payload string"
 FX_POLLS = (

@@ -1,30 +1,39 @@
 """The market store: the three keyed tables of the feed, with the logs and stream progress that belong to them."""
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 
-from tickloom.sources.schemas import ARRIVAL_ORDER, MESSAGES, PAIR
+from tickloom.sources.schemas import MESSAGES, PAIR, PUBLISHED_ORDER
 from tickloom.sources.tables import AppendLog, KeyedTable, TableSpec
 from tickloom.sources.workspace import new_folder
 
-STOCKS = TableSpec("symbol string, time timestamp, value float, volume int", ("symbol", "time"))
-CURRENCIES = TableSpec("from_currency string, to_currency string, time timestamp, exchange_rate float", (*PAIR, "time"))
+STOCKS = TableSpec("symbol string, time timestamp, value float, volume int", ("symbol", "time"), time="time")
+CURRENCIES = TableSpec(
+    "from_currency string, to_currency string, time timestamp, exchange_rate float", (*PAIR, "time"), time="time"
+)
 CURRENCIES_STATS = TableSpec(
     "from_currency string, to_currency string, start_time timestamp, end_time timestamp, "
     "min_exchange_rate float, max_exchange_rate float, change float",
     (*PAIR, "start_time", "end_time"),
+    time="start_time",
 )
 
 REJECTS = "poll_seq bigint, instrument string, polled_at timestamp, reason string, payload string"
 
 LOG_ORDER = ("topic", "msg_offset")
 
-_ARRIVAL_TYPES = {"appended_at": "timestamp", "topic": "string", "msg_offset": "bigint"}
+_VERSION_TYPES = {"poll_seq": "bigint", "appended_at": "timestamp", "topic": "string", "msg_offset": "bigint"}
+
 
+def _versioned(spec: TableSpec, order: tuple[str, ...]) -> TableSpec:
+    columns = ", ".join(f"{name} {_VERSION_TYPES[name]}" for name in order)
+    return replace(spec, schema=f"{spec.schema}, {columns}", version=order)
 
-def versioned(spec: TableSpec, order: tuple[str, ...]) -> TableSpec:
-    """``spec`` with the message columns in ``order`` as its version, so that batches may come in any order."""
-    columns = ", ".join(f"{name} {_ARRIVAL_TYPES[name]}" for name in order)
-    return TableSpec(f"{spec.schema}, {columns}", spec.keys, order)
+
+# The store's tables remember which message each row came from, so that batches may come in any order.
+LIVE_STOCKS = _versioned(STOCKS, ("poll_seq", "msg_offset"))
+LIVE_CURRENCIES = _versioned(CURRENCIES, PUBLISHED_ORDER)
 
 
 class Store:
@@ -52,16 +61,20 @@ class Store:
         table.create()
         return table
 
-    def log(self, name: str, schema: str, order: tuple[str, ...] = ()) -> AppendLog:
-        return AppendLog(self.spark, self.folder(name), schema, order)
+    def log(self, name: str, schema: str, order: tuple[str, ...] = (), time: str | None = None) -> AppendLog:
+        return AppendLog(self.spark, self.folder(name), schema, order, time)
+
+    def published(self, feed: str) -> AppendLog:
+        """The topics that a feed's publisher fills. Each message names its poll, and its place among that poll's."""
+        return self.log(f"{feed}_log", f"{MESSAGES}, poll_seq bigint, position int", LOG_ORDER, "appended_at")
 
     def stocks(self, name: str = "stocks") -> KeyedTable:
-        """The streamed stocks table, in which the highest offset wins."""
-        return self.table(name, versioned(STOCKS, ("msg_offset",)))
+        """The stocks table, in which the latest poll wins or, of messages that name none, the highest offset."""
+        return self.table(name, LIVE_STOCKS)
 
-    def currencies(self, name: str = "currencies", order: tuple[str, ...] = ARRIVAL_ORDER) -> KeyedTable:
-        """The streamed currencies table, in which the last message by ``order`` wins."""
-        return self.table(name, versioned(CURRENCIES, order))
+    def currencies(self, name: str = "currencies") -> KeyedTable:
+        """The currencies table, in which the latest poll wins or, of messages that name none, the last arrival."""
+        return self.table(name, LIVE_CURRENCIES)
 
     def currencies_stats(self, name: str = "currencies_stats") -> KeyedTable:
         """The table of window statistics, in which the later write wins."""
@@ -69,8 +82,8 @@ class Store:
 
     def quarantine(self, feed: str) -> AppendLog:
         """Faulty messages of a feed. They keep all their log columns, so any consumer can replay them."""
-        return self.log(f"quarantine/{feed}", f"{MESSAGES}, reason string, bad_fields string", LOG_ORDER)
+        return self.log(f"quarantine/{feed}", f"{MESSAGES}, reason string, bad_fields string", LOG_ORDER, "appended_at")
 
     def rejects(self, feed: str) -> AppendLog:
         """Provider responses of a feed that were not published, with their payloads."""
-        return self.log(f"rejects/{feed}", REJECTS, ("poll_seq",))
+        return self.log(f"rejects/{feed}", REJECTS, ("poll_seq",), "polled_at")

@@ -1,13 +1,17 @@
 """Append-only logs and last-write-wins tables, kept as folders of Parquet.
 
-Every write is one Spark job into a new subfolder, a *segment*, which counts once Spark has put its ``_SUCCESS``
-marker there. Nothing is overwritten or deleted, so a write that stops half-way leaves the folder as it was, and
-readers are never disturbed. A folder takes one writer at a time.
+Every write is one Spark job into a new subfolder, a *segment*, with a *part* for each UTC day that it has rows of. It
+counts once it holds the list of the parts that are live after it. Nothing is overwritten, so a write that stops
+half-way leaves the folder as it was, and readers are never disturbed. A folder takes one writing process at a time.
+
+A day's parts are folded together as they pile up, so their number grows only with the logarithm of its writes.
 """
 
 import json
+import threading
 import uuid
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
@@ -15,18 +19,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tickloom.functions.times import DAY, period_number
+from tickloom.operators.ranges import days_of
 from tickloom.operators.upserts import last_write_wins, require_unique_keys
 from tickloom.session import scoped_settings
-from tickloom.sources.files import Location
+from tickloom.sources.files import Location, OwnFolder, file_stream
+from tickloom.sources.workspace import materialize
 
 # Spark's default timestamp encoding has no min/max statistics, and range reads need them to skip data.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-_DELTA, _FULL = "delta", "full"
+# So many of a day's parts on one level are folded into one part on the next.
+FOLD_PARTS = 16
+
+_DELTA, _REWRITE = "delta", "rewrite"
+_SETTLED_LEVEL = 99
+_ALL_DAYS = "all"
 _PREFIX = "segment="
 _DIGITS = 10
-_SPEC_FILE = "_table.json"
+_SPEC_FILE, _LIVE_FILE = "_table.json", "_live.json"
+
+# Listing a few hundred small folders directly is quicker than starting a job for it.
+_LIST_DIRECTLY = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}
+
+_write_locks: dict[str, threading.RLock] = defaultdict(threading.RLock)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -35,7 +52,7 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 class _Segment(NamedTuple):
-    """One attempt to write. A delta adds to the segments before it; a full segment replaces them."""
+    """One attempt to write. A delta brings new rows; a rewrite stands in for earlier parts."""
 
     number: int
     kind: str
@@ -52,94 +69,206 @@ class _Segment(NamedTuple):
         return f"{_PREFIX}{self.number:0{_DIGITS}d}-{self.kind}-{self.attempt}-{self.label}"
 
 
+class _Part(NamedTuple):
+    """A segment's rows of one day, and how often they have been folded."""
+
+    segment: str
+    day: str
+    level: int
+
+    @property
+    def folder(self) -> str:
+        return f"{self.segment}/day={self.day}"
+
+
 class _SegmentFolder:
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, order: Sequence[str], time: str | None) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = StructType.fromDDL(schema)
+        self._order, self._time = order, time
+        self._lock = _write_locks[self.path]
 
-    def is_written(self) -> bool:
-        """Whether any write has completed."""
-        return any(map(self._is_complete, self._attempts()))
+    def is_written(self, label: str | None = None) -> bool:
+        """Whether any write, or that with this label, has left something here."""
+        return self._newest(self._attempts(), label) is not None
+
+    def days(self) -> list[int]:
+        """The days that have parts of their own, counted from the epoch, in order."""
+        return sorted({int(part.day) for part in self._live() if part.day != _ALL_DAYS})
 
     def obsolete_folders(self) -> list[str]:
-        """Segments that a later full segment replaced. They may be removed once older readers have finished."""
-        live = list(self._live())
-        return [self._path_of(segment) for segment in self._attempts() if live and segment < live[-1]]
+        """Segments and parts that were replaced or never finished. They may be removed once readers are past them."""
+        attempts = self._attempts()
+        newest, live = self._newest(attempts), self._live()
+        needed, obsolete = {part.segment for part in live}, []
+        for segment in (old for old in attempts if newest and old < newest):
+            unused = set(self._own_parts(segment)) - set(live) if segment.folder in needed else [segment]
+            obsolete += sorted(f"{self.path}/{each.folder}" for each in unused)
+        return obsolete
 
     def _attempts(self) -> list[_Segment]:
         """All segments, complete or not, newest first."""
         names = Location(self.spark, self.path).children()
         return sorted((_Segment.named(name) for name in names if name.startswith(_PREFIX)), reverse=True)
 
-    def _live(self) -> Iterator[_Segment]:
-        """The segments that make up the current contents, newest first."""
-        for segment in filter(self._is_complete, self._attempts()):
-            yield segment
-            if segment.kind == _FULL:
-                return
+    def _newest(self, attempts: list[_Segment], label: str | None = None) -> _Segment | None:
+        candidates = (segment for segment in attempts if label in (None, segment.label))
+        return next((segment for segment in candidates if self._file(segment, _LIVE_FILE).exists()), None)
 
-    def _path_of(self, segment: _Segment) -> str:
-        return f"{self.path}/{segment.folder}"
+    def _live(self) -> list[_Part]:
+        return self._live_after(self._newest(self._attempts()))
 
-    def _is_complete(self, segment: _Segment) -> bool:
-        return Location(self.spark, f"{self._path_of(segment)}/_SUCCESS").exists()
+    def _live_after(self, segment: _Segment | None) -> list[_Part]:
+        return [_Part(*part) for part in json.loads(self._file(segment, _LIVE_FILE).read_text())] if segment else []
 
-    def _scan(self, segments: list[_Segment]) -> DataFrame:
-        """The rows of ``segments``, each with the name of its own in a ``segment`` column."""
-        schema = StructType([*self.schema, StructField("segment", StringType())])
-        if not segments:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._path_of, segments))
+    def _own_parts(self, segment: _Segment) -> list[_Part]:
+        return [part for part in self._live_after(segment) if part.segment == segment.folder]
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None, number: int | None = None) -> DataFrame:
-        """Write a segment, unless one with this label is complete already, and return its rows."""
-        attempts = self._attempts()
-        segment = next((old for old in attempts if old.label == label and self._is_complete(old)), None)
-        if segment:
-            # A replayed micro-batch must still run, or the stream's own state would miss it.
-            rows.write.format("noop").mode("append").save()
+    def _live_on(self, days: Collection[int] | None) -> list[_Part]:
+        return [part for part in self._live() if days is None or part.day == _ALL_DAYS or int(part.day) in days]
+
+    def _file(self, segment: _Segment, name: str = "") -> Location:
+        return Location(self.spark, f"{self.path}/{segment.folder}/{name}")
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        """The rows of ``parts``, each with its ``segment`` and ``day``."""
+        schema = StructType([*self.schema, StructField("segment", StringType()), StructField("day", StringType())])
+        if not parts:
+            return no_rows(self.spark, schema)
+        with scoped_settings(self.spark, _LIST_DIRECTLY):
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            return reader.parquet(*(f"{self.path}/{part.folder}" for part in parts))
+
+    def _merge(self, parts: Sequence[_Part]) -> DataFrame:
+        """The rows that stand for ``parts``."""
+        return self._scan(parts).drop("segment", "day")
+
+    def _add(self, rows: DataFrame, label: str | None) -> DataFrame:
+        """Write a delta, unless one with this label is complete already, and return its rows."""
+        with self._lock:
+            if label and (earlier := self._newest(self._attempts(), label)):
+                # A replayed micro-batch must still run, or the stream's own state would miss it.
+                rows.write.format("noop").mode("append").save()
+                added = self._own_parts(earlier)
+            else:
+                added = self._write(rows, _DELTA, label=label)
+            self._fold_crowded_days()
+        return self._merge(added)
+
+    def _fold_crowded_days(self) -> None:
+        while True:
+            live = self._live()
+            crowded = [key for key, n in Counter((part.level, part.day) for part in live).items() if n >= FOLD_PARTS]
+            if not crowded:
+                return
+            level, _ = min(crowded)
+            newest = [part for part in live if part.level <= level and (level, part.day) in crowded]
+            self._write(self._merge(newest), _REWRITE, newest, level + 1)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        kind: str,
+        replaced: Collection[_Part] = (),
+        level: int = 0,
+        label: str | None = None,
+        by_day: bool = True,
+    ) -> list[_Part]:
+        """Write a segment in place of the parts ``replaced``, and return its own."""
+        attempts, by_day = self._attempts(), by_day and self._time is not None
+        if attempts and attempts[0].label == label and self._file(attempts[0], "_SUCCESS").exists():
+            # The rows were all written before a crash, and streams may have read them, so they must not come again.
+            segment, folder = attempts[0], None
         else:
-            if number is None:
-                number = attempts[0].number + 1 if attempts else 0
-            segment = _Segment(number, kind, uuid.uuid4().hex[:8], label or "job")
-            with scoped_settings(rows.sparkSession, PARQUET_SETTINGS):
-                rows.write.options(**MARK_SUCCESS).parquet(self._path_of(segment))
-        return self._scan([segment]).drop("segment")
+            segment = _Segment(attempts[0].number + 1 if attempts else 0, kind, uuid.uuid4().hex[:8], label or "job")
+            folder = OwnFolder(self.spark, f"{self.path}/{segment.folder}")
+            self._write_files(rows, folder.path, by_day)
+
+        days = [name.removeprefix("day=") for name in self._file(segment).children() if name.startswith("day=")]
+        added = [_Part(segment.folder, day, level) for day in days]
+        if added or replaced:
+            kept = set(self._live_after(self._newest(attempts))) - set(replaced)
+            self._file(segment, _LIVE_FILE).create_text(json.dumps([*sorted(kept), *added]))
+        elif folder:
+            folder.remove()
+        return added
+
+    def _write_files(self, rows: DataFrame, folder: str, by_day: bool) -> None:
+        days = {"day": period_number(self._time, DAY)} if by_day else {}
+        if days or self._order:
+            rows = rows.withColumns(days).sortWithinPartitions(*days, *self._order)
+        with scoped_settings(rows.sparkSession, PARQUET_SETTINGS):
+            writer = rows.write.mode("append").options(**MARK_SUCCESS).partitionBy(*days)
+            writer.parquet(folder if by_day else f"{folder}/day={_ALL_DAYS}")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"cast({f.name} as {f.dataType.simpleString()}) as {f.name}" for f in self.schema))
 
 
 class AppendLog(_SegmentFolder):
-    """A log that keeps every row, each file sorted by ``order``."""
+    """A log that keeps every row, by the day of its column ``time`` if one is named, each file sorted by ``order``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, order: tuple[str, ...] = ()) -> None:
-        super().__init__(spark, path, schema)
-        self.order = order
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, order: Sequence[str] = (), time: str | None = None
+    ) -> None:
+        super().__init__(spark, path, schema, order, time)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows`` and return them as written. A ``label`` that the log has seen before adds nothing."""
-        return self._write(self._sorted(rows), _DELTA, label)
+        return self._add(self._conform(rows), label)
 
-    def append_missing(self, rows: DataFrame) -> DataFrame:
-        """Add those of ``rows`` that the log does not hold yet, so that a job can be run again."""
-        return self.append(self._conform(rows).subtract(self.read()) if self.is_written() else rows)
+    def append_missing(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Like :meth:`append`, for the distinct ``rows`` that the log does not hold yet. Only their days are read."""
+        rows = self._conform(rows).distinct()
+        with self._lock:
+            if self.is_written():
+                rows = materialize(rows)
+                rows = rows.subtract(self.read(days_of(rows, self._time) if self._time else None))
+            return self.append(rows, label)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole log and return them as written."""
-        return self._write(self._sorted(rows), _FULL, None)
+        with self._lock:
+            return self._merge(self._write(self._conform(rows), _REWRITE, self._live(), _SETTLED_LEVEL))
 
-    def read(self) -> DataFrame:
-        return self._scan(list(self._live())).drop("segment")
+    def remove(self, mark: Callable[[DataFrame], DataFrame], flag: str) -> None:
+        """Drop the rows for which ``mark`` adds a true column ``flag``. Only the parts that hold any are rewritten."""
+        with self._lock:
+            if not (live := self._live()):
+                return
+            found = mark(self._scan(live)).where(flag).select(F.concat(F.lit(_PREFIX), "segment"), "day").distinct()
+            holders = set(map(tuple, found.collect()))
+            if touched := [part for part in live if (part.segment, part.day) in holders]:
+                kept = mark(self._merge(touched)).where(f"{flag} is not true")
+                self._write(self._conform(kept), _REWRITE, touched, _SETTLED_LEVEL)
 
-    def stream(self) -> DataFrame:
-        """Follow the log. Delivery is at least once: an append that failed at its very end may be seen twice."""
-        return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/{_PREFIX}*")
+    def read(self, days: Collection[int] | None = None) -> DataFrame:
+        """All rows, or just the parts that can hold rows of ``days``."""
+        return self._merge(self._live_on(days))
 
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        rows = self._conform(rows)
-        return rows.sortWithinPartitions(*self.order) if self.order else rows
+    def stream(self, reader: str | None = None) -> DataFrame:
+        """Follow the log: what it holds now, then whatever is appended. Rewritten rows do not come again.
+
+        A stream that is to resume from a checkpoint must name itself as ``reader``, so that "now" stays its first start.
+        """
+        attempts = self._attempts()
+        newest = self._newest(attempts)
+        start = [newest.number if newest else -1, [part.folder for part in self._live_after(newest)]]
+        if reader:
+            record = Location(self.spark, f"{self.path}/_readers/{reader}.json")
+            if not record.exists():
+                record.create_text(json.dumps(start))
+            start = json.loads(record.read_text())
+        last_number, held = start
+
+        last_attempts = {segment.label: segment for segment in reversed(attempts)}
+        retried = [old.number for old in attempts if old.label != "job" and old != last_attempts[old.label]]
+        file = F.col("_metadata.file_path")
+        part = F.regexp_extract(file, f"({_PREFIX}[^/]+/day=[^/]+)/[^/]+$", 1)
+        delta = F.regexp_extract(part, rf"^{_PREFIX}(\d+)-{_DELTA}-", 1).try_cast("bigint")
+        files = file_stream(self.spark, f"{self.path}/{_PREFIX}*", self.schema, {"recursiveFileLookup": "true"})
+        return files.where(part.isin(held) | ((delta > last_number) & ~delta.isin(retried)))
 
 
 @dataclass(frozen=True)
@@ -147,13 +276,15 @@ class TableSpec:
     """The shape of a keyed table.
 
     ``version`` names the columns that decide which write of a key is the last; without them, the later segment wins.
-    A row that fails the SQL condition ``present_if`` marks its key as deleted.
+    A row that fails the SQL condition ``present_if`` marks its key as deleted. ``time`` may name a key column by whose
+    day the rows are kept.
     """
 
     schema: str
     keys: tuple[str, ...]
     version: tuple[str, ...] = ()
     present_if: str = "true"
+    time: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -164,7 +295,7 @@ class KeyedTable(_SegmentFolder):
     """A table with one row per key. An upsert writes only its own rows, and reading picks each key's last write."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
-        super().__init__(spark, path, spec.schema)
+        super().__init__(spark, path, spec.schema, spec.keys, spec.time)
         self.spec = spec
 
     @classmethod
@@ -185,38 +316,55 @@ class KeyedTable(_SegmentFolder):
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Insert or overwrite keys and return the rows written. A ``label`` seen before changes nothing.
 
-        Unless the table has version columns to choose between them, ``rows`` must not repeat a key.
+        Unless they have version columns to choose between them, ``rows`` must not repeat a key. Rows without those
+        columns count as older than any that have them.
         """
-        rows = self._conform(rows)
-        if self.spec.version:
-            rows = last_write_wins(rows, self.spec.keys, self.spec.version)
-        return self._write(rows.sortWithinPartitions(*self.spec.keys), _DELTA, label)
+        return self._add(self.latest(rows), label)
+
+    def latest(self, rows: DataFrame) -> DataFrame:
+        """Each key's last row among ``rows``, in the table's columns."""
+        given = [name for name in self.spec.version if name in rows.columns]
+        rows = self._conform(rows.withColumns({name: F.lit(None) for name in self.spec.version if name not in given}))
+        return last_write_wins(rows, self.spec.keys, given) if given else rows
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows``, which must not repeat a key, the whole table and return them as written."""
-        return self._write(self._clustered(rows), _FULL, None)
+        """Make ``rows``, which must not repeat a key, the whole table and return them as written.
+
+        They are laid out in key order across all days. Ranges cover the whole key, so a large group spans many files.
+        """
+        with self._lock:
+            clustered = self.latest(rows).repartitionByRange(*self.spec.keys)
+            return self._merge(self._write(clustered, _REWRITE, self._live(), _SETTLED_LEVEL, by_day=False))
 
     def load(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`replace`, for rows from outside: fails before writing if a key is null or repeated."""
         require_unique_keys(rows, self.spec.keys)
         return self.replace(rows)
 
-    def read(self) -> DataFrame:
-        """The current rows, without their version columns. Filters on key columns reach the files."""
-        return self._resolve(list(self._live())).drop(*self.spec.version)
-
-    def compact(self, min_segments: int = 2) -> None:
-        """Fold the segments into one, if there are that many, so that reading needs no shuffle."""
-        live = list(self._live())
-        if len(live) >= max(min_segments, 1):
-            self._write(self._clustered(self._resolve(live)), _FULL, None, live[0].number)
-
-    def _resolve(self, segments: list[_Segment]) -> DataFrame:
-        rows = self._scan(segments).withColumn("segment", F.substring("segment", 1, _DIGITS).cast("bigint"))
-        if len(segments) > 1:
-            rows = last_write_wins(rows, self.spec.keys, self.spec.version or ("segment",))
-        return rows.where(self.spec.present_if).drop("segment")
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Lay rows out in key order. Ranges cover the whole key, so a large group simply spans several files."""
-        return self._conform(rows).repartitionByRange(*self.spec.keys).sortWithinPartitions(*self.spec.keys)
+    def read(self, days: Collection[int] | None = None, *, with_version: bool = False) -> DataFrame:
+        """The current rows, or those of ``days``. Filters on key columns reach the files."""
+        rows = self._merge(self._live_on(days)).where(self.spec.present_if)
+        if days is not None:
+            rows = rows.where(period_number(self.spec.time, DAY).isin(list(days)))
+        return rows if with_version else rows.drop(*self.spec.version)
+
+    def compact(self) -> None:
+        """Fold every day that has several parts into one, so that reading needs no shuffle."""
+        with self._lock:
+            if overlapping := _overlapping(self._live()):
+                self._write(self._merge(overlapping).where(self.spec.present_if), _REWRITE, overlapping, _SETTLED_LEVEL)
+
+    def _merge(self, parts: Sequence[_Part]) -> DataFrame:
+        overlapping = _overlapping(parts)
+        alone = super()._merge(sorted(set(parts) - set(overlapping)))
+        if not overlapping:
+            return alone
+        rows = self._scan(overlapping).withColumn("segment", F.substring("segment", 1, _DIGITS).cast("bigint"))
+        resolved = last_write_wins(rows.drop("day"), self.spec.keys, (*self.spec.version, "segment"))
+        return resolved.drop("segment").union(alone)
+
+
+def _overlapping(parts: Sequence[_Part]) -> list[_Part]:
+    """The parts that may share keys with another."""
+    per_day = Counter(part.day for part in parts)
+    return [part for part in parts if per_day[part.day] > 1 or (per_day[_ALL_DAYS] and len(parts) > 1)]

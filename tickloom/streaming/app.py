@@ -1,16 +1,16 @@
 """The streaming application: two subscriptions feed the stocks, currencies and currencies_stats tables."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.messages import quotes
+from tickloom.operators.messages import keyed_messages
 from tickloom.operators.topics import consumed_messages
+from tickloom.sources.schemas import ARRIVAL_ORDER, PUBLISHED_ORDER
 from tickloom.sources.store import Store
-from tickloom.streaming.runner import StreamOptions, wait_for
+from tickloom.streaming.runner import StreamOptions, start_all, wait_for
 from tickloom.streaming.writers import UpsertSink, Windowing, start_stats_writer, start_table_writer
 
 
@@ -24,7 +24,7 @@ class MarketApp:
         fx_messages: The same for currency topics.
         topics: ``topic``, ``subscribed`` and ``start_offset`` of the topics to read; ``None`` reads everything.
         sinks: Tables to write instead of the store's own, by table name.
-        windowing: The windows of ``currencies_stats``. Its order also decides which write of a quote is the last.
+        windowing: The windows of ``currencies_stats``. Messages that name their poll arrive in poll order.
         options: Whether to run on, or to stop after the messages at hand.
     """
 
@@ -42,13 +42,7 @@ class MarketApp:
 
     def start(self) -> list[StreamingQuery]:
         """Create the tables and start their writers. Each has its own progress, so none holds up another."""
-        with ExitStack() as unless_all_start:
-            streams = []
-            for stream in self._writers():
-                unless_all_start.callback(stream.stop)
-                streams.append(stream)
-            unless_all_start.pop_all()
-        return streams
+        return start_all(self._writers())
 
     def _writers(self) -> Iterator[StreamingQuery]:
         store = self.store
@@ -56,10 +50,12 @@ class MarketApp:
             stocks = self.sinks.get("stocks") or store.stocks()
             yield self._start_table(self._subscribe(self.stock_messages), "stock", "stocks", stocks)
         if self.fx_messages is not None:
-            currencies = self.sinks.get("currencies") or store.currencies(order=self.windowing.order)
+            currencies = self.sinks.get("currencies") or store.currencies()
             stats = self.sinks.get("currencies_stats") or store.currencies_stats()
             messages, progress = self._subscribe(self.fx_messages), store.progress("currencies_stats")
-            yield start_stats_writer(quotes(messages), stats, progress, self.options, self.windowing)
+            by_poll = self.windowing.order == ARRIVAL_ORDER and "poll_seq" in messages.columns
+            windowing = replace(self.windowing, order=PUBLISHED_ORDER) if by_poll else self.windowing
+            yield start_stats_writer(keyed_messages(messages, "fx"), stats, progress, self.options, windowing)
             yield self._start_table(messages, "fx", "currencies", currencies)
 
     def _subscribe(self, messages: DataFrame) -> DataFrame:

@@ -9,11 +9,10 @@ from tickloom.functions.numbers import is_finite_positive, relative_change
 from tickloom.functions.times import HOUR, period_start
 from tickloom.operators.candles import candle_measures
 from tickloom.operators.messages import ticks
-from tickloom.operators.ranges import in_periods_of
+from tickloom.operators.ranges import days_of, in_periods_of
 from tickloom.operators.upserts import changes, last_write_wins
 from tickloom.sources.store import STOCKS, Store
 from tickloom.sources.tables import TableSpec
-from tickloom.streaming.runner import STATE_SEGMENTS
 
 # Each symbol's newest bar, at place 1, and the one before it, at place 2.
 _BOARD = TableSpec(f"{STOCKS.schema}, msg_offset bigint, place int", ("symbol", "place"))
@@ -23,6 +22,7 @@ _CANDLES = TableSpec(
     "volume bigint, bars bigint",
     ("symbol", "period_start"),
     present_if="bars > 0",
+    time="period_start",
 )
 
 
@@ -40,7 +40,6 @@ class PriceBoard:
         place = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("time")))
         newest = bars.withColumn("place", place).where("place <= 2")
         self._board.upsert(changes(board, newest, _BOARD.keys), label)
-        self._board.compact(STATE_SEGMENTS)
 
     def read(self) -> DataFrame:
         by_place = Window.partitionBy("symbol").orderBy("place")
@@ -66,8 +65,10 @@ class LiveCandles:
 
     def update(self, messages: DataFrame, label: str | None = None) -> None:
         has_history = self._bars.is_written()
-        fresh = self._bars.upsert(ticks(messages), label)
-        touched = in_periods_of(self._bars.read(), fresh, ["symbol"], "time", self._length) if has_history else fresh
+        touched = self._bars.upsert(ticks(messages), label)
+        if has_history:
+            nearby = self._bars.read(days_of(touched, "time", self._length))
+            touched = in_periods_of(nearby, touched, ["symbol"], "time", self._length)
         # Unpriced bars stay as blank rows: a period left with nothing else gets 0 bars, which deletes its candle.
         priced = is_finite_positive("value")
         counted = touched.select(

@@ -3,33 +3,20 @@
 from pyspark.sql import DataFrame
 
 from tickloom.operators.messages import quotes
-from tickloom.operators.ranges import time_span
-from tickloom.session import cached
 from tickloom.sources.store import CURRENCIES, Store
-from tickloom.sources.tables import AppendLog
 
 
-def append_unseen(log: AppendLog, rows: DataFrame, time: str, label: str | None) -> DataFrame:
-    """Append the distinct ``rows`` that ``log`` does not hold yet, and return them.
+class DistinctQuotes:
+    """A log of every distinct pair, time and rate: unchanged resends are dropped, and revised rates kept.
 
-    The log is its own memory, so no state grows in the executors. Only its rows in the batch's span of ``time``
-    are read.
+    The log is its own memory, so no state grows in the executors. A batch reads only the days that it has quotes of.
     """
-    distinct = rows.select(*log.schema.fieldNames()).distinct()
-    if not log.is_written():
-        return log.append(distinct, label)
-    with cached(distinct):
-        return log.append(distinct.subtract(log.read().where(time_span(distinct, time))), label)
-
-
-class DistinctQuotes:
-    """A log of every distinct pair, time and rate: unchanged resends are dropped, and revised rates kept."""
 
     def __init__(self, store: Store) -> None:
-        self._log = store.log("distinct_quotes", CURRENCIES.schema, ("time",))
+        self._log = store.log("distinct_quotes", CURRENCIES.schema, ("time",), "time")
 
     def update(self, messages: DataFrame, label: str | None = None) -> None:
-        append_unseen(self._log, quotes(messages), "time", label)
+        self._log.append_missing(quotes(messages), label)
 
     def read(self) -> DataFrame:
         return self._log.read()

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_finite_positive
+from tickloom.functions.times import MINUTE, period_number
 from tickloom.operators.as_of import with_rates_in_force
+from tickloom.operators.joins import lookup_join
 from tickloom.operators.messages import quotes, ticks
-from tickloom.operators.ranges import time_span
+from tickloom.operators.ranges import days_of
+from tickloom.operators.upserts import changes
 from tickloom.session import side_by_side
 from tickloom.sources.schemas import PRICE_CURRENCY
 from tickloom.sources.store import STOCKS, Store
@@ -20,6 +23,7 @@ MAX_QUOTE_AGE = timedelta(minutes=15)
 _PRICED_BARS = TableSpec(
     "symbol string, time timestamp, value float, quote_time timestamp, exchange_rate float, converted_value double",
     STOCKS.keys,
+    time="time",
 )
 
 
@@ -28,7 +32,7 @@ class PricedBars:
 
     Spark's own stream-stream join could neither pick the latest quote nor revise a row that it has emitted. Here
     both sides are kept, and a batch prices its own bars and those that its quotes may bear on, so either side may
-    come first, and days late.
+    come first, and days late. Only their days are read, and only the rows that change are written.
     """
 
     def __init__(self, store: Store, currency: str, max_age: timedelta = MAX_QUOTE_AGE) -> None:
@@ -49,17 +53,20 @@ class PricedBars:
         )
         bars = self._affected_bars(fresh_bars, fresh_quotes) if has_history else fresh_bars
 
-        rates = self._quotes.read().where(time_span(bars, "time", self._max_age))
-        rates = rates.selectExpr("to_currency as currency", "time as quote_time", "exchange_rate")
+        days = days_of(bars, "time", self._max_age)
+        rates = self._quotes.read(days).selectExpr("to_currency as currency", "time as quote_time", "exchange_rate")
         priced = with_rates_in_force(bars.select(*STOCKS.keys, "value"), "time", rates, [self._currency], self._max_age)
-        self._priced.upsert(priced.withColumn("converted_value", F.expr("double(value) * exchange_rate")), label)
+        priced = priced.withColumn("converted_value", F.expr("double(value) * exchange_rate"))
+        self._priced.upsert(changes(self._priced.read(days), priced, STOCKS.keys), label)
 
     def _affected_bars(self, fresh_bars: DataFrame, fresh_quotes: DataFrame) -> DataFrame:
-        """The current state of the bars that a batch sent, and of those in the span of its quotes."""
-        near_quotes, near_bars = time_span(fresh_quotes, "time", self._max_age), time_span(fresh_bars, "time")
+        """The current state of the bars that a batch sent, and of those in or just after the periods of its quotes."""
+        period = period_number("time", max(self._max_age, MINUTE))
+        quoted = fresh_quotes.select(F.explode(F.array(period, period + 1)).alias("period"), F.lit(True).alias("quoted"))
         sent = fresh_bars.select(*STOCKS.keys, F.lit(True).alias("sent"))
-        nearby = self._bars.read().where(near_quotes | near_bars).join(sent, list(STOCKS.keys), "left")
-        return materialize(nearby.where(near_quotes | F.col("sent")))
+        days = days_of(fresh_bars.select("time").union(fresh_quotes.select("time")), "time", self._max_age)
+        nearby = lookup_join(self._bars.read(days).withColumn("period", period), quoted.distinct(), ["period"], "left")
+        return materialize(nearby.join(sent, list(STOCKS.keys), "left").where("quoted or sent"))
 
     def read(self) -> DataFrame:
         return self._priced.read()

@@ -14,25 +14,28 @@ from tickloom.operators.joins import lookup_join
 from tickloom.operators.messages import FX_FIELDS, STOCK_FIELDS, encode, pair_topic
 from tickloom.operators.sequences import with_running
 from tickloom.operators.upserts import last_write_wins
-from tickloom.session import cached, side_by_side
-from tickloom.sources.schemas import MESSAGES
-from tickloom.sources.store import LOG_ORDER, Store
+from tickloom.session import side_by_side
+from tickloom.sources.store import Store
 from tickloom.sources.tables import TableSpec
-from tickloom.sources.workspace import materialize
-from tickloom.streaming.runner import STATE_SEGMENTS
+from tickloom.sources.workspace import materialize, materialize_counted
+from tickloom.streaming.writers import AppendSink
 
 _MARKERS = TableSpec("symbol string, last_seq bigint, last_marker string", ("symbol",))
-_END_OFFSETS = TableSpec("symbol string, end_offset bigint", ("symbol",))
+_END_OFFSETS = TableSpec("topic string, end_offset bigint", ("topic",))
+_LEDGER = "poll_seq bigint, polled_at timestamp, topic string, marker string, reason string, messages int"
+
+# A topic's polls are gathered for writing in ranges of 4,096 poll numbers, so a busy topic spans many tasks.
+_GATHERED_BITS = 12
 
 
 class SnapshotGate:
-    """Passes the snapshots whose refresh marker changed. It remembers one marker per symbol, in a table.
+    """Passes the snapshots whose refresh marker changed. It remembers one marker per symbol, in the table ``name``.
 
     Batches must follow ``poll_seq``; the rows within one may come in any order.
     """
 
-    def __init__(self, store: Store) -> None:
-        self._markers = store.table("markers", _MARKERS)
+    def __init__(self, store: Store, name: str = "markers") -> None:
+        self._markers = store.table(name, _MARKERS)
         self.passed = store.log("passed_polls", "poll_seq bigint, symbol string, marker string, previous_marker string")
 
     def write_passing(self, polls: DataFrame, label: str | None = None) -> None:
@@ -45,91 +48,170 @@ class SnapshotGate:
     def assess(self, snapshots: DataFrame) -> DataFrame:
         """Add ``previous_marker`` and ``reason``, which is null for a snapshot that passes.
 
-        A snapshot is ``unchanged``, or ``superseded`` if an earlier batch held it or a later poll of its symbol.
+        A snapshot is ``unchanged``, or ``late`` if an earlier batch held it or a later poll of its symbol.
         """
         known = lookup_join(snapshots, self._markers.read(), ["symbol"], "left")
-        # A superseded snapshot takes on the remembered marker, so that it cannot affect the ones after it.
-        superseded = F.expr("(poll_seq <= last_seq) is true")
-        aligned = known.withColumn("marker", F.when(superseded, F.col("last_marker")).otherwise(F.col("marker")))
-        reason = F.when(superseded, "superseded").when(~F.col("changed"), "unchanged")
+        # A late snapshot takes on the remembered marker, so that it cannot affect the ones after it.
+        late = F.expr("(poll_seq <= last_seq) is true")
+        aligned = known.withColumn("marker", F.when(late, F.col("last_marker")).otherwise(F.col("marker")))
+        reason = F.when(late, "late").when(~F.col("changed"), "unchanged")
         return materialize(payloads.change_gate(aligned, F.col("last_marker")).withColumn("reason", reason))
 
+    def has_late(self, decisions: DataFrame) -> bool:
+        return self._markers.is_written() and not decisions.where("reason = 'late'").isEmpty()
+
     def remember(self, decisions: DataFrame, label: str | None) -> None:
         """Store each symbol's newest marker. Call this after all other writes of the batch."""
-        current = decisions.where("reason is distinct from 'superseded'")
+        current = decisions.where("reason is distinct from 'late'")
         markers = current.selectExpr("symbol", "poll_seq as last_seq", "marker as last_marker")
         self._markers.upsert(last_write_wins(markers, ["symbol"], ["last_seq"]), label)
-        self._markers.compact(STATE_SEGMENTS)
 
 
-class IntradayPublisher:
-    """Publishes every bar of every changed snapshot to its symbol's topic, and sets other responses aside.
+class Publisher:
+    """Sends a feed's messages to the store's :attr:`log`, or else to ``target``, and sets bad responses aside.
+
+    A topic's offsets count up from 0 without holes, in poll order within a batch. They and a narrow ledger of the polls
+    seen are kept apart from the messages, so these may expire, and a poll that lands twice still counts once.
+    """
+
+    feed: str
+
+    def __init__(
+        self, store: Store, spell_time: Callable[[Column], Column] = wire_time, target: AppendSink | None = None
+    ) -> None:
+        self.log = store.published(self.feed)
+        self.rejects = store.rejects(self.feed)
+        self._ledger = store.log(f"{self.feed}_publisher/polls", _LEDGER, ("topic", "poll_seq"), "polled_at")
+        self._end_offsets = store.table(f"{self.feed}_publisher/end_offsets", _END_OFFSETS)
+        self._spell_time, self._target = spell_time, target or self.log
+
+    def publish(self, polls: DataFrame, label: str | None = None) -> None:
+        raise NotImplementedError
+
+    def latest_polls(self) -> DataFrame:
+        """``polled_at`` of the polls of the last day seen, rejected ones included."""
+        return self._ledger.read(self._ledger.days()[-1:]).select("polled_at")
+
+    def _encode(self, polls: DataFrame) -> DataFrame:
+        """A row for each message of the parsed ``polls``, with its ``position`` in the poll and its ``text``."""
+        raise NotImplementedError
+
+    def _send(self, parsed: DataFrame, passing: DataFrame, most_polls: int, label: str | None) -> None:
+        """Publish those of the ``parsed`` polls that ``passing`` lists with their numbers of ``messages``."""
+        if label and self._end_offsets.is_written(label):
+            return
+        counts = passing.select("topic", "poll_seq", "messages")
+        counts = lookup_join(counts, self._end_offsets.read(), ["topic"], "left").fillna(0, ["end_offset"])
+        counted = with_running(counts, ["topic"], ["poll_seq"], payloads.poll_block(), so_far=(F.sum, F.col("messages")))
+        placed = counted.selectExpr("poll_seq", "end_offset + so_far - messages as first_offset")
+        gathered = (
+            lookup_join(parsed, placed, ["poll_seq"], lookup_rows=most_polls, fine_keys=True)
+            .withColumn("range", F.shiftright("poll_seq", _GATHERED_BITS))
+            .repartition("topic", "range")
+            .dropDuplicates(["topic", "range", "poll_seq"])
+        )
+        # A message is stamped with the time of its poll, so publishing the same polls again gives the same log.
+        messages = self._encode(gathered).selectExpr(
+            "topic",
+            "0 as msg_partition",
+            "first_offset + position - 1 as msg_offset",
+            "polled_at as appended_at",
+            "binary(null) as msg_key",
+            "binary(text) as msg_value",
+            "poll_seq",
+            "position",
+        )
+        self._target.append(messages, label)
+        ends = counts.groupBy("topic").agg(F.expr("max(end_offset) + sum(messages) as end_offset"))
+        self._end_offsets.upsert(ends, label)
+
+    def _reject(self, polls: DataFrame, failing: DataFrame, most_polls: int, label: str | None) -> None:
+        reasons = failing.selectExpr("poll_seq", "topic as instrument", "reason")
+        rejected = lookup_join(polls, reasons, ["poll_seq"], lookup_rows=most_polls, fine_keys=True)
+        self.rejects.append(rejected.dropDuplicates(["poll_seq"]), label)
+
+
+class IntradayPublisher(Publisher):
+    """Publishes every bar of every changed snapshot to its symbol's topic, oldest first.
+
+    A bar without a readable time has no place in that order, and goes to :attr:`timeless_bars`.
 
-    A topic's offsets count up from 0 without holes: in poll order, and within a poll from the oldest bar on. A bar
-    without a readable time has no place in that order, and goes to :attr:`timeless_bars`.
+    A poll that lands late is compared with its true predecessor, and if it shows that its successor was a change after
+    all, that is published too. A successor that was published stays so, even if it now turns out to be no change.
     """
 
-    def __init__(self, store: Store, spell_time: Callable[[Column], Column] = wire_time) -> None:
-        self.log = store.log("stock_log", f"{MESSAGES}, poll_seq bigint, position int", LOG_ORDER)
-        self.rejects = store.rejects("stock")
+    feed = "stock"
+
+    def __init__(
+        self, store: Store, spell_time: Callable[[Column], Column] = wire_time, target: AppendSink | None = None
+    ) -> None:
+        super().__init__(store, spell_time, target)
         self.timeless_bars = store.log("quarantine/bars", "poll_seq bigint, symbol string, bar_key string, bar string")
-        self._gate = SnapshotGate(store)
-        self._end_offsets = store.table("end_offsets", _END_OFFSETS)
-        self._spell_time = spell_time
+        self._gate = SnapshotGate(store, "stock_publisher/markers")
 
     def publish(self, polls: DataFrame, label: str | None = None) -> None:
-        # Ordering is settled on narrow rows; the payloads, hundreds of times larger, join in afterwards.
-        census = payloads.with_bar_census(payloads.inspect_intraday(polls))
-        census = census.select("symbol", "poll_seq", "marker", "reason", "bar_count", "timeless_bars")
-        inspected = materialize(census.distinct())
-        decisions = self._gate.assess(inspected.where("reason is null").drop("reason"))
-
-        passing = decisions.where("reason is null")
-        reasons = inspected.select("poll_seq", "reason").union(decisions.select("poll_seq", "reason"))
-        timeless = passing.selectExpr("poll_seq", "symbol", "inline(timeless_bars) as (bar_key, bar)")
+        # Ordering is settled on the ledger's narrow rows; the bars, hundreds of times larger, join in afterwards.
+        parsed, count = materialize_counted(self._parse(polls))
+        fresh = self._ledger.append_missing(parsed, label)
+        decisions = self._gate.assess(fresh.where("reason is null").withColumn("symbol", F.col("topic")).drop("reason"))
+        settled, overdue = decisions.select(*fresh.columns), None
+        if self._gate.has_late(decisions):
+            settled, overdue = self._settle_late(settled)
+            overdue, more = materialize_counted(self._parse(overdue))
+            settled, count = settled.union(overdue.select(*fresh.columns)), count + more
+            parsed = parsed.union(overdue)
+
+        passing, failing = settled.where("reason is null"), fresh.union(settled).where("reason is not null")
+        timeless = parsed.selectExpr("poll_seq", "topic as symbol", "inline(timeless_bars)").distinct()
         side_by_side(
             polls.sparkSession,
-            lambda: self._send(self._messages(polls, passing), label),
-            lambda: self._reject(polls, reasons.where("reason is not null"), label),
-            lambda: self.timeless_bars.append(timeless, label),
+            lambda: self._send(parsed, passing, count, label),
+            lambda: self._reject(polls, failing, count, label),
+            lambda: self.timeless_bars.append(timeless.join(passing, "poll_seq", "left_semi"), label),
         )
+        if overdue is not None:
+            sent = overdue.selectExpr("poll_seq", "true as sent")
+            self.rejects.remove(lambda rows: lookup_join(rows, sent, ["poll_seq"], "left", fine_keys=True), "sent")
         self._gate.remember(decisions, label)
 
-    def _send(self, messages: DataFrame, label: str | None) -> None:
-        topics = self.log.append(messages, label).groupBy(F.col("topic").alias("symbol"))
-        self._end_offsets.upsert(topics.agg((F.max("msg_offset") + 1).alias("end_offset")), label)
-        self._end_offsets.compact(STATE_SEGMENTS)
+    def _parse(self, polls: DataFrame) -> DataFrame:
+        snapshots = payloads.read_snapshots(polls.selectExpr("poll_seq", "polled_at", "symbol as topic", "payload"))
+        return snapshots.withColumn("messages", F.array_size("bars"))
 
-    def _reject(self, polls: DataFrame, reasons: DataFrame, label: str | None) -> None:
-        rejected = lookup_join(polls, reasons, ["poll_seq"], fine_keys=True).dropDuplicates(["poll_seq"])
-        self.rejects.append(rejected.withColumnRenamed("symbol", "instrument"), label)
+    def _settle_late(self, decided: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Decide late polls by their symbols' whole ledger. Also return the rejected polls that now prove changes."""
+        late_topics = decided.where("reason = 'late'").select("topic").distinct()
+        history = lookup_join(self._ledger.read().where("reason is null"), late_topics, ["topic"], "left_semi")
+        gated = payloads.change_gate(history.selectExpr("topic as symbol", "poll_seq", "marker"))
+        changes = materialize(gated.where("changed").select("poll_seq", "changed"))
 
-    def _messages(self, polls: DataFrame, passing: DataFrame) -> DataFrame:
-        counted = with_running(
-            passing, ["symbol"], ["poll_seq"], payloads.poll_block(), bars_so_far=(F.sum, F.col("bar_count"))
-        )
-        placed = lookup_join(counted, self._end_offsets.read(), ["symbol"], "left").selectExpr(
-            "poll_seq", "coalesce(end_offset, 0) + bars_so_far - bar_count as first_offset"
-        )
-        bars = payloads.explode_bars(polls.dropDuplicates(["poll_seq"]).join(placed, "poll_seq"))
+        reason = F.expr("if(reason = 'late', if(changed, null, 'unchanged'), reason)")
+        settled = decided.join(changes, "poll_seq", "left").withColumn("reason", reason).drop("changed")
+        unchanged = self.rejects.read().where("reason = 'unchanged'").withColumnRenamed("instrument", "symbol")
+        return settled, lookup_join(unchanged, changes, ["poll_seq"], "left_semi", fine_keys=True)
+
+    def _encode(self, polls: DataFrame) -> DataFrame:
         time = self._spell_time(F.col("bar_key"))
         text = encode(STOCK_FIELDS, time=time, value=F.col("value"), volume=F.col("volume"))
-        offset = F.expr("first_offset + position - 1")
-        return _by_topic(bars, F.col("symbol"), offset, text, "poll_seq", "position")
+        return payloads.explode_bars(polls).withColumn("text", text)
 
 
-class FxPublisher:
-    """Publishes every quote, changed or not, to the topic of the pair asked for, and sets other responses aside.
+class FxPublisher(Publisher):
+    """Publishes every quote, changed or not, to the topic of the pair asked for."""
 
-    A message's offset is its ``poll_seq``, so offsets keep poll order within a topic and also across topics.
-    """
-
-    def __init__(self, store: Store, spell_time: Callable[[Column], Column] = wire_time) -> None:
-        self.log = store.log("fx_log", MESSAGES, LOG_ORDER)
-        self.rejects = store.rejects("fx")
-        self._spell_time = spell_time
+    feed = "fx"
 
     def publish(self, polls: DataFrame, label: str | None = None) -> None:
+        inspected = payloads.inspect_fx(polls).withColumn("topic", pair_topic())
+        parsed, count = materialize_counted(inspected.select("poll_seq", "polled_at", "topic", "quote", "reason"))
+        fresh = self._ledger.append_missing(parsed.selectExpr("*", "null as marker", "1 as messages"), label)
+        side_by_side(
+            polls.sparkSession,
+            lambda: self._send(parsed, fresh.where("reason is null"), count, label),
+            lambda: self._reject(polls, fresh.where("reason is not null"), count, label),
+        )
+
+    def _encode(self, polls: DataFrame) -> DataFrame:
         quote = F.col("quote")
         text = encode(
             FX_FIELDS,
@@ -138,24 +220,4 @@ class FxPublisher:
             exchange_rate=quote.exchange_rate,
             time=self._spell_time(quote.refreshed),
         )
-        with cached(payloads.inspect_fx(polls.dropDuplicates(["poll_seq"]))) as inspected:
-            valid = inspected.where("reason is null")
-            self.log.append(_by_topic(valid, pair_topic(), F.col("poll_seq"), text), label)
-            self.rejects.append(inspected.where("reason is not null").withColumn("instrument", pair_topic()), label)
-
-
-def _by_topic(rows: DataFrame, topic: Column, offset: Column, text: Column, *more: str) -> DataFrame:
-    """Unkeyed UTF-8 messages, with each topic's gathered in as few files as its size allows.
-
-    A message is stamped with the time of its poll, so publishing the same polls again gives the same log.
-    """
-    messages = rows.select(
-        topic.alias("topic"),
-        F.lit(0).alias("msg_partition"),
-        offset.alias("msg_offset"),
-        F.col("polled_at").alias("appended_at"),
-        F.lit(None).cast("binary").alias("msg_key"),
-        text.cast("binary").alias("msg_value"),
-        *more,
-    )
-    return messages.hint("rebalance", "topic")
+        return polls.withColumns({"position": F.lit(1), "text": text})

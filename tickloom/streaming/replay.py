@@ -1,42 +1,56 @@
-"""Replaying stored rows as the series of batches in which they would have arrived."""
+"""Replaying a stored log as the series of batches in which it would have arrived."""
 
+import uuid
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import period_number
-from tickloom.sources.files import Location
+from tickloom.sources.files import Location, file_stream
 from tickloom.sources.tables import MARK_SUCCESS
-from tickloom.streaming.runner import StreamOptions, wait_for
+from tickloom.streaming.runner import StreamOptions, start_batches, wait_for
 
 _PREFIX = "period="
-
-# Between periods there is no need for the empty batch that flushes closed windows; the next period does that.
-_NO_FLUSH = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_PROMPTLY = StreamOptions(interval=timedelta(milliseconds=50))
 
 
 def replay_arrivals(
-    rows: DataFrame,
-    path: str,
-    period: timedelta,
-    consume: Callable[[DataFrame, StreamOptions], StreamingQuery],
-    options: StreamOptions,
+    rows: DataFrame, path: str, period: timedelta, consume: Callable[[DataFrame, StreamOptions], StreamingQuery]
 ) -> None:
-    """Run the stream that ``consume`` starts with one batch per epoch-aligned ``period`` of ``appended_at``.
+    """Feed the stream ``rows`` to the one that ``consume`` starts, a batch per epoch-aligned ``period`` of arrival.
 
-    The rows are first laid out at ``path`` with a folder per period, unless an earlier run has done that. A period
-    may span any number of files, which a limit on files per batch cannot express. Instead, the stream is shown the
-    next folder each time that it resumes from its checkpoint.
+    A period may span any number of files, which a limit on files per batch cannot express. So whatever is new in
+    ``rows`` is laid out below ``path`` with a folder per period, and these are moved into the consumer's view one at a
+    time, for which the file system must rename folders at once. Rows that land after their period was replayed make a
+    batch of their own.
     """
     spark = rows.sparkSession
-    if not Location(spark, f"{path}/_SUCCESS").exists():
-        dated = rows.withColumn("period", period_number("appended_at", period))
-        dated.write.mode("append").options(**MARK_SUCCESS).partitionBy("period").parquet(path)
-
-    names = Location(spark, path).children()
-    numbers = sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
-    for number in numbers:
-        arrived = spark.readStream.schema(rows.schema).parquet(f"{path}/{{{_PREFIX}{number}}}")
-        wait_for(consume(arrived, options if number == numbers[-1] else options.with_settings(_NO_FLUSH)))
+
+    def lay_out(batch: DataFrame, label: str) -> None:
+        batch.write.options(**MARK_SUCCESS).partitionBy("period").parquet(f"{path}/waiting/{uuid.uuid4().hex}")
+
+    wait_for(start_batches(rows.withColumn("period", period_number("appended_at", period)), lay_out, f"{path}/progress"))
+
+    Location(spark, f"{path}/arrived").make_folder()
+    stream = consume(file_stream(spark, f"{path}/arrived/*", rows.schema), _PROMPTLY)
+    try:
+        stream.processAllAvailable()
+        for number, layout in _waiting_periods(spark, f"{path}/waiting"):
+            waiting = Location(spark, f"{path}/waiting/{layout}/{_PREFIX}{number}")
+            waiting.move_to(Location(spark, f"{path}/arrived/{number}-{layout}"))
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+
+
+def _waiting_periods(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    """The periods of all complete layouts, oldest first."""
+    return sorted(
+        (int(name.removeprefix(_PREFIX)), layout)
+        for layout in Location(spark, folder).children()
+        if "_SUCCESS" in (names := Location(spark, f"{folder}/{layout}").children())
+        for name in names
+        if name.startswith(_PREFIX)
+    )

@@ -1,11 +1,12 @@
 """Starting streams and waiting for them."""
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.functions.times import interval_text
@@ -16,9 +17,6 @@ from tickloom.sources.workspace import scratch_scope
 # Takes a micro-batch and a label that is the same whenever that batch is replayed, and at no other time.
 BatchWriter = Callable[[DataFrame, str], None]
 
-# A stream's own small tables are folded into one segment once they have this many.
-STATE_SEGMENTS = 32
-
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
@@ -28,7 +26,6 @@ _STATE_ON_DISK = {
 _LOCAL_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 }
-_SMALL_BACKLOG_BYTES_PER_CORE = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -41,14 +38,6 @@ class StreamOptions:
     interval: timedelta | None = None
     settings: Mapping[str, str] = field(default_factory=_STATE_ON_DISK.copy)
 
-    @classmethod
-    def for_backlog(cls, spark: SparkSession, stored_bytes: int) -> "StreamOptions":
-        """Options to drain a backlog. A small one keeps its state in memory, in one partition per core."""
-        cores = spark.sparkContext.defaultParallelism
-        if stored_bytes > cores * _SMALL_BACKLOG_BYTES_PER_CORE:
-            return cls()
-        return cls(settings={"spark.sql.shuffle.partitions": str(cores)})
-
     def with_settings(self, settings: Mapping[str, str]) -> "StreamOptions":
         return replace(self, settings={**self.settings, **settings})
 
@@ -65,7 +54,9 @@ def start(
         return writer.start()
 
 
-def start_batches(rows: DataFrame, write: BatchWriter, progress: str, options: StreamOptions) -> StreamingQuery:
+def start_batches(
+    rows: DataFrame, write: BatchWriter, progress: str, options: StreamOptions = StreamOptions()
+) -> StreamingQuery:
     """Start handing the micro-batches of ``rows`` to ``write``.
 
     Logs and tables ignore a label that they have seen, so ``write`` takes effect exactly once if it passes the label
@@ -81,12 +72,24 @@ def start_batches(rows: DataFrame, write: BatchWriter, progress: str, options: S
     return start(rows, lambda writer: writer.foreachBatch(write_labelled), progress, options)
 
 
-def wait_for(*streams: StreamingQuery) -> None:
-    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+def start_all(starting: Iterable[StreamingQuery]) -> list[StreamingQuery]:
+    """The streams that a generator starts. If one cannot start, those before it are stopped."""
+    with ExitStack() as unless_all_start:
+        streams = []
+        for stream in starting:
+            unless_all_start.callback(stream.stop)
+            streams.append(stream)
+        unless_all_start.pop_all()
+    return streams
+
+
+def wait_for(*streams: StreamingQuery, meanwhile: Callable[[], None] = lambda: None) -> None:
+    """Wait until all streams have ended, calling ``meanwhile`` now and then. If anything fails, stop them and raise."""
     try:
         waiting = list(streams)
         while waiting:
             waiting = [stream for stream in waiting if not stream.awaitTermination(1)]
+            meanwhile()
     finally:
         for stream in streams:
             if stream.isActive:

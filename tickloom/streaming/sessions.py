@@ -5,14 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import micros, micros_between, period_number
+from tickloom.functions.times import DAY, micros, micros_between, period_number, shifted
+from tickloom.operators.joins import lookup_join
 from tickloom.sources.store import Store
 from tickloom.sources.tables import TableSpec
-from tickloom.streaming.dedup import append_unseen
-from tickloom.streaming.runner import STATE_SEGMENTS
 
 SESSION_GAP = timedelta(minutes=10)
 
+_ARRIVALS = "topic string, msg_offset bigint, appended_at timestamp"
 _SESSIONS = TableSpec(
     "topic string, first_at timestamp, last_at timestamp, messages bigint",
     ("topic", "first_at"),
@@ -28,27 +28,34 @@ class FeedSessions:
     """
 
     def __init__(self, store: Store, gap: timedelta = SESSION_GAP) -> None:
-        self._seen = store.log("seen", "topic string, msg_offset bigint, appended_at timestamp", ("appended_at",))
+        self._seen = store.log("seen", _ARRIVALS, ("appended_at",), "appended_at")
         self._sessions = store.table("sessions", _SESSIONS)
         self._gap = gap
 
     def update(self, messages: DataFrame, label: str | None = None) -> None:
-        fresh = append_unseen(self._seen, messages, "appended_at", label)
+        fresh = self._seen.append_missing(messages, label)
         # Messages in the same gap-long period always share a session, so a busy topic shrinks to a row per period.
         bursts = fresh.groupBy("topic", period_number("appended_at", self._gap).alias("period")).agg(
             F.min("appended_at").alias("first_at"),
             F.max("appended_at").alias("last_at"),
             F.count("*").alias("messages"),
         )
-        stored = self._sessions.read().withColumn("stored", F.lit(True))
+        stored = _within_reach(self._sessions.read(), fresh, self._gap).withColumn("stored", F.lit(True))
         spans = bursts.drop("period").withColumn("stored", F.lit(False)).unionByName(stored)
         self._sessions.upsert(_merged(spans, self._gap), label)
-        self._sessions.compact(STATE_SEGMENTS)
 
     def read(self) -> DataFrame:
         return self._sessions.read()
 
 
+def _within_reach(sessions: DataFrame, arrivals: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions that come within ``gap`` of a day on which their topic has ``arrivals``."""
+    days = F.sequence(period_number(shifted("first_at", -gap), DAY), period_number(shifted("last_at", gap), DAY))
+    active = arrivals.select("topic", period_number("appended_at", DAY).alias("day")).distinct()
+    reached = lookup_join(sessions.withColumn("day", F.explode(days)), active, ["topic", "day"], "left_semi")
+    return reached.drop("day").distinct()
+
+
 def _merged(spans: DataFrame, gap: timedelta) -> DataFrame:
     """The sessions that new spans change, and an empty row in place of each stored session that another absorbed."""
     in_order = Window.partitionBy("topic").orderBy("first_at", "stored")

@@ -1,47 +1,103 @@
-"""Setting the streaming application up from a settings file; see ``examples/market_app.toml``."""
+"""Setting the service up from a settings file; see ``examples/market_app.toml``."""
 
 from collections.abc import Mapping
 from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.sources.connectors import ConnectorTable, kafka_messages
-from tickloom.sources.schemas import ARRIVAL_ORDER, FEED_TOPICS, MESSAGES
-from tickloom.sources.store import CURRENCIES, CURRENCIES_STATS, STOCKS, Store, versioned
-from tickloom.streaming.app import MarketApp
+from tickloom.operators.topics import consumed_messages, start_offsets, within_subscription
+from tickloom.sources.connectors import (
+    ConnectorLog,
+    ConnectorTable,
+    ConnectorTopics,
+    connector_messages,
+    kafka_subscription,
+)
+from tickloom.sources.files import file_stream
+from tickloom.sources.schemas import FEED_TOPICS, FX_POLLS, INTRADAY_POLLS, MESSAGES
+from tickloom.sources.store import CURRENCIES_STATS, LIVE_CURRENCIES, LIVE_STOCKS, Store
+from tickloom.sources.tables import no_rows
 from tickloom.streaming.runner import StreamOptions
-from tickloom.streaming.writers import Windowing
-
-_SINK_SPECS = {
-    "stocks": versioned(STOCKS, ("msg_offset",)),
-    "currencies": versioned(CURRENCIES, ARRIVAL_ORDER),
-    "currencies_stats": CURRENCIES_STATS,
-}
-
-
-def app_from_settings(spark: SparkSession, settings: Mapping[str, Any]) -> MarketApp:
-    """Build the application from parsed settings. A key that it does not know is an error."""
-    _require_known(settings, "store", "topics", "interval_seconds", "window_minutes", "sources", "sinks")
-    sources = _require_known(settings["sources"], "stock", "fx")
-    sinks = _require_known(settings.get("sinks", {}), *_SINK_SPECS)
-    minutes = _require_known(settings.get("window_minutes", {}), "length", "slide", "delay")
-    interval = timedelta(seconds=settings["interval_seconds"]) if "interval_seconds" in settings else None
-    return MarketApp(
-        Store(spark, settings["store"]),
-        stock_messages=_source(spark, sources["stock"]) if "stock" in sources else None,
-        fx_messages=_source(spark, sources["fx"]) if "fx" in sources else None,
-        topics=spark.read.schema(FEED_TOPICS).parquet(settings["topics"]) if "topics" in settings else None,
-        sinks={name: ConnectorTable(to["format"], to["options"], _SINK_SPECS[name]) for name, to in sinks.items()},
+from tickloom.streaming.service import Expiry, Forwarding, MarketService, MessageSource
+from tickloom.streaming.writers import FORWARDED_MESSAGES, Windowing
+
+_SECTIONS = ("polls", "publish", "sources", "sinks", "window_minutes", "forward")
+_POLL_SCHEMAS = {"stock": INTRADAY_POLLS, "fx": FX_POLLS}
+_SINK_SPECS = {"stocks": LIVE_STOCKS, "currencies": LIVE_CURRENCIES, "currencies_stats": CURRENCIES_STATS}
+
+
+def service_from_settings(spark: SparkSession, settings: Mapping[str, Any]) -> MarketService:
+    """Build the service from parsed settings. A key that it does not know is an error."""
+
+    def section(name: str, *known: str) -> Mapping[str, Any]:
+        return _require_known(settings.get(name, {}), *known)
+
+    _require_known(settings, "store", "topics", "interval_seconds", "expire_minutes", "archive", *_SECTIONS)
+    polls, publish, sources = (section(name, *_POLL_SCHEMAS) for name in ("polls", "publish", "sources"))
+    sinks, minutes = section("sinks", *_SINK_SPECS), section("window_minutes", "length", "slide", "delay")
+    forward = section("forward", "topic", "format", "options")
+    if (forward or settings.get("archive")) and "stock" not in sources:
+        raise ValueError("Archiving and forwarding need sources.stock.")
+
+    store = Store(spark, settings["store"])
+    topics = spark.read.schema(FEED_TOPICS).parquet(settings["topics"]) if "topics" in settings else None
+    retentions = no_rows(spark, FEED_TOPICS) if topics is None else topics
+    expire_minutes, interval_seconds = settings.get("expire_minutes"), settings.get("interval_seconds")
+    return MarketService(
+        store,
+        polls={feed: _folder(spark, source, _POLL_SCHEMAS[feed]) for feed, source in polls.items()},
+        targets={feed: ConnectorTopics(*_connector(to)) for feed, to in publish.items()},
+        sources={feed: _subscription(store, feed, source, topics) for feed, source in sources.items()},
+        sinks={name: ConnectorTable(*_connector(to), _SINK_SPECS[name]) for name, to in sinks.items()},
         windowing=Windowing(**{name: timedelta(minutes=value) for name, value in minutes.items()}),
-        options=StreamOptions(interval),
+        archive=settings.get("archive", False),
+        forwarding=_forwarding(store, **forward) if forward else None,
+        expiry=None if expire_minutes is None else Expiry(retentions, timedelta(minutes=expire_minutes)),
+        options=StreamOptions(None if interval_seconds is None else timedelta(seconds=interval_seconds)),
     )
 
 
-def _source(spark: SparkSession, source: Mapping[str, Any]) -> DataFrame:
-    if "kafka" in _require_known(source, "folder", "options", "kafka"):
-        return kafka_messages(spark, source["kafka"])
-    return spark.readStream.schema(MESSAGES).options(**source.get("options", {})).parquet(source["folder"])
+def _subscription(store: Store, feed: str, source: Mapping[str, Any], topics: DataFrame | None) -> MessageSource:
+    """A feed's messages, narrowed at their source to the topics that are subscribed under that feed."""
+    spark, source = store.spark, dict(source)
+    published = source.pop("published", False)
+    # Listed start offsets belong to an outside log; the store's own numbers its messages afresh.
+    from_start_offsets = source.pop("start_offsets", not published)
+    if topics is not None:
+        topics = topics.where(F.col("feed") == feed)
+        topics = topics if from_start_offsets else topics.withColumn("start_offset", F.lit(None).cast("bigint"))
+    starts = None if topics is None else start_offsets(topics)
+
+    def open_stream(reader: str) -> DataFrame:
+        if published:
+            messages = store.published(feed).stream(reader)
+        elif "folder" in source:
+            messages = _folder(spark, source, MESSAGES)
+        else:
+            data_source, options = _connector(source)
+            if data_source == "kafka" and starts is not None:
+                return connector_messages(spark, data_source, {**kafka_subscription(starts), **options})
+            messages = connector_messages(spark, data_source, options)
+        return messages if starts is None else consumed_messages(messages.where(within_subscription(starts)), topics)
+
+    return open_stream
+
+
+def _forwarding(store: Store, topic: str, **to: Any) -> Forwarding:
+    return Forwarding(topic, ConnectorLog(*_connector(to)) if to else store.log("forwarded", FORWARDED_MESSAGES))
+
+
+def _folder(spark: SparkSession, source: Mapping[str, Any], schema: str) -> DataFrame:
+    return file_stream(spark, source["folder"], schema, _require_known(source, "folder", "options").get("options"))
+
+
+def _connector(section: Mapping[str, Any]) -> tuple[str, Mapping[str, str]]:
+    """A data source and its options. A table ``kafka`` is short for the options of that one."""
+    if "kafka" in _require_known(section, "format", "options", "kafka"):
+        return "kafka", section["kafka"]
+    return section["format"], section.get("options", {})
 
 
 def _require_known(section: Mapping[str, Any], *known: str) -> Mapping[str, Any]:

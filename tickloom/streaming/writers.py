@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import interval_text
-from tickloom.operators.messages import decode, keyed_messages, keyless_messages
+from tickloom.functions.times import DAY, interval_text, shifted
+from tickloom.operators.messages import decode, keyed_and_keyless, keyless_messages
 from tickloom.operators.topics import as_text
 from tickloom.operators.window_stats import WATERMARK_DELAY, WINDOW_LENGTH, window_stats
 from tickloom.session import side_by_side
@@ -25,6 +25,9 @@ FORWARDED_MESSAGES = "topic string, source_topic string, source_offset bigint, k
 # step, one watermark can both close windows and turn their late quotes away, however batches follow each other.
 _ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
+# Spark's first watermark is the epoch. Moved on by this much, even the year 0 lies after it.
+_BEFORE_EPOCH = 2000 * 366 * DAY
+
 
 class UpsertSink(Protocol):
     """Where keyed rows go: a :class:`~tickloom.sources.tables.KeyedTable` or a table in an outside database."""
@@ -52,13 +55,10 @@ def upsert_messages(
     feed: str, table: UpsertSink, quarantine: AppendLog, messages: DataFrame, label: str | None = None
 ) -> None:
     """Upsert a batch of a feed's messages into ``table``; those that lack part of its key go to ``quarantine``."""
-    # Reading the batch twice costs less than caching it.
-    keyed, keyless = keyed_messages(messages, feed), keyless_messages(messages, feed)
-    side_by_side(
-        messages.sparkSession,
-        lambda: table.upsert(keyed, label),
-        lambda: quarantine.append(keyless, label) if label else quarantine.append_missing(keyless),
-    )
+    with keyed_and_keyless(messages, feed) as (keyed, keyless):
+        side_by_side(
+            messages.sparkSession, lambda: table.upsert(keyed, label), lambda: quarantine.append_missing(keyless, label)
+        )
 
 
 def start_table_writer(
@@ -72,7 +72,7 @@ def start_quarantine_writer(
     messages: DataFrame, feed: str, quarantine: AppendLog, progress: str, options: StreamOptions
 ) -> StreamingQuery:
     """Set aside the messages that lack part of their key, for an application that runs no table writer."""
-    return start_batches(keyless_messages(messages, feed), quarantine.append, progress, options)
+    return start_batches(keyless_messages(messages, feed), quarantine.append_missing, progress, options)
 
 
 def start_stats_writer(
@@ -80,10 +80,13 @@ def start_stats_writer(
 ) -> StreamingQuery:
     """Upsert each pair's window statistics once, when the watermark that all pairs share closes the window.
 
-    Quotes for a closed window are left out. Spark's first watermark is the epoch, so any from before 1970 always are.
+    Quotes for a closed window are left out.
     """
-    timely = quotes.withWatermark("time", interval_text(windowing.delay))
+    step = windowing.slide or windowing.length
+    ahead = (_BEFORE_EPOCH // step + 1) * step
+    timely = quotes.withColumn("time", shifted("time", ahead)).withWatermark("time", interval_text(windowing.delay))
     closed = window_stats(timely, windowing.order, windowing.length, windowing.slide)
+    closed = closed.withColumns({bound: shifted(bound, -ahead) for bound in ("start_time", "end_time")})
     return start_batches(closed, table.upsert, progress, options.with_settings(_ONE_WATERMARK))
 
 
