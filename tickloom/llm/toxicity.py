@@ -139,7 +139,7 @@ def fit_toxicity_model(
     sample = bounded_sample(rows.where("label in (0, 1)"), max_training_bytes).withColumnRenamed("label", "toxic")
     # Copies share a fold, so that no text is scored by a model that has seen it.
     sample = materialize(sample.withColumn("fold", F.pmod(F.hash("text"), F.lit(_FOLDS))))
-    counted = count_grams(sample.withColumn("label", 2 * F.col("fold") + F.col("toxic")), order, _words)
+    counted = count_grams(_continuations(sample.selectExpr("2 * fold + toxic as label", "text")), order, _words)
     backoff = SharedBackoff(list(counted.values()), order)
 
     def models_without(fold: int | None) -> ClassModels:
@@ -186,6 +186,15 @@ def _pooled(counted: Sequence[Counted]) -> GramCounts:
     return GramCounts(*map(np.concatenate, zip((nothing, nothing), *counted)))
 
 
+def _continuations(sample: DataFrame) -> DataFrame:
+    """Each label's words, once for every different word that they follow, so that copies and boilerplate count once."""
+    spelled = map_blocks(sample, F.col("text"), lambda texts: {"letters": letters_only(texts)}, "letters binary")
+    words = spelled.selectExpr("label", "split(string(letters), ' ') as word")
+    pairs = words.selectExpr("label", "inline(arrays_zip(word, array_prepend(word, ''))) as (word, before)")
+    counts = pairs.where("word != ''").distinct().groupBy("label", "word").count()
+    return counts.sortWithinPartitions("label", "word").selectExpr("label", "repeat(word || ' ', int(count)) as text")
+
+
 def _words(texts: pa.Array) -> pa.Array:
     data, _ = flat_bytes(letters_only(texts))
     return binary_array(data, np.r_[0, np.flatnonzero(data == SPACE) + 1])
