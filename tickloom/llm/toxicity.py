@@ -187,11 +187,15 @@ def _pooled(counted: Sequence[Counted]) -> GramCounts:
 
 
 def _continuations(sample: DataFrame) -> DataFrame:
-    """Each label's words, once for every different word that they follow, so that copies and boilerplate count once."""
+    """Each class's words, once for every different word that they follow, so that copies and boilerplate count once.
+
+    What occurs in several folds goes to an extra one, which is never held out.
+    """
     spelled = map_blocks(sample, F.col("text"), lambda texts: {"letters": letters_only(texts)}, "letters binary")
-    words = spelled.selectExpr("label", "split(string(letters), ' ') as word")
-    pairs = words.selectExpr("label", "inline(arrays_zip(word, array_prepend(word, ''))) as (word, before)")
-    counts = pairs.where("word != ''").distinct().groupBy("label", "word").count()
+    words = spelled.selectExpr("toxic", "fold", "split(string(letters), ' ') as word")
+    pairs = words.selectExpr("toxic", "fold", "inline(arrays_zip(word, array_prepend(word, ''))) as (word, before)")
+    label = F.expr(f"2 * if(min(fold) = max(fold), min(fold), {_FOLDS}) + toxic as label")
+    counts = pairs.where("word != ''").groupBy("toxic", "word", "before").agg(label).groupBy("label", "word").count()
     return counts.sortWithinPartitions("label", "word").selectExpr("label", "repeat(word || ' ', int(count)) as text")
 
 
