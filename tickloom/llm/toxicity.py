@@ -139,7 +139,7 @@ def fit_toxicity_model(
     sample = bounded_sample(rows.where("label in (0, 1)"), max_training_bytes).withColumnRenamed("label", "toxic")
     # Copies share a fold, so that no text is scored by a model that has seen it.
     sample = materialize(sample.withColumn("fold", F.pmod(F.hash("text"), F.lit(_FOLDS))))
-    counted = count_grams(_continuations(sample.selectExpr("2 * fold + toxic as label", "text")), order, _words)
+    counted = count_grams(_continuations(sample), order, _words)
     backoff = SharedBackoff(list(counted.values()), order)
 
     def models_without(fold: int | None) -> ClassModels:
