@@ -12,6 +12,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +32,6 @@ from tickloom.sources.workspace import materialize
 
 DISCOUNT = 0.75
 
-# Observations of a context that the pooled model is worth, divided between the classes by their size.
-_SHARED_STRENGTH = 50.0
 _FOLDS = 4
 _WORST_WORDS = 3
 # The log-likelihood ratio that a word may have by chance.
@@ -50,29 +49,34 @@ class SharedBackoff:
 
     def __init__(self, counted: Sequence[Counted], order: int) -> None:
         self.order = order
-        self._levels = [level := _pooled(counted)]
+        self.levels = [level := _pooled(counted)]
         for _ in range(order):
-            self._levels.append(level := GramCounts(shortened(level.grams), np.ones(len(level.grams))))
+            self.levels.append(level := GramCounts(shortened(level.grams), np.ones(len(level.grams))))
 
     def probabilities(self, grams: np.ndarray, depth: int = 0) -> np.ndarray:
         if depth > self.order:
             return np.full(len(grams), 1 / 256)
-        return interpolate(self._levels[depth], grams, self.probabilities(shortened(grams), depth + 1))
+        return interpolate(self.levels[depth], grams, self.probabilities(shortened(grams), depth + 1))
 
 
 class ClassModels:
-    """The ordinary and the toxic model over their shared backoff."""
+    """The ordinary and the toxic model over their shared backoff.
+
+    Every gram that either class has seen counts once more, and so does the backoff itself. The classes divide these
+    shared counts by their size, so a gram that only one of them has is evidence in proportion to its count.
+    """
 
     def __init__(self, ordinary: Sequence[Counted], toxic: Sequence[Counted], backoff: SharedBackoff) -> None:
         self._classes = _pooled(ordinary), _pooled(toxic)
         sizes = np.array([1 + counts.totals.sum() for counts in self._classes])
-        self._strengths = _SHARED_STRENGTH * sizes / sizes.sum()
+        self._shares = sizes / sizes.sum()
         self._backoff = backoff
 
     def probabilities(self, grams: np.ndarray) -> list[np.ndarray]:
         """The probability of each gram's byte in ordinary text, and in toxic text."""
-        shared = self._backoff.probabilities(grams)
-        return [interpolate(own, grams, shared, strength) for own, strength in zip(self._classes, self._strengths)]
+        lower, pooled = self._backoff.probabilities(grams), self._backoff.levels[0]
+        shared = np.stack([(pooled.count_of(grams) > 0) + lower, pooled.varieties[pooled.node_of(grams)] + 1])
+        return [interpolate(own, grams, lower, *share * shared) for own, share in zip(self._classes, self._shares)]
 
     def evidence(self, texts: pa.Array) -> dict[str, np.ndarray]:
         data, offsets = flat_bytes(letters_only(texts))
@@ -172,12 +176,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     return map_blocks(docs, whole_text(text), lambda texts: shared.value.predict(texts), schema)
 
 
-def interpolate(counts: GramCounts, grams: np.ndarray, lower: np.ndarray, strength: float = 0.0) -> np.ndarray:
-    """Discounted relative frequencies. What is discounted, and ``strength`` more, goes to the ``lower`` model."""
+def interpolate(
+    counts: GramCounts, grams: np.ndarray, lower: np.ndarray, extra: ArrayLike = 0, extra_total: ArrayLike = 0
+) -> np.ndarray:
+    """Discounted relative frequencies with any ``extra`` counts. What is discounted goes to the ``lower`` model."""
     node = counts.node_of(grams)
-    own = np.maximum(counts.count_of(grams) - DISCOUNT, 0)
-    total = counts.totals[node] + strength
-    mass = own + (DISCOUNT * counts.varieties[node] + strength) * lower
+    own = np.maximum(counts.count_of(grams) - DISCOUNT, 0) + extra
+    total = counts.totals[node] + extra_total
+    mass = own + DISCOUNT * counts.varieties[node] * lower
     return np.divide(mass, total, out=lower.copy(), where=total > 0)
 
 
