@@ -49,7 +49,7 @@ def test_the_shared_model_is_interpolated_kneser_ney_and_both_classes_sum_to_one
     expected = [kneser_ney(ordinary + toxic, gram) for gram in grams]
     assert backoff.probabilities(np.array([packed(gram) for gram in grams])) == pytest.approx(expected)
 
-    models = ClassModels([counted(ordinary)], [counted(toxic)], backoff)
+    models = ClassModels([counted(ordinary)], [counted(toxic)], 2)
     for context in (b"ka", b"zw", b"??"):
         every_byte = np.array([packed(context + bytes([byte])) for byte in range(256)])
         assert [chances.sum() for chances in models.probabilities(every_byte)] == pytest.approx([1, 1])

@@ -6,7 +6,7 @@ small differences would drown the few that matter. The length-normalised log-lik
 three ways, and a logistic curve fitted on held-out folds turns these into a probability.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -66,11 +66,11 @@ class ClassModels:
     shared counts by their size, so a gram that only one of them has is evidence in proportion to its count.
     """
 
-    def __init__(self, ordinary: Sequence[Counted], toxic: Sequence[Counted], backoff: SharedBackoff) -> None:
+    def __init__(self, ordinary: Sequence[Counted], toxic: Sequence[Counted], order: int) -> None:
         self._classes = _pooled(ordinary), _pooled(toxic)
         sizes = np.array([1 + counts.totals.sum() for counts in self._classes])
         self._shares = sizes / sizes.sum()
-        self._backoff = backoff
+        self._backoff = SharedBackoff([*ordinary, *toxic], order)
 
     def probabilities(self, grams: np.ndarray) -> list[np.ndarray]:
         """The probability of each gram's byte in ordinary text, and in toxic text."""
@@ -105,16 +105,31 @@ class ClassModels:
         return np.log(toxic / ordinary)
 
 
+class FoldedCounts:
+    """Counts by ``2 * fold + class``. They are much smaller than the models, so they travel, and workers build those."""
+
+    def __init__(self, counted: Mapping[int, Counted], order: int) -> None:
+        self._counted, self._order = counted, order
+        self._latest: dict[int | None, ClassModels] = {}
+
+    def models(self, without_fold: int | None = None) -> ClassModels:
+        if without_fold not in self._latest:
+            used = {key: counts for key, counts in self._counted.items() if key // 2 != without_fold}
+            ordinary, toxic = ([counts for key, counts in used.items() if key % 2 == label] for label in (0, 1))
+            self._latest = {without_fold: ClassModels(ordinary, toxic, self._order)}
+        return self._latest[without_fold]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The class models, and the logistic curve over their evidence."""
+    """The counts behind the class models, and the logistic curve over their evidence."""
 
-    classes: ClassModels
+    counts: FoldedCounts
     slopes: np.ndarray
     intercept: float
 
     def predict(self, texts: pa.Array) -> Fields:
-        evidence = self.classes.evidence(texts)
+        evidence = self.counts.models().evidence(texts)
         score = _logistic(self.intercept + sum(slope * evidence[name] for slope, name in zip(self.slopes, _EVIDENCE)))
         return {"score": score, "predicted": (score >= 0.5).astype(np.int32), **evidence}
 
@@ -144,20 +159,16 @@ def fit_toxicity_model(
     # Copies share a fold, so that no text is scored by a model that has seen it.
     sample = materialize(sample.withColumn("fold", F.pmod(F.hash("text"), F.lit(_FOLDS))))
     counted = count_grams(_continuations(sample), order, _words)
-    backoff = SharedBackoff(list(counted.values()), order)
-
-    def models_without(fold: int | None) -> ClassModels:
-        ordinary, toxic = ([c for key, c in counted.items() if key % 2 == bit and key // 2 != fold] for bit in (0, 1))
-        return ClassModels(ordinary, toxic, backoff)
+    shared = sample.sparkSession.sparkContext.broadcast(FoldedCounts(counted, order))
 
     def held_out_evidence(fold: int) -> DataFrame:
-        shared = sample.sparkSession.sparkContext.broadcast(models_without(fold))
         own = sample.where(F.col("fold") == fold)
-        return map_blocks(own, F.col("text"), lambda texts: shared.value.evidence(texts), _EVIDENCE_SCHEMA)
+        return map_blocks(own, F.col("text"), lambda texts: shared.value.models(fold).evidence(texts), _EVIDENCE_SCHEMA)
 
     held_out = reduce(DataFrame.union, map(held_out_evidence, range(_FOLDS)))
     labels, weights, *evidence = (c.to_numpy() for c in held_out.select("toxic", "weight", *_EVIDENCE).toArrow())
-    return ToxicityModel(models_without(None), *_fit_logistic(np.column_stack(evidence), labels, weights))
+    shared.destroy()
+    return ToxicityModel(FoldedCounts(counted, order), *_fit_logistic(np.column_stack(evidence), labels, weights))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
