@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, at, frame, write_datasets
 from tickloom.analytics import indicators, pairs, quality, strategies
-from tickloom.operators import joins
+from tickloom.functions.times import HOUR
+from tickloom.operators import joins, sequences
 from tickloom.operators.graphs import connected_components, smallest_linked
 from tickloom.operators.ranks import ranked_near, value_at_rank, with_rank
 from tickloom.plans import catalog, currencies_sql, health_sql, market_sql, stocks_sql, tables_sql, topics_sql
@@ -53,6 +54,18 @@ def test_jobs_give_the_same_result_when_no_lookup_may_be_broadcast(spark, awkwar
     assert_matches_sql(catalog.JOBS[name](spark, awkward_dir), statement, awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["fx_time_weighted_rate", "fx_trailing_range", "stock_prices_in_currencies"])
+def test_cutting_bursts_finely_changes_no_result(spark, data_dir, monkeypatch, name):
+    monkeypatch.setattr(sequences, "BLOCK_TIMES", 3)
+    assert_matches_sql(catalog.JOBS[name](spark, data_dir), getattr(currencies_sql, name.upper()), data_dir)
+
+
+def test_a_burst_within_one_hour_falls_into_many_blocks(spark):
+    burst = spark.range(400_000).selectExpr("'USD' as pair", "timestamp_micros(id * 50) as time")
+    sizes = [size for _, size in sequences.in_blocks(burst, ["pair"], "time", HOUR).groupBy("block").count().collect()]
+    assert sum(sizes) == 400_000 and len(sizes) > 10 and max(sizes) < 120_000
+
+
 def test_two_busy_symbols_with_more_common_times_than_one_matrix_holds(spark, tmp_path):
     prices = 100 + np.random.default_rng(9).normal(size=(3_000, 2))
     times = [at("10:00") + timedelta(seconds=step) for step in range(len(prices))]

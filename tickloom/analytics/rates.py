@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.analytics.series import usable_quotes
@@ -21,7 +21,7 @@ from tickloom.functions.times import (
 from tickloom.operators.candles import open_high_low_close
 from tickloom.operators.payloads import inspect_fx
 from tickloom.operators.ranks import ranked_near, value_at_rank
-from tickloom.operators.sequences import in_periods
+from tickloom.operators.sequences import in_blocks, with_following
 from tickloom.sources.schemas import PAIR
 from tickloom.sources.workspace import materialize
 
@@ -31,13 +31,12 @@ def time_weighted_rates(quotes: DataFrame, max_hold: timedelta = QUARTER_HOUR) -
 
     A quote holds until the next one, but no longer than ``max_hold`` and not past midnight, so outages weigh nothing.
     """
-    next_time = F.lead("quote_time").over(Window.partitionBy(*PAIR, "period").orderBy("quote_time"))
+    blocks = in_blocks(usable_quotes(quotes), PAIR, "quote_time", DAY)
     until_midnight = micros(DAY) - micros_into("quote_time", DAY)
-    held = F.least(micros_between("quote_time", next_time), F.lit(micros(max_hold)), until_midnight)
+    held = F.least(micros_between("quote_time", "following.quote_time"), F.lit(micros(max_hold)), until_midnight)
     return (
-        in_periods(usable_quotes(quotes), "quote_time", 4 * HOUR, -max_hold)
+        with_following(blocks, PAIR, "quote_time", F.col("block"))
         .withColumn("held", held)
-        .where("own")
         .groupBy(*PAIR, utc_date("quote_time").alias("quote_date"))
         .agg(
             *open_high_low_close("quote_time", "exchange_rate", "rate"),
@@ -53,7 +52,7 @@ def trailing_range(quotes: DataFrame, hours: int = 24) -> DataFrame:
 
     A sliding range frame would go over a day of quotes again for each quote. Here the period is put together from
     three parts instead: the quote's own clock hour so far, the whole hours before that, and the rest of the hour in
-    which the period starts. So the work per quote is constant, and a task holds two hours of one pair.
+    which the period starts. So the work per quote is constant. A busy hour is cut into blocks for several tasks.
     """
     current = usable_quotes(quotes).withColumns(
         {"hour": period_number("quote_time", HOUR), "moment": micros_into("quote_time", HOUR)}
@@ -62,9 +61,12 @@ def trailing_range(quotes: DataFrame, hours: int = 24) -> DataFrame:
     own = current.selectExpr(*PAIR, "hour", "moment", "'own' as part", *measures, "quote_time")
     leaving = current.selectExpr(*PAIR, f"hour + {hours} as hour", "moment", "'leaving' as part", *measures)
     parts = own.unionByName(leaving.unionByName(_whole_hours(current, hours)), allowMissingColumns=True)
+    instant = F.timestamp_micros(F.col("hour") * micros(HOUR) + F.greatest("moment", F.lit(0)))
+    parts = in_blocks(parts.withColumn("instant", instant), PAIR, "instant", HOUR)
+    parts = parts.unionByName(_other_blocks(parts), allowMissingColumns=True)
 
     # At equal moments 'leaving' sorts before 'own', so a quote exactly as old as the period is outside it.
-    hour = Window.partitionBy(*PAIR, "hour")
+    hour = Window.partitionBy(*PAIR, "hour", "block")
     so_far = hour.orderBy("moment", "part").rowsBetween(Window.unboundedPreceding, 0)
     to_come = hour.orderBy(F.desc("moment"), F.desc("part")).rowsBetween(Window.unboundedPreceding, 0)
     names, is_leaving = ("quotes", "low", "high", "opening"), F.col("part") == "leaving"
@@ -75,13 +77,36 @@ def trailing_range(quotes: DataFrame, hours: int = 24) -> DataFrame:
     return parts.select(
         *PAIR,
         "quote_time",
-        (F.sum(newer["quotes"]).over(so_far) + F.count(older["quotes"]).over(to_come)).alias("quotes"),
+        (F.sum(newer["quotes"]).over(so_far) + F.sum(F.zeroifnull(older["quotes"])).over(to_come)).alias("quotes"),
         F.least(F.min(newer["low"]).over(so_far), F.min(older["low"]).over(to_come)).alias("min_exchange_rate"),
         F.greatest(F.max(newer["high"]).over(so_far), F.max(older["high"]).over(to_come)).alias("max_exchange_rate"),
         relative_change(opening, "opening").alias("change"),
     ).where("quote_time is not null")
 
 
+def _other_blocks(parts: DataFrame) -> DataFrame:
+    """For each block, a first row that sums up its hour before it, and a last one for what is leaving after it."""
+    across, is_leaving = Window.partitionBy(*PAIR, "hour").orderBy("block"), F.col("part") == "leaving"
+    sides = [
+        ("whole", -1, ~is_leaving, across.rowsBetween(Window.unboundedPreceding, -1)),
+        ("leaving", micros(HOUR), is_leaving, across.rowsBetween(1, Window.unboundedFollowing)),
+    ]
+    folds = {"quotes": F.sum, "low": F.min, "high": F.max, "first": F.min}
+    parts = parts.withColumn("first", F.when(F.isnotnull("opening"), F.struct("moment", "opening")))
+
+    def summary(part: str, belongs: Column) -> Column:
+        return F.struct(*(fold(F.when(belongs, F.col(name))).alias(name) for name, fold in folds.items())).alias(part)
+
+    def carry(part: str, moment: int, others: WindowSpec) -> Column:
+        totals = (fold(f"{part}.{name}").over(others).alias(name) for name, fold in folds.items())
+        return F.struct(F.lit(part).alias("part"), F.lit(moment).cast("bigint").alias("moment"), *totals)
+
+    blocks = parts.groupBy(*PAIR, "hour", "block").agg(*(summary(part, belongs) for part, _, belongs, _ in sides))
+    carries = blocks.withColumn("carries", F.array(*(carry(part, moment, others) for part, moment, _, others in sides)))
+    rows = carries.select(*PAIR, "hour", "block", F.inline("carries")).where("quotes is not null")
+    return rows.withColumn("opening", F.col("first.opening")).drop("first")
+
+
 def _whole_hours(current: DataFrame, hours: int) -> DataFrame:
     """For each hour with quotes, one row that sums up the ``hours - 1`` clock hours before it, and sorts first."""
     hourly = current.groupBy(*PAIR, "hour").agg(

@@ -2,7 +2,7 @@
 
 A pair's loss is a sum over its returns, so chunks of its history score the same candidate parameters side by side,
 each handing its variance on to the next, and Spark adds them up. The first candidates are a wide grid and what the
-pair's opening returns settle on by themselves. Fisher scoring then improves on the best of them until nothing is gained.
+pair's opening returns settle on by themselves. Fisher scoring then improves on the best until nothing is gained.
 
 Variances and ``omega`` are in units of the pair's mean squared return until the end.
 """
@@ -12,7 +12,7 @@ from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.analytics.series import usable_quotes
@@ -20,7 +20,7 @@ from tickloom.functions.numbers import log_return
 from tickloom.functions.recurrences import decayed_sums
 from tickloom.functions.times import HOUR, QUARTER_HOUR, micros, micros_between
 from tickloom.operators.joins import lookup_join
-from tickloom.operators.sequences import CHUNK_ROWS, in_chunks, in_periods
+from tickloom.operators.sequences import CHUNK_ROWS, in_blocks, in_chunks, with_previous
 from tickloom.sources.schemas import PAIR
 from tickloom.sources.workspace import materialize, materialize_counted, materialize_measured
 
@@ -94,13 +94,13 @@ def volatility_forecast(
 
 def _packed_chunks(quotes: DataFrame, chunk_rows: int) -> DataFrame:
     """A row per chunk: its ``squares`` of returns in order, their number and their ``total``."""
-    in_order = Window.partitionBy(*PAIR, "period").orderBy("quote_time")
-    soon_after = micros_between(F.lag("quote_time").over(in_order), "quote_time") <= micros(QUARTER_HOUR)
-    square = F.when(soon_after, log_return(F.lag("exchange_rate").over(in_order), "exchange_rate") ** 2)
-    periods = in_periods(usable_quotes(quotes), "quote_time", 4 * HOUR, QUARTER_HOUR).withColumn("square", square)
-    squares = materialize(periods.where("own and square is not null").select(*PAIR, "period", "quote_time", "square"))
+    blocks = in_blocks(usable_quotes(quotes), PAIR, "quote_time", 4 * HOUR)
+    soon_after = micros_between("previous.quote_time", "quote_time") <= micros(QUARTER_HOUR)
+    returns = with_previous(blocks, PAIR, "quote_time", F.col("block")).where(soon_after)
+    square = log_return("previous.exchange_rate", "exchange_rate") ** 2
+    squares = materialize(returns.select(*PAIR, "block", "quote_time", square.alias("square")))
     return (
-        in_chunks(squares, PAIR, F.col("period"), 0, chunk_rows)
+        in_chunks(squares, PAIR, F.col("block"), 0, chunk_rows)
         .where("own")
         .groupBy(*PAIR, "chunk", "last_chunk")
         .agg(

@@ -6,9 +6,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import HOUR, micros, micros_between, period_number
+from tickloom.functions.times import HOUR, micros, micros_between
 from tickloom.operators.joins import lookup_join
-from tickloom.operators.sequences import with_running
+from tickloom.operators.sequences import in_blocks, with_running
 
 
 def with_rates_in_force(
@@ -25,10 +25,10 @@ def with_rates_in_force(
     asked = rows.select(time).distinct().select(time, each_currency, F.lit(True).alias("asked"))
     quoted = rates.select("*", F.col("quote_time").alias(time), F.lit(False).alias("asked"))
     timeline = with_running(
-        quoted.unionByName(asked, allowMissingColumns=True),
+        in_blocks(quoted.unionByName(asked, allowMissingColumns=True), ["currency"], time, HOUR),
         ["currency"],
         [time, "asked"],
-        period_number(time, HOUR),
+        F.col("block"),
         quote=(F.max, F.when(~F.col("asked"), F.struct("quote_time", "exchange_rate"))),
     )
     in_force = timeline.where(F.col("asked") & (micros_between("quote.quote_time", time) <= micros(max_age)))

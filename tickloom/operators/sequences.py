@@ -13,15 +13,33 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import period_number, shifted
+from tickloom.functions.arrays import count_below
+from tickloom.functions.times import period_number, period_start, shifted
 from tickloom.operators.joins import lookup_join
 from tickloom.sources.workspace import materialize
 
 CHUNK_ROWS = 50_000
+BLOCK_TIMES = 20_000
 
 Fold = Callable[[str], Column]
 
 
+def in_blocks(rows: DataFrame, keys: Sequence[str], time: str, length: timedelta) -> DataFrame:
+    """Add ``block``: the start of a stretch of at most ``length`` that holds few of the key's times, even in a burst.
+
+    A period is cut after about every ``BLOCK_TIMES`` of its times, as judged from those few whose hash is a multiple of
+    a fixed number. ``rows`` is read twice.
+    """
+    marks_per_block = min(16, BLOCK_TIMES)
+    periods = rows.withColumn("block", period_start(time, length))
+    marks = periods.where(F.pmod(F.xxhash64(time), F.lit(BLOCK_TIMES // marks_per_block)) == 0)
+    ends = F.filter(F.sort_array(F.collect_set(time)), lambda _, place: (place + 1) % marks_per_block == 0)
+    cuts = marks.groupBy(*keys, "block").agg(ends.alias("_cuts")).where("size(_cuts) > 0")
+    last_cut = F.when(F.isnotnull("_cuts"), F.get("_cuts", count_below(F.col("_cuts"), F.col(time)) - 1))
+    joined = lookup_join(periods, cuts, [*keys, "block"], "left", fine_keys=True)
+    return joined.select(*rows.columns, F.coalesce(last_cut, "block").alias("block"))
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, block: Column) -> DataFrame:
     """Add the struct ``previous``: the key's row before this one by the unique column ``order``, or null."""
     return _with_neighbour(rows, keys, order, block, "previous", F.lag, F.min, F.max)
