@@ -112,7 +112,8 @@ def test_one_settings_file_carries_polls_through_a_connector_to_every_sink(spark
     written = DataFolder(spark, store.path)
     assert rows_of(written.read("stored_stocks")) == [("A", at("10:00"), 2.0, None)]
     assert rows_of(written.read("tick_archive").select("archive_seq", "bar_value")) == [(0, 2.0), (1, 1.0)]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/copy").select("topic", "source_offset")) == [("copy", 0), ("copy", 1)]
+    forwarded = spark.read.parquet(f"{tmp_path}/copy").select("topic", "source_offset")
+    assert rows_of(forwarded) == [("copy", 0), ("copy", 1)]
 
 
 def test_a_running_service_goes_on_publishing_and_consuming_after_expiry(spark, store, tmp_path):

@@ -39,8 +39,11 @@ def min_variance_portfolio(bars: DataFrame, shrinkage: float = 0.1, tolerance: f
         names = "symbol string, observations bigint, weight double, marginal_variance double, portfolio_variance double"
         return no_rows(bars.sparkSession, names)
 
+    def own_risk(batch: pa.RecordBatch) -> np.ndarray:
+        return shrinkage * batch["mean_square"].to_numpy()
+
     def holdings(batch: pa.RecordBatch, guess: np.ndarray) -> np.ndarray:
-        return np.maximum(1 - (1 - shrinkage) * _exposures(batch, guess), 0) / shrinkage / batch["mean_square"].to_numpy()
+        return np.maximum(1 - (1 - shrinkage) * _exposures(batch, guess), 0) / own_risk(batch)
 
     def evaluate(guess: np.ndarray) -> tuple[float, np.ndarray]:
         """The dual objective, and its gradient: by how much the guess misses the returns of its own holdings."""
@@ -50,19 +53,19 @@ def min_variance_portfolio(bars: DataFrame, shrinkage: float = 0.1, tolerance: f
             for batch in batches:
                 held, (owners, slots, values) = holdings(batch, guess), _scaled_entries(batch)
                 sums[:times] += np.bincount(slots, values * held[owners], times)
-                sums[times] += held**2 @ batch["mean_square"].to_numpy()
+                sums[times] += held**2 @ own_risk(batch)
             yield pa.record_batch({"slot": np.arange(times + 1), "part": sums})
 
         totals = series.mapInArrow(contribute, "slot bigint, part double").groupBy("slot").agg(F.sum("part"))
         sums = totals.toArrow().sort_by("slot")[1].to_numpy()
-        return (guess @ guess + shrinkage / (1 - shrinkage) * sums[times]) / 2, guess - sums[:times]
+        return (guess @ guess + sums[times] / (1 - shrinkage)) / 2, guess - sums[:times]
 
     guess, miss = _minimise(evaluate, np.zeros(times), tolerance / 4 / np.sqrt(measured["greatest"]))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held = holdings(batch, guess)
-            pull = (1 - shrinkage) * _exposures(batch, guess - miss) + shrinkage * held * batch["mean_square"].to_numpy()
+            pull = (1 - shrinkage) * _exposures(batch, guess - miss) + held * own_risk(batch)
             yield pa.record_batch([batch["symbol"], batch["observations"], held, pull], ["symbol", "n", "held", "pull"])
 
     described = series.mapInArrow(describe, "symbol string, n bigint, held double, pull double")
@@ -112,7 +115,7 @@ def simulated_risk(
 
 
 def _packed_returns(bars: DataFrame, condition: str) -> tuple[DataFrame, int, dict]:
-    """A row per symbol with enough ``returns``, whose ``slots`` number the bar times; how many of those; and measures."""
+    """A row per symbol with enough ``returns``, whose ``slots`` number the bar times; their count; and measures."""
     returns = materialize(bar_returns(bars))
     counted = returns.groupBy("symbol").agg(
         F.count("*").alias("observations"), F.expr("avg(log_return * log_return) as mean_square")

@@ -12,7 +12,7 @@ from tickloom.sources.workspace import materialize
 
 
 def daily_report(bars: DataFrame, quotes: DataFrame, currency: str, span: int = 20) -> DataFrame:
-    """Per symbol and day: its bars, volume and close, the mean of the last ``span`` prices, and the close in ``currency``.
+    """Per symbol and day: bars, volume, close, mean of the last ``span`` prices, and the close in ``currency``.
 
     The mean reaches back across days, and is null until there are that many prices. The rate is at most a day old.
     """
@@ -34,6 +34,6 @@ def daily_report(bars: DataFrame, quotes: DataFrame, currency: str, span: int =
         "bars",
         "volume",
         "close_value",
-        f"if(size(last_prices) = {span}, aggregate(last_prices, 0d, (sum, x) -> sum + x) / {span}, null) as middle_band",
+        f"if(size(last_prices) = {span}, aggregate(last_prices, 0d, (a, b) -> a + b) / {span}, null) as middle_band",
         f"double(close_value) * exchange_rate as close_{currency.lower()}",
     )

@@ -15,7 +15,7 @@ _STORED_LABEL = "stored"
 
 
 def load_once(table: KeyedTable, stored: DataFrame) -> KeyedTable:
-    """Lay ``stored`` rows beneath whatever messages write to ``table``, before or after, unless that was done already."""
+    """Lay ``stored`` rows beneath whatever messages write to ``table``, before or after, unless they are there."""
     if not table.is_written(_STORED_LABEL):
         table.upsert(stored, _STORED_LABEL)
     return table
@@ -44,7 +44,7 @@ def merge_messages(
     with keyed_and_keyless(messages, feed) as (keyed, keyless):
         compared, _ = side_by_side(table.spark, lambda: compare(keyed), lambda: quarantine.append_missing(keyless))
     table.upsert(compared.where("applies").select(*keys, "new.*", "new_version.*"))
-    action = "case when old is null then 'inserted' when applies and not new <=> old then 'updated' else 'unchanged' end"
+    action = "if(old is null, 'inserted', if(applies and new is distinct from old, 'updated', 'unchanged'))"
     merged = (f"if(applies, new.{name}, old.{name}) as {name}" for name in values)
     return compared.selectExpr(*keys, *merged, f"{action} as action", "old")
 

@@ -20,7 +20,7 @@ def expire(log: AppendLog, topics: DataFrame, as_of: Column) -> None:
 
 
 def apply_retention(messages: DataFrame, topics: DataFrame, as_of: Column, target: AppendLog) -> DataFrame:
-    """Expire ``target``, add the unexpired ``messages`` that it lacks, and report what was kept and expired by topic."""
+    """Expire ``target``, add the unexpired ``messages`` that it lacks, and count the kept and expired by topic."""
     expire(target, topics, as_of)
     assessed = with_expiry(messages, topics, as_of)
     target.append(_unheld(assessed.where("not expired"), target.read()))

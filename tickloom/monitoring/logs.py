@@ -97,8 +97,9 @@ def _sent_keys(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     members = F.map_entries(json_members(object_text(F.col("msg_value"))))
     typed = F.transform(members, lambda m: F.struct(m.key.alias("json_key"), json_type(m.value).alias("json_type")))
     shaped = messages.where("msg_value is not null").withColumn("shape", F.array_distinct(typed))
+    span = F.min("appended_at").alias("first"), F.max("appended_at").alias("last")
     shapes = (
-        offset_masks(shaped, ["topic", "shape"], F.min("appended_at").alias("first"), F.max("appended_at").alias("last"))
+        offset_masks(shaped, ["topic", "shape"], *span)
         .groupBy("topic", "shape")
         .agg(F.sum("messages").alias("sent"), F.min("first").alias("first"), F.max("last").alias("last"))
     )

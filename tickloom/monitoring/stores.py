@@ -33,8 +33,8 @@ def sink_totals(**sinks: DataFrame) -> DataFrame:
 
     Each sink is given as three columns: the instrument, the time and the number.
     """
-    entries = (rows.toDF("instrument", "time", "number").withColumn("sink", F.lit(name)) for name, rows in sinks.items())
-    groups = reduce(DataFrame.union, entries).groupBy("sink", "instrument")
+    entries = reduce(DataFrame.union, (rows.select(F.lit(name), "*") for name, rows in sinks.items()))
+    groups = entries.toDF("sink", "instrument", "time", "number").groupBy("sink", "instrument")
     total = F.sum(finite_or_null("number"))
     return groups.agg(F.count("*").alias("row_count"), F.max("time").alias("last_time"), total.alias("total"))
 

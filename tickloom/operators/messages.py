@@ -110,7 +110,7 @@ def keyless_messages(messages: DataFrame, feed: str) -> DataFrame:
 
 @contextmanager
 def keyed_and_keyless(messages: DataFrame, feed: str) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """:func:`keyed_messages`, without their raw bytes, and :func:`keyless_messages`, from decoding each message once."""
+    """:func:`keyed_messages`, without their raw bytes, and :func:`keyless_messages`, decoding each just once."""
     fields = FEED_FIELDS[feed]
     is_keyless = ~has_key(fields)
     raw = {name: F.when(is_keyless, F.col(name)) for name in ("msg_key", "msg_value")}

@@ -96,7 +96,7 @@ def snapshot_change_gate_stream(spark: SparkSession, data_dir: str, work_dir: st
 
 def intraday_publish(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the bars of changed snapshots to a log with a topic per symbol, and read the messages back."""
-    job = JobContext(spark, data_dir, work_dir, "intraday_publisher")
+    job = JobContext(spark, data_dir, work_dir, "stock_publisher")
     publisher = IntradayPublisher(job.store)
     job.drain("intraday_polls", publisher.publish)
     published = as_published(publisher.log.read(), STOCK_FIELDS)
@@ -120,7 +120,7 @@ def stock_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polls_to_stocks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Carry the intraday responses through the topic log into the stocks table, and return the table."""
-    job = JobContext(spark, data_dir, work_dir, "intraday_publisher")
+    job = JobContext(spark, data_dir, work_dir, "stock_publisher")
     publisher = IntradayPublisher(job.store, lossless_wire_time)
     job.drain("intraday_polls", publisher.publish)
     MarketApp(job.store, stock_messages=publisher.log.stream("tables")).run()

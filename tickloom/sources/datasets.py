@@ -1,22 +1,20 @@
 """Reading the datasets of a data folder, as tables or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickloom.sources.archive import read_archive
 from tickloom.sources.files import Location, file_stream
-from tickloom.sources.schemas import DATASETS, MESSAGE_COLUMNS, TO_STORED_NAMES, TO_TABLE_NAMES
+from tickloom.sources.schemas import DATASETS, MESSAGE_COLUMNS, TO_TABLE_NAMES
 from tickloom.sources.store import Store
 
-# The datasets that a store holds in a form of its own: the subfolder, and how to read it as the dataset.
+# The datasets that a store holds in a form of its own: the subfolder, and how to read the dataset's columns from it.
 _IN_STORE = {
-    "stored_stocks": ("stocks", lambda store: store.stocks().read().withColumnsRenamed(TO_STORED_NAMES)),
-    "stored_currencies": ("currencies", lambda store: store.currencies().read().withColumnRenamed("time", "quote_time")),
+    "stored_stocks": ("stocks", lambda store: store.stocks().read()),
+    "stored_currencies": ("currencies", lambda store: store.currencies().read()),
     "stock_messages": ("stock_log", lambda store: store.published("stock").read().select(*MESSAGE_COLUMNS)),
     "fx_messages": ("fx_log", lambda store: store.published("fx").read().select(*MESSAGE_COLUMNS)),
-    "tick_archive": (
-        "archive",
-        lambda store: read_archive(store.spark, store.folder("archive")).withColumnsRenamed(TO_STORED_NAMES),
-    ),
+    "tick_archive": ("archive", lambda store: read_archive(store.spark, store.folder("archive"))),
 }
 
 
@@ -34,7 +32,7 @@ class DataFolder:
         if name in _IN_STORE and not self._holds(f"{name}.parquet"):
             folder, read = _IN_STORE[name]
             if self._holds(folder):
-                return read(Store(self.spark, self.path))
+                return read(Store(self.spark, self.path)).toDF(*StructType.fromDDL(DATASETS[name]).names)
         return self.spark.read.schema(DATASETS[name]).parquet(f"{self.path}/{name}.parquet")
 
     def stocks_table(self) -> DataFrame:

@@ -250,7 +250,7 @@ class AppendLog(_SegmentFolder):
     def stream(self, reader: str | None = None) -> DataFrame:
         """Follow the log: what it holds now, then whatever is appended. Rewritten rows do not come again.
 
-        A stream that is to resume from a checkpoint must name itself as ``reader``, so that "now" stays its first start.
+        To resume from a checkpoint, a stream must name itself as ``reader``, so that "now" stays its first start.
         """
         attempts = self._attempts()
         newest = self._newest(attempts)

@@ -62,10 +62,11 @@ class PricedBars:
     def _affected_bars(self, fresh_bars: DataFrame, fresh_quotes: DataFrame) -> DataFrame:
         """The current state of the bars that a batch sent, and of those in or just after the periods of its quotes."""
         period = period_number("time", max(self._max_age, MINUTE))
-        quoted = fresh_quotes.select(F.explode(F.array(period, period + 1)).alias("period"), F.lit(True).alias("quoted"))
+        quoted = fresh_quotes.select(F.explode(F.array(period, period + 1)).alias("period")).distinct()
+        quoted = quoted.withColumn("quoted", F.lit(True))
         sent = fresh_bars.select(*STOCKS.keys, F.lit(True).alias("sent"))
         days = days_of(fresh_bars.select("time").union(fresh_quotes.select("time")), "time", self._max_age)
-        nearby = lookup_join(self._bars.read(days).withColumn("period", period), quoted.distinct(), ["period"], "left")
+        nearby = lookup_join(self._bars.read(days).withColumn("period", period), quoted, ["period"], "left")
         return materialize(nearby.join(sent, list(STOCKS.keys), "left").where("quoted or sent"))
 
     def read(self) -> DataFrame:

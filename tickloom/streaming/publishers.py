@@ -102,7 +102,8 @@ class Publisher:
             return
         counts = passing.select("topic", "poll_seq", "messages")
         counts = lookup_join(counts, self._end_offsets.read(), ["topic"], "left").fillna(0, ["end_offset"])
-        counted = with_running(counts, ["topic"], ["poll_seq"], payloads.poll_block(), so_far=(F.sum, F.col("messages")))
+        so_far = F.sum, F.col("messages")
+        counted = with_running(counts, ["topic"], ["poll_seq"], payloads.poll_block(), so_far=so_far)
         placed = counted.selectExpr("poll_seq", "end_offset + so_far - messages as first_offset")
         gathered = (
             lookup_join(parsed, placed, ["poll_seq"], lookup_rows=most_polls, fine_keys=True)

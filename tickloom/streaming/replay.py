@@ -31,7 +31,8 @@ def replay_arrivals(
     def lay_out(batch: DataFrame, label: str) -> None:
         batch.write.options(**MARK_SUCCESS).partitionBy("period").parquet(f"{path}/waiting/{uuid.uuid4().hex}")
 
-    wait_for(start_batches(rows.withColumn("period", period_number("appended_at", period)), lay_out, f"{path}/progress"))
+    dated = rows.withColumn("period", period_number("appended_at", period))
+    wait_for(start_batches(dated, lay_out, f"{path}/progress"))
 
     Location(spark, f"{path}/arrived").make_folder()
     stream = consume(file_stream(spark, f"{path}/arrived/*", rows.schema), _PROMPTLY)

@@ -23,8 +23,7 @@ from tickloom.streaming.writers import AppendSink, UpsertSink, Windowing, start_
 # Opens a stream of a feed's subscribed messages for the consumer of the given name.
 MessageSource = Callable[[str], DataFrame]
 
-# Each feed's publisher, and the name of its progress.
-_PUBLISHERS = {"stock": (IntradayPublisher, "intraday_publisher"), "fx": (FxPublisher, "fx_publisher")}
+_PUBLISHERS = {"stock": IntradayPublisher, "fx": FxPublisher}
 
 
 class Forwarding(NamedTuple):
@@ -90,11 +89,11 @@ class MarketService:
 
     @cached_property
     def _publishers(self) -> dict[str, Publisher]:
-        return {feed: _PUBLISHERS[feed][0](self.store, lossless_wire_time, self.targets.get(feed)) for feed in self.polls}
+        return {feed: _PUBLISHERS[feed](self.store, lossless_wire_time, self.targets.get(feed)) for feed in self.polls}
 
     def _start_publishers(self) -> Iterator[StreamingQuery]:
         for feed, publisher in self._publishers.items():
-            progress = self.store.progress(_PUBLISHERS[feed][1])
+            progress = self.store.progress(f"{feed}_publisher")
             yield start_batches(self.polls[feed], publisher.publish, progress, self.options)
 
     def _start_consumers(self) -> Iterator[StreamingQuery]:
