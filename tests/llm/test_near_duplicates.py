@@ -64,17 +64,15 @@ def test_the_job_matches_its_sql(spark, sample_dir):
     assert_same_rows(jobs.near_duplicate_groups(spark, sample_dir), expected)
 
 
-def test_signatures_within_the_radius_always_share_a_key(spark):
+def test_signatures_within_the_radius_always_share_a_key():
     index, random_places = MultiIndex.for_similarity(0.75), np.random.default_rng(0)
     two_in_every_chunk = [place for place in range(PLACES) if place % index.width in (0, index.width - 1)]
     spoiled = [np.delete(two_in_every_chunk, spared) for spared in range(len(two_in_every_chunk))]
     spoiled += [random_places.permutation(PLACES)[: index.radius] for _ in range(50)]
     assert {len(places) for places in spoiled} == {index.radius}
 
-    signatures = [np.isin(range(PLACES), places).astype(SYMBOL).tobytes() for places in ([], two_in_every_chunk, *spoiled)]
-    keys = F.transform(F.sequence(F.lit(0), F.lit(PLACES - 1)), lambda place: index.key(F.col("signature"), place))
-    filed = frame(spark, enumerate(signatures), "id int, signature binary").orderBy("id").select(keys).collect()
-    original, beyond, *within = (set(row[0]) for row in filed)
+    signatures = np.array([np.isin(range(PLACES), places) for places in ([], two_in_every_chunk, *spoiled)], SYMBOL)
+    original, beyond, *within = map(set, index.keys(signatures))
     assert all(original & other for other in within) and not original & beyond
 
 

@@ -2,7 +2,7 @@
 
 1. Documents with equal sets are folded into one.
 2. The others are filed in the buckets of a :class:`~tickloom.llm.signatures.MultiIndex`.
-3. Each is compared with one document: the first of the buckets that it shares most. That joins up a group of near
+3. Each is compared with one document: the bucket leader that it meets most often. That joins up a group of near
    copies, however large, in linear work.
 4. Wherever a bucket still holds different components, these are compared in full, so no link in the index is lost.
 
@@ -14,11 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tickloom.llm.blocks import Fields, map_blocks
+from tickloom.llm.blocks import Fields, flat_bytes, map_blocks
 from tickloom.llm.columns import spare_name, whole_text
 from tickloom.llm.meetings import EITHER, GUEST, HOST, Seat, map_tiles, seat_at_tiles
 from tickloom.llm.signatures import PLACES, SYMBOL, MultiIndex, distances, shingle_set, signature
@@ -29,7 +29,7 @@ from tickloom.sources.workspace import materialize, materialize_counted
 
 # A document weighs this much in a block, and one more for each of its shingles.
 _BASE_WEIGHT = 1000
-_SIGNATURES_PER_TASK = 20_000
+_KEYS_AT_ONCE = 100_000
 
 # Every step ends in a table on shared storage, so its shuffle files can go as soon as it is done.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -78,7 +78,7 @@ def find_near_duplicates(
             with_texts = lookup_join(texts, close, ["id"], lookup_rows=close_count, fine_keys=True)
             return map_tiles(with_texts, matcher.confirmed_links, "node long, root long")
 
-        members = _bucket_members(sets, count, matcher.index)
+        members = _bucket_members(sets, matcher.index)
         first_roots = connected_components(links_among(_with_closest_leaders(members)))
         further_links = links_among(_across_components(members, first_roots, count))
         originals = sets.where("rows > 1").select("digest", F.col("id").alias("root"))
@@ -104,18 +104,33 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc
     return once.select(f"{row}.*")
 
 
-def _bucket_members(sets: DataFrame, count: int, index: MultiIndex) -> DataFrame:
-    """``key``, ``id``, ``weight`` and the bucket's smallest id as ``leader``, for the buckets with several members."""
-    places = F.explode(F.sequence(F.lit(0), F.lit(PLACES - 1)))
-    filed = (
-        sets.repartition(count // _SIGNATURES_PER_TASK + 1, "id")
-        .select("*", places.alias("place"))
-        .select(index.key(F.col("signature"), F.col("place")).alias("key"), "id", "n_shingles")
+def _bucket_members(sets: DataFrame, index: MultiIndex) -> DataFrame:
+    """``key``, ``id`` and ``weight`` for the buckets with several members, and as ``leader`` the first member in sight.
+
+    Of a batch's members of a bucket, only the first goes to meet those of other batches. The rest know that they are
+    not alone, and are spread by their ids, so a crowded bucket never gathers in one task.
+    """
+
+    def file_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by("id")
+            keys = index.keys(flat_bytes(batch["signature"])[0].view(SYMBOL).reshape(-1, PLACES)).ravel()
+            ids, weights = (np.repeat(batch[name].to_numpy(), PLACES) for name in ("id", "weight"))
+            _, firsts, bucket, sizes = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+            columns = {"key": keys, "id": ids, "weight": weights, "leader": ids[firsts][bucket], "size": sizes[bucket]}
+            yield from pa.table(columns).to_batches(_KEYS_AT_ONCE)
+
+    weighed = sets.select("id", "signature", (F.col("n_shingles") + _BASE_WEIGHT).alias("weight"))
+    filed = weighed.mapInArrow(file_batches, "key long, id long, weight long, leader long, size long")
+    in_sight = Window.partitionBy("key", "follower")
+    met = filed.selectExpr("key", "weight", "leader", "size", "nullif(id, leader) as follower").select(
+        "key",
+        "weight",
+        F.coalesce("follower", "leader").alias("id"),
+        F.min("leader").over(in_sight).alias("leader"),
+        F.sum("size").over(in_sight).alias("size"),
     )
-    buckets = filed.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
-    shared, shared_count = materialize_counted(buckets.where("size > 1").drop("size"))
-    members = lookup_join(filed, shared, ["key"], lookup_rows=shared_count, fine_keys=True)
-    return materialize(members.select("key", "id", "leader", (F.col("n_shingles") + _BASE_WEIGHT).alias("weight")))
+    return materialize(met.where("size > 1").drop("size"))
 
 
 def _with_closest_leaders(members: DataFrame) -> DataFrame:

@@ -4,8 +4,6 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 # A signature keeps the lowest 16 bits of this many minima. Two signatures' distance is the places where they differ.
@@ -80,14 +78,11 @@ class MultiIndex:
     def radius(self) -> int:
         return 2 * (PLACES // self.width) - 1
 
-    def key(self, signatures: Column, wrong_place: Column) -> Column:
-        """A hash of the chunk around ``wrong_place``, without that place."""
-        size, before = SYMBOL.itemsize, wrong_place % self.width
-        return F.xxhash64(
-            wrong_place,
-            F.substring(signatures, (wrong_place - before) * size + 1, before * size),
-            F.substring(signatures, (wrong_place + 1) * size + 1, (self.width - 1 - before) * size),
-        )
+    def keys(self, signatures: np.ndarray) -> np.ndarray:
+        """For each signature and each place that may be wrong, a hash of the rest of the chunk around that place."""
+        terms = (signatures * (_SEEDS.T | 1)).reshape(len(signatures), -1, self.width)
+        rests = (terms.sum(axis=2, keepdims=True) - terms).reshape(-1, PLACES)
+        return (rests ^ _SEEDS.T).view(np.int64)
 
 
 def _chance_of_more_differences(limit: int, places: int, similarity: float) -> float:
