@@ -17,7 +17,7 @@ ODD_TEXTS = (
     " \t\r\n\v\f ",
     "one",
     "12 345 !?",
-    "ÀÉÎ İstanbul ΟΔΟΣ Kelvin ſ é \U0001f600 中文 no break wide \x00 \x1c end",
+    "ÀÉÎ İstanbul ΟΔΟΣ \u212aelvin \u017f e\u0301 \U0001f600 中文 no\xa0break\u2003wide \x00 \x1c end",
     "same line\nsame line\r\n\n \nsame line",
     "x" * 3000,
 )

@@ -16,7 +16,8 @@ from tickloom.llm.bpe import Decoder, Encoder, MergeTransducer, decode_documents
 
 BYTE_LEVEL_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
-PARTS = st.sampled_from(["<|endoftext|>", "<|startoftext|>", "<|", "'s", "'LL", " ", "  ", "\n", "\x1c", "\x85", "Σ", "́"])
+SPECIAL = ["<|endoftext|>", "<|startoftext|>", "<|"]
+PARTS = st.sampled_from([*SPECIAL, "'s", "'LL", " ", "  ", "\n", "\x1c", "\x85", "Σ", "\u0301"])
 TEXTS = st.lists(PARTS | st.text(max_size=6) | st.text("aeinst1", max_size=12)).map("".join)
 
 
@@ -41,7 +42,8 @@ def test_any_text_is_coded_like_the_library(coders, text):
 
 @pytest.mark.parametrize("alphabet", ["a", "ha", "etaoinshr", "=-_.!*", "中文字", "\U0001f602\U0001f62d", "ab \n"])
 def test_words_far_longer_than_the_window_are_coded_like_the_library(coders, alphabet):
-    assert_codes_like_the_library(coders, "".join(random.Random(0).choices(alphabet, k=70_001 if " " in alphabet else 5001)))
+    length = 70_001 if " " in alphabet else 5001
+    assert_codes_like_the_library(coders, "".join(random.Random(0).choices(alphabet, k=length)))
 
 
 def test_a_chain_of_merges_needs_all_of_its_lookahead():

@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, column, numbered, words
 from tests.support import frame

@@ -55,14 +55,16 @@ def test_code_lengths_equal_those_of_a_plain_ppm_coder(spark, order):
 def test_a_long_text_is_judged_by_all_of_it(spark):
     model = fit_language_model(frame(spark, [(0, prose(0, 500, name), name) for name in SYLLABLES], LABELLED))
     part = prose(2, 1000, "south") + " "
-    once, often, late = in_order(identify_language(numbered(spark, [part, part * 400, prose(1, 9000) + part * 200]), model))
+    docs = numbered(spark, [part, part * 400, prose(1, 9000) + part * 200])
+    once, often, late = in_order(identify_language(docs, model))
     assert often["bits_per_byte"] == pytest.approx(once["bits_per_byte"], rel=1e-2)
     assert late["lang_pred"] == "south"
 
 
 def test_ties_go_to_the_first_name_and_texts_without_letters_are_undetermined(spark):
-    model = fit_language_model(frame(spark, [(0, "abc", "b"), (1, "abc", "a"), (2, "xyz", None), (3, "", "c")], LABELLED))
-    found = [(row["lang_pred"], row["score"]) for row in in_order(identify_language(numbered(spark, ODD_TEXTS[:5]), model))]
+    labelled = frame(spark, [(0, "abc", "b"), (1, "abc", "a"), (2, "xyz", None), (3, "", "c")], LABELLED)
+    predictions = identify_language(numbered(spark, ODD_TEXTS[:5]), fit_language_model(labelled))
+    found = [(row["lang_pred"], row["score"]) for row in in_order(predictions)]
     assert found == [("und", 0), ("und", 0), ("und", 0), ("a", 0.5), ("und", 0)]
 
 

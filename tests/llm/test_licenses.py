@@ -53,7 +53,8 @@ def test_key_phrases_are_mandatory_and_other_words_only_add_to_the_score(spark):
 
 def test_a_word_that_is_rare_in_the_corpus_weighs_more(spark):
     docs = numbered(spark, ["rare house terms", "house terms common", *["common"] * 30])
-    with_rare, with_common, *_ = column(scan_licenses(docs, templates=[("house", "rare [house terms] common")]), "score")
+    scanned = scan_licenses(docs, templates=[("house", "rare [house terms] common")])
+    with_rare, with_common, *_ = column(scanned, "score")
     assert with_rare > 0.95 > with_common
 
 

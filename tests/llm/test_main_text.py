@@ -14,6 +14,7 @@ A, B, C, NOISE = prose(1, 40), prose(2, 50), prose(3, 30), prose(4, 25, "south")
 MENU = "<ul>" + '<li><a href="/x">Some section</a>' * 5 + "</ul>"
 BODY = f"<h1>Title</h1><p>{A}</p><p>So.</p><p>{B}</p>"
 ARTICLE = f"Title\n{A}\nSo.\n{B}"
+SCRAPS = "<p> </p> <div> </div> <a> </a> <li> <h1> <tr> <td> <article> <nav> <br> </b> < x &".split()
 
 PAGES = {
     "semantic tags": f"""<header><h1>Site</h1>{NOISE}</header><nav>{MENU}</nav><main><article>{BODY}
@@ -32,7 +33,8 @@ PAGES = {
         <section><article><p>{NOISE * 5}</p></article></section></article>""",
     "wrapped in a form": f"<form><div>{MENU}</div><div>{BODY}</div></form>",
     "tricky markup": f"""<title>{NOISE}</title><SCRIPT>if (a<b) x="</p><p>{NOISE}"</SCRIPT ><!-- <p>{NOISE} -->
-        <H1 title="a > b">Ti<i>tle</H1><P><b>{A}<br><p> \n So.\t</span><p>{B}<svg><text>{NOISE}</text></svg><a href="c""",
+        <H1 title="a > b">Ti<i>tle</H1><P><b>{A}<br><p> \n So.\t</span><p>{B}
+        <svg><text>{NOISE}</text></svg><a href="c""",
 }
 
 
@@ -43,7 +45,7 @@ def test_the_article_and_nothing_else_is_kept(layout):
 
 def test_references_are_decoded_once_and_links_in_prose_stay():
     page = f"<p>1 &lt;b&gt; &amp;amp; &#233;&#x4e2d;&nbsp; 2 < 3, <a href=x>see this</a> &#{'9' * 5000};</p>"
-    assert main_text(page) == "1 <b> &amp; é中 2 < 3, see this �"
+    assert main_text(page) == "1 <b> &amp; é中 2 < 3, see this \ufffd"
 
 
 def test_short_pages_ties_and_pages_without_prose():
@@ -53,7 +55,7 @@ def test_short_pages_ties_and_pages_without_prose():
     assert main_text(f"{MENU}<footer>{NOISE}</footer>") == ""
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <li> <h1> <td> <article> <nav> <br> </b> < x &".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_lines(parts):
     for window in (1, 3):
         assert all(line and line == line.strip() for line in main_text(" ".join(parts), window).splitlines())

@@ -33,7 +33,8 @@ def test_the_exponent_meets_the_entropy_target_exactly():
 
 
 def test_the_repetition_limit_outranks_the_entropy_target():
-    assert weights_at(mixing_exponent(SIZES, COUNTS, TOTAL, min_entropy=1, max_epochs=3))[0] * TOTAL == pytest.approx(3000)
+    weights = weights_at(mixing_exponent(SIZES, COUNTS, TOTAL, min_entropy=1, max_epochs=3))
+    assert weights[0] * TOTAL == pytest.approx(3000)
     with pytest.raises(ValueError, match="cannot be met"):
         mixing_exponent(SIZES, COUNTS, 3 * TOTAL + 1, min_entropy=1, max_epochs=3)
 

@@ -87,8 +87,9 @@ def test_signature_distances_are_binomial():
 def test_tiles_are_small_and_bring_every_pair_together_once(spark):
     sides = [(1, EITHER)] * 50 + [(2, HOST)] * 30 + [(2, GUEST)] * 45
     rows = [(meeting, side, number, number, 1) for number, (meeting, side) in enumerate(sides)]
-    seats = seat_at_tiles(frame(spark, rows, "meeting bigint, side int, id bigint, component bigint, weight bigint"), 10)
-    tiles = [row.seats for row in seats.groupBy("tile").agg(F.collect_list(F.struct("id", "side")).alias("seats")).collect()]
+    attendees = frame(spark, rows, "meeting bigint, side int, id bigint, component bigint, weight bigint")
+    seated = seat_at_tiles(attendees, 10).groupBy("tile").agg(F.collect_list(F.struct("id", "side")))
+    tiles = [seats for _, seats in seated.collect()]
     met = Counter((a.id, b.id) for tile in tiles for a, b in combinations(sorted(tile), 2) if a.side | b.side == EITHER)
     assert met == Counter([*combinations(range(50), 2), *((a, b) for a in range(50, 80) for b in range(80, 125))])
     assert max(map(len, tiles)) <= 35
@@ -96,7 +97,8 @@ def test_tiles_are_small_and_bring_every_pair_together_once(spark):
 
 def test_one_row_of_each_group_stays_whatever_its_ids(spark):
     one, other = prose(0, 80), prose(1, 80)
-    rows = [(7, one), (-3, f"{one} more"), (-3, f"{one} more"), (2**62, other), (2**62 + 1, other), (None, one), (5, None)]
+    rows = [(7, one), (-3, f"{one} more"), (-3, f"{one} more")]
+    rows += [(2**62, other), (2**62 + 1, other), (None, one), (5, None)]
     docs = frame(spark, rows, "doc_id bigint, text string").withColumn("kept", F.create_map(F.lit(1), F.lit(2)))
     stayed = drop_near_duplicates(docs)
     assert stayed.columns == docs.columns

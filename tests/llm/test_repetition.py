@@ -44,8 +44,10 @@ def test_suffix_and_lcp_arrays_equal_those_from_sorting(symbols):
 
 
 def test_measures_equal_those_from_counting_windows(spark, sample_dir, tmp_path):
-    texts = [*ODD_TEXTS, "a b c d e", "a b c d e", "ab", "cd", "é " * 6, *(doc["text"] for doc in sample_rows(sample_dir))]
-    for text, row in zip(texts, in_order(jobs.repetition_verdicts(spark, write_documents(tmp_path, texts))), strict=True):
+    texts = [*ODD_TEXTS, "a b c d e", "a b c d e", "ab", "cd", "é " * 6]
+    texts += [doc["text"] for doc in sample_rows(sample_dir)]
+    verdicts = in_order(jobs.repetition_verdicts(spark, write_documents(tmp_path, texts)))
+    for text, row in zip(texts, verdicts, strict=True):
         measures, repeated = by_windows(text or "")
         longest = row["longest_repeat"]
         assert measures.items() <= row.items()
@@ -58,8 +60,10 @@ def test_each_limit_rejects_on_its_own(spark):
         return f"{passage} {' '.join(map(str, range(filler)))} {passage}"
 
     at_limits = [twice(prose(0, 100), 2000), twice("a b c d e", 40)]
-    beyond = [twice(prose(0, 101), 2000), twice(" ".join(letter * 30 for letter in "abcde"), 60), twice("a b c d e", 39)]
-    verdicts = [(row["base_failed"], row["kept"]) for row in in_order(apply_quality_rules(numbered(spark, at_limits + beyond)))]
+    long_words = " ".join(letter * 30 for letter in "abcde")
+    beyond = [twice(prose(0, 101), 2000), twice(long_words, 60), twice("a b c d e", 39)]
+    judged = apply_quality_rules(numbered(spark, at_limits + beyond))
+    verdicts = [(row["base_failed"], row["kept"]) for row in in_order(judged)]
     assert verdicts == [(False, True), (False, True), (False, False), (False, False), (True, False)]
 
 

@@ -40,7 +40,8 @@ def test_known_forms_equal_those_from_plain_matching(spark, sample_dir, tmp_path
     texts = [
         *ODD_TEXTS,
         f"\U0001f600 é API_Key' : '{made_up_key(HEX, 32)}' and {made_up_key(HEX, 31)} AKIA{made_up_key(UPPER, 12)}",
-        f"AKIA{made_up_key(UPPER, 11)} token=token = abcdefghij toKen=abcdefghij ſecret=abcdefghij passwd:1234567",
+        f"AKIA{made_up_key(UPPER, 11)} token=token = abcdefghij passwd:1234567",
+        "to\u212aen=abcdefghij \u017fecret=abcdefghij",
         f"{prose(0, 200_000)} password=nonsense",
         *(doc["text"] for doc in sample_rows(sample_dir)),
     ]

@@ -39,7 +39,8 @@ def kneser_ney(counts: Counter, gram: bytes) -> float:
         return 1 / 256
     lower = kneser_ney(Counter(seen[1:] for seen in counts), gram[1:])
     followers = [count for seen, count in counts.items() if seen[:-1] == gram[:-1]]
-    return (max(counts[gram] - DISCOUNT, 0) + DISCOUNT * len(followers) * lower) / sum(followers) if followers else lower
+    mass = max(counts[gram] - DISCOUNT, 0) + DISCOUNT * len(followers) * lower
+    return mass / sum(followers) if followers else lower
 
 
 def test_the_shared_model_is_interpolated_kneser_ney_and_both_classes_sum_to_one():
@@ -56,7 +57,7 @@ def test_the_shared_model_is_interpolated_kneser_ney_and_both_classes_sum_to_one
 
 
 def test_insults_are_found_in_any_case_and_at_the_end_of_a_long_text(spark):
-    rows = [(seed, insulting(seed, 60) if seed % 5 == 0 else prose(seed, 60), int(seed % 5 == 0)) for seed in range(300)]
+    rows = [(seed, prose(seed, 60) if seed % 5 else insulting(seed, 60), int(seed % 5 == 0)) for seed in range(300)]
     model = fit_toxicity_model(frame(spark, [*rows, (300, "blarg", None), (301, None, 0), (302, "ka", 7)], LABELLED))
     texts = [insulting(900, 50), insulting(901, 50).upper().replace(" ", "!! "), prose(902, 50), prose(903, 50_000), ""]
     scored = in_order(score_toxicity(numbered(spark, [*texts, insulting(903, 50_000)]), model))

@@ -66,7 +66,7 @@ def byte_set(members: bytes) -> np.ndarray:
 
 
 def range_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The sums of ``values`` between consecutive ``offsets``, which run from 0 to their length; 0 for an empty range."""
+    """The sums of ``values`` between consecutive ``offsets``, from 0 to their length; 0 for an empty range."""
     sums = np.zeros((len(offsets) - 1, *values.shape[1:]), np.result_type(values, np.int64))
     filled = np.diff(offsets) > 0
     sums[filled] = np.add.reduceat(values, offsets[:-1][filled], dtype=sums.dtype)

@@ -33,14 +33,3 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, where Spark would recompute it for each element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def count_below(ascending: Column, value: Column) -> Column:
-    """How many elements of a sorted array are smaller than ``value``, by binary search."""
-    top_bit = F.log2(F.greatest(F.size(ascending), F.lit(1)) + 0.5).cast("int")
-
-    def advance(count: Column, bit: Column) -> Column:
-        further = count + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(ascending, further - 1) < value, further).otherwise(count)
-
-    return F.aggregate(F.sequence(top_bit, F.lit(0)), F.lit(0), advance)

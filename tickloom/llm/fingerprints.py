@@ -10,11 +10,12 @@ The slots' orders are rotations of one circle of hashes. Each is uniformly rando
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.columns import count_below, let, whole_text, with_fields
+from tickloom.functions.arrays import count_below
+from tickloom.llm.columns import let, whole_text, with_fields
 
 # A symbol is up to eight characters of a word with the white space after them, or else one character, as in the
 # scripts that are written without spaces. Every character is in some symbol.
-WORD_PIECES = r"(?s)[^\s฀-໿⺀-鿿]{1,8}+\s*+|."
+WORD_PIECES = r"(?s)[^\s\u0e00-\u0eff\u2e80-\u9fff]{1,8}+\s*+|."
 CHARACTERS = r"(?s)."
 
 SLOT_DIGITS = 8

@@ -7,8 +7,9 @@ with recursive words as (
     ) as word
     from documents
 ), shingles as (
-    select distinct doc_id,
-        unnest(list_transform(range(1, greatest(len(word) - 3, 2)), lambda i: array_to_string(word[i:i + 4], ' '))) as run
+    select distinct doc_id, unnest(
+        list_transform(range(1, greatest(len(word) - 3, 2)), lambda i: array_to_string(word[i:i + 4], ' '))
+    ) as run
     from words where len(word) > 0
 ), sizes as (
     select doc_id, count(run) as n_shingles from documents left join shingles using (doc_id) group by doc_id

@@ -100,6 +100,7 @@ def _index_entry(template: _Template, idf: Mapping[str, float], slack: int) -> t
     words, first_phrase = template.words, template.key_phrases[0]
     anchor = max(first_phrase, key=lambda place: idf[words[place]])
     total = sum(idf[word] for word in words)
+    postings = [{"word": word, "offset": at - anchor, "share": idf[word] / total} for at, word in enumerate(words)]
 
     def phrase_entry(phrase: range) -> dict:
         shifts = [0] if phrase is first_phrase else range(-slack, slack + 1)
@@ -109,7 +110,7 @@ def _index_entry(template: _Template, idf: Mapping[str, float], slack: int) -> t
         "label": template.label,
         "lead": anchor,
         "phrases": [phrase_entry(phrase) for phrase in template.key_phrases],
-        "postings": [{"word": word, "offset": at - anchor, "share": idf[word] / total} for at, word in enumerate(words)],
+        "postings": postings,
     }
 
 

@@ -78,6 +78,7 @@ def strip_markup(page: str) -> tuple[list[Line], list[Element]]:
     for element in elements[1:]:
         # Some sites wrap the whole page in a form, or name the wrapper after the sidebar that it also holds.
         wraps_page = element.has_main or (element.has_headline and 2 * element.chars > elements[0].chars)
+        wraps_page |= element.has_headline and element.tag == "article"
         heads_article = element.article or (element.has_headline and element.parent.tag not in ("", "html", "body"))
         marked = element.is_furniture or (element.is_header and not heads_article)
         element.is_furniture = element.parent.is_furniture or (marked and not (wraps_page and element.lines > 1))

@@ -35,7 +35,7 @@ class Seat(NamedTuple):
 
 
 def seat_at_tiles(attendees: DataFrame, block_weight: int) -> DataFrame:
-    """Turn rows of (``meeting``, ``side``, ``id``, ``component``, ``weight``) into one for each tile that they sit at."""
+    """Turn rows of (``meeting``, ``side``, ``id``, ``component``, ``weight``) into one for each of their tiles."""
     attendees, count = materialize_counted(attendees)
     side = F.col("side")
 

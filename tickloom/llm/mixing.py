@@ -105,7 +105,7 @@ def _bisect(holds: Callable[[float], bool], holds_at: float, towards: float) ->
 def _plan_sources(
     ledger: DataFrame, budget: int | None, min_entropy: float, max_epochs: float, seed: int
 ) -> tuple[DataFrame, int]:
-    """Per source its ``weight``, ``blocks``, ``whole_epochs`` and the place to ``stop`` in the next; and their number."""
+    """Per source its ``weight``, ``blocks``, ``whole_epochs`` and where to ``stop`` in the next; and their number."""
     totals = ledger.groupBy("key").agg(F.sum("tokens").alias("total"), F.count("*").alias("documents"))
     totals, sources = materialize_counted(totals.where("total > 0"))
     exponent, normalizer = 1.0, 1.0

@@ -31,6 +31,8 @@ from tickloom.sources.workspace import materialize, materialize_counted
 _BASE_WEIGHT = 1000
 _KEYS_AT_ONCE = 100_000
 
+_SKETCH = "n_shingles long, digest binary, signature binary"
+
 # Every step ends in a table on shared storage, so its shuffle files can go as soon as it is done.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -63,12 +65,10 @@ def find_near_duplicates(
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), whole_text(text).cast("binary").alias("payload"))
 
     with scoped_settings(docs.sparkSession, _RELEASE_SHUFFLES):
-        sketched = map_blocks(texts, F.col("payload"), matcher.sketch, "n_shingles long, digest binary, signature binary")
-        sketches = materialize(sketched.drop("payload"))
+        sketches = materialize(map_blocks(texts, F.col("payload"), matcher.sketch, _SKETCH).drop("payload"))
         linkable = sketches.where("id is not null and n_shingles > 0")
-        sets, count = materialize_counted(
-            linkable.groupBy("digest", "signature", "n_shingles").agg(F.min("id").alias("id"), F.count("*").alias("rows"))
-        )
+        equal_sets = linkable.groupBy("digest", "signature", "n_shingles")
+        sets, count = materialize_counted(equal_sets.agg(F.min("id").alias("id"), F.count("*").alias("rows")))
 
         def links_among(attendees: DataFrame) -> DataFrame:
             seats = seat_at_tiles(attendees, block_documents * _BASE_WEIGHT)
@@ -95,13 +95,17 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", **options: int) -> DataFrame:
-    """The rows that :func:`find_near_duplicates` keeps, with all their columns. Repeated rows come out once."""
-    key, row = spare_name("id"), spare_name("row")
-    dropped = find_near_duplicates(docs, text, doc_id, **options).where("not kept").select(F.col("doc_id").alias(key))
+    """The rows that :func:`find_near_duplicates` keeps, with all their columns. An id that is repeated comes out once.
+
+    Only the rows of repeated ids are gathered for that.
+    """
+    key, stays, row = map(spare_name, ("id", "stays", "row"))
+    verdicts = find_near_duplicates(docs, text, doc_id, **options).groupBy("doc_id", "kept").count()
+    exceptions = verdicts.where("not kept or count > 1").drop("count").toDF(key, stays)
     keyed = docs.select(F.col(doc_id).cast("long").alias(key), F.struct("*").alias(row))
-    kept = lookup_join(keyed, dropped, [key], "left_anti", fine_keys=True)
-    once = kept.groupBy(key, F.xxhash64(F.col(row)[text])).agg(F.first(row).alias(row))
-    return once.select(f"{row}.*")
+    marked = lookup_join(keyed, exceptions, [key], "left", fine_keys=True)
+    repeated = marked.where(F.col(stays)).groupBy(key).agg(F.min_by(row, F.xxhash64(F.col(row)[text])).alias(row))
+    return marked.where(F.isnull(stays)).select(f"{row}.*").union(repeated.select(f"{row}.*"))
 
 
 def _bucket_members(sets: DataFrame, index: MultiIndex) -> DataFrame:

@@ -60,7 +60,7 @@ def bounded_sample(labelled: DataFrame, max_bytes: int) -> DataFrame:
 def count_grams(
     sample: DataFrame, order: int, sequences: Callable[[pa.Array], pa.Array]
 ) -> dict[str | int, tuple[np.ndarray, np.ndarray]]:
-    """Each label's grams and their counts in the ``sequences`` of its texts: no more grams than the sample has bytes."""
+    """Each label's grams and their counts in the ``sequences`` of its texts: one gram per sample byte at most."""
 
     def count_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,7 +88,7 @@ def letters_only(texts: pa.Array) -> pa.Array:
 
 
 def summed_scores(sequences: pa.Array, order: int, score: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Per sequence, the sum over its bytes of ``score``, which turns sorted distinct grams into a row of numbers each."""
+    """Per sequence, the sum over its bytes of ``score``, which gives numbers for sorted distinct grams."""
     sums = 0.0
     for grams, offsets in _gram_slices(sequences, order):
         coded = pa.array(grams).dictionary_encode()

@@ -87,4 +87,4 @@ class MultiIndex:
 
 def _chance_of_more_differences(limit: int, places: int, similarity: float) -> float:
     counts = range(limit + 1, places + 1)
-    return sum(math.comb(places, count) * (1 - similarity) ** count * similarity ** (places - count) for count in counts)
+    return sum(math.comb(places, n) * (1 - similarity) ** n * similarity ** (places - n) for n in counts)

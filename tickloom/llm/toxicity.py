@@ -106,7 +106,7 @@ class ClassModels:
 
 
 class FoldedCounts:
-    """Counts by ``2 * fold + class``. They are much smaller than the models, so they travel, and workers build those."""
+    """Counts by ``2 * fold + class``. They travel in place of the much larger models, which workers build."""
 
     def __init__(self, counted: Mapping[int, Counted], order: int) -> None:
         self._counted, self._order = counted, order
