@@ -354,6 +354,12 @@ class KeyedTable(_SegmentFolder):
             if overlapping := _overlapping(self._live()):
                 self._write(self._merge(overlapping).where(self.spec.present_if), _REWRITE, overlapping, _SETTLED_LEVEL)
 
+    def _write_files(self, rows: DataFrame, folder: str, by_day: bool) -> None:
+        # Updates scatter over many days. Gathered, a day gets as many files as its size needs, not one from every task.
+        if by_day:
+            rows = rows.withColumn("day", period_number(self.spec.time, DAY)).hint("rebalance", "day").drop("day")
+        super()._write_files(rows, folder, by_day)
+
     def _merge(self, parts: Sequence[_Part]) -> DataFrame:
         overlapping = _overlapping(parts)
         alone = super()._merge(sorted(set(parts) - set(overlapping)))
