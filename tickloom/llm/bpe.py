@@ -8,7 +8,7 @@ import codecs
 import json
 import re
 import struct
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise, repeat
 from pathlib import Path
 
@@ -22,13 +22,13 @@ from tickloom.llm.blocks import Fields, flat_bytes, map_blocks
 from tickloom.llm.columns import whole_text
 
 # Unicode's white space. No token reaches from another character into it, so a text can be cut there.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
 _WORD_END = re.compile(f"(?<![{_SPACE}])[{_SPACE}]|\\Z")
 
 _CHARACTERS_AT_ONCE = 1 << 16
 _IDS_AT_ONCE = 1 << 14
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_STRINGS = 340_000
 _LONGEST_REMEMBERED = 32
 _NO_MERGE = 1 << 29
 
@@ -157,31 +157,42 @@ class Encoder:
         self._transducer = MergeTransducer(model["vocab"], merges, model["end_of_word_suffix"] or "")
         self._added = {token["content"]: struct.pack("<I", token["id"]) for token in config["added_tokens"]}
         self._added_or_end = re.compile("|".join([*map(re.escape, sorted(self._added, reverse=True)), r"\Z"]))
-        self._recent: dict[str, bytes] = {}
+        self._words, self._pieces = _Memo(self._encode_word), _Memo(self._encode_piece)
 
     def encode(self, text: str) -> Iterator[bytes]:
         """The packed ids, a part at a time. Only a run without white space is ever normalized in one piece."""
-        start, recall = 0, self._recent.get
+        start = 0
         for added in self._added_or_end.finditer(text):
             while start < (stop := added.start()):
                 end = _WORD_END.search(text, min(start + _CHARACTERS_AT_ONCE, stop), stop).start()
-                yield b"".join([recall(word) or self._encode_word(word) for word in _WORD.findall(text, start, end)])
+                yield b"".join(map(self._words.__getitem__, _WORD.findall(text, start, end)))
                 start = end
             yield self._added.get(added[0], b"")
             start = added.end()
 
     def _encode_word(self, word: str) -> bytes:
-        ids = []
         normal = word if self._normalizer is None else self._normalizer.normalize_str(word)
-        for symbols, _ in self._splitter.pre_tokenize_str(normal):
-            ids += self._transducer.feed(symbols)
-            ids += self._transducer.finish()
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self._recent) >= _REMEMBERED_WORDS:
-            self._recent.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self._recent[word] = packed
-        return packed
+        return b"".join([self._pieces[symbols] for symbols, _ in self._splitter.pre_tokenize_str(normal)])
+
+    def _encode_piece(self, symbols: str) -> bytes:
+        ids = self._transducer.feed(symbols) + self._transducer.finish()
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class _Memo(dict):
+    """A function's recent results for short strings. When it is full, only what is asked for again soon survives."""
+
+    def __init__(self, compute: Callable[[str], bytes]) -> None:
+        self._compute, self._older = compute, {}
+
+    def __missing__(self, key: str) -> bytes:
+        result = self._older.get(key) or self._compute(key)
+        if len(self) >= _REMEMBERED_STRINGS:
+            self._older = dict(self)
+            self.clear()
+        if len(key) <= _LONGEST_REMEMBERED:
+            self[key] = result
+        return result
 
 
 class Decoder:
