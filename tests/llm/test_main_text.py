@@ -25,6 +25,9 @@ PAGES = {
         <div><div><b>Name</b><p>{NOISE * 6}</p></div><div><b>Name</b><p>{NOISE}</p></div></div>""",
     "table layout": f"<table><tr><td>{MENU}<td><h1>Title</h1>{A}<br><br>So.<br>{B}<td>{NOISE}<tr><td>{NOISE}</table>",
     "divs as paragraphs": f"<div><h1>Title</h1><div>{A}</div><div>So.</div><div>{B}</div></div><div>{NOISE}</div>",
+    "divs of many classes": f"""<div>{NOISE}</div><div><div class=a><h1>Title</h1></div><div class=b>{A}</div>
+        <div class=c>So.</div><div class=d><p>{B}</p></div></div><div>{NOISE}</div>""",
+    "a div among paragraphs": f"<div><h1>Title</h1><div>{A}</div><p>So.<div>Buy now</div><p>{B}</div><p>{NOISE}",
     "title apart": f"<div><h1>Title</h1></div><div><p>{A}<p>So.<p>{B}</div><div>{NOISE}</div>",
     "split by an advert": f"""<div><div class=t><h1>Title</h1><p>{A}</div><div class=x>{NOISE}</div>
         <div class=t><p>So.<p>{B}</div></div>""",

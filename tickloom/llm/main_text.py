@@ -77,6 +77,11 @@ def _kin(box: Element) -> tuple:
     return box.parent, box.tag, box.classes
 
 
+def _is_paragraph(box: Element) -> bool:
+    """Whether a box holds a single line, within some box smaller than the page."""
+    return box.lines == 1 and box.parent is not None and box.parent.tag not in ("", "html", "body")
+
+
 def _length(line: Line | None) -> int:
     if line and line.block.tag == "h1" and line.block.article:
         return len(line.text)
@@ -117,9 +122,13 @@ def _article(stretches: list[_Stretch], surge_chars: int) -> list[_Stretch]:
         return marks > 0 or stretch.peak >= surge_chars, stretch.chars * _MARKED_WEIGHT**marks
 
     core = stretches[max(range(len(stretches)), key=strength)]
+    if _is_paragraph(core.box) and core.box.parent.has_headline:
+        around = [each for at, each in enumerate(stretches) if each.box is core.box.parent and not is_title(at)]
+        core = max(around, key=lambda stretch: stretch.chars, default=core)
     parts = [at for at, stretch in enumerate(stretches) if _continues(core, stretch, surge_chars)]
     first, last, is_part = parts[0], parts[-1], set(parts)
-    kept = [stretches[at] for at in range(first, last + 1) if at in is_part or _is_inset(core, stretches[at])]
+    spanned = enumerate(stretches[first : last + 1], first)
+    kept = [stretch for at, stretch in spanned if at in is_part or _is_inset(core, stretch, surge_chars)]
     untitled = stretches[first].lines[0].block.tag != "h1"
     return [stretches[first - 1], *kept] if untitled and is_title(first - 1) else kept
 
@@ -131,11 +140,14 @@ def _continues(core: _Stretch, other: _Stretch, surge_chars: int) -> bool:
         return False
     if _kin(other.box) == _kin(core.box) and (core.box.classes or core.box.tag == "section"):
         return True
+    if _is_paragraph(core.box) and _is_paragraph(other.box) and other.box.parent is core.box.parent:
+        return True
     is_near = other.box.parent in (core.box, core.box.parent) or other.box is core.box.parent
     return is_near and len(other.lines) > 1 and other.peak >= surge_chars and 2 * other.chars >= core.chars
 
 
-def _is_inset(core: _Stretch, other: _Stretch) -> bool:
-    """Whether a stretch between two parts of an article is a subheading, or paragraphs in a box within the article."""
+def _is_inset(core: _Stretch, other: _Stretch, surge_chars: int) -> bool:
+    """Whether a stretch between two parts of an article is a subheading, or prose in a box within the article."""
     block = other.lines[0].block
-    return block.tag in _HEADING_TAGS or (other.box.parent is core.box and block is not other.box)
+    is_prose = block is not other.box or other.peak >= 2 * surge_chars
+    return block.tag in _HEADING_TAGS or (other.box.parent is core.box and is_prose)
