@@ -44,7 +44,7 @@ def hard_corpus():
         for place in draw.sample(range(120), draw.randint(2, 3)):
             blurred[place] = f"edit{number}"
         texts.append(blurred)
-    texts = [*map(" ".join, texts), *ODD_TEXTS * 2, "A b  C", "a B\nc", "É", "é", "a a a a a", "a a a a a a", "a a a a"]
+    texts = [*map(" ".join, texts), *ODD_TEXTS * 2, "A b  C", "a B\nc", "É", "é", *("a " * n for n in (4, 5, 6))]
     draw.shuffle(texts)
     return texts
 

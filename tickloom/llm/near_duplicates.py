@@ -80,7 +80,7 @@ def find_near_duplicates(
 
         members = _bucket_members(sets, matcher.index)
         first_roots = connected_components(links_among(_with_closest_leaders(members)))
-        further_links = links_among(_across_components(members, first_roots, count))
+        further_links = links_among(_across_components(members, first_roots, count, block_documents))
         originals = sets.where("rows > 1").select("digest", F.col("id").alias("root"))
         copies = lookup_join(linkable, originals, ["digest"], lookup_rows=count, fine_keys=True).select("id", "root")
         roots = connected_components(first_roots.union(further_links).union(copies))
@@ -109,7 +109,7 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc
 
 
 def _bucket_members(sets: DataFrame, index: MultiIndex) -> DataFrame:
-    """``key``, ``id`` and ``weight`` for the buckets with several members, and as ``leader`` the first member in sight.
+    """``key``, ``id`` and ``weight`` for the members of the buckets that have several.
 
     Of a batch's members of a bucket, only the first goes to meet those of other batches. The rest know that they are
     not alone, and are spread by their ids, so a crowded bucket never gathers in one task.
@@ -117,53 +117,57 @@ def _bucket_members(sets: DataFrame, index: MultiIndex) -> DataFrame:
 
     def file_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.sort_by("id")
             keys = index.keys(flat_bytes(batch["signature"])[0].view(SYMBOL).reshape(-1, PLACES)).ravel()
             ids, weights = (np.repeat(batch[name].to_numpy(), PLACES) for name in ("id", "weight"))
-            _, firsts, bucket, sizes = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-            columns = {"key": keys, "id": ids, "weight": weights, "leader": ids[firsts][bucket], "size": sizes[bucket]}
+            _, firsts, sizes = np.unique(keys, return_index=True, return_counts=True)
+            stands_for = np.zeros(len(keys), np.int64)
+            stands_for[firsts] = sizes
+            columns = {"key": keys, "id": ids, "weight": weights, "stands_for": stands_for}
             yield from pa.table(columns).to_batches(_KEYS_AT_ONCE)
 
     weighed = sets.select("id", "signature", (F.col("n_shingles") + _BASE_WEIGHT).alias("weight"))
-    filed = weighed.mapInArrow(file_batches, "key long, id long, weight long, leader long, size long")
-    in_sight = Window.partitionBy("key", "follower")
-    met = filed.selectExpr("key", "weight", "leader", "size", "nullif(id, leader) as follower").select(
-        "key",
-        "weight",
-        F.coalesce("follower", "leader").alias("id"),
-        F.min("leader").over(in_sight).alias("leader"),
-        F.sum("size").over(in_sight).alias("size"),
-    )
-    return materialize(met.where("size > 1").drop("size"))
+    filed = weighed.mapInArrow(file_batches, "key long, id long, weight long, stands_for long")
+    spread = filed.withColumn("salt", F.expr("if(stands_for = 0, id, null)"))
+    met = spread.withColumn("known", F.sum("stands_for").over(Window.partitionBy("key", "salt")))
+    return materialize(met.where("known != 1").select("key", "id", "weight"))
 
 
 def _with_closest_leaders(members: DataFrame) -> DataFrame:
-    """A meeting for each leader, whose guests are the documents that share more buckets with it than with any other."""
-    shared = members.where("id != leader").groupBy("id", "weight", "leader").count()
+    """A meeting for each bucket's smallest id, whose guests share more buckets with it than with any other leader."""
+    leaders, count = materialize_counted(members.groupBy("key").agg(F.min("id").alias("leader")))
+    led = lookup_join(members, leaders, ["key"], lookup_rows=count, fine_keys=True)
+    shared = led.where("id != leader").groupBy("id", "weight", "leader").count()
     closest = shared.groupBy("id", "weight").agg(F.expr("min_by(leader, struct(-count, leader)) as meeting"))
     both = f"stack(2, {HOST}, meeting, 1L, {GUEST}, id, weight) as (side, id, weight)"
     return closest.selectExpr("meeting", both).distinct().withColumn("component", F.col("id"))
 
 
-def _across_components(members: DataFrame, roots: DataFrame, count: int) -> DataFrame:
+def _across_components(members: DataFrame, roots: DataFrame, count: int, block_documents: int) -> DataFrame:
     """Meetings in which every two members of a bucket meet, unless they are known to be in one component.
 
     A bucket's largest component hosts the rest. It holds one meeting for all its buckets, so a large group of near
-    copies is not sent to each of them. The rest also meet among themselves.
+    copies is not sent to each of them. Its guests also meet among themselves: bucket by bucket or, where these hold
+    much the same guests, all at once, whichever takes fewer seats.
     """
     rooted = lookup_join(members, roots.toDF("id", "root"), ["id"], "left", lookup_rows=count, fine_keys=True)
     labelled = rooted.select("key", "id", "weight", F.coalesce("root", "id").alias("component"))
-    buckets = labelled.groupBy("key", "component").count().groupBy("key")
-    tallies = buckets.agg(F.count("*").alias("parts"), F.expr("max_by(component, struct(count, component)) as largest"))
-    mixed, mixed_count = materialize_counted(tallies.where("parts > 1"))
-    invitations = F.expr(
-        f"""stack(2,
-            largest, if(component = largest, {HOST}, {GUEST}),
-            key, if(component != largest and parts > 2, {EITHER}, null))"""
+    tallies = labelled.groupBy("key", "component").count().groupBy("key").agg(
+        F.expr("count(*) as parts"),
+        F.expr("sum(count) - max(count) as guests"),
+        F.expr("min_by(component, struct(-count, component)) as host"),
     )
-    unsettled = lookup_join(labelled, mixed, ["key"], lookup_rows=mixed_count, fine_keys=True)
-    attendees = unsettled.select(invitations.alias("meeting", "side"), "id", "component", "weight")
-    return attendees.where("side is not null").distinct()
+    mixed, buckets = materialize_counted(tallies.where("parts > 1"))
+    unsettled = materialize(lookup_join(labelled, mixed, ["key"], lookup_rows=buckets, fine_keys=True))
+
+    everyone = F.approx_count_distinct("id").cast("double")
+    is_cheaper = everyone * (block_documents + everyone) < F.sum(float(block_documents) + F.col("guests"))
+    mingles = "component != host and parts > 2"
+    choices = unsettled.where(mingles).groupBy("host").agg(is_cheaper.alias("at_once"))
+    invitations = f"""stack(2,
+        host, if(component = host, {HOST}, {GUEST}),
+        if(at_once, xxhash64(host), key), if({mingles}, {EITHER}, null)) as (meeting, side)"""
+    planned = lookup_join(unsettled, choices.where("at_once"), ["host"], "left", lookup_rows=buckets, fine_keys=True)
+    return planned.selectExpr(invitations, "id", "component", "weight").where("side is not null").distinct()
 
 
 @dataclass(frozen=True)
