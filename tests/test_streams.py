@@ -38,6 +38,7 @@ from tickloom.plans import (
     windows_sql,
 )
 from tickloom.sources.datasets import DataFolder
+from tickloom.sources.files import Location
 from tickloom.sources.store import CURRENCIES, Store
 from tickloom.sources.tables import AppendLog, KeyedTable
 from tickloom.streaming.app import MarketApp
@@ -154,6 +155,21 @@ def test_the_application_survives_a_crash_of_one_writer(spark, store, awkward_di
     assert_matches_sql(inventory, tables_sql.MARKET_STREAM_APP, awkward_dir)
 
 
+def test_windows_that_were_written_but_not_yet_recorded_are_taken_over(spark, store, tmp_path):
+    def dying(file, text, create_text=Location.create_text):
+        if "segment=" in text:
+            raise RuntimeError("planned crash")
+        create_text(file, text)
+
+    data_dir = write_datasets(tmp_path, fx_messages=[fx_message(0, at("10:00"), 2.0), fx_message(1, at("11:00"), 3.0)])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="planned crash"):
+        patch.setattr(Location, "create_text", dying)
+        windows.currencies_stats_stream(spark, data_dir, store.path)
+    written = windows.currencies_stats_stream(spark, data_dir, store.path)
+    assert rows_of(written) == [("USD", "EUR", at("10:00"), at("10:15"), 2.0, 2.0, 0.0)]
+    assert spark.read.parquet(store.folder("currencies_stats")).count() == 1
+
+
 def test_a_resumed_replay_takes_in_what_has_landed_since(spark, store, tmp_path):
     clocks = ["10:00", "11:00", "12:00", "10:01", "13:00"]
     messages = [fx_message(n, at(clock), 1.0 + n, appended_at=at("12:00", n)) for n, clock in enumerate(clocks)]

@@ -148,8 +148,7 @@ class _SegmentFolder:
         """Write a delta, unless one with this label is complete already, and return its rows."""
         with self._lock:
             if label and (earlier := self._newest(self._attempts(), label)):
-                # A replayed micro-batch must still run, or the stream's own state would miss it.
-                rows.write.format("noop").mode("append").save()
+                _run_without_writing(rows)
                 added = self._own_parts(earlier)
             else:
                 added = self._write(rows, _DELTA, label=label)
@@ -180,6 +179,7 @@ class _SegmentFolder:
         if attempts and attempts[0].label == label and self._file(attempts[0], "_SUCCESS").exists():
             # The rows were all written before a crash, and streams may have read them, so they must not come again.
             segment, folder = attempts[0], None
+            _run_without_writing(rows)
         else:
             segment = _Segment(attempts[0].number + 1 if attempts else 0, kind, uuid.uuid4().hex[:8], label or "job")
             folder = OwnFolder(self.spark, f"{self.path}/{segment.folder}")
@@ -370,6 +370,11 @@ class KeyedTable(_SegmentFolder):
         return resolved.drop("segment").union(alone)
 
 
+def _run_without_writing(rows: DataFrame) -> None:
+    """A replayed micro-batch must still run, or the stream's own state would miss it."""
+    rows.write.format("noop").mode("append").save()
+
+
 def _overlapping(parts: Sequence[_Part]) -> list[_Part]:
     """The parts that may share keys with another."""
     per_day = Counter(part.day for part in parts)
