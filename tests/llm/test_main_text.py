@@ -12,9 +12,10 @@ from tickloom.llm.main_text import main_text
 
 A, B, C, NOISE = prose(1, 40), prose(2, 50), prose(3, 30), prose(4, 25, "south")
 MENU = "<ul>" + '<li><a href="/x">Some section</a>' * 5 + "</ul>"
-BODY = f"<h1>Title</h1><p>{A}</p><p>So.</p><p>{B}</p>"
+PARAGRAPHS = f"<p>{A}</p><p>So.</p><p>{B}</p>"
+BODY = f"<h1>Title</h1>{PARAGRAPHS}"
 ARTICLE = f"Title\n{A}\nSo.\n{B}"
-SCRAPS = "<p> </p> <div> </div> <a> </a> <li> <h1> <tr> <td> <article> <nav> <br> </b> < x &".split()
+SCRAPS = "<p> </p> <div> </div> <a> </a> <li> <h1> <tr> <td> <article> <nav> <br> </b> < x & <h2>Comments</h2>".split()
 
 PAGES = {
     "semantic tags": f"""<header><h1>Site</h1>{NOISE}</header><nav>{MENU}</nav><main><article>{BODY}
@@ -35,6 +36,24 @@ PAGES = {
         <div class=ad>{NOISE}</div><p>So.<form><label>{NOISE}</label></form><p hidden>{NOISE}<p>{B}</p>
         <section><article><p>{NOISE * 5}</p></article></section></article>""",
     "wrapped in a form": f"<form><div>{MENU}</div><div>{BODY}</div></form>",
+    "a lesser title in a form": f"<form><div>{MENU}</div><div><h2>Title</h2>{PARAGRAPHS}</div></form>",
+    "a wrapper named after the sidebar": f"""<div class=content-sidebar-wrap><article><h2>Title</h2>{PARAGRAPHS}
+        </article><aside><p>{NOISE}</aside></div>""",
+    "a body named after its buttons": f"<article><h1>Title</h1><div class='entry share-on'>{PARAGRAPHS}</div>",
+    "a blog as a widget": f"""<div class="widget Blog"><h3>Title</h3><div class=post-body>{PARAGRAPHS}</div></div>
+        <div class=widget><p>{NOISE}<p>{NOISE}</div>""",
+    "a lesser title apart": f"<div>{MENU}</div><div><h2>Title</h2><div>{PARAGRAPHS}</div></div><div>{NOISE}</div>",
+    "the site's name as headline": f"<div><h1>Site</h1></div><div>{MENU}</div><div><h2>Title</h2>{PARAGRAPHS}</div>",
+    "comments under a heading": f"<div>{BODY}</div><div><h3>3 Comments</h3><p>{NOISE * 40}<h4>Name</h4>{NOISE}</div>",
+    "comments within the article": f"<article>{BODY}<div><h2>Reader comments (1)</h2></div><p>{NOISE}</article>",
+    "pointers within the article": f"""<article><h1>Title</h1>{A}<div><h3>Related posts</h3><p>{NOISE}</div>So.
+        <p>{B}<h3>Related</h3>{MENU}</article>""",
+    "names written as one word": f"<div>{BODY}<p class=cookiebar>{NOISE}<ol class=commentlist><li>{NOISE}</ol></div>",
+    "a commentary": f"<article><h1>Title</h1><div class=commentary>{PARAGRAPHS}</div></article>",
+    "labels and properties": f"""<article><h1>Title</h1><p aria-label="On how to share">{A}<p>So.<p>{B}
+        <div aria-label=Advertisement>{NOISE}</div><p aria-hidden=true>{NOISE}<p itemprop=comment>{NOISE}</article>""",
+    "an unnamed column": f"<div><div class=a>{BODY}</div><div class=b><h3>About</h3><p>{NOISE}<p>{NOISE}</div></div>",
+    "no boxes": f"<body><p>{NOISE}</p>{MENU}{BODY}{MENU}<p>{NOISE}</p></body>",
     "tricky markup": f"""<title>{NOISE}</title><SCRIPT>if (a<b) x="</p><p>{NOISE}"</SCRIPT ><!-- <p>{NOISE} -->
         <H1 title="a > b">Ti<i>tle</H1><P><b>{A}<br><p> \n So.\t</span><p>{B}
         <svg><text>{NOISE}</text></svg><a href="c""",
@@ -56,6 +75,13 @@ def test_short_pages_ties_and_pages_without_prose():
     assert main_text("<div><p>one<p>two</div><div><p>six<p>ten</div>") == "one\ntwo"
     assert main_text("just text") == "just text"
     assert main_text(f"{MENU}<footer>{NOISE}</footer>") == ""
+    assert main_text(f"<div class=sidebar>{PARAGRAPHS}</div><div class=post-comments>{PARAGRAPHS}</div>") == ""
+    assert main_text("<form><p>Your name<p>Your address</form>") == ""
+
+
+def test_the_article_resumes_at_the_next_heading_after_an_advert():
+    page = f"<article>{BODY}<h2>Advertisement</h2><p>{NOISE}<h2>More</h2><p>{C}</article>"
+    assert main_text(page) == f"{ARTICLE}\nMore\n{C}"
 
 
 @given(st.lists(st.sampled_from(SCRAPS)))

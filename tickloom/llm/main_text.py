@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 
 from tickloom.llm.blocks import Fields, map_blocks
 from tickloom.llm.columns import whole_text
-from tickloom.llm.markup import Element, Line, strip_markup
+from tickloom.llm.markup import HEADING_TAGS, Element, Line, strip_markup
 
 _BOX_TAGS = frozenset("article body center div main section".split())
-_HEADING_TAGS = frozenset("h1 h2 h3".split())
+_PAGE_TAGS = ("", "html", "body")
+_MAJOR_HEADINGS, _MINOR_HEADINGS = HEADING_TAGS[:3], HEADING_TAGS[2:]
 
 # A line counts as navigation if no more than this share of it is outside links.
 _NAVIGATION_PROSE_SHARE = 0.3
@@ -79,7 +80,7 @@ def _kin(box: Element) -> tuple:
 
 def _is_paragraph(box: Element) -> bool:
     """Whether a box holds a single line, within some box smaller than the page."""
-    return box.lines == 1 and box.parent is not None and box.parent.tag not in ("", "html", "body")
+    return box.lines == 1 and box.parent is not None and box.parent.tag not in _PAGE_TAGS
 
 
 def _length(line: Line | None) -> int:
@@ -113,7 +114,7 @@ def _article(stretches: list[_Stretch], surge_chars: int) -> list[_Stretch]:
         return []
 
     def is_title(at: int) -> bool:
-        return at >= 0 and len(stretches[at].lines) <= 3 and stretches[at].lines[0].block.tag == "h1"
+        return at >= 0 and _is_title(stretches[at])
 
     def strength(at: int) -> tuple[bool, int]:
         stretch = stretches[at]
@@ -129,19 +130,35 @@ def _article(stretches: list[_Stretch], surge_chars: int) -> list[_Stretch]:
     first, last, is_part = parts[0], parts[-1], set(parts)
     spanned = enumerate(stretches[first : last + 1], first)
     kept = [stretch for at, stretch in spanned if at in is_part or _is_inset(core, stretch, surge_chars)]
-    untitled = stretches[first].lines[0].block.tag != "h1"
-    return [stretches[first - 1], *kept] if untitled and is_title(first - 1) else kept
+    return [stretches[first - 1], *kept] if first and _heads(stretches[first - 1], stretches[first]) else kept
+
+
+def _is_title(stretch: _Stretch) -> bool:
+    return len(stretch.lines) <= 3 and stretch.lines[0].block.tag == "h1"
+
+
+def _heads(before: _Stretch, opening: _Stretch) -> bool:
+    """Whether the stretch ``before`` an article is its title. Beyond a menu, it may be the name of the site instead."""
+    own_tag, adjoins = opening.lines[0].block.tag, before.lines[-1].number + 1 == opening.lines[0].number
+    if _is_title(before):
+        return own_tag not in HEADING_TAGS or (adjoins and own_tag != "h1")
+    is_heading = len(before.lines) == 1 and before.lines[0].block.tag in _MAJOR_HEADINGS
+    return is_heading and adjoins and own_tag not in HEADING_TAGS and not opening.box.article
 
 
 def _continues(core: _Stretch, other: _Stretch, surge_chars: int) -> bool:
     if other.box is core.box:
-        return True
+        # On a page without boxes, only a dive parts the article from a notice above it or a last line below.
+        return other is core or core.box.tag not in _PAGE_TAGS or len(other.lines) > 1 or 2 * other.chars >= core.chars
     if core.box.article or other.box.article:
         return False
     if _kin(other.box) == _kin(core.box) and (core.box.classes or core.box.tag == "section"):
         return True
     if _is_paragraph(core.box) and _is_paragraph(other.box) and other.box.parent is core.box.parent:
         return True
+    is_other_column = other.box.parent is core.box.parent and other.box.classes != core.box.classes
+    if is_other_column and other.lines[0].block.tag in _MINOR_HEADINGS:
+        return False
     is_near = other.box.parent in (core.box, core.box.parent) or other.box is core.box.parent
     return is_near and len(other.lines) > 1 and other.peak >= surge_chars and 2 * other.chars >= core.chars
 
@@ -150,4 +167,4 @@ def _is_inset(core: _Stretch, other: _Stretch, surge_chars: int) -> bool:
     """Whether a stretch between two parts of an article is a subheading, or prose in a box within the article."""
     block = other.lines[0].block
     is_prose = block is not other.box or other.peak >= 2 * surge_chars
-    return block.tag in _HEADING_TAGS or (other.box.parent is core.box and is_prose)
+    return block.tag in _MAJOR_HEADINGS or (other.box.parent is core.box and is_prose)

@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,6 +22,8 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 # Python refuses to read very long numbers; eight digits are beyond Unicode already.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
+HEADING_TAGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+
 # HTML's elements without content, those that begin a new line, and those that a sibling's start closes.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCK_TAGS = frozenset(
@@ -43,13 +46,30 @@ _FURNITURE_WORDS = frozenset(
     newsletter notice pager pagination popup promo promotion related replies reply responses share sharing side sidebar
     signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# The same within names that are written as one word, such as "commentlist" or "mainmenu".
+_FURNITURE_STEM = re.compile(
+    r"advert|breadcrumb|comment(?!a[rt])|cookie|footer|newsletter|sidebar|sponsor|(?:menu|nav)$|^ad(?:box|slot|unit)"
+)
+# A name that mixes these two kinds, such as "content-sidebar-wrap", may be that of a box around the article.
+_LAYOUT_WORDS = frozenset("share sharing side sidebar social widget".split())
+_CONTENT_WORDS = frozenset("article blog content entry main post story".split())
+_MIN_WRAPPED_CHARS = 200
 # A class such as "has-sidebar" or "tag-cookies" says something about its element without naming it.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
+# Subheadings under which reader comments, adverts or pointers to other pages follow.
+_FURNITURE_HEADING = re.compile(
+    r"""(?:\d+\ )?
+    (?: (?:(?:readers?'?|user)\ )?comments? | replies | kommentare | commentaires | comentarios
+      | leave\ a\ (?:comment|reply) | related(?:\ (?:articles|links|posts|stories))? | advertisements? | share\ this
+    )(?:\ \(\d+\))?:?""",
+    re.IGNORECASE | re.VERBOSE,
+)
+
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, with totals over everything in it once it is closed."""
+    """An element. Once closed, it has totals over everything in it, and as ``end`` the number of the next line."""
 
     tag: str
     parent: "Element | None" = None
@@ -58,44 +78,76 @@ class Element:
     article: "Element | None" = None
     is_furniture: bool = False
     is_header: bool = False
+    may_wrap: bool = False
     chars: int = 0
     lines: int = 0
+    end: int = 0
     has_headline: bool = False
     has_main: bool = False
 
 
 class Line(NamedTuple):
-    """A block's text, how many of its characters are outside links, and the block."""
+    """A block's text, how many of its characters are outside links, the block, and the line's number in the page."""
 
     text: str
     prose_chars: int
     block: Element
+    number: int
 
 
 def strip_markup(page: str) -> tuple[list[Line], list[Element]]:
     """The lines of a page without what its markup marks as furniture, and its elements, parents first."""
     elements, pieces = _parse(page)
+    lines = _shown_lines(pieces, _furniture(elements, spare_wrappers=False))
+    if not any(line.prose_chars and line.block.tag not in HEADING_TAGS for line in lines):
+        lines = _shown_lines(pieces, _furniture(elements, spare_wrappers=True))
+    return lines, elements
+
+
+class _Piece(NamedTuple):
+    text: str
+    in_link: bool
+    element: Element
+
+
+def _furniture(elements: list[Element], spare_wrappers: bool) -> set[Element]:
+    """The elements that surround the article. ``spare_wrappers`` leaves out those that might also hold it."""
+    furniture = set()
     for element in elements[1:]:
         # Some sites wrap the whole page in a form, or name the wrapper after the sidebar that it also holds.
         wraps_page = element.has_main or (element.has_headline and 2 * element.chars > elements[0].chars)
         wraps_page |= element.has_headline and element.tag == "article"
+        wraps_page |= spare_wrappers and element.may_wrap and element.chars >= _MIN_WRAPPED_CHARS
         heads_article = element.article or (element.has_headline and element.parent.tag not in ("", "html", "body"))
         marked = element.is_furniture or (element.is_header and not heads_article)
-        element.is_furniture = element.parent.is_furniture or (marked and not (wraps_page and element.lines > 1))
+        if element.parent in furniture or (marked and not (wraps_page and element.lines > 1)):
+            furniture.add(element)
+    return furniture
+
 
+def _shown_lines(pieces: list[list[_Piece]], furniture: set[Element]) -> list[Line]:
     lines = []
-    for line in pieces:
-        shown = [piece for piece in line if not piece.element.is_furniture]
+    for number, line in enumerate(pieces):
+        shown = [piece for piece in line if piece.element not in furniture]
         if text := " ".join("".join(piece.text for piece in shown).split()):
             linked = sum(len(piece.text.strip()) for piece in shown if piece.in_link)
-            lines.append(Line(text, max(0, len(text) - linked), shown[0].element.block))
-    return lines, elements
+            lines.append(Line(text, max(0, len(text) - linked), shown[0].element.block, number))
+    return list(_without_announced_furniture(lines))
 
 
-class _Piece(NamedTuple):
-    text: str
-    in_link: bool
-    element: Element
+def _without_announced_furniture(lines: list[Line]) -> Iterator[Line]:
+    """Skip from a heading such as "3 comments" to the end of its box, or to the next heading of its rank or above."""
+    rank, end = "", 0
+    for line in lines:
+        block = line.block
+        if line.number < end and not (block.tag in HEADING_TAGS and block.tag <= rank):
+            continue
+        if block.tag in HEADING_TAGS[1:] and _FURNITURE_HEADING.fullmatch(line.text):
+            box = block.parent if block.parent.lines > 1 else block.parent.parent or block.parent
+            rank, end = block.tag, box.end
+        else:
+            end = 0
+            yield line
 
 
 class _Builder:
@@ -140,6 +192,7 @@ class _Builder:
 
     def close_current(self) -> Element:
         closed, parent = self.current, self.current.parent
+        closed.end = parent.end = len(self.lines) - (not self.lines[-1])
         parent.chars += closed.chars
         parent.lines += closed.lines
         parent.has_headline |= closed.has_headline
@@ -171,23 +224,31 @@ def _parse(page: str) -> tuple[list[Element], list[list[_Piece]]]:
 
 def _new_element(tag: str, attribute_text: str, parent: Element) -> Element:
     element = Element(tag, parent, is_furniture=tag in _FURNITURE_TAGS, is_header=tag == "header")
-    element.has_headline, element.has_main = tag == "h1", tag == "main"
+    element.has_headline, element.has_main, element.may_wrap = tag == "h1", tag == "main", tag == "form"
     element.block = element if tag in _BLOCK_TAGS else parent.block
     element.article = element if tag == "article" else parent.article
     if attribute_text:
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
         element.classes = attributes.get("class", "")
-        words = set() if tag in ("html", "body") else _naming_words(f"{element.classes} {attributes.get('id', '')}")
-        element.is_header |= "header" in words
         element.is_furniture |= bool(
-            words & _FURNITURE_WORDS
-            or attributes.get("role") in _FURNITURE_ROLES
+            attributes.get("role") in _FURNITURE_ROLES
             or "hidden" in attributes
+            or (tag in _BLOCK_TAGS and attributes.get("aria-hidden") == "true")
             or _INVISIBLE_STYLE.search(attributes.get("style", ""))
         )
+        words = set() if tag in ("html", "body") else _naming_words(attributes)
+        marks = {word for word in words if word in _FURNITURE_WORDS or _FURNITURE_STEM.search(word)}
+        element.has_main |= attributes.get("role") == "main"
+        element.is_header |= "header" in words
+        element.may_wrap |= not element.is_furniture and marks <= _LAYOUT_WORDS and bool(words & _CONTENT_WORDS)
+        element.is_furniture |= bool(marks)
     return element
 
 
-def _naming_words(names: str) -> set[str]:
-    parts = ({part.lower() for part in _NAME_PART.findall(name)} for name in names.split())
+def _naming_words(attributes: dict[str, str]) -> set[str]:
+    """The words that an element is named by. A label of more than two words is a sentence, not a name."""
+    names = [name for key in ("class", "id", "itemprop") for name in attributes.get(key, "").split()]
+    if len(label := attributes.get("aria-label", "").split()) <= 2:
+        names += label
+    parts = ({part.lower() for part in _NAME_PART.findall(name)} for name in names)
     return {word for words in parts if not words & _DESCRIBING_WORDS for word in words}
