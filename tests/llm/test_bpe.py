@@ -2,6 +2,8 @@ import hashlib
 import os
 import random
 import struct
+import tracemalloc
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, column, in_order, numbered, prose, sample_rows, write_documents
-from tickloom.llm import jobs
+from tickloom.llm import bpe, jobs
 from tickloom.llm.bpe import Decoder, Encoder, MergeTransducer, decode_documents, encode_documents, read_tokenizer
 
 BYTE_LEVEL_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -19,6 +21,9 @@ BYTE_LEVEL_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SPECIAL = ["<|endoftext|>", "<|startoftext|>", "<|"]
 PARTS = st.sampled_from([*SPECIAL, "'s", "'LL", " ", "  ", "\n", "\x1c", "\x85", "Σ", "\u0301"])
 TEXTS = st.lists(PARTS | st.text(max_size=6) | st.text("aeinst1", max_size=12)).map("".join)
+# Contractions, marks that compose or change places, the parts of a Hangul syllable, and a capital that lowers to two.
+AT_SEAMS = st.sampled_from([*"'ls!=e1中İ \n\u0301\u0323\u0338\u1100\u1161\u11a8", "'ll", "'re", SPECIAL[0]])
+RUNS = st.lists(st.builds(str.__mul__, AT_SEAMS, st.sampled_from([1, 1, 1, 2, 7, 20])), min_size=8).map("".join)
 
 
 @pytest.fixture(scope="module", params=[jobs.default_tokenizer_file(), BYTE_LEVEL_FILE], ids=os.path.basename)
@@ -46,6 +51,31 @@ def test_words_far_longer_than_the_window_are_coded_like_the_library(coders, alp
     assert_codes_like_the_library(coders, "".join(random.Random(0).choices(alphabet, k=length)))
 
 
+@settings(max_examples=600, deadline=None)
+@given(text=RUNS | TEXTS, at_once=st.integers(1, 12))
+def test_the_ids_do_not_depend_on_where_a_text_is_cut_into_parts(coders, text, at_once):
+    with patch.object(bpe, "_CHARACTERS_AT_ONCE", at_once):
+        assert_codes_like_the_library(coders, text)
+
+
+@pytest.mark.parametrize("unit", ["ab", "a1", "中文。", "!", " "])
+def test_memory_does_not_grow_with_a_text_that_has_no_words_to_cut_at(coders, unit):
+    encoder, _, _ = coders
+
+    def peak_bytes(text):
+        tracemalloc.start()
+        try:
+            assert max(map(len, encoder.encode(text))) < 8000
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    with patch.object(bpe, "_CHARACTERS_AT_ONCE", 256):
+        # The first run also fills the encoder's memo and the interpreter's free lists.
+        _, short, long = (peak_bytes(unit * repeats) for repeats in (1000, 1000, 30_000))
+    assert long < 2 * short
+
+
 def test_a_chain_of_merges_needs_all_of_its_lookahead():
     # Each merge takes away the right part of the next, so the last letter decides every token before it.
     letters = "abcdefghij"

@@ -8,6 +8,7 @@ import codecs
 import json
 import re
 import struct
+import unicodedata
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise, repeat
 from pathlib import Path
@@ -26,6 +27,9 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
 _WORD_END = re.compile(f"(?<![{_SPACE}])[{_SPACE}]|\\Z")
 
+# A splitter decides where a piece ends, and a normalizer whether letters compose, from fewer characters than this.
+_CONTEXT = 4
+
 _CHARACTERS_AT_ONCE = 1 << 16
 _IDS_AT_ONCE = 1 << 14
 _REMEMBERED_STRINGS = 340_000
@@ -155,28 +159,64 @@ class Encoder:
         self._normalizer, self._splitter = described.normalizer, described.pre_tokenizer
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self._transducer = MergeTransducer(model["vocab"], merges, model["end_of_word_suffix"] or "")
-        self._added = {token["content"]: struct.pack("<I", token["id"]) for token in config["added_tokens"]}
+        self._added = {token["content"]: _pack([token["id"]]) for token in config["added_tokens"]}
         self._added_or_end = re.compile("|".join([*map(re.escape, sorted(self._added, reverse=True)), r"\Z"]))
         self._words, self._pieces = _Memo(self._encode_word), _Memo(self._encode_piece)
 
     def encode(self, text: str) -> Iterator[bytes]:
-        """The packed ids, a part at a time. Only a run without white space is ever normalized in one piece."""
+        """The packed ids, a part at a time. Only a run of combining marks, which Unicode reorders, is held whole."""
         start = 0
         for added in self._added_or_end.finditer(text):
             while start < (stop := added.start()):
                 end = _WORD_END.search(text, min(start + _CHARACTERS_AT_ONCE, stop), stop).start()
-                yield b"".join(map(self._words.__getitem__, _WORD.findall(text, start, end)))
+                if end - start > 2 * _CHARACTERS_AT_ONCE:
+                    yield from self._encode_unspaced(text, start, end)
+                else:
+                    yield b"".join(map(self._words.__getitem__, _WORD.findall(text, start, end)))
                 start = end
             yield self._added.get(added[0], b"")
             start = added.end()
 
+    def _encode_unspaced(self, text: str, start: int, stop: int) -> Iterator[bytes]:
+        """Stream a stretch that white space does not cut up. A piece that runs on stays open in the transducer."""
+        held = ""
+        while start < stop:
+            end = self._next_seam(text, start + _CHARACTERS_AT_ONCE, stop)
+            normal, held, start = held + self._normalize(text[start:end]), "", end
+            packed = []
+            for symbols, (first, last) in self._splitter.pre_tokenize_str(normal):
+                if end < stop and last > len(normal) - _CONTEXT:
+                    cut = max(first, len(normal) - 2 * _CONTEXT)
+                    packed.append(_pack(self._transducer.feed(symbols[: len(normal[first:cut].encode())])))
+                    held = normal[cut:]
+                    break
+                # The first piece may continue an open one, so its ids are neither looked up nor remembered.
+                packed.append(self._pieces[symbols] if packed else self._encode_piece(symbols))
+            yield b"".join(packed)
+
+    def _next_seam(self, text: str, start: int, stop: int) -> int:
+        """The first place from ``start`` on whose two sides can be normalized apart, or else ``stop``."""
+
+        def is_seam(at: int) -> bool:
+            if unicodedata.category(text[at]).startswith("M"):
+                return False
+            before, after = text[max(0, at - _CONTEXT) : at], text[at : at + _CONTEXT]
+            apart, together = self._normalize(before) + self._normalize(after), self._normalize(before + after)
+            return self._split(apart) == self._split(together)
+
+        return next(filter(is_seam, range(start, stop)), stop)
+
+    def _normalize(self, text: str) -> str:
+        return text if self._normalizer is None else self._normalizer.normalize_str(text)
+
+    def _split(self, normal: str) -> list[str]:
+        return [symbols for symbols, _ in self._splitter.pre_tokenize_str(normal)]
+
     def _encode_word(self, word: str) -> bytes:
-        normal = word if self._normalizer is None else self._normalizer.normalize_str(word)
-        return b"".join([self._pieces[symbols] for symbols, _ in self._splitter.pre_tokenize_str(normal)])
+        return b"".join(map(self._pieces.__getitem__, self._split(self._normalize(word))))
 
     def _encode_piece(self, symbols: str) -> bytes:
-        ids = self._transducer.feed(symbols) + self._transducer.finish()
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return _pack(self._transducer.feed(symbols) + self._transducer.finish())
 
 
 class _Memo(dict):
@@ -238,6 +278,10 @@ class Decoder:
         return "".join([*parts, self.finish()])
 
 
+def _pack(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _byte_alphabet() -> dict[str, int]:
     """In token names, a visible Latin-1 byte stands for itself and the others are numbered from U+0100."""
     hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
