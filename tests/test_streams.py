@@ -43,6 +43,7 @@ from tickloom.sources.store import CURRENCIES, Store
 from tickloom.sources.tables import AppendLog, KeyedTable
 from tickloom.streaming.app import MarketApp
 from tickloom.streaming.runner import StreamOptions
+from tickloom.streaming.sessions import FeedSessions
 
 
 def by_poll(row):
@@ -287,6 +288,20 @@ def test_a_late_message_joins_two_sessions(spark, store, tmp_path):
     assert rows_of(joined) == [("USD_and_EUR", at("10:00"), at("10:20"), 3)]
 
 
+def test_a_batch_does_not_read_the_sessions_that_ended_on_earlier_days(spark, store):
+    sessions, schema = FeedSessions(store), "topic string, msg_offset bigint, appended_at timestamp"
+    sessions.update(frame(spark, [("A", 0, at("10:00")), ("A", 1, at("23:55", 5))], schema))
+    (old_file,) = Path(store.path, "sessions").glob(f"*/day={(at('00:00') - datetime(1970, 1, 1)).days}/*.parquet")
+    intact = old_file.read_bytes()
+
+    # The file is spoiled on purpose, so that reading it would fail.
+    old_file.write_bytes(bytes(len(intact)))
+    sessions.update(frame(spark, [("A", 2, at("00:05", 6))], schema))
+    sessions.update(frame(spark, [("A", 3, at("23:45", 5))], schema))
+    old_file.write_bytes(intact)
+    assert rows_of(sessions.read()) == [("A", at("10:00"), at("10:00"), 1), ("A", at("23:45", 5), at("00:05", 6), 3)]
+
+
 @pytest.mark.parametrize(("drift", "noise"), [(0, 0.001), (0.0002, 0), (0, 0.0001), (0, 0.02)])
 def test_anchors_chained_over_chunks_equal_one_pass(spark, drift, noise):
     random = Random(8)

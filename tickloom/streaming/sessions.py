@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, micros, micros_between, period_number, shifted
 from tickloom.operators.joins import lookup_join
+from tickloom.operators.ranges import days_of
 from tickloom.sources.store import Store
 from tickloom.sources.tables import TableSpec
 
@@ -15,8 +16,9 @@ SESSION_GAP = timedelta(minutes=10)
 _ARRIVALS = "topic string, msg_offset bigint, appended_at timestamp"
 _SESSIONS = TableSpec(
     "topic string, first_at timestamp, last_at timestamp, messages bigint",
-    ("topic", "first_at"),
+    ("topic", "last_at"),
     present_if="messages > 0",
+    time="last_at",
 )
 
 
@@ -24,7 +26,8 @@ class FeedSessions:
     """A table of each topic's sessions, open ones included. A silence of more than ``gap`` ends a session.
 
     Spark's session windows emit a session only once it has closed, and turn late rows away. Here a late message
-    may still extend a session, or join two into one.
+    may still extend a session, or join two into one. Sessions are kept by the day on which they end, so a batch
+    does not read those that were over before its oldest message.
     """
 
     def __init__(self, store: Store, gap: timedelta = SESSION_GAP) -> None:
@@ -34,13 +37,16 @@ class FeedSessions:
 
     def update(self, messages: DataFrame, label: str | None = None) -> None:
         fresh = self._seen.append_missing(messages, label)
+        if (first_day := min(days_of(fresh, "appended_at", self._gap), default=None)) is None:
+            return
         # Messages in the same gap-long period always share a session, so a busy topic shrinks to a row per period.
         bursts = fresh.groupBy("topic", period_number("appended_at", self._gap).alias("period")).agg(
             F.min("appended_at").alias("first_at"),
             F.max("appended_at").alias("last_at"),
             F.count("*").alias("messages"),
         )
-        stored = _within_reach(self._sessions.read(), fresh, self._gap).withColumn("stored", F.lit(True))
+        recent = self._sessions.read([day for day in self._sessions.days() if day >= first_day])
+        stored = _within_reach(recent, fresh, self._gap).withColumn("stored", F.lit(True))
         spans = bursts.drop("period").withColumn("stored", F.lit(False)).unionByName(stored)
         self._sessions.upsert(_merged(spans, self._gap), label)
 
@@ -57,19 +63,20 @@ def _within_reach(sessions: DataFrame, arrivals: DataFrame, gap: timedelta) -> D
 
 
 def _merged(spans: DataFrame, gap: timedelta) -> DataFrame:
-    """The sessions that new spans change, and an empty row in place of each stored session that another absorbed."""
+    """The sessions that new spans change, and an empty row in place of each stored session that now ends later."""
     in_order = Window.partitionBy("topic").orderBy("first_at", "stored")
     reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(micros_between(reached, "first_at") > micros(gap), F.lit(True))
     numbered = spans.withColumn("opens", opens).withColumn("session", F.count_if("opens").over(in_order))
 
     session = Window.partitionBy("topic", "session")
-    totalled = numbered.withColumns(
+    closes = F.row_number().over(session.orderBy(F.desc("last_at"))) == 1
+    totalled = numbered.withColumn("closes", closes).withColumns(
         {
             "changed": F.bool_or(~F.col("stored")).over(session),
-            "absorbed": F.col("stored") & (F.col("first_at") > F.min("first_at").over(session)),
-            "last_at": F.max("last_at").over(session),
-            "messages": F.when(F.col("opens"), F.sum("messages").over(session)).otherwise(0),
+            "absorbed": F.col("stored") & (F.col("last_at") < F.max("last_at").over(session)),
+            "first_at": F.min("first_at").over(session),
+            "messages": F.when(F.col("closes"), F.sum("messages").over(session)).otherwise(0),
         }
     )
-    return totalled.where("changed and (opens or absorbed)")
+    return totalled.where("changed and (closes or absorbed)")
