@@ -87,6 +87,14 @@ def test_a_long_run_of_batches_keeps_few_parts_and_leaves_other_days_alone(spark
     assert not any(folder in file for folder in table.obsolete_folders() for file in table.read().inputFiles())
 
 
+def test_a_hundred_batches_leave_a_log_with_few_parts(spark, store):
+    log = store.log("log", "id bigint")
+    for batch in range(100):
+        log.append(spark.range(batch, batch + 1, numPartitions=1), f"batch.{batch}")
+    assert len({Path(file).parent for file in log.read().inputFiles()}) < storage.FOLD_PARTS
+    assert_same_rows(log.read(), [(batch,) for batch in range(100)])
+
+
 def test_an_empty_batch_leaves_nothing_behind(spark, store):
     table = store.table("t", STOCKS)
     assert table.upsert(frame(spark, [], STOCKS.schema), "batch-1").isEmpty()
