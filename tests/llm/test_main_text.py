@@ -77,6 +77,7 @@ def test_short_pages_ties_and_pages_without_prose():
     assert main_text(f"{MENU}<footer>{NOISE}</footer>") == ""
     assert main_text(f"<div class=sidebar>{PARAGRAPHS}</div><div class=post-comments>{PARAGRAPHS}</div>") == ""
     assert main_text("<form><p>Your name<p>Your address</form>") == ""
+    assert main_text(f"<form>{PARAGRAPHS}</form><footer>{NOISE}</footer>") == ""
 
 
 def test_the_article_resumes_at_the_next_heading_after_an_advert():

@@ -39,9 +39,10 @@ def extract_main_text(pages: DataFrame, html: str = "html", *, window: int = 3,
     """Add the article as ``text`` and its code points as ``n_chars``, in place of columns of the same names.
 
     Blocks are joined by line feeds in page order, with character references decoded and white space collapsed. Menus,
-    headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left out. A null page, or one
-    without prose, gives the empty text. Of two equally strong stretches the first is the article. Pages of any length
-    are read whole and alone, so repeated rows give the same text.
+    headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left out, and so is a section
+    headed just "Comments", "Related" or the like. A null page, or one without prose, gives the empty text. Of two
+    equally strong stretches the first is the article. Pages of any length are read whole and alone, so repeated rows
+    give the same text.
 
     Args:
         window: The lines in a window. So many empty or link-only lines in a row make a dive.

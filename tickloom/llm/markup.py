@@ -54,6 +54,7 @@ _FURNITURE_STEM = re.compile(
 _LAYOUT_WORDS = frozenset("share sharing side sidebar social widget".split())
 _CONTENT_WORDS = frozenset("article blog content entry main post story".split())
 _MIN_WRAPPED_CHARS = 200
+_WHOLE_PAGE_SHARE = 0.9
 # A class such as "has-sidebar" or "tag-cookies" says something about its element without naming it.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
@@ -117,7 +118,7 @@ def _furniture(elements: list[Element], spare_wrappers: bool) -> set[Element]:
         # Some sites wrap the whole page in a form, or name the wrapper after the sidebar that it also holds.
         wraps_page = element.has_main or (element.has_headline and 2 * element.chars > elements[0].chars)
         wraps_page |= element.has_headline and element.tag == "article"
-        wraps_page |= spare_wrappers and element.may_wrap and element.chars >= _MIN_WRAPPED_CHARS
+        wraps_page |= spare_wrappers and _could_hold_article(element, elements[0])
         heads_article = element.article or (element.has_headline and element.parent.tag not in ("", "html", "body"))
         marked = element.is_furniture or (element.is_header and not heads_article)
         if element.parent in furniture or (marked and not (wraps_page and element.lines > 1)):
@@ -125,6 +126,11 @@ def _furniture(elements: list[Element], spare_wrappers: bool) -> set[Element]:
     return furniture
 
 
+def _could_hold_article(element: Element, page: Element) -> bool:
+    is_whole_page = element.tag == "form" and element.chars >= _WHOLE_PAGE_SHARE * page.chars
+    return (element.may_wrap or is_whole_page) and element.chars >= _MIN_WRAPPED_CHARS
+
+
 def _shown_lines(pieces: list[list[_Piece]], furniture: set[Element]) -> list[Line]:
     lines = []
     for number, line in enumerate(pieces):
@@ -224,7 +230,7 @@ def _parse(page: str) -> tuple[list[Element], list[list[_Piece]]]:
 
 def _new_element(tag: str, attribute_text: str, parent: Element) -> Element:
     element = Element(tag, parent, is_furniture=tag in _FURNITURE_TAGS, is_header=tag == "header")
-    element.has_headline, element.has_main, element.may_wrap = tag == "h1", tag == "main", tag == "form"
+    element.has_headline, element.has_main = tag == "h1", tag == "main"
     element.block = element if tag in _BLOCK_TAGS else parent.block
     element.article = element if tag == "article" else parent.article
     if attribute_text:
