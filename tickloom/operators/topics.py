@@ -1,5 +1,6 @@
 """Message logs by topic: subscriptions, offsets and retention."""
 
+import re
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
@@ -39,12 +40,17 @@ def start_offsets(topics: DataFrame) -> dict[str, int | None]:
 
 def within_subscription(starts: Mapping[str, int | None]) -> Column:
     """A filter by which a scan can skip other topics, and offsets below all of the ``starts``."""
-    # As one SQL text, thousands of names reach the JVM in a single call; as bytes, they need no escaping.
-    names = ", ".join(f"string(x'{topic.encode().hex()}')" for topic in starts) or "null"
+    # As one SQL text, thousands of names reach the JVM in a single call.
+    names = ", ".join(map(_sql_text, starts)) or "null"
     wanted = F.expr(f"topic in ({names})")
     return wanted if None in starts.values() else wanted & (F.col("msg_offset") >= min(starts.values(), default=0))
 
 
+def _sql_text(topic: str) -> str:
+    """A plain name as a literal. Any other goes as bytes, which need no escaping but give Spark a cast to resolve."""
+    return f"'{topic}'" if re.fullmatch(r"[A-Za-z0-9._-]+", topic) else f"string(x'{topic.encode().hex()}')"
+
+
 def offset_masks(messages: DataFrame, keys: Sequence[Column | str], *measures: Column) -> DataFrame:
     """Fold each group's offsets into a 64-bit ``mask`` per ``word``, with the number of its distinct ``messages``.
 

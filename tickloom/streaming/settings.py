@@ -69,6 +69,7 @@ def _subscription(store: Store, feed: str, source: Mapping[str, Any], topics: Da
         topics = topics.where(F.col("feed") == feed)
         topics = topics if from_start_offsets else topics.withColumn("start_offset", F.lit(None).cast("bigint"))
     starts = None if topics is None else start_offsets(topics)
+    wanted = None if starts is None else within_subscription(starts)
 
     def open_stream(reader: str) -> DataFrame:
         if published:
@@ -80,7 +81,7 @@ def _subscription(store: Store, feed: str, source: Mapping[str, Any], topics: Da
             if data_source == "kafka" and starts is not None:
                 return connector_messages(spark, data_source, {**kafka_subscription(starts), **options})
             messages = connector_messages(spark, data_source, options)
-        return messages if starts is None else consumed_messages(messages.where(within_subscription(starts)), topics)
+        return messages if starts is None else consumed_messages(messages.where(wanted), topics)
 
     return open_stream
 
