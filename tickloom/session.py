market_stream_app: decode each batch once

Symptom: The table writers read and decoded part of every batch twice, a different part on each run.
Evidence: The upsert and the quarantine write started together on an empty cache, and each ran its own stage to fill it. On the large input, the second such stage read 1.0 to 1.5 million of the 3.0 million stock messages again.
Fix: cached() fills the cache before handing it out, so both writers read the one copy. The same rows are cached as before. Backfills and merges use the same helper.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 700 -> 765 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.83 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3555 -> 2287 s, shuffle 6.49 -> 6.49 GB, spill 0.00 -> 0.00 GB, read 21.55 -> 17.14 GB, longest task 37 -> 28 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 1404 -> 711 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.84 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -71,9 +71,14 @@ def _withdraw_setting(spark: SparkSession, name: str, value: str) -> None:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the length of a block that acts on them more than once."""
+    """Keep ``rows`` cached for the length of a block that acts on them more than once.
+
+    The cache is filled before the block begins. Left to actions that start side by side, it would be filled by each of
+    them, since an executor does not wait for a partition that another is still computing.
+    """
     rows.persist()
     try:
+        rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()
