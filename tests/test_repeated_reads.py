@@ -2,10 +2,15 @@
 
 from pathlib import Path
 
+from pyspark import Accumulator
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tests.support import at, frame, rows_of, stock_message, write_datasets
+from tickloom.analytics.reports import daily_report
 from tickloom.operators.messages import keyed_and_keyless
 from tickloom.sources.datasets import DataFolder
-from tickloom.sources.schemas import MESSAGES
+from tickloom.sources.schemas import MESSAGES, STORED_CURRENCIES, STORED_STOCKS
 from tickloom.streaming.writers import upsert_messages
 
 
@@ -17,6 +22,17 @@ def spoil(folder: Path) -> None:
         file.write_bytes(bytes(file.stat().st_size))
 
 
+def counting(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that goes up whenever one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count() -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean").asNondeterministic()()), reads
+
+
 def test_a_batch_is_decoded_before_its_two_writers_start(spark, tmp_path):
     messages = [stock_message("A", 0, at("10:00"), 1.0), ("A", 0, 1, at("12:00"), None, None)]
     batch = DataFolder(spark, write_datasets(tmp_path, stock_messages=messages)).read("stock_messages")
@@ -36,3 +52,22 @@ def test_empty_batches_nulls_and_repeated_messages_reach_the_table_and_the_quara
     upsert_messages("stock", table, quarantine, frame(spark, messages * 2, MESSAGES))
     assert rows_of(table.read()) == [("A", at("10:00"), None, 1)]
     assert rows_of(quarantine.read()) == [(*valueless, "no_value", "Timestamp,Value,Volume")]
+
+
+def test_the_daily_report_reads_the_quotes_once(spark, tmp_path):
+    quotes = [("USD", "EUR", at("09:00"), 0.5), ("USD", "RUB", at("09:30"), 90.0)]
+    data_dir = write_datasets(tmp_path, stored_stocks=[("A", at("10:00"), 4.0, 7)], stored_currencies=quotes)
+    data = DataFolder(spark, data_dir)
+    counted, reads = counting(data.read("stored_currencies"))
+    report = daily_report(data.read("stored_stocks"), counted, "EUR")
+    assert rows_of(report) == [("A", at("10:00").date(), 1, 7, 4.0, None, 2.0)]
+    assert reads.value == len(quotes)
+
+
+def test_the_daily_report_keeps_its_days_if_quotes_are_missing_null_or_repeated(spark):
+    bars = frame(spark, [("A", at("10:00"), 4.0, 7), (None, at("10:00", 2), 2.0, None)], STORED_STOCKS)
+    unusable = [("USD", "EUR", at("09:30"), None), ("USD", "EUR", None, 3.0), ("USD", None, at("09:30"), 3.0)]
+    repeated = [("USD", "EUR", at("09:00"), 0.5)] * 2
+    for quotes, close in [([], None), (unusable, None), (unusable + repeated, 2.0)]:
+        report = daily_report(bars, frame(spark, quotes, STORED_CURRENCIES), "EUR")
+        assert rows_of(report.select("symbol", "volume", "close_eur")) == [(None, 0, None), ("A", 7, close)]

@@ -28,7 +28,9 @@ def daily_report(bars: DataFrame, quotes: DataFrame, currency: str, span: int =
     )
     recent_days = F.reverse(F.collect_list("last_prices").over(by_date().rowsBetween(1 - span, 0)))
     spanned = days.withColumn("last_prices", F.slice(F.flatten(recent_days), 1, span))
-    return with_rates_in_force(spanned, "close_time", dollar_rates(quotes, [currency]), [currency], DAY).selectExpr(
+    # The as-of join passes over its rates three times, and they are a single pair out of the whole table of quotes.
+    rates = materialize(dollar_rates(quotes, [currency]))
+    return with_rates_in_force(spanned, "close_time", rates, [currency], DAY).selectExpr(
         "symbol",
         "trade_date",
         "bars",
