@@ -2,7 +2,9 @@
 
 from pathlib import Path
 
+import pytest
 from pyspark import Accumulator
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,10 @@ from tickloom.analytics.reports import daily_report
 from tickloom.operators.messages import keyed_and_keyless
 from tickloom.sources.datasets import DataFolder
 from tickloom.sources.schemas import MESSAGES, STORED_CURRENCIES, STORED_STOCKS
-from tickloom.streaming.writers import upsert_messages
+from tickloom.sources.store import Store
+from tickloom.sources.tables import AppendLog
+from tickloom.streaming.runner import StreamOptions, wait_for
+from tickloom.streaming.writers import FORWARDED_MESSAGES, start_forwarder, upsert_messages
 
 
 def spoil(folder: Path) -> None:
@@ -33,6 +38,13 @@ def counting(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
     return rows.where(F.udf(count, "boolean").asNondeterministic()()), reads
 
 
+def forwarded(messages: DataFrame, store: Store, quarantine: AppendLog) -> list[tuple]:
+    """Forward what has landed, and list the offset, key and value of all that the target holds."""
+    target = store.log("forwarded", FORWARDED_MESSAGES)
+    wait_for(start_forwarder(messages, "copy", target, quarantine, store.progress("forwarder"), StreamOptions()))
+    return rows_of(target.read().select("source_offset", "key", "value"))
+
+
 def test_a_batch_is_decoded_before_its_two_writers_start(spark, tmp_path):
     messages = [stock_message("A", 0, at("10:00"), 1.0), ("A", 0, 1, at("12:00"), None, None)]
     batch = DataFolder(spark, write_datasets(tmp_path, stock_messages=messages)).read("stock_messages")
@@ -71,3 +83,32 @@ def test_the_daily_report_keeps_its_days_if_quotes_are_missing_null_or_repeated(
     for quotes, close in [([], None), (unusable, None), (unusable + repeated, 2.0)]:
         report = daily_report(bars, frame(spark, quotes, STORED_CURRENCIES), "EUR")
         assert rows_of(report.select("symbol", "volume", "close_eur")) == [(None, 0, None), ("A", 7, close)]
+
+
+@pytest.mark.parametrize("values", [[], [b"{}", b"", None]], ids=["empty", "text and nulls"])
+def test_a_batch_without_faulty_messages_is_forwarded_in_one_pass(spark, store, tmp_path, values):
+    messages = [("A", 0, offset, at("12:00"), None, value) for offset, value in enumerate(values)] * 2
+    data = DataFolder(spark, write_datasets(tmp_path, stock_messages=messages))
+    counted, reads = counting(data.stream("stock_messages"))
+    quarantine = store.quarantine("forwarder")
+    expected = [(offset, None, None if value is None else value.decode()) for offset, value in enumerate(values)] * 2
+    assert forwarded(counted, store, quarantine) == rows_of(expected)
+    assert not quarantine.is_written()
+    assert reads.value == len(messages)
+
+
+@pytest.mark.parametrize("sound", [0, 1], ids=["all faulty", "some faulty"])
+def test_faulty_messages_reach_the_quarantine_even_after_a_crash_before_its_write(spark, store, tmp_path, sound):
+    def dying(rows, label):
+        raise RuntimeError("planned crash")
+
+    # The bytes that are not UTF-8 are made up for this test.
+    faulty = ("A", 0, 1, at("12:00"), b"\xff", None)
+    messages = [faulty, faulty, *[("A", 0, 0, at("12:00"), b"key", b"{}")] * sound]
+    stream = DataFolder(spark, write_datasets(tmp_path, stock_messages=messages)).stream("stock_messages")
+    quarantine = store.quarantine("forwarder")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="planned crash"):
+        patch.setattr(quarantine, "append", dying)
+        forwarded(stream, store, quarantine)
+    assert forwarded(stream, store, quarantine) == [(0, "key", "{}")] * sound
+    assert rows_of(quarantine.read()) == [(*faulty, "not_utf8", "msg_key")] * 2
